@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tickflow.operators.trades import parse_trades
-from tickflow.session import tune_for_scale, use_utc
+from tickflow.session import spread_small_input, tune_for_scale, use_utc
 from tickflow.tables import read_table
 
 
@@ -16,7 +16,7 @@ def prepare(spark: SparkSession) -> None:
 
 def records(spark: SparkSession, data_dir: str) -> DataFrame:
     prepare(spark)
-    return read_table(spark, data_dir, "tick_messages")
+    return spread_small_input(read_table(spark, data_dir, "tick_messages"))
 
 
 def trades(spark: SparkSession, data_dir: str, mode: str = "compat") -> DataFrame:
@@ -25,4 +25,4 @@ def trades(spark: SparkSession, data_dir: str, mode: str = "compat") -> DataFram
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     prepare(spark)
-    return read_table(spark, data_dir, name)
+    return spread_small_input(read_table(spark, data_dir, name))

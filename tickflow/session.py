@@ -11,7 +11,7 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def use_utc(spark: SparkSession) -> None:
@@ -56,3 +56,17 @@ def local_path(path: str) -> str:
         while path.startswith("//"):
             path = path[1:]
     return os.path.abspath(path)
+
+
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Round-robin a batch input that arrives in fewer splits than the cluster has cores.
+
+    A table stored as one large file or row group is read by a single task,
+    and everything up to the first shuffle (JSON parsing, tokenizing) would
+    run on one core.  Inputs with enough splits - any large table stored as
+    many files - are returned unchanged and pay no extra shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
