@@ -1,4 +1,6 @@
-"""Every job that has a DuckDB statement of its result must match it at sf0.01."""
+"""Every job that has a DuckDB statement of its result must match it (sf0.01 and the odd-row tables)."""
+
+import os
 
 import duckdb
 import pytest
@@ -15,19 +17,25 @@ CASES = (
 )
 
 
-@pytest.fixture(scope="module")
-def duck(data_root):
+FOLDERS = ["sf0.01", "odd"]
+
+
+def duck_over(folder: str):
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{data_root}/sf0.01/{t}.parquet')")
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
     return con
 
 
+@pytest.mark.parametrize("folder", FOLDERS)
 @pytest.mark.parametrize("name,module,sql", CASES, ids=[c[0] for c in CASES])
-def test_job_matches_sql(spark, duck, data_root, name, module, sql):
-    result = getattr(module, name)(spark, f"{data_root}/sf0.01")
-    cur = duck.execute(sql)
+def test_job_matches_sql(spark, data_root, folder, name, module, sql):
+    path = f"{data_root}/{folder}"
+    if not os.path.exists(f"{path}/tick_messages.parquet"):
+        pytest.skip(f"no {folder} tables")
+    result = getattr(module, name)(spark, path)
+    cur = duck_over(path).execute(sql)
     expected_columns = [d[0] for d in cur.description]
     expected = cur.fetchall()
     assert result.columns == expected_columns
