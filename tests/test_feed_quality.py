@@ -47,9 +47,11 @@ def test_quarantine_reasons(records):
 
 
 def test_route_passes_clean_trades_unchanged(records):
-    clean, quarantined = Q.route_messages(records)
-    assert [r["offset"] for r in clean.collect()] == [100]
-    assert quarantined.count() == sum(1 for _, r in MESSAGES if r)
+    routed = Q.route_messages(records)
+    clean = Q.clean_messages(routed, records.columns)
+    assert [tuple(r) for r in clean.collect()] == [tuple(r) for r in records.where("offset = 100").collect()]
+    assert Q.quarantined(routed).count() == sum(1 for _, r in MESSAGES if r)
+    assert {r["offset"] for r in routed.where("route = 'other'").collect()} == {101, 114}
 
 
 def test_schema_census(records):

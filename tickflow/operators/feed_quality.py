@@ -50,6 +50,11 @@ def quarantine_reason(records: DataFrame) -> DataFrame:
     array or empty) and ``bad_element`` (some element the strict rules drop).
     Other message types are not quarantined.
     """
+    return _tagged(records).drop("msg")
+
+
+def _tagged(records: DataFrame) -> DataFrame:
+    """Parse once and attach the quarantine reason (the parsed message is kept for routing)."""
     text = M.decode_utf8(F.col("value"))
     parsed = records.select("*", text.alias("text")).withColumn("msg", M.parse_json(F.col("text")))
     obj = M.as_object(F.col("msg"))
@@ -67,17 +72,33 @@ def quarantine_reason(records: DataFrame) -> DataFrame:
         .when((mtype == "trade") & (data.isNull() | (F.size(data) == 0)), F.lit("bad_data"))
         .when((mtype == "trade") & bad_element, F.lit("bad_element"))
     )
-    return parsed.withColumn("reason", reason).drop("msg")
+    return parsed.withColumn("reason", reason)
 
 
-def route_messages(records: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split records into (clean trade messages unchanged, quarantined records with a reason)."""
-    tagged = quarantine_reason(records)
-    quarantined = tagged.where(F.col("reason").isNotNull()).select(
-        "partition", "offset", "reason", F.col("text").alias("value")
+def route_messages(records: DataFrame) -> DataFrame:
+    """Tag every record with its route: ``quarantine`` (with a reason), ``clean`` trade messages, or ``other``.
+
+    One pass decides all routes, so a single write partitioned by ``route``
+    produces both the quarantine table and the clean feed.  Clean records keep
+    their original columns unchanged; quarantined ones also carry the reason
+    and the value decoded as text.
+    """
+    tagged = _tagged(records)
+    msg_type = M.message_type(F.col("msg"))
+    route = (
+        F.when(F.col("reason").isNotNull(), F.lit("quarantine"))
+        .when(F.coalesce(msg_type == "trade", F.lit(False)), F.lit("clean"))
+        .otherwise(F.lit("other"))
     )
-    clean = trade_messages_only(tagged.where(F.col("reason").isNull()).select(*records.columns))
-    return clean, quarantined
+    return tagged.withColumn("route", route).drop("msg")
+
+
+def quarantined(routed: DataFrame) -> DataFrame:
+    return routed.where(F.col("route") == "quarantine").select("partition", "offset", "reason", F.col("text").alias("value"))
+
+
+def clean_messages(routed: DataFrame, columns: list[str]) -> DataFrame:
+    return routed.where(F.col("route") == "clean").select(*columns)
 
 
 def offset_continuity(records: DataFrame) -> DataFrame:

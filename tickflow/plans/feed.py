@@ -161,12 +161,12 @@ def duplicate_message_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_bad_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write quarantined records and clean trade messages to their own tables; return the quarantine."""
-    clean, quarantined = Q.route_messages(records(spark, data_dir))
-    root = fresh_folder(spark, "quarantine")
-    quarantined.write.mode("errorifexists").parquet(root + "/quarantine")
-    clean.write.mode("errorifexists").parquet(root + "/clean")
-    return spark.read.parquet(root + "/quarantine")
+    """Route records in one pass to a quarantine table (with reasons) and a clean feed; return the quarantine."""
+    recs = records(spark, data_dir)
+    root = fresh_folder(spark, "routed")
+    routed = Q.route_messages(recs).where(F.col("route") != "other")
+    routed.write.mode("errorifexists").partitionBy("route").parquet(root)
+    return Q.quarantined(spark.read.parquet(root).where(F.col("route") == "quarantine"))
 
 
 def feed_publish(spark: SparkSession, data_dir: str) -> DataFrame:
