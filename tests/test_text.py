@@ -106,3 +106,21 @@ def test_word_count_matches_python_split(spark, line):
     from collections import Counter
 
     assert got == sorted(Counter(toks).items())
+
+
+def test_word_count_over_raw_files(spark, scratch_dir):
+    from tickflow.plans.text import word_count_files
+
+    src = scratch_dir + "/in"
+    __import__("os").makedirs(src)
+    with open(src + "/a.txt", "w", encoding="utf-8") as f:
+        f.write("Tea tea\n tea.\n\n   \n")
+    got = sorted(tuple(r) for r in word_count_files(spark, src, scratch_dir + "/out").collect())
+    assert got == [("", 2), ("Tea", 1), ("tea", 1), ("tea.", 1)]
+
+
+def test_single_file_counts(spark, scratch_dir):
+    df = lines_df(spark, ["b a", "c"])
+    write_lines(W.counts_as_lines(W.word_counts(df), single_file=True), scratch_dir + "/one")
+    files = __import__("glob").glob(scratch_dir + "/one/part-*")
+    assert len(files) == 1 and open(files[0]).read() == "a\t1\nb\t1\nc\t1\n"

@@ -77,6 +77,11 @@ def parse_trades(records: DataFrame, mode: str = "compat") -> DataFrame:
     )
 
 
+def symbol_measures(trades: DataFrame) -> DataFrame:
+    """Narrow trades to what the per-symbol statistics use: symbol, price and volume."""
+    return trades.select("symbol", "price", "volume")
+
+
 def trade_messages_only(records: DataFrame) -> DataFrame:
     """Records whose value is one JSON object with ``type`` equal to the string ``trade``."""
     msg = M.parse_json(M.decode_utf8(F.col("value")))

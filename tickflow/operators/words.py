@@ -97,6 +97,14 @@ def text_line_quality(lines: DataFrame, long_chars: int = 10_000) -> DataFrame:
     )
 
 
-def counts_as_lines(counts: DataFrame) -> DataFrame:
-    """``word<TAB>count`` text lines, unquoted, sorted by word in binary order."""
-    return counts.orderBy("word").select(F.concat_ws("\t", F.col("word"), F.col("n").cast("string")).alias("value"))
+def counts_as_lines(counts: DataFrame, single_file: bool = False) -> DataFrame:
+    """``word<TAB>count`` text lines, unquoted, sorted by word in binary order.
+
+    By default the sort is a distributed range sort (files in name order hold
+    ascending key ranges).  ``single_file`` moves every line into one task to
+    write one file; use it only for outputs known to be small.
+    """
+    line = F.concat_ws("\t", F.col("word"), F.col("n").cast("string")).alias("value")
+    if single_file:
+        return counts.repartition(1).sortWithinPartitions("word").select(line)
+    return counts.orderBy("word").select(line)

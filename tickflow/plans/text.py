@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tickflow.operators import words as W
 from tickflow.plans.common import table
 from tickflow.session import fresh_folder
-from tickflow.sources.text import read_counts, write_lines
+from tickflow.sources.text import read_counts, read_text_files, write_lines
 
 
 def lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,3 +51,9 @@ def heavy_hitter_words(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def text_line_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return W.text_line_quality(lines(spark, data_dir))
+
+
+def word_count_files(spark: SparkSession, input_uri: str, output_path: str) -> DataFrame:
+    """The word count over raw text files (one row per line) rather than a table of lines."""
+    write_lines(W.counts_as_lines(W.word_counts(read_text_files(spark, input_uri))), output_path)
+    return read_counts(spark, output_path)

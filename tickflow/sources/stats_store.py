@@ -33,6 +33,11 @@ def register_external_table(spark: SparkSession, name: str, location: str) -> Da
     return spark.table(ident)
 
 
+def drop_table(spark: SparkSession, name: str) -> None:
+    """Drop the catalog table if it exists (only on an explicit call; an external table's data stays)."""
+    spark.sql(f"DROP TABLE IF EXISTS {_quote_ident(name)}")
+
+
 def ensure_table(spark: SparkSession, path: str) -> None:
     """Create an empty stats table at ``path`` when none exists there yet."""
     jvm = spark.sparkContext._jvm
