@@ -95,5 +95,8 @@ def test_publish_to_folder_keeps_offset_order(spark, records, scratch_dir):
 def test_kafka_options_name_an_explicit_start():
     opts = kafka_options(TopicSource(kind="kafka", brokers="broker:9092", topic="stock_prices", start="latest"))
     assert opts["subscribe"] == "stock_prices" and opts["startingOffsets"] == "latest"
+    assert "minPartitions" not in opts
+    spread = kafka_options(TopicSource(kind="kafka", brokers="b:9092", topic="t", min_partitions=64))
+    assert spread["minPartitions"] == "64"
     with pytest.raises(ValueError):
         kafka_options(TopicSource(kind="kafka"))

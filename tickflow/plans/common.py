@@ -15,14 +15,18 @@ def prepare(spark: SparkSession) -> None:
 
 
 def records(spark: SparkSession, data_dir: str) -> DataFrame:
-    prepare(spark)
-    return spread_small_input(read_table(spark, data_dir, "tick_messages"))
+    return table(spark, data_dir, "tick_messages")
 
 
 def trades(spark: SparkSession, data_dir: str, mode: str = "compat") -> DataFrame:
     return parse_trades(records(spark, data_dir), mode)
 
 
+# Tables whose rows feed CPU-heavy per-row work (JSON parsing, tokenizing).
+WIDE_WORK_TABLES = {"tick_messages", "text_lines"}
+
+
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     prepare(spark)
-    return spread_small_input(read_table(spark, data_dir, name))
+    df = read_table(spark, data_dir, name)
+    return spread_small_input(df) if name in WIDE_WORK_TABLES else df

@@ -20,13 +20,15 @@ from tickflow.streaming import jobs
 RUN_TO_END = {"availableNow": True}
 
 
-def topic_replay(data_dir: str) -> TopicSource:
-    return TopicSource(kind="files", folder=data_dir, glob="tick_messages.parquet", start="earliest")
+def topic_replay(data_dir: str, min_partitions: int | None = None) -> TopicSource:
+    return TopicSource(
+        kind="files", folder=data_dir, glob="tick_messages.parquet", start="earliest", min_partitions=min_partitions
+    )
 
 
 def _stream(spark: SparkSession, data_dir: str) -> DataFrame:
     prepare(spark)
-    return read_stream(spark, topic_replay(data_dir))
+    return read_stream(spark, topic_replay(data_dir, spark.sparkContext.defaultParallelism))
 
 
 def _finish(query) -> None:

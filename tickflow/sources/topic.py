@@ -24,6 +24,9 @@ class TopicSource:
     ``kind='kafka'`` subscribes to ``topic`` on ``brokers`` from ``start``
     (``'latest'`` or ``'earliest'``, or a JSON offsets map); ``kind='files'``
     replays Parquet record files under ``folder`` whose names match ``glob``.
+    ``min_partitions`` spreads each batch over at least that many tasks, so a
+    busy topic partition is not parsed by a single task (Kafka splits offset
+    ranges; a file replay is round-robined).
     """
 
     kind: str = "files"
@@ -33,6 +36,7 @@ class TopicSource:
     topic: str = ""
     start: str = "earliest"
     max_files_per_trigger: int | None = None
+    min_partitions: int | None = None
     options: dict = field(default_factory=dict)
 
 
@@ -46,6 +50,8 @@ def kafka_options(source: TopicSource) -> dict:
         "startingOffsets": source.start,
         "failOnDataLoss": "true",
     }
+    if source.min_partitions:
+        opts["minPartitions"] = str(source.min_partitions)
     opts.update(source.options)
     return opts
 
@@ -68,7 +74,8 @@ def read_stream(spark: SparkSession, source: TopicSource) -> DataFrame:
     reader = spark.readStream.schema(TOPIC_RECORD_SCHEMA).option("pathGlobFilter", source.glob)
     if source.max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", source.max_files_per_trigger)
-    return reader.parquet(source.folder)
+    stream = reader.parquet(source.folder)
+    return stream.repartition(source.min_partitions) if source.min_partitions else stream
 
 
 def decoded(records: DataFrame) -> DataFrame:

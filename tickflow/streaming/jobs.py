@@ -5,7 +5,9 @@ checkpoint location, and returns the started ``StreamingQuery``.  Progress and
 operator state live in the checkpoint, so a restarted job resumes exactly
 where it stopped; sinks are either Spark's exactly-once file sink or keyed
 tables written per micro-batch with idempotent overwrites (a replayed batch
-id rewrites the same folder).
+id rewrites the same folder).  A micro-batch that needs two actions (an
+emptiness check and a write) is persisted for their duration so the batch is
+computed once.
 """
 
 from __future__ import annotations
@@ -56,15 +58,19 @@ def stream_batch_averages(
     created = {"done": False}
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
-        spark = batch.sparkSession
-        if not created["done"]:
-            stats_store.ensure_table(spark, table_path)
-            created["done"] = True
-        version = int(time.time() * 1000)
-        puts = stats_rows(batch, F.unix_millis(F.col("w.end"))).withColumn("cell_ts", F.lit(version).cast("bigint"))
-        stats_store.write_puts(puts, table_path, batch_id)
+        batch.persist()
+        try:
+            if batch.isEmpty():
+                return
+            spark = batch.sparkSession
+            if not created["done"]:
+                stats_store.ensure_table(spark, table_path)
+                created["done"] = True
+            version = int(time.time() * 1000)
+            puts = stats_rows(batch, F.unix_millis(F.col("w.end"))).withColumn("cell_ts", F.lit(version).cast("bigint"))
+            stats_store.write_puts(puts, table_path, batch_id)
+        finally:
+            batch.unpersist()
 
     writer = agg.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(upsert)
     return _start(writer, trigger)
@@ -94,8 +100,12 @@ def trade_landing_stream(records: DataFrame, folder: str, checkpoint: str, trigg
 
 def _keyed_upsert(root: str):
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        if not batch.isEmpty():
-            keyed_store.write_batch(batch, root, batch_id)
+        batch.persist()
+        try:
+            if not batch.isEmpty():
+                keyed_store.write_batch(batch, root, batch_id)
+        finally:
+            batch.unpersist()
 
     return upsert
 
