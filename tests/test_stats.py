@@ -3,7 +3,6 @@
 import datetime
 
 import pytest
-from pyspark.sql import functions as F
 
 from tickflow.operators import stats as S
 from tickflow.sources import stats_store

@@ -1,6 +1,6 @@
 """Per-symbol aggregates over typed trades.
 
-All of these are hash aggregations: Spark computes partial aggregates inside
+All of these are partially aggregated group-bys: Spark combines rows inside
 each input task and shuffles only one small row per (task, key), so a symbol
 holding a large share of all trades costs no more than any other.  Time
 buckets are integer arithmetic on epoch milliseconds, which keeps them exact
@@ -258,3 +258,22 @@ def watchlist_mismatches(trades: DataFrame, watchlist: DataFrame) -> DataFrame:
     cand = unmatched.withColumn("norm", _normal_symbol(F.col("symbol")))
     joined = cand.join(feed_norm, on="norm", how="left")
     return joined.groupBy("symbol").agg(F.min("suggestion").alias("suggestion"))
+
+
+def symbol_presence_changes(trades: DataFrame) -> DataFrame:
+    """Symbols that start or stop trading from one UTC day to the next.
+
+    ``appeared``: traded on the day but not the day before; ``disappeared``:
+    traded the day before but not on the day.  Days are compared only inside
+    the span of days holding trades, so the first day reports no appearances.
+    """
+    days = with_trade_date(trades).select("symbol", "trade_date").distinct()
+    span = days.agg(F.min("trade_date").alias("lo"), F.max("trade_date").alias("hi")).first()
+    if span["lo"] is None:
+        return days.select("trade_date", "symbol", F.lit("").alias("change")).limit(0)
+    today = days.withColumn("today", F.lit(True))
+    before = days.select("symbol", F.date_add("trade_date", 1).alias("trade_date"), F.lit(True).alias("before"))
+    j = today.join(before, ["symbol", "trade_date"], "full_outer")
+    j = j.where((F.col("trade_date") > F.lit(span["lo"])) & (F.col("trade_date") <= F.lit(span["hi"])))
+    change = F.when(F.col("before").isNull(), F.lit("appeared")).when(F.col("today").isNull(), F.lit("disappeared"))
+    return j.select("trade_date", "symbol", change.alias("change")).where(F.col("change").isNotNull())

@@ -254,3 +254,23 @@ def reconcile(recomputed: DataFrame, visible: DataFrame, rel_tol: float = 1e-9)
         .otherwise(F.lit("differ"))
     )
     return j.select("rowkey", status.alias("status"))
+
+
+def put_latency(puts: DataFrame, late_ms: int = 10_000) -> DataFrame:
+    """Per symbol: how long after the stamped interval end each key was first written.
+
+    The lag of a key is its first put's version (cell_ts) minus the time its
+    stamp names; keys whose stamp does not read are skipped.
+    """
+    first = puts.where(C.key_shape(F.col("rowkey")) == "pipe").groupBy("rowkey").agg(
+        F.min("cell_ts").alias("first_ms")
+    )
+    stamp_ms = F.unix_millis(C.stamp_to_timestamp(C.key_stamp(F.col("rowkey"))))
+    lags = first.select(C.key_symbol(F.col("rowkey")).alias("symbol"), (F.col("first_ms") - stamp_ms).alias("lag_ms"))
+    lags = lags.where(F.col("lag_ms").isNotNull())
+    return lags.groupBy("symbol").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.percentile_approx("lag_ms", 0.5, 10_000).alias("p50_lag_ms"),
+        F.max("lag_ms").alias("max_lag_ms"),
+        F.count(F.when(F.col("lag_ms") > late_ms, True)).alias("n_late"),
+    )

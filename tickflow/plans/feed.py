@@ -114,6 +114,11 @@ def watchlist_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.watchlist_mismatches(trades(spark, data_dir), table(spark, data_dir, "watchlist"))
 
 
+def feed_symbol_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Symbols that appeared in or disappeared from the feed, day by day."""
+    return A.symbol_presence_changes(trades(spark, data_dir))
+
+
 def ewma_price(spark: SparkSession, data_dir: str) -> DataFrame:
     return T.ewma_close(A.ohlc_bars(trades(spark, data_dir), 60_000), alpha=0.1)
 

@@ -219,7 +219,19 @@ SELECT symbol, bar_start, close,
 FROM bars WINDOW w AS (PARTITION BY symbol ORDER BY bar_start
                        RANGE BETWEEN INTERVAL 3599999 MILLISECONDS PRECEDING AND CURRENT ROW)"""
 
+FEED_SYMBOL_DRIFT_SQL = f"""WITH {COMPAT_TRADES_CTE}, d AS (
+  SELECT DISTINCT symbol, CAST(make_timestamp(trade_ms * 1000) AS DATE) AS trade_date FROM compat_trades
+), span AS (SELECT min(trade_date) AS lo, max(trade_date) AS hi FROM d), c AS (
+  SELECT coalesce(t.trade_date, CAST(b.trade_date + INTERVAL 1 DAY AS DATE)) AS trade_date,
+         coalesce(t.symbol, b.symbol) AS symbol,
+         CASE WHEN b.symbol IS NULL THEN 'appeared' WHEN t.symbol IS NULL THEN 'disappeared' END AS change
+  FROM d t FULL OUTER JOIN d b ON t.symbol = b.symbol AND t.trade_date = CAST(b.trade_date + INTERVAL 1 DAY AS DATE)
+)
+SELECT trade_date, symbol, change FROM c, span
+WHERE change IS NOT NULL AND trade_date > span.lo AND trade_date <= span.hi"""
+
 ORACLES = {
+    "feed_symbol_drift": FEED_SYMBOL_DRIFT_SQL,
     "parse_trades_compat": PARSE_TRADES_COMPAT_SQL,
     "symbol_sums": SYMBOL_SUMS_SQL,
     "symbol_averages": SYMBOL_AVERAGES_SQL,

@@ -122,3 +122,8 @@ def stats_upsert_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 def stats_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     recomputed = S.batch_averages(trades(spark, data_dir), 10_000)
     return S.reconcile(recomputed, visible(spark, data_dir))
+
+
+def stats_put_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per symbol, the delay between an interval's end and the first write of its stats row."""
+    return S.put_latency(table(spark, data_dir, "stock_stats"))
