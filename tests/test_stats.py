@@ -122,6 +122,8 @@ STAMPS = [
     ("2025-11-03 00:05:51.1234567", datetime.datetime(2025, 11, 3, 0, 5, 51, 123456)),
     ("2025-02-30T00:00", None),
     ("2025-11-03T24:00", None),
+    ("2025-11-03T00:00:60", None),
+    ("2025-11-03T00:60", None),
     ("2025-11-03T00:06Z", None),
     ("2025-11-03", None),
     (None, None),

@@ -38,7 +38,8 @@ def stamp_to_timestamp(text: Column) -> Column:
     def part(i: int) -> Column:
         return F.regexp_extract(text, STAMP_PATTERN, i)
 
-    matches = text.rlike(STAMP_PATTERN)
+    # make_timestamp rolls a seconds value of 60 into the next minute; such a stamp is invalid here.
+    matches = text.rlike(STAMP_PATTERN) & (F.coalesce(part(7).try_cast("int"), F.lit(0)) < 60)
     fraction = F.rpad(F.substring(part(9), 1, 6), 6, "0")
     seconds = F.when(part(7) == "", F.lit("00")).otherwise(part(7))
     seconds_dec = F.concat(seconds, F.lit("."), fraction).cast("decimal(8,6)")
