@@ -66,6 +66,63 @@ FROM visible"""
 
 STATS_UPSERT_MERGE_SQL = STATS_LATEST_SQL
 
+
+def _stamp(col: str) -> str:
+    """DuckDB reading of a write stamp as a UTC timestamp (null for any other form or an invalid time)."""
+    pat = r"'^([0-9]{4}-[0-9]{2}-[0-9]{2})[T ]([0-9]{2}):([0-9]{2})(:([0-9]{2})(\.([0-9]{1,9}))?)?$'"
+
+    def g(i: int) -> str:
+        return f"regexp_extract({col}, {pat}, {i})"
+
+    sec = f"coalesce(nullif({g(5)}, ''), '00')"
+    micros = f"CAST(rpad(substr({g(7)}, 1, 6), 6, '0') AS BIGINT)"
+    return (
+        f"CASE WHEN regexp_matches({col}, {pat}) AND CAST({g(2)} AS INT) < 24 AND CAST({g(3)} AS INT) < 60 "
+        f"AND CAST({sec} AS INT) < 60 THEN "
+        f"TRY_CAST({g(1)} || ' ' || {g(2)} || ':' || {g(3)} || ':' || {sec} AS TIMESTAMP) "
+        f"+ to_microseconds({micros}) END"
+    )
+
+
+STATS_STAMP_NORMALIZE_SQL = f"""WITH {STATS_LATEST_CTE}
+SELECT rowkey, timeStamp, {_stamp('timeStamp')} AS ts FROM visible"""
+
+STATS_COMPACTION_SQL = f"""WITH {STATS_LATEST_CTE}
+SELECT rowkey, totalPrice, totalVolume, timeStamp, CAST({_stamp('timeStamp')} AS DATE) AS stat_date FROM visible"""
+
+STATS_SYMBOL_LATEST_SQL = f"""WITH {STATS_LATEST_CTE}, r AS (
+  SELECT split_part(rowkey, '|', 1) AS symbol, rowkey, {_stamp('timeStamp')} AS ts, totalPrice, totalVolume
+  FROM visible WHERE strpos(rowkey, '|') > 0
+)
+SELECT symbol, arg_max(rowkey, (ts, rowkey)) AS rowkey, max(ts) AS ts,
+       arg_max(totalPrice, (ts, rowkey)) AS totalPrice, arg_max(totalVolume, (ts, rowkey)) AS totalVolume
+FROM r WHERE ts IS NOT NULL GROUP BY symbol"""
+
+STATS_DAILY_ROLLUP_SQL = f"""WITH {CLEAN_VIEW_CTE}, r AS (
+  SELECT split_part(rowkey, '|', 1) AS symbol, CAST({_stamp('timestamp')} AS DATE) AS stat_date,
+         CASE WHEN isfinite(totalprice) THEN totalprice END AS p, CASE WHEN isfinite(totalvolume) THEN totalvolume END AS v
+  FROM clean WHERE strpos(rowkey, '|') > 0 AND {_stamp('timestamp')} IS NOT NULL
+)
+SELECT symbol, stat_date, count(*) AS n_rows, avg(p) AS avg_price, min(p) AS min_price, max(p) AS max_price,
+       avg(v) AS avg_volume
+FROM r GROUP BY ALL"""
+
+STATS_QUALITY_REPORT_SQL = f"""WITH {STATS_LATEST_CTE}, m AS (
+  SELECT totalPrice, totalVolume, timeStamp, TRY_CAST(trim(totalPrice) AS DOUBLE) AS p,
+         TRY_CAST(trim(totalVolume) AS DOUBLE) AS v, {_stamp('timeStamp')} AS ts
+  FROM visible
+)
+SELECT 'totalPrice' AS "column", count(*) AS n_rows, count(*) FILTER (WHERE totalPrice IS NULL) AS n_null,
+       count(*) FILTER (WHERE totalPrice IS NOT NULL AND p IS NULL) AS n_bad,
+       count(*) FILTER (WHERE p IS NOT NULL AND NOT isfinite(p)) AS n_nonfinite FROM m
+UNION ALL
+SELECT 'totalVolume', count(*), count(*) FILTER (WHERE totalVolume IS NULL),
+       count(*) FILTER (WHERE totalVolume IS NOT NULL AND v IS NULL),
+       count(*) FILTER (WHERE v IS NOT NULL AND NOT isfinite(v)) FROM m
+UNION ALL
+SELECT 'timeStamp', count(*), count(*) FILTER (WHERE timeStamp IS NULL),
+       count(*) FILTER (WHERE timeStamp IS NOT NULL AND ts IS NULL), 0 FROM m"""
+
 ORACLES = {
     "stats_latest": STATS_LATEST_SQL,
     "stats_scan": STATS_SCAN_SQL,
@@ -79,4 +136,9 @@ ORACLES = {
     "report_price_series": REPORT_PRICE_SERIES_SQL,
     "stats_key_parts": STATS_KEY_PARTS_SQL,
     "stats_upsert_merge": STATS_UPSERT_MERGE_SQL,
+    "stats_stamp_normalize": STATS_STAMP_NORMALIZE_SQL,
+    "stats_compaction": STATS_COMPACTION_SQL,
+    "stats_symbol_latest": STATS_SYMBOL_LATEST_SQL,
+    "stats_daily_rollup": STATS_DAILY_ROLLUP_SQL,
+    "stats_quality_report": STATS_QUALITY_REPORT_SQL,
 }
