@@ -43,16 +43,17 @@ def parse_json(text: Column) -> Column:
     return F.call_function("try_parse_json", text)
 
 
-def json_kind(v: str) -> str:
-    """SQL for the JSON type name of a VARIANT expression."""
+def json_kind(v: Column) -> Column:
+    """JSON type name of a VARIANT value: string, number, boolean, null, array or object."""
+    kind = F.call_function("schema_of_variant", v)
     return (
-        f"CASE WHEN {v} IS NULL THEN NULL "
-        f"WHEN is_variant_null({v}) THEN 'null' "
-        f"WHEN schema_of_variant({v}) = 'STRING' THEN 'string' "
-        f"WHEN schema_of_variant({v}) = 'BOOLEAN' THEN 'boolean' "
-        f"WHEN schema_of_variant({v}) LIKE 'OBJECT%' THEN 'object' "
-        f"WHEN schema_of_variant({v}) LIKE 'ARRAY%' THEN 'array' "
-        f"ELSE 'number' END"
+        F.when(v.isNull(), F.lit(None).cast("string"))
+        .when(F.call_function("is_variant_null", v), F.lit("null"))
+        .when(kind == "STRING", F.lit("string"))
+        .when(kind == "BOOLEAN", F.lit("boolean"))
+        .when(kind.startswith("OBJECT"), F.lit("object"))
+        .when(kind.startswith("ARRAY"), F.lit("array"))
+        .otherwise(F.lit("number"))
     )
 
 

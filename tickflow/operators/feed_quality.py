@@ -26,7 +26,7 @@ def message_schema_census(records: DataFrame) -> DataFrame:
         F.col("obj").isNotNull()
     )
     top = msgs.select(F.explode("obj").alias("member", "mv"))
-    message_level = top.select(F.lit("message").alias("level"), "member", F.expr(M.json_kind("mv")).alias("json_type"))
+    message_level = top.select(F.lit("message").alias("level"), "member", M.json_kind(F.col("mv")).alias("json_type"))
     arrays = msgs.select(
         F.call_function("try_variant_get", F.col("obj")["data"], F.lit("$"), F.lit("array<variant>")).alias("arr")
     ).where(F.col("arr").isNotNull())
@@ -36,7 +36,7 @@ def message_schema_census(records: DataFrame) -> DataFrame:
     element_level = elements.select(
         F.lit("element").alias("level"),
         F.explode("eobj").alias("member", "ev"),
-    ).select("level", "member", F.expr(M.json_kind("ev")).alias("json_type"))
+    ).select("level", "member", M.json_kind(F.col("ev")).alias("json_type"))
     both = message_level.unionByName(element_level)
     return both.groupBy("level", "member", "json_type").agg(F.count(F.lit(1)).alias("n"))
 

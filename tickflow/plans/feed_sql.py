@@ -230,7 +230,32 @@ FEED_SYMBOL_DRIFT_SQL = f"""WITH {COMPAT_TRADES_CTE}, d AS (
 SELECT trade_date, symbol, change FROM c, span
 WHERE change IS NOT NULL AND trade_date > span.lo AND trade_date <= span.hi"""
 
+def _kind(expr: str) -> str:
+    return f"""CASE json_type({expr}) WHEN 'VARCHAR' THEN 'string' WHEN 'BOOLEAN' THEN 'boolean' WHEN 'NULL' THEN 'null'
+      WHEN 'ARRAY' THEN 'array' WHEN 'OBJECT' THEN 'object' ELSE 'number' END"""
+
+
+MESSAGE_SCHEMA_CENSUS_SQL = f"""WITH objs AS (
+  SELECT CAST(decode(value) AS JSON) AS j FROM tick_messages
+  WHERE TRY(decode(value)) IS NOT NULL AND json_valid(decode(value)) AND json_type(CAST(decode(value) AS JSON)) = 'OBJECT'
+), members AS (
+  SELECT j, unnest(json_keys(j)) AS member FROM objs
+), msg AS (
+  SELECT 'message' AS level, member, {_kind("json_extract(j, '$.\"' || member || '\"')")} AS json_type FROM members
+), arr AS (
+  SELECT json_extract(j, '$.data') AS data FROM objs WHERE json_type(j, '$.data') = 'ARRAY'
+), els AS (
+  SELECT json_extract(data, '$[' || p.i || ']') AS e
+  FROM arr, LATERAL (SELECT unnest(range(CAST(json_array_length(data) AS BIGINT))) AS i) p
+), el_members AS (
+  SELECT e, unnest(json_keys(e)) AS member FROM els WHERE json_type(e) = 'OBJECT'
+), el AS (
+  SELECT 'element' AS level, member, {_kind("json_extract(e, '$.\"' || member || '\"')")} AS json_type FROM el_members
+)
+SELECT level, member, json_type, count(*) AS n FROM (SELECT * FROM msg UNION ALL SELECT * FROM el) GROUP BY ALL"""
+
 ORACLES = {
+    "message_schema_census": MESSAGE_SCHEMA_CENSUS_SQL,
     "feed_symbol_drift": FEED_SYMBOL_DRIFT_SQL,
     "parse_trades_compat": PARSE_TRADES_COMPAT_SQL,
     "symbol_sums": SYMBOL_SUMS_SQL,
