@@ -254,7 +254,65 @@ MESSAGE_SCHEMA_CENSUS_SQL = f"""WITH objs AS (
 )
 SELECT level, member, json_type, count(*) AS n FROM (SELECT * FROM msg UNION ALL SELECT * FROM el) GROUP BY ALL"""
 
+# Strict element rule: s a string, p and v numbers or decimal text, t an integer or integer text.
+_WS = r"[ \t\n\x0B\f\r]"
+_DECIMAL_TEXT = f"^{_WS}*[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?{_WS}*$"
+_INTEGER_TEXT = f"^{_WS}*[+-]?[0-9]+{_WS}*$"
+
+
+def _strict_number_ok(m: str) -> str:
+    return f"""(json_type(e, '$.{m}') IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'HUGEINT')
+        OR (json_type(e, '$.{m}') = 'VARCHAR' AND regexp_matches(json_extract_string(e, '$.{m}'), '{_DECIMAL_TEXT}')))"""
+
+
+STRICT_ELEMENT_OK = f"""(json_type(e) = 'OBJECT' AND json_type(e, '$.s') = 'VARCHAR'
+  AND {_strict_number_ok('p')} AND {_strict_number_ok('v')}
+  AND ((json_type(e, '$.t') IN ('BIGINT', 'UBIGINT') AND TRY_CAST(json_extract_string(e, '$.t') AS BIGINT) IS NOT NULL)
+       OR (json_type(e, '$.t') = 'VARCHAR' AND regexp_matches(json_extract_string(e, '$.t'), '{_INTEGER_TEXT}')
+           AND TRY_CAST(trim(json_extract_string(e, '$.t'), ' \t\n\r') AS BIGINT) IS NOT NULL)))"""
+
+PARSE_TRADES_STRICT_SQL = f"""WITH {COMPAT_TRADES_CTE.split(", flag AS (")[0]}
+SELECT part AS "partition", off AS "offset", pos, json_extract_string(e, '$.s') AS symbol,
+       TRY_CAST(trim(json_extract_string(e, '$.p')) AS DOUBLE) AS price,
+       TRY_CAST(trim(json_extract_string(e, '$.v')) AS DOUBLE) AS volume,
+       TRY_CAST(trim(json_extract_string(e, '$.t'), ' \t\n\r') AS BIGINT) AS trade_ms, arrival
+FROM el WHERE {STRICT_ELEMENT_OK}"""
+
+QUARANTINE_BAD_MESSAGES_SQL = f"""WITH r AS (
+  SELECT "partition" AS part, "offset" AS off, TRY(decode(value)) AS txt FROM tick_messages
+), o AS (
+  SELECT *, CASE WHEN txt IS NOT NULL AND json_valid(txt) AND json_type(CAST(txt AS JSON)) = 'OBJECT'
+                 THEN CAST(txt AS JSON) END AS j FROM r
+), t AS (
+  SELECT *, CASE WHEN json_type(j, '$.type') = 'VARCHAR' THEN json_extract_string(j, '$.type') END AS typ,
+         CASE WHEN json_type(j, '$.data') = 'ARRAY' THEN json_extract(j, '$.data') END AS data FROM o
+), bad AS (
+  SELECT part, off, bool_or(NOT coalesce({STRICT_ELEMENT_OK}, false)) AS any_bad
+  FROM (SELECT part, off, json_extract(data, '$[' || p.i || ']') AS e
+        FROM t, LATERAL (SELECT unnest(range(CAST(json_array_length(data) AS BIGINT))) AS i) p
+        WHERE typ = 'trade') x
+  GROUP BY part, off
+), reasons AS (
+  SELECT t.part, t.off, t.txt,
+    CASE WHEN j IS NULL THEN 'not_json'
+         WHEN typ IS NULL THEN 'no_type'
+         WHEN typ <> 'trade' AND lower(typ) = 'trade' THEN 'type_case'
+         WHEN typ = 'trade' AND (data IS NULL OR json_array_length(data) = 0) THEN 'bad_data'
+         WHEN typ = 'trade' AND coalesce(bad.any_bad, false) THEN 'bad_element' END AS reason
+  FROM t LEFT JOIN bad ON t.part = bad.part AND t.off = bad.off
+)
+SELECT part AS "partition", off AS "offset", reason, txt AS value FROM reasons WHERE reason IS NOT NULL"""
+
+DEDUP_TRADES_SQL = f"""WITH firsts AS (
+  SELECT value, arg_min("offset", ("partition", "offset")) AS off, arg_min("partition", ("partition", "offset")) AS part
+  FROM tick_messages WHERE value IS NOT NULL GROUP BY value
+), {COMPAT_TRADES_CTE.replace("FROM tick_messages", "FROM tick_messages m WHERE EXISTS (SELECT 1 FROM firsts f WHERE f.part = m.\"partition\" AND f.off = m.\"offset\")")}
+SELECT * FROM compat_trades"""
+
 ORACLES = {
+    "parse_trades_strict": PARSE_TRADES_STRICT_SQL,
+    "quarantine_bad_messages": QUARANTINE_BAD_MESSAGES_SQL,
+    "dedup_trades": DEDUP_TRADES_SQL,
     "message_schema_census": MESSAGE_SCHEMA_CENSUS_SQL,
     "feed_symbol_drift": FEED_SYMBOL_DRIFT_SQL,
     "parse_trades_compat": PARSE_TRADES_COMPAT_SQL,
