@@ -309,7 +309,30 @@ DEDUP_TRADES_SQL = f"""WITH firsts AS (
 ), {COMPAT_TRADES_CTE.replace("FROM tick_messages", "FROM tick_messages m WHERE EXISTS (SELECT 1 FROM firsts f WHERE f.part = m.\"partition\" AND f.off = m.\"offset\")")}
 SELECT * FROM compat_trades"""
 
+WATCHLIST_MISMATCHES_SQL = f"""WITH {COMPAT_TRADES_CTE}, feed AS (SELECT DISTINCT symbol FROM compat_trades),
+w AS (SELECT DISTINCT symbol FROM watchlist WHERE symbol NOT IN (SELECT symbol FROM feed WHERE symbol IS NOT NULL))
+SELECT w.symbol, min(f.symbol) AS suggestion
+FROM w LEFT JOIN feed f ON lower(trim(w.symbol)) = lower(trim(f.symbol))
+GROUP BY w.symbol"""
+
+RETURN_CORRELATION_TOP_SYMBOLS_SQL = f"""WITH bars AS ({OHLC_BARS_1M_SQL}), {COMPAT_TRADES_CTE}, top AS (
+  SELECT symbol FROM compat_trades GROUP BY symbol ORDER BY count(*) DESC, symbol LIMIT 10
+), r AS (
+  SELECT c.symbol, epoch_ms(c.bar_start) AS t, ln(c.close / p.close) AS ret
+  FROM bars c JOIN bars p ON c.symbol = p.symbol AND epoch_ms(p.bar_start) = epoch_ms(c.bar_start) - 60000
+  WHERE c.symbol IN (SELECT symbol FROM top) AND c.close > 0 AND p.close > 0
+), pairs AS (
+  SELECT a.symbol AS sym_a, b.symbol AS sym_b FROM top a JOIN top b ON a.symbol < b.symbol
+), s AS (
+  SELECT a.symbol AS sa, b.symbol AS sb, count(*) AS n,
+         CASE WHEN count(*) >= 2 AND var_pop(a.ret) > 0 AND var_pop(b.ret) > 0 THEN corr(a.ret, b.ret) END AS corr
+  FROM r a JOIN r b ON a.t = b.t AND a.symbol < b.symbol GROUP BY a.symbol, b.symbol
+)
+SELECT sym_a, sym_b, coalesce(s.n, 0) AS n, s.corr FROM pairs LEFT JOIN s ON s.sa = sym_a AND s.sb = sym_b"""
+
 ORACLES = {
+    "watchlist_mismatches": WATCHLIST_MISMATCHES_SQL,
+    "return_correlation_top_symbols": RETURN_CORRELATION_TOP_SYMBOLS_SQL,
     "parse_trades_strict": PARSE_TRADES_STRICT_SQL,
     "quarantine_bad_messages": QUARANTINE_BAD_MESSAGES_SQL,
     "dedup_trades": DEDUP_TRADES_SQL,

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from tickflow.plans import feed_sql
+
 # Visible table: per key and cell, the value of the newest put that wrote it.
 STATS_LATEST_CTE = """
 visible AS (
@@ -123,7 +125,25 @@ UNION ALL
 SELECT 'timeStamp', count(*), count(*) FILTER (WHERE timeStamp IS NULL),
        count(*) FILTER (WHERE timeStamp IS NOT NULL AND ts IS NULL), 0 FROM m"""
 
+STATS_RECONCILE_SQL = f"""WITH {STATS_LATEST_CTE}, {feed_sql.COMPAT_TRADES_CTE}, b AS (
+  SELECT symbol, epoch_us(arrival) // 1000 - ((epoch_us(arrival) // 1000) % 10000) + 10000 AS end_ms,
+         avg(price) AS ap, avg(volume) AS av
+  FROM compat_trades GROUP BY ALL
+), recomputed AS (
+  SELECT symbol || '|' || strftime(make_timestamp(end_ms * 1000), '%Y-%m-%dT%H:%M:%S.%g') AS rowkey, ap, av FROM b
+), stored AS (
+  SELECT rowkey, TRY_CAST(trim(totalPrice) AS DOUBLE) AS sp, TRY_CAST(trim(totalVolume) AS DOUBLE) AS sv
+  FROM visible WHERE strpos(rowkey, '|') > 0
+)
+SELECT coalesce(r.rowkey, s.rowkey) AS rowkey,
+  CASE WHEN s.rowkey IS NULL THEN 'missing' WHEN r.rowkey IS NULL THEN 'extra'
+       WHEN sp IS NOT NULL AND sv IS NOT NULL AND abs(ap - sp) <= 1e-9 * greatest(abs(ap), abs(sp))
+            AND abs(av - sv) <= 1e-9 * greatest(abs(av), abs(sv)) THEN 'match'
+       ELSE 'differ' END AS status
+FROM recomputed r FULL OUTER JOIN stored s ON r.rowkey = s.rowkey"""
+
 ORACLES = {
+    "stats_reconcile": STATS_RECONCILE_SQL,
     "stats_latest": STATS_LATEST_SQL,
     "stats_scan": STATS_SCAN_SQL,
     "stats_sql_preview": STATS_SQL_PREVIEW_SQL,
