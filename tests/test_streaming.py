@@ -116,3 +116,16 @@ def test_batch_reader_matches_stream_source(spark, topic):
     folder, deliver = topic
     deliver()
     assert read_records(spark, source(folder)).count() == spark.read.parquet(folder).count()
+
+
+def test_tumbling_stream_emits_closed_buckets_once(spark, topic, scratch_dir):
+    out, ck = scratch_dir + "/tumbling", scratch_dir + "/ck"
+    records = run_twice(spark, topic, lambda s: jobs.tumbling_averages_stream(s, out, ck, delay="1 hour", trigger=RUN))
+    emitted = spark.read.parquet(out)
+    assert emitted.count() == emitted.select("symbol", "window_start").distinct().count()
+    batch = {(r["symbol"], r["window_start"]): (r["n"], r["avg_price"]) for r in A.tumbling_averages(parse_trades(records)).collect()}
+    for r in emitted.collect():
+        n, avg = batch[(r["symbol"], r["window_start"])]
+        assert r["n"] <= n
+        if r["n"] == n:
+            assert r["avg_price"] == pytest.approx(avg)
