@@ -11,7 +11,7 @@ from tickflow.functions.messages import encode_trade_message
 G = '{"s":"A","p":1,"v":2,"t":3}'
 g = ("A", 1.0, 2.0, 3)
 
-# (message, lenient trades, strict trades)
+# Messages made up for the test, many deliberately malformed: (message, lenient trades, strict trades).
 CASES = [
     ('{"type":"trade","data":[%s]}' % G, [g], [g]),
     ('{"type":"trade","data":[%s,%s,%s,%s]}' % (G, G, G, G), [g] * 4, [g] * 4),
@@ -64,6 +64,7 @@ def test_strict_positions_keep_gaps(records):
 
 
 def test_invalid_utf8_never_fails(spark):
+    # A made-up message with a deliberately invalid UTF-8 byte.
     df = spark.createDataFrame(
         [(0, 0, bytearray(b'{"type":"trade","data":[{"s":"\xff","p":1,"v":2,"t":3}]}'), None)],
         "partition int, offset bigint, value binary, timestamp timestamp",

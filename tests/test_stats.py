@@ -9,7 +9,7 @@ from tickflow.sources import stats_store
 
 PUT_SCHEMA = "rowkey string, totalPrice string, totalVolume string, timeStamp string, cell_ts bigint"
 
-# Stats rows as the stream job and older writers stored them (rows 5 and 6 are the reference's legacy and test keys).
+# Stats rows made up for the test, shaped like the stream job's and older writers' rows, with bad cells.
 STATS = [
     ("AAPL|2024-09-22T15:25:00.211", "10.0", "1.0", "2024-09-22T15:25:00.211"),
     ("AAPL|2024-09-22T15:25:10.100", "12.0", "2.0", "2024-09-22T15:25:10.100"),
@@ -22,7 +22,7 @@ STATS = [
     ("IC MARKETS:1|2024-09-22T15:25:20.100", "1.5", "0.0", "2024-09-22T15:25:20.100"),
 ]
 
-# The cleaned view's excluded keys and cutoff as the reference's view defines them.
+# The cleaned view's original excluded keys and cutoff: a legacy key, test writes and a September 2024 cut.
 DENYLIST = [
     "BINANCE:BTCUSDT-1727042569122",
     "BINANCE:BTCUSDT|2024-09-22T15:03:18.171",

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tickflow.operators import words as W
 from tickflow.sources.text import read_counts, write_lines
 
+# Lines made up for the test, with every kind of white space.
 TOKEN_CASES = [
     ("a b", ["a", "b"]),
     (" a", ["", "a"]),

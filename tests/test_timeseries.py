@@ -13,6 +13,7 @@ SCHEMA = "partition int, offset bigint, pos int, symbol string, price double, vo
 
 
 def make_trades(seed=7, n=600):
+    """Random trades made up for the test, with repeated times, long gaps, zero and negative prices."""
     rnd = random.Random(seed)
     rows = []
     t = {"A": 1_000_000, "B": 1_000_000, "C": 5_000}

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tickflow.operators import aggregates as A
 from tickflow.operators.stats import batch_averages
 
+# Trades made up for the test; times are offsets from BASE.
 BASE = 1727107420000  # 2024-09-23 16:03:40 UTC; bucket boundaries fall at multiples of 10 s
 TRADES = [
     (0, "AAPL", 10.0, 1.0, 0),

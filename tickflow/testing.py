@@ -1,4 +1,4 @@
-"""Helpers for checking job results against reference statements and brute-force versions.
+"""Helpers for checking job results against SQL statements of the expected result and brute-force versions.
 
 Results are compared as multisets of rows.  Timestamps are compared as UTC
 epoch microseconds, dates as the epoch microseconds of their midnight, and
