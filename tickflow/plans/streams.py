@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickflow.operators.stats import stats_latest
 from tickflow.plans.common import prepare
-from tickflow.session import fresh_folder
+from tickflow.session import fresh_folder, use_disk_backed_state
 from tickflow.sources import keyed_store, stats_store
 from tickflow.sources.topic import TopicSource, read_stream
 from tickflow.streaming import jobs
@@ -28,6 +28,7 @@ def topic_replay(data_dir: str, min_partitions: int | None = None) -> TopicSourc
 
 def _stream(spark: SparkSession, data_dir: str) -> DataFrame:
     prepare(spark)
+    use_disk_backed_state(spark)
     return read_stream(spark, topic_replay(data_dir, spark.sparkContext.defaultParallelism))
 
 
