@@ -129,3 +129,16 @@ def test_tumbling_stream_emits_closed_buckets_once(spark, topic, scratch_dir):
         assert r["n"] <= n
         if r["n"] == n:
             assert r["avg_price"] == pytest.approx(avg)
+
+
+def test_keyed_compaction_keeps_the_table(spark, scratch_dir):
+    root = scratch_dir + "/keyed"
+    schema = "symbol string, n bigint"
+    keyed_store.write_batch(spark.createDataFrame([("A", 1), ("B", 1)], schema), root, 0)
+    keyed_store.write_batch(spark.createDataFrame([("A", 2)], schema), root, 1)
+    before = sorted(map(tuple, keyed_store.read_latest(spark, root, ["symbol"]).collect()))
+    assert keyed_store.compact(spark, root, ["symbol"]) == 1
+    assert sorted(map(tuple, keyed_store.read_latest(spark, root, ["symbol"]).collect())) == before
+    keyed_store.write_batch(spark.createDataFrame([("B", 5), ("C", 1)], schema), root, 2)
+    after = sorted(map(tuple, keyed_store.read_latest(spark, root, ["symbol"]).collect()))
+    assert after == [("A", 2), ("B", 5), ("C", 1)]
