@@ -26,18 +26,22 @@ def visible(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stats_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The visible stats table: per key and cell, the newest written value."""
     return visible(spark, data_dir)
 
 
 def stats_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole visible stats table as four strings: key, price, volume, timestamp."""
     return S.stats_scan(visible(spark, data_dir))
 
 
 def stats_sql_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first 20 rows in key order of the stats scan, queried through SQL."""
     return S.stats_preview(spark, visible(spark, data_dir), view="stats_scan", n=20)
 
 
 def stats_denylist_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visible stats rows whose key is not denylisted (and not null)."""
     v = visible(spark, data_dir)
     return S.without_denylisted(v, table(spark, data_dir, "stats_denylist")).select(
         "rowkey", "totalPrice", "totalVolume", "timeStamp"
@@ -45,6 +49,7 @@ def stats_denylist_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stats_after_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visible stats rows whose timestamp text sorts after the cutoff."""
     return S.after_cutoff(visible(spark, data_dir), CUTOFF).select("rowkey", "totalPrice", "totalVolume", "timeStamp")
 
 
@@ -64,38 +69,47 @@ def _report(spark: SparkSession, data_dir: str, sql: str, market: str = MARKET)
 
 
 def market_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned-view rows whose key starts with the market pattern (the query behind every report sheet)."""
     return _report(spark, data_dir, S.MARKET_ROWS_SQL)
 
 
 def report_price_total(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report sheet 1: total of totalprice over the market's cleaned-view rows."""
     return _report(spark, data_dir, S.PRICE_TOTAL_SQL)
 
 
 def report_by_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report sheet 2: price and volume sums per timestamp over the market's rows, in time order."""
     return _report(spark, data_dir, S.BY_TIMESTAMP_SQL)
 
 
 def report_price_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report sheet 3: distinct (timestamp, price) points of the market's rows, in time order."""
     return _report(spark, data_dir, S.PRICE_SERIES_SQL)
 
 
 def stats_key_parts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each stats key split into symbol and time part, telling current keys from legacy ones."""
     return S.key_parts(visible(spark, data_dir))
 
 
 def stats_stamp_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each row's variable-width write stamp read as a UTC timestamp."""
     return S.stamp_normalize(visible(spark, data_dir))
 
 
 def stats_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing, unreadable and non-finite cells per stats column."""
     return S.quality_report(visible(spark, data_dir))
 
 
 def stats_daily_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per symbol and day, statistics of the stored batch averages in the cleaned view."""
     return S.daily_rollup(clean_stats_view(spark, data_dir))
 
 
 def stats_symbol_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most recent stored statistics row of each symbol."""
     return S.symbol_latest(visible(spark, data_dir))
 
 
@@ -120,6 +134,7 @@ def stats_upsert_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stats_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored stats rows checked key by key against averages recomputed from the feed."""
     recomputed = S.batch_averages(trades(spark, data_dir), 10_000)
     return S.reconcile(recomputed, visible(spark, data_dir))
 

@@ -39,12 +39,14 @@ def _finish(query) -> None:
 
 
 def message_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The topic read as a stream from the earliest record, values decoded as text."""
     root = fresh_folder(spark, "message_stream")
     _finish(jobs.message_stream(_stream(spark, data_dir), root + "/out", root + "/checkpoint", RUN_TO_END))
     return spark.read.parquet(root + "/out")
 
 
 def stream_batch_averages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-symbol averages of each 10-second arrival interval, streamed into the stats table as string cells."""
     root = fresh_folder(spark, "stream_batch_averages")
     table = root + "/stats"
     _finish(jobs.stream_batch_averages(_stream(spark, data_dir), table, root + "/checkpoint", trigger=RUN_TO_END))
@@ -52,6 +54,7 @@ def stream_batch_averages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trade_landing_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trades streamed exactly once into a Parquet folder partitioned by trade date."""
     root = fresh_folder(spark, "trade_landing")
     _finish(jobs.trade_landing_stream(_stream(spark, data_dir), root + "/trades", root + "/checkpoint", RUN_TO_END))
     return spark.read.parquet(root + "/trades").select(
@@ -60,12 +63,14 @@ def trade_landing_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def running_symbol_averages_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running per-symbol trade count and mean price/volume since the stream began."""
     root = fresh_folder(spark, "running_averages")
     _finish(jobs.running_symbol_averages_stream(_stream(spark, data_dir), root + "/table", root + "/checkpoint", RUN_TO_END))
     return jobs.running_averages_table(spark, root + "/table")
 
 
 def ohlc_bars_stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One-minute bars kept current by streaming upserts, late trades included."""
     root = fresh_folder(spark, "ohlc_upsert")
     _finish(jobs.ohlc_bars_stream_upsert(_stream(spark, data_dir), root + "/table", root + "/checkpoint", trigger=RUN_TO_END))
     bars = keyed_store.read_latest(spark, root + "/table", ["symbol", "bar_start"])
@@ -75,12 +80,14 @@ def ohlc_bars_stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tumbling_averages_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Watermarked 10-second trade-time averages, each bucket emitted once when it closes."""
     root = fresh_folder(spark, "tumbling_stream")
     _finish(jobs.tumbling_averages_stream(_stream(spark, data_dir), root + "/out", root + "/checkpoint", trigger=RUN_TO_END))
     return spark.read.parquet(root + "/out")
 
 
 def stream_distinct_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trade messages streamed with retried copies removed."""
     root = fresh_folder(spark, "distinct_messages")
     _finish(jobs.stream_distinct_messages(_stream(spark, data_dir), root + "/out", root + "/checkpoint", RUN_TO_END))
     return spark.read.parquet(root + "/out")

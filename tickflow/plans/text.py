@@ -22,34 +22,42 @@ def word_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def line_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every token of every line with its position, split by the word-count white-space rules."""
     return W.line_tokens(lines(spark, data_dir))
 
 
 def top_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty most frequent words with their rank."""
     return W.top_words(W.word_counts(lines(spark, data_dir)), 20)
 
 
 def word_doc_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per word: number of files holding it and total occurrences."""
     return W.word_doc_frequency(lines(spark, data_dir))
 
 
 def case_folded_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Word counts with upper and lower case counted as one word."""
     return W.case_folded_word_counts(lines(spark, data_dir))
 
 
 def frequent_word_letters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Letter counts over lower-cased words that occur at least four times."""
     return W.frequent_word_letters(lines(spark, data_dir), 4)
 
 
 def approx_distinct_words_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Token count and approximate distinct-word count per text file."""
     return W.approx_distinct_words_per_file(lines(spark, data_dir))
 
 
 def heavy_hitter_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words making up more than 0.1% of all tokens, with their counts."""
     return W.heavy_hitter_words(lines(spark, data_dir), 0.001)
 
 
 def text_line_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per text file: lines, empty, blank and overly long lines, and the longest line."""
     return W.text_line_quality(lines(spark, data_dir))
 
 
