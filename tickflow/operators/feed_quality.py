@@ -131,3 +131,30 @@ def duplicate_message_groups(records: DataFrame) -> DataFrame:
     return agg.where(F.col("n") >= 2).select(
         M.decode_utf8(F.col("value")).alias("value"), "n", "first_offset", "last_offset", "n_partitions"
     )
+
+
+def batch_load_profile(records: DataFrame, trades: DataFrame, interval_ms: int = 10_000) -> DataFrame:
+    """Load of each arrival interval a micro-batch would cover: records, bytes, trades and symbols.
+
+    Sizing a streaming trigger means knowing the busiest intervals; records
+    and trades are aggregated separately per interval (partial aggregation)
+    and joined on the interval, a unique key.
+    """
+    def start(ts: F.Column) -> F.Column:
+        ms = F.unix_millis(ts)
+        return ms - F.pmod(ms, F.lit(interval_ms).cast("bigint"))
+
+    per_records = records.groupBy(start(F.col("timestamp")).alias("b")).agg(
+        F.count(F.lit(1)).alias("n_records"),
+        F.sum(F.coalesce(F.octet_length("value"), F.lit(0))).cast("bigint").alias("n_bytes"),
+    )
+    per_symbol = trades.groupBy(start(F.col("arrival")).alias("b"), "symbol").agg(F.count(F.lit(1)).alias("n"))
+    per_trades = per_symbol.groupBy("b").agg(F.sum("n").alias("n_trades"), F.count(F.lit(1)).alias("n_symbols"))
+    joined = per_records.join(per_trades, "b", "left")
+    return joined.select(
+        F.timestamp_millis(F.col("b")).alias("interval_start"),
+        "n_records",
+        "n_bytes",
+        F.coalesce("n_trades", F.lit(0).cast("bigint")).alias("n_trades"),
+        F.coalesce("n_symbols", F.lit(0).cast("bigint")).alias("n_symbols"),
+    )

@@ -191,6 +191,12 @@ def ingest_rate_per_partition(spark: SparkSession, data_dir: str) -> DataFrame:
     return Q.ingest_rate(records(spark, data_dir))
 
 
+def batch_load_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records, bytes, trades and symbols of every 10-second arrival interval, to size the stream trigger."""
+    recs = records(spark, data_dir)
+    return Q.batch_load_profile(recs, TR.parse_trades(recs), 10_000)
+
+
 def duplicate_message_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trade messages delivered more than once, with copy count and offset span."""
     return Q.duplicate_message_groups(records(spark, data_dir))

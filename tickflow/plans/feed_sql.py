@@ -330,7 +330,21 @@ RETURN_CORRELATION_TOP_SYMBOLS_SQL = f"""WITH bars AS ({OHLC_BARS_1M_SQL}), {COM
 )
 SELECT sym_a, sym_b, coalesce(s.n, 0) AS n, s.corr FROM pairs LEFT JOIN s ON s.sa = sym_a AND s.sb = sym_b"""
 
+BATCH_LOAD_PROFILE_SQL = f"""WITH {COMPAT_TRADES_CTE}, r AS (
+  SELECT epoch_us("timestamp") // 1000 - ((epoch_us("timestamp") // 1000) % 10000) AS b, count(*) AS n_records,
+         CAST(sum(coalesce(octet_length(value), 0)) AS BIGINT) AS n_bytes
+  FROM tick_messages GROUP BY 1
+), t AS (
+  SELECT epoch_us(arrival) // 1000 - ((epoch_us(arrival) // 1000) % 10000) AS b, count(*) AS n_trades,
+         count(DISTINCT symbol) AS n_symbols
+  FROM compat_trades GROUP BY 1
+)
+SELECT make_timestamp(r.b * 1000) AS interval_start, n_records, n_bytes, coalesce(n_trades, 0) AS n_trades,
+       coalesce(n_symbols, 0) AS n_symbols
+FROM r LEFT JOIN t ON r.b = t.b"""
+
 ORACLES = {
+    "batch_load_profile": BATCH_LOAD_PROFILE_SQL,
     "watchlist_mismatches": WATCHLIST_MISMATCHES_SQL,
     "return_correlation_top_symbols": RETURN_CORRELATION_TOP_SYMBOLS_SQL,
     "parse_trades_strict": PARSE_TRADES_STRICT_SQL,
