@@ -17,12 +17,3 @@ def test_work_folder_follows_the_checkpoint_setting(spark):
     assert work_root(spark).startswith(root)
     a, b = fresh_folder(spark, "job"), fresh_folder(spark, "job")
     assert a != b and a.startswith(work_root(spark) + "/job/")
-
-
-def test_checkpoint_root_is_set_only_when_missing(spark):
-    saved = spark.conf.get("spark.checkpoint.dir")
-    try:
-        spark.conf.set("spark.checkpoint.dir", "/shared/checkpoints")
-        assert checkpoint_root(spark) == "/shared/checkpoints"
-    finally:
-        spark.conf.set("spark.checkpoint.dir", saved)

@@ -44,15 +44,18 @@ def use_disk_backed_state(spark: SparkSession) -> None:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder, setting one only when none is configured."""
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        configured = spark.sparkContext.getCheckpointDir()
+    """The cluster's shared checkpoint folder; one is chosen only when the session names none.
+
+    ``spark.checkpoint.dir`` is read from the session.  When it is absent the
+    SparkContext's checkpoint folder is set below the SQL warehouse folder
+    (shared storage on a configured cluster).
+    """
+    sc = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not configured:
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
-        configured = warehouse.rstrip("/") + "/_tickflow_checkpoints"
-        spark.conf.set("spark.checkpoint.dir", configured)
-        spark.sparkContext.setCheckpointDir(configured)
+        sc.setCheckpointDir(warehouse.rstrip("/") + "/_tickflow_checkpoints")
+        configured = sc.getCheckpointDir()
     return configured
 
 
