@@ -5,13 +5,13 @@ import os
 import duckdb
 import pytest
 
-from tickflow.plans import feed, feed_sql, stats, stats_sql, text, text_sql
+from tickflow.plans import feed, feed_sql, stats, stats_sql, streams, text, text_sql
 from tickflow.testing import diff_rows
 
 TABLES = ["tick_messages", "stock_stats", "text_lines", "watchlist", "stats_denylist"]
 
 CASES = (
-    [(name, feed, sql) for name, sql in feed_sql.ORACLES.items()]
+    [(name, feed if hasattr(feed, name) else streams, sql) for name, sql in feed_sql.ORACLES.items()]
     + [(name, stats, sql) for name, sql in stats_sql.ORACLES.items()]
     + [(name, text, sql) for name, sql in text_sql.ORACLES.items()]
 )

@@ -343,7 +343,28 @@ SELECT make_timestamp(r.b * 1000) AS interval_start, n_records, n_bytes, coalesc
        coalesce(n_symbols, 0) AS n_symbols
 FROM r LEFT JOIN t ON r.b = t.b"""
 
+FEED_PUBLISH_SQL = "SELECT CAST(NULL AS BLOB) AS key, value FROM tick_messages"
+
+MESSAGE_STREAM_SQL = """SELECT "partition", "offset", "timestamp", TRY(decode(value)) AS value FROM tick_messages"""
+
+TRADE_LANDING_STREAM_SQL = f"""WITH {COMPAT_TRADES_CTE}
+SELECT "partition", "offset", pos, symbol, price, volume, trade_ms, CAST(make_timestamp(trade_ms * 1000) AS DATE) AS trade_date
+FROM compat_trades"""
+
+RUNNING_SYMBOL_AVERAGES_STREAM_SQL = f"""WITH {COMPAT_TRADES_CTE}
+SELECT symbol, count(*) AS n, avg(price) AS avg_price, avg(volume) AS avg_volume FROM compat_trades GROUP BY symbol"""
+
+OHLC_BARS_STREAM_UPSERT_SQL = OHLC_BARS_1M_SQL
+
+STREAM_DISTINCT_MESSAGES_SQL = f"SELECT DISTINCT decode(value) AS value FROM ({TRADE_MESSAGES_ONLY_SQL.replace('SELECT \"partition\", \"offset\"', 'SELECT value')})"
+
 ORACLES = {
+    "feed_publish": FEED_PUBLISH_SQL,
+    "message_stream": MESSAGE_STREAM_SQL,
+    "trade_landing_stream": TRADE_LANDING_STREAM_SQL,
+    "running_symbol_averages_stream": RUNNING_SYMBOL_AVERAGES_STREAM_SQL,
+    "ohlc_bars_stream_upsert": OHLC_BARS_STREAM_UPSERT_SQL,
+    "stream_distinct_messages": STREAM_DISTINCT_MESSAGES_SQL,
     "batch_load_profile": BATCH_LOAD_PROFILE_SQL,
     "watchlist_mismatches": WATCHLIST_MISMATCHES_SQL,
     "return_correlation_top_symbols": RETURN_CORRELATION_TOP_SYMBOLS_SQL,
