@@ -358,7 +358,18 @@ OHLC_BARS_STREAM_UPSERT_SQL = OHLC_BARS_1M_SQL
 
 STREAM_DISTINCT_MESSAGES_SQL = f"SELECT DISTINCT decode(value) AS value FROM ({TRADE_MESSAGES_ONLY_SQL.replace('SELECT \"partition\", \"offset\"', 'SELECT value')})"
 
+EWMA_PRICE_SQL = f"""WITH RECURSIVE bars AS ({OHLC_BARS_1M_SQL}), o AS (
+  SELECT symbol, bar_start, close, row_number() OVER (PARTITION BY symbol ORDER BY bar_start) AS i FROM bars
+), e(symbol, i, bar_start, close, ewma) AS (
+  SELECT symbol, i, bar_start, close, close FROM o WHERE i = 1
+  UNION ALL
+  SELECT o.symbol, o.i, o.bar_start, o.close, 0.1 * o.close + 0.9 * e.ewma
+  FROM e JOIN o ON o.symbol = e.symbol AND o.i = e.i + 1
+)
+SELECT symbol, bar_start, close, ewma FROM e"""
+
 ORACLES = {
+    "ewma_price": EWMA_PRICE_SQL,
     "feed_publish": FEED_PUBLISH_SQL,
     "message_stream": MESSAGE_STREAM_SQL,
     "trade_landing_stream": TRADE_LANDING_STREAM_SQL,
