@@ -42,3 +42,13 @@ def test_put_latency(spark):
     )
     rows = {r["symbol"]: tuple(r)[1:] for r in put_latency(puts).collect()}
     assert rows == {"A": (2, 50, 20_000, 1)}
+
+
+def test_command_line_streams_a_folder(spark, data_root, scratch_dir):
+    main([
+        "stream", "running_symbol_averages_stream", "--folder", f"{data_root}/sf0.001", "--glob", "tick_messages.parquet",
+        "--sink", scratch_dir + "/running", "--checkpoint", scratch_dir + "/ck", "--once",
+    ])
+    from tickflow.streaming.jobs import running_averages_table
+
+    assert running_averages_table(spark, scratch_dir + "/running").count() > 0

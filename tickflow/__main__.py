@@ -1,8 +1,11 @@
-"""Command line: ``python -m tickflow list`` or ``python -m tickflow run JOB --data DIR [--out PATH] [--show N]``.
+"""Command line for the tickflow jobs.
 
-``run`` executes one named job over a data folder and either shows the first
-rows or writes the full result as Parquet to ``--out`` (replacing it).
-``sql`` runs one statement over the registered views.
+``list`` prints every job.  ``run JOB --data DIR [--out PATH]`` executes one
+named job over a data folder and shows the first rows or writes the result as
+Parquet (replacing it).  ``sql STATEMENT --data DIR`` runs one statement over
+the registered views.  ``stream JOB --sink PATH --checkpoint PATH`` starts a
+streaming job against a Kafka topic (``--brokers``/``--topic``) or a folder of
+record files (``--folder``) and runs until stopped.
 """
 
 from __future__ import annotations
@@ -14,6 +17,18 @@ from pyspark.sql import SparkSession
 
 from tickflow.plans import feed, models, stats, streams, text
 from tickflow.plans.sql import run_sql
+from tickflow.sources.topic import TopicSource, read_stream
+from tickflow.streaming import jobs as stream_jobs
+
+STREAM_JOBS = {
+    "stream_batch_averages": stream_jobs.stream_batch_averages,
+    "trade_landing_stream": stream_jobs.trade_landing_stream,
+    "running_symbol_averages_stream": stream_jobs.running_symbol_averages_stream,
+    "ohlc_bars_stream_upsert": stream_jobs.ohlc_bars_stream_upsert,
+    "tumbling_averages_stream": stream_jobs.tumbling_averages_stream,
+    "stream_distinct_messages": stream_jobs.stream_distinct_messages,
+    "message_stream": stream_jobs.message_stream,
+}
 
 HELPERS = {"prepare", "records", "trades", "table", "visible", "lines", "topic_replay", "word_count_files"}
 
@@ -40,12 +55,34 @@ def main(argv: list[str] | None = None) -> None:
     sql.add_argument("statement")
     sql.add_argument("--data", required=True)
     sql.add_argument("--show", type=int, default=20)
+    live = sub.add_parser("stream")
+    live.add_argument("job", choices=sorted(STREAM_JOBS))
+    live.add_argument("--sink", required=True)
+    live.add_argument("--checkpoint", required=True)
+    live.add_argument("--brokers")
+    live.add_argument("--topic")
+    live.add_argument("--start", default="latest")
+    live.add_argument("--folder")
+    live.add_argument("--glob", default="*.parquet")
+    live.add_argument("--min-partitions", type=int)
+    live.add_argument("--trigger", default="10 seconds")
+    live.add_argument("--once", action="store_true", help="process what is available, then stop")
     args = parser.parse_args(argv)
     if args.command == "list":
         for name, fn in sorted(jobs().items()):
             print(f"{name}: {(fn.__doc__ or '').strip().splitlines()[0] if fn.__doc__ else ''}")
         return
     spark = SparkSession.builder.appName("tickflow").getOrCreate()
+    if args.command == "stream":
+        if args.brokers:
+            source = TopicSource(kind="kafka", brokers=args.brokers, topic=args.topic, start=args.start,
+                                 min_partitions=args.min_partitions)
+        else:
+            source = TopicSource(kind="files", folder=args.folder, glob=args.glob, min_partitions=args.min_partitions)
+        trigger = {"availableNow": True} if args.once else {"processingTime": args.trigger}
+        query = STREAM_JOBS[args.job](read_stream(spark, source), args.sink, args.checkpoint, trigger=trigger)
+        query.awaitTermination()
+        return
     if args.command == "sql":
         run_sql(spark, args.data, args.statement).show(args.show, truncate=False)
         return
