@@ -8,7 +8,6 @@ or a test) does :func:`work_root` fall back to the SQL warehouse folder.
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -69,15 +68,6 @@ def fresh_folder(spark: SparkSession, name: str) -> str:
     return f"{work_root(spark)}/{name}/run-{uuid.uuid4().hex[:12]}"
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so a path can be handed to local tooling."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-    return os.path.abspath(path)
-
-
 def spread_small_input(df: DataFrame) -> DataFrame:
     """Round-robin a batch input that arrives in fewer splits than the cluster has cores.
 
