@@ -164,7 +164,9 @@ def test_external_table_drop_keeps_data(spark, scratch_dir):
     stats_store.register_external_table(spark, "fixture_stats", path)
     stats_store.register_external_table(spark, "fixture_stats", path)
     assert spark.table("fixture_stats").count() == 1
-    spark.sql("DROP TABLE fixture_stats")
+    stats_store.drop_table(spark, "fixture_stats")
+    stats_store.drop_table(spark, "fixture_stats")
+    assert not spark.catalog.tableExists("fixture_stats")
     assert spark.read.parquet(path).count() == 1
 
 

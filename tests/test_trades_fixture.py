@@ -91,3 +91,9 @@ def test_sliding_windows_match_brute_force(trades):
             n, sp = expected.get((s, start), (0, 0.0))
             expected[(s, start)] = (n + 1, sp + p)
     assert got == {k: (n, sp / n) for k, (n, sp) in expected.items()}
+
+
+def test_symbol_measures_keep_only_what_statistics_use(trades):
+    from tickflow.operators.trades import symbol_measures
+
+    assert symbol_measures(trades).columns == ["symbol", "price", "volume"]

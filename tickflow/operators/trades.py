@@ -17,9 +17,6 @@ from pyspark.sql import functions as F
 
 from tickflow.functions import messages as M
 
-TRADE_COLUMNS = ["partition", "offset", "pos", "symbol", "price", "volume", "trade_ms", "arrival"]
-
-
 def with_message(records: DataFrame) -> DataFrame:
     """Record identity, arrival time and the message parsed as VARIANT (null when not JSON)."""
     return records.select(

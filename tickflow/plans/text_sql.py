@@ -31,9 +31,6 @@ SELECT path, count(*) AS n_lines, count(*) FILTER (WHERE value = '') AS n_empty,
        count(*) FILTER (WHERE length(value) > 10000) AS n_long, CAST(max(length(value)) AS BIGINT) AS max_chars
 FROM text_lines GROUP BY path"""
 
-APPROX_DISTINCT_TOKEN_COUNTS_SQL = f"""WITH {TOKENS_CTE}
-SELECT path, count(*) AS n_tokens FROM words GROUP BY path"""
-
 HEAVY_HITTER_WORDS_SQL = f"""WITH {TOKENS_CTE}, c AS (SELECT word, count(*) AS n FROM words GROUP BY word)
 SELECT word, n AS n_est FROM c WHERE n > 0.001 * (SELECT sum(n) FROM c)"""
 
