@@ -142,3 +142,15 @@ def test_keyed_compaction_keeps_the_table(spark, scratch_dir):
     keyed_store.write_batch(spark.createDataFrame([("B", 5), ("C", 1)], schema), root, 2)
     after = sorted(map(tuple, keyed_store.read_latest(spark, root, ["symbol"]).collect()))
     assert after == [("A", 2), ("B", 5), ("C", 1)]
+
+
+def test_forwarded_messages_are_unchanged_and_keyless(spark, topic, scratch_dir):
+    from tickflow.sources.topic import PublishTarget
+
+    target = PublishTarget(kind="folder", path=scratch_dir + "/forwarded")
+    records = run_twice(spark, topic, lambda s: jobs.forward_messages(s, target, scratch_dir + "/ck", RUN))
+    out = spark.read.parquet(target.path)
+    assert out.where("key IS NOT NULL").count() == 0
+    got = out.select("partition", "offset", "value")
+    want = records.select("partition", "offset", "value")
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0

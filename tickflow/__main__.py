@@ -17,7 +17,7 @@ from pyspark.sql import SparkSession
 
 from tickflow.plans import feed, models, stats, streams, text
 from tickflow.plans.sql import run_sql
-from tickflow.sources.topic import TopicSource, read_stream
+from tickflow.sources.topic import PublishTarget, TopicSource, read_stream
 from tickflow.streaming import jobs as stream_jobs
 
 STREAM_JOBS = {
@@ -30,6 +30,13 @@ STREAM_JOBS = {
     "message_stream": stream_jobs.message_stream,
 }
 
+
+def _forward(records, sink, checkpoint, trigger=None):
+    return stream_jobs.forward_messages(records, PublishTarget(kind="folder", path=sink), checkpoint, trigger)
+
+
+STREAM_JOBS["forward_messages"] = _forward
+
 HELPERS = {"prepare", "records", "trades", "table", "visible", "lines", "topic_replay", "word_count_files"}
 
 

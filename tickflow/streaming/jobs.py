@@ -24,7 +24,7 @@ from tickflow.operators.aggregates import ohlc_bars, symbol_sums
 from tickflow.operators.stats import stats_rows
 from tickflow.operators.trades import parse_trades, trade_messages_only
 from tickflow.sources import keyed_store, stats_store
-from tickflow.sources.topic import decoded
+from tickflow.sources.topic import PublishTarget, decoded
 
 
 def _start(writer, trigger: dict | None):
@@ -205,3 +205,24 @@ def message_stream(records: DataFrame, folder: str, checkpoint: str, trigger: di
         .option("path", folder)
     )
     return _start(writer, trigger)
+
+
+def forward_messages(records: DataFrame, target: PublishTarget, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Forward every received record's value unchanged, with a null key, to a topic (or a folder offline).
+
+    Nothing is filtered or parsed.  The Kafka sink writes each micro-batch with
+    at-least-once delivery.  The folder sink is exactly once and keeps the
+    source partition and offset next to the value.
+    """
+    if target.kind == "kafka":
+        out = records.select(F.lit(None).cast("binary").alias("key"), "value")
+        writer = (
+            out.writeStream.format("kafka")
+            .option("kafka.bootstrap.servers", target.brokers)
+            .option("topic", target.topic)
+            .option("checkpointLocation", checkpoint)
+        )
+        return _start(writer, trigger)
+    out = records.select("partition", "offset", F.lit(None).cast("binary").alias("key"), "value")
+    writer = out.writeStream.format("parquet").option("checkpointLocation", checkpoint).option("path", target.path)
+    return _start(writer, trigger)
