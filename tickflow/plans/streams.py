@@ -8,6 +8,8 @@ with a processing-time trigger against Kafka until stopped.
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tickflow.operators.stats import stats_latest
@@ -32,6 +34,26 @@ def _stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_stream(spark, topic_replay(data_dir, spark.sparkContext.defaultParallelism))
 
 
+@contextmanager
+def _without_empty_batches(spark: SparkSession):
+    """Start update-mode replays without the trailing empty batch that only evicts state.
+
+    An update-mode query has written every result row once its data batches are
+    done, so the extra batch adds time and nothing else.  A streaming query
+    copies the session settings when it starts, so the setting is restored at once.
+    """
+    key = "spark.sql.streaming.noDataMicroBatches.enabled"
+    previous = spark.conf.get(key, None)
+    spark.conf.set(key, "false")
+    try:
+        yield
+    finally:
+        if previous is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, previous)
+
+
 def _finish(query) -> None:
     query.awaitTermination()
     if query.exception() is not None:
@@ -49,7 +71,9 @@ def stream_batch_averages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-symbol averages of each 10-second arrival interval, streamed into the stats table as string cells."""
     root = fresh_folder(spark, "stream_batch_averages")
     table = root + "/stats"
-    _finish(jobs.stream_batch_averages(_stream(spark, data_dir), table, root + "/checkpoint", trigger=RUN_TO_END))
+    with _without_empty_batches(spark):
+        query = jobs.stream_batch_averages(_stream(spark, data_dir), table, root + "/checkpoint", trigger=RUN_TO_END)
+    _finish(query)
     return stats_latest(stats_store.read_puts(spark, table)).select("rowkey", "totalPrice", "totalVolume", "timeStamp")
 
 
@@ -65,14 +89,18 @@ def trade_landing_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def running_symbol_averages_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running per-symbol trade count and mean price/volume since the stream began."""
     root = fresh_folder(spark, "running_averages")
-    _finish(jobs.running_symbol_averages_stream(_stream(spark, data_dir), root + "/table", root + "/checkpoint", RUN_TO_END))
+    with _without_empty_batches(spark):
+        query = jobs.running_symbol_averages_stream(_stream(spark, data_dir), root + "/table", root + "/checkpoint", RUN_TO_END)
+    _finish(query)
     return jobs.running_averages_table(spark, root + "/table")
 
 
 def ohlc_bars_stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-minute bars kept current by streaming upserts, late trades included."""
     root = fresh_folder(spark, "ohlc_upsert")
-    _finish(jobs.ohlc_bars_stream_upsert(_stream(spark, data_dir), root + "/table", root + "/checkpoint", trigger=RUN_TO_END))
+    with _without_empty_batches(spark):
+        query = jobs.ohlc_bars_stream_upsert(_stream(spark, data_dir), root + "/table", root + "/checkpoint", trigger=RUN_TO_END)
+    _finish(query)
     bars = keyed_store.read_latest(spark, root + "/table", ["symbol", "bar_start"])
     return bars.select(
         "symbol", "bar_start", "open", "high", "low", "close", "total_price", "total_volume", "n", "latest_ms"
