@@ -131,23 +131,48 @@ def _text(x: Column) -> Column:
     return F.call_function("try_variant_get", x, F.lit("$"), F.lit("string"))
 
 
-def strict_element_ok(s: Column, p: Column, v: Column, t: Column) -> Column:
-    """True when every field of an element has an acceptable JSON type."""
+def strict_fields_ok(
+    s: Column, p: Column, v: Column, t: Column, ks: Column, kp: Column, kv: Column, kt: Column
+) -> Column:
+    """The strict rule given each field and its JSON kind (as ``schema_of_variant`` names it)."""
 
-    def decimal_ok(x: Column) -> Column:
-        kind = _kind(x)
+    def decimal_ok(x: Column, kind: Column) -> Column:
         numeric = kind.isin(*NUMBER_KINDS) | kind.startswith("DECIMAL")
         text = (kind == "STRING") & _text(x).rlike(DECIMAL_TEXT)
         return F.coalesce(numeric | text, F.lit(False))
 
-    t_kind = _kind(t)
     t_ok = (
-        t_kind.isin(*INTEGER_KINDS)
-        | t_kind.rlike(r"^DECIMAL\([0-9]+,0\)$")
-        | ((t_kind == "STRING") & _text(t).rlike(INTEGER_TEXT))
+        kt.isin(*INTEGER_KINDS)
+        | kt.rlike(r"^DECIMAL\([0-9]+,0\)$")
+        | ((kt == "STRING") & _text(t).rlike(INTEGER_TEXT))
     ) & compat_long_exact(t).isNotNull()
-    s_ok = _kind(s) == "STRING"
-    return F.coalesce(s_ok & decimal_ok(p) & decimal_ok(v) & t_ok, F.lit(False))
+    return F.coalesce((ks == "STRING") & decimal_ok(p, kp) & decimal_ok(v, kv) & t_ok, F.lit(False))
+
+
+def strict_element_ok(s: Column, p: Column, v: Column, t: Column) -> Column:
+    """True when every field of an element has an acceptable JSON type."""
+    return strict_fields_ok(s, p, v, t, _kind(s), _kind(p), _kind(v), _kind(t))
+
+
+def with_kinds(el: Column) -> Column:
+    """An element struct together with the JSON kind of each field, computed once.
+
+    Inside higher-order functions Spark does not share repeated
+    subexpressions, so the kinds are computed up front and reused.
+    """
+    return F.struct(
+        el.alias("e"),
+        _kind(el["s"]).alias("ks"),
+        _kind(el["p"]).alias("kp"),
+        _kind(el["v"]).alias("kv"),
+        _kind(el["t"]).alias("kt"),
+    )
+
+
+def strict_struct_ok(y: Column) -> Column:
+    """The strict rule over a struct made by :func:`with_kinds`; false for a non-object element."""
+    e = y["e"]
+    return e.isNotNull() & strict_fields_ok(e["s"], e["p"], e["v"], e["t"], y["ks"], y["kp"], y["kv"], y["kt"])
 
 
 def compat_long_exact(x: Column) -> Column:

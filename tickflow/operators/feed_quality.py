@@ -61,10 +61,7 @@ def _tagged(records: DataFrame) -> DataFrame:
     mtype = M.message_type(F.col("msg"))
     data = M.data_array(F.col("msg"))
     els = M.element_structs(data)
-    bad_element = F.exists(
-        els,
-        lambda x: x.isNull() | ~M.strict_element_ok(x["s"], x["p"], x["v"], x["t"]),
-    )
+    bad_element = F.exists(F.transform(els, M.with_kinds), lambda y: ~M.strict_struct_ok(y))
     reason = (
         F.when(obj.isNull(), F.lit("not_json"))
         .when(mtype.isNull(), F.lit("no_type"))
