@@ -74,6 +74,27 @@ def parse_trades(records: DataFrame, mode: str = "compat") -> DataFrame:
     )
 
 
+def reencoded_messages(records: DataFrame) -> DataFrame:
+    """One clean trade message per record with at least one lenient trade, rebuilt for replay.
+
+    The trades of a message all come from its own record, so the new message
+    is built from that record's parsed elements in one narrow step - no
+    flattening, no regrouping, no shuffle.
+    """
+    els = M.compat_prefix(_trade_elements(F.col("msg")))
+    parsed = with_message(records).select("partition", "offset", els.alias("els"))
+    coerced = F.transform(
+        "els",
+        lambda e: F.struct(
+            M.compat_symbol(e["s"]).alias("symbol"),
+            M.compat_double(e["p"]).alias("price"),
+            M.compat_double(e["v"]).alias("volume"),
+            M.compat_long(e["t"]).alias("trade_ms"),
+        ),
+    )
+    return parsed.where(F.size("els") > 0).select("partition", "offset", M.encode_trade_message(coerced).alias("value"))
+
+
 def symbol_measures(trades: DataFrame) -> DataFrame:
     """Narrow trades to what the per-symbol statistics use: symbol, price and volume."""
     return trades.select("symbol", "price", "volume")

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickflow.functions.messages import encode_trade_message
 from tickflow.operators import aggregates as A
 from tickflow.operators import feed_quality as Q
 from tickflow.operators import timeseries as T
@@ -46,12 +45,8 @@ def trade_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def encode_trade_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One re-encoded trade message per record, its trades in position order (groups are one message)."""
-    t = trades(spark, data_dir)
-    per_record = t.groupBy("partition", "offset").agg(
-        F.array_sort(F.collect_list(F.struct("pos", "symbol", "price", "volume", "trade_ms"))).alias("ts")
-    )
-    return per_record.select("partition", "offset", encode_trade_message(F.col("ts")).alias("value"))
+    """One re-encoded trade message per record holding trades, its trades in position order."""
+    return TR.reencoded_messages(records(spark, data_dir))
 
 
 def symbol_sums(spark: SparkSession, data_dir: str) -> DataFrame:
