@@ -154,3 +154,10 @@ def test_forwarded_messages_are_unchanged_and_keyless(spark, topic, scratch_dir)
     got = out.select("partition", "offset", "value")
     want = records.select("partition", "offset", "value")
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_stream_creates_the_stats_table_once(spark, topic, scratch_dir):
+    table, ck = scratch_dir + "/stats_tbl", scratch_dir + "/ck"
+    run_twice(spark, topic, lambda s: jobs.stream_batch_averages(s, table, ck, trigger=RUN, table_name="streamed_stats"))
+    assert spark.table("streamed_stats").count() == stats_store.read_puts(spark, table).count()
+    spark.sql("DROP TABLE streamed_stats")

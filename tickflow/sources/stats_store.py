@@ -33,6 +33,18 @@ def register_external_table(spark: SparkSession, name: str, location: str) -> Da
     return spark.table(ident)
 
 
+def create_table_if_absent(spark: SparkSession, name: str, location: str) -> None:
+    """Register the put log at ``location`` as a catalog table unless a table of that name exists.
+
+    The log's per-batch folders are read as one table (files are listed
+    recursively), so SQL sees every put; resolve with the newest-put rule.
+    """
+    spark.sql(
+        f"CREATE TABLE IF NOT EXISTS {_quote_ident(name)} ({STATS_DDL_COLUMNS}) USING parquet "
+        f"OPTIONS (recursiveFileLookup 'true') LOCATION {_quote_path(location)}"
+    )
+
+
 def drop_table(spark: SparkSession, name: str) -> None:
     """Drop the catalog table if it exists (only on an explicit call; an external table's data stays)."""
     spark.sql(f"DROP TABLE IF EXISTS {_quote_ident(name)}")

@@ -40,6 +40,7 @@ def stream_batch_averages(
     interval: str = "10 seconds",
     arrival_delay: str = "1 hour",
     trigger: dict | None = None,
+    table_name: str | None = None,
 ) -> StreamingQuery:
     """Average price and volume per symbol per arrival interval, written as string cells into the stats table.
 
@@ -49,7 +50,9 @@ def stream_batch_averages(
     the newest arrival) passes the interval, so out-of-order arrivals still
     land in their own interval.  Each micro-batch upserts the intervals it
     touched as puts into its own folder of the stats table; replaying a batch
-    rewrites that folder, and readers resolve the newest put per key.
+    rewrites that folder, and readers resolve the newest put per key.  With
+    ``table_name`` the table is also registered in the catalog when the first
+    non-empty batch creates it.
     """
     trades = parse_trades(records, "compat").withWatermark("arrival", arrival_delay)
     agg = trades.groupBy(F.window("arrival", interval).alias("w"), "symbol").agg(
@@ -65,6 +68,8 @@ def stream_batch_averages(
             spark = batch.sparkSession
             if not created["done"]:
                 stats_store.ensure_table(spark, table_path)
+                if table_name:
+                    stats_store.create_table_if_absent(spark, table_name, table_path)
                 created["done"] = True
             version = int(time.time() * 1000)
             puts = stats_rows(batch, F.unix_millis(F.col("w.end"))).withColumn("cell_ts", F.lit(version).cast("bigint"))
