@@ -175,3 +175,17 @@ def test_compaction_keeps_visible_rows(spark, scratch_dir, visible):
     loc = stats_store.write_compacted(dated, scratch_dir + "/compacted", "v1")
     back = stats_store.read_compacted(spark, loc)
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, dated.collect()))
+
+
+def test_bucketed_merge_rewrites_only_touched_buckets(spark, scratch_dir):
+    old = spark.createDataFrame([(f"k{i}", "1", "1", "t", 10) for i in range(40)], PUT_SCHEMA)
+    new = spark.createDataFrame([("k3", None, "9", None, 30), ("fresh", "7", "7", "t2", 40)], PUT_SCHEMA)
+    path = scratch_dir + "/bucketed"
+    stats_store.write_bucketed(S.stats_latest(old), path, buckets=8)
+    touched = stats_store.merge_into_bucketed(spark, path, new, scratch_dir + "/stage1", buckets=8)
+    assert 1 <= len(touched) <= 2
+    once = sorted(tuple(r) for r in spark.read.parquet(path).drop("bucket").collect())
+    stats_store.merge_into_bucketed(spark, path, new, scratch_dir + "/stage2", buckets=8)
+    twice = sorted(tuple(r) for r in spark.read.parquet(path).drop("bucket").collect())
+    expected = sorted(tuple(r) for r in S.stats_latest(old.unionByName(new)).collect())
+    assert once == expected and twice == expected

@@ -122,15 +122,18 @@ def stats_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stats_upsert_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the puts above the version mark into the table resolved from the puts at or below it."""
+    """Merge the puts above the version mark into the table resolved from the puts at or below it.
+
+    The stored table is kept in key-hash buckets; the merge reads only the new
+    puts (filter on the version reaches the scan) and rewrites only the
+    buckets they touch.
+    """
     puts = table(spark, data_dir, "stock_stats")
-    stored = S.stats_latest(puts.where(F.col("cell_ts") <= MERGE_VERSION_MARK))
     root = fresh_folder(spark, "stats_merge")
-    stored.write.mode("errorifexists").parquet(root + "/v0")
+    stats_store.write_bucketed(S.stats_latest(puts.where(F.col("cell_ts") <= MERGE_VERSION_MARK)), root + "/table")
     new_puts = table(spark, data_dir, "stock_stats").where(F.col("cell_ts") > MERGE_VERSION_MARK)
-    merged = S.merge_puts(spark.read.parquet(root + "/v0"), new_puts)
-    merged.write.mode("errorifexists").parquet(root + "/v1")
-    return spark.read.parquet(root + "/v1")
+    stats_store.merge_into_bucketed(spark, root + "/table", new_puts, root + "/staging-1")
+    return spark.read.parquet(root + "/table").select("rowkey", "totalPrice", "totalVolume", "timeStamp", "cell_ts")
 
 
 def stats_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 
 from tickflow.tables import STATS_PUT_SCHEMA
 
+# Hash buckets of the keyed table: a merge rewrites only the buckets its new puts touch.
+DEFAULT_BUCKETS = 64
+
 STATS_DDL_COLUMNS = "rowkey STRING, totalPrice STRING, totalVolume STRING, timeStamp STRING, cell_ts BIGINT"
 
 
@@ -100,3 +103,51 @@ def publish_version(spark: SparkSession, table_name: str, location: str) -> None
 
 def read_compacted(spark: SparkSession, location: str) -> DataFrame:
     return spark.read.parquet(location).select("rowkey", "totalPrice", "totalVolume", "timeStamp", F.col("stat_date"))
+
+
+def key_bucket(rowkey, buckets: int):
+    """Stable hash bucket of a row key."""
+    return F.pmod(F.xxhash64(rowkey), F.lit(buckets)).cast("int")
+
+
+def write_bucketed(visible: DataFrame, path: str, buckets: int = DEFAULT_BUCKETS) -> None:
+    """Write a resolved stats table partitioned by key bucket, each bucket sorted by key."""
+    (
+        visible.withColumn("bucket", key_bucket(F.col("rowkey"), buckets))
+        .repartitionByRange("bucket", "rowkey")
+        .sortWithinPartitions("bucket", "rowkey")
+        .write.mode("errorifexists")
+        .partitionBy("bucket")
+        .parquet(path)
+    )
+
+
+def merge_into_bucketed(
+    spark: SparkSession, path: str, new_puts: DataFrame, staging: str, buckets: int = DEFAULT_BUCKETS
+) -> list[int]:
+    """Merge new puts into a bucketed stats table, rewriting only the buckets they touch.
+
+    The touched buckets (at most ``buckets`` numbers) are read with partition
+    pruning, merged with the newest-version rule, staged, and then swapped in
+    with a dynamic partition overwrite; untouched buckets are never read or
+    written.  Merging the same puts again writes the same rows.
+    """
+    from tickflow.operators.stats import merge_puts
+
+    keyed = new_puts.withColumn("bucket", key_bucket(F.col("rowkey"), buckets))
+    touched = sorted(r["bucket"] for r in keyed.select("bucket").distinct().collect())
+    if not touched:
+        return []
+    stored = spark.read.parquet(path).where(F.col("bucket").isin(touched)).drop("bucket")
+    merged = merge_puts(stored, keyed.drop("bucket")).withColumn("bucket", key_bucket(F.col("rowkey"), buckets))
+    merged.repartitionByRange("bucket", "rowkey").sortWithinPartitions("bucket", "rowkey").write.mode(
+        "errorifexists"
+    ).partitionBy("bucket").parquet(staging)
+    (
+        spark.read.parquet(staging)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("bucket")
+        .parquet(path)
+    )
+    return touched
