@@ -161,3 +161,17 @@ def test_stream_creates_the_stats_table_once(spark, topic, scratch_dir):
     run_twice(spark, topic, lambda s: jobs.stream_batch_averages(s, table, ck, trigger=RUN, table_name="streamed_stats"))
     assert spark.table("streamed_stats").count() == stats_store.read_puts(spark, table).count()
     spark.sql("DROP TABLE streamed_stats")
+
+
+def test_quarantine_stream_matches_batch_routing(spark, topic, scratch_dir):
+    from tickflow.operators.feed_quality import quarantined, route_messages
+
+    out = scratch_dir + "/routed"
+    records = run_twice(spark, topic, lambda s: jobs.quarantine_stream(s, out, scratch_dir + "/ck", RUN))
+    streamed = spark.read.parquet(out)
+    got = quarantined(streamed).collect()
+    want = quarantined(route_messages(records)).collect()
+    assert sorted(map(tuple, got)) == sorted(map(tuple, want))
+    clean = streamed.where("route = 'clean'").select("partition", "offset", "value")
+    expected_clean = route_messages(records).where("route = 'clean'").select("partition", "offset", "value")
+    assert clean.exceptAll(expected_clean).count() == 0 and expected_clean.exceptAll(clean).count() == 0

@@ -28,6 +28,7 @@ STREAM_JOBS = {
     "tumbling_averages_stream": stream_jobs.tumbling_averages_stream,
     "stream_distinct_messages": stream_jobs.stream_distinct_messages,
     "message_stream": stream_jobs.message_stream,
+    "quarantine_stream": stream_jobs.quarantine_stream,
 }
 
 

@@ -21,6 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tickflow.functions.cells import epoch_ms_to_date
 from tickflow.functions.messages import decode_utf8
 from tickflow.operators.aggregates import ohlc_bars, symbol_sums
+from tickflow.operators.feed_quality import route_messages
 from tickflow.operators.stats import stats_rows
 from tickflow.operators.trades import parse_trades, trade_messages_only
 from tickflow.sources import keyed_store, stats_store
@@ -231,3 +232,21 @@ def forward_messages(records: DataFrame, target: PublishTarget, checkpoint: str,
     out = records.select("partition", "offset", F.lit(None).cast("binary").alias("key"), "value")
     writer = out.writeStream.format("parquet").option("checkpointLocation", checkpoint).option("path", target.path)
     return _start(writer, trigger)
+
+
+def quarantine_stream(records: DataFrame, folder: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Route every record as it arrives: quarantine (with a reason), clean trade messages, or neither.
+
+    One exactly-once file sink partitioned by ``route`` holds both the
+    quarantine table (``route=quarantine``) and the clean feed
+    (``route=clean``, records unchanged), so bad records never stop the feed.
+    """
+    routed = route_messages(records).where(F.col("route") != "other")
+    writer = (
+        routed.writeStream.format("parquet")
+        .outputMode("append")
+        .partitionBy("route")
+        .option("checkpointLocation", checkpoint)
+        .option("path", folder)
+    )
+    return _start(writer, trigger)
