@@ -175,3 +175,16 @@ def test_quarantine_stream_matches_batch_routing(spark, topic, scratch_dir):
     clean = streamed.where("route = 'clean'").select("partition", "offset", "value")
     expected_clean = route_messages(records).where("route = 'clean'").select("partition", "offset", "value")
     assert clean.exceptAll(expected_clean).count() == 0 and expected_clean.exceptAll(clean).count() == 0
+
+
+def test_watched_trade_stream_equals_batch_filter(spark, topic, scratch_dir, data_root):
+    from tickflow.operators.trades import watched_trades
+    from tickflow.tables import read_table
+
+    watchlist = read_table(spark, f"{data_root}/sf0.001", "watchlist")
+    out = scratch_dir + "/watched"
+    records = run_twice(spark, topic, lambda s: jobs.watched_trade_stream(s, watchlist, out, scratch_dir + "/ck", RUN))
+    got = spark.read.parquet(out)
+    want = watched_trades(parse_trades(records), watchlist)
+    assert got.count() > 0
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0

@@ -23,7 +23,7 @@ from tickflow.functions.messages import decode_utf8
 from tickflow.operators.aggregates import ohlc_bars, symbol_sums
 from tickflow.operators.feed_quality import route_messages
 from tickflow.operators.stats import stats_rows
-from tickflow.operators.trades import parse_trades, trade_messages_only
+from tickflow.operators.trades import parse_trades, trade_messages_only, watched_trades
 from tickflow.sources import keyed_store, stats_store
 from tickflow.sources.topic import PublishTarget, decoded
 
@@ -250,3 +250,23 @@ def quarantine_stream(records: DataFrame, folder: str, checkpoint: str, trigger:
         .option("path", folder)
     )
     return _start(writer, trigger)
+
+
+def watched_trade_stream(
+    records: DataFrame, watchlist: DataFrame, folder: str, checkpoint: str, trigger: dict | None = None
+) -> StreamingQuery:
+    """Land only the trades of actively watched symbols, as they arrive.
+
+    The watchlist is a static table joined to every micro-batch (a stream-static
+    left-semi join, broadcast when Spark measures it small); each trade passes
+    once however many watchlist rows name its symbol.
+    """
+    trades = watched_trades(parse_trades(records, "compat"), watchlist)
+    writer = (
+        trades.select("partition", "offset", "pos", "symbol", "price", "volume", "trade_ms", "arrival")
+        .writeStream.format("parquet")
+        .outputMode("append")
+        .option("checkpointLocation", checkpoint)
+        .option("path", folder)
+    )
+    return _start(writer, trigger)
