@@ -155,3 +155,11 @@ def batch_load_profile(records: DataFrame, trades: DataFrame, interval_ms: int =
         F.coalesce("n_trades", F.lit(0).cast("bigint")).alias("n_trades"),
         F.coalesce("n_symbols", F.lit(0).cast("bigint")).alias("n_symbols"),
     )
+
+
+def quarantine_reasons_per_minute(records: DataFrame) -> DataFrame:
+    """Count of each quarantine reason per UTC arrival minute (only minutes and reasons that occur)."""
+    tagged = quarantine_reason(records).where(F.col("reason").isNotNull())
+    return tagged.groupBy(F.date_trunc("minute", F.col("timestamp")).alias("minute"), "reason").agg(
+        F.count(F.lit(1)).alias("n")
+    )

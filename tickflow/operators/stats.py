@@ -274,3 +274,14 @@ def put_latency(puts: DataFrame, late_ms: int = 10_000) -> DataFrame:
         F.max("lag_ms").alias("max_lag_ms"),
         F.count(F.when(F.col("lag_ms") > late_ms, True)).alias("n_late"),
     )
+
+
+def interval_completeness(recomputed: DataFrame, visible: DataFrame) -> DataFrame:
+    """Per stamped interval of the recomputed batch rows: symbols traded, and how many have a stored row."""
+    stored = visible.select("rowkey", F.lit(True).alias("stored"))
+    j = recomputed.select("rowkey", "timeStamp").join(stored, "rowkey", "left")
+    return j.groupBy(F.col("timeStamp").alias("interval_end")).agg(
+        F.count(F.lit(1)).alias("n_symbols"),
+        F.count("stored").alias("n_stored"),
+        (F.count(F.lit(1)) - F.count("stored")).alias("n_missing"),
+    )

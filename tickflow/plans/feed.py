@@ -192,6 +192,11 @@ def batch_load_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return Q.batch_load_profile(recs, TR.parse_trades(recs), 10_000)
 
 
+def quarantine_reasons_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count of each quarantine reason per arrival minute, to spot a producer sending malformed messages."""
+    return Q.quarantine_reasons_per_minute(records(spark, data_dir))
+
+
 def duplicate_message_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trade messages delivered more than once, with copy count and offset span."""
     return Q.duplicate_message_groups(records(spark, data_dir))

@@ -368,7 +368,13 @@ EWMA_PRICE_SQL = f"""WITH RECURSIVE bars AS ({OHLC_BARS_1M_SQL}), o AS (
 )
 SELECT symbol, bar_start, close, ewma FROM e"""
 
+QUARANTINE_REASONS_PER_MINUTE_SQL = f"""WITH q AS ({QUARANTINE_BAD_MESSAGES_SQL}), t AS (
+  SELECT "partition", "offset", date_trunc('minute', CAST("timestamp" AS TIMESTAMP)) AS minute FROM tick_messages
+)
+SELECT t.minute, q.reason, count(*) AS n FROM q JOIN t USING ("partition", "offset") GROUP BY ALL"""
+
 ORACLES = {
+    "quarantine_reasons_per_minute": QUARANTINE_REASONS_PER_MINUTE_SQL,
     "ewma_price": EWMA_PRICE_SQL,
     "feed_publish": FEED_PUBLISH_SQL,
     "message_stream": MESSAGE_STREAM_SQL,

@@ -145,3 +145,9 @@ def stats_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
 def stats_put_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per symbol, the delay between an interval's end and the first write of its stats row."""
     return S.put_latency(table(spark, data_dir, "stock_stats"))
+
+
+def stats_interval_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per 10-second arrival interval with trades: symbols traded and how many got a stored stats row."""
+    recomputed = S.batch_averages(trades(spark, data_dir), 10_000)
+    return S.interval_completeness(recomputed, visible(spark, data_dir))

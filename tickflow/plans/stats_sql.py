@@ -142,7 +142,18 @@ SELECT coalesce(r.rowkey, s.rowkey) AS rowkey,
        ELSE 'differ' END AS status
 FROM recomputed r FULL OUTER JOIN stored s ON r.rowkey = s.rowkey"""
 
+STATS_INTERVAL_COMPLETENESS_SQL = f"""WITH {STATS_LATEST_CTE}, {feed_sql.COMPAT_TRADES_CTE}, b AS (
+  SELECT DISTINCT symbol, epoch_us(arrival) // 1000 - ((epoch_us(arrival) // 1000) % 10000) + 10000 AS end_ms
+  FROM compat_trades
+), r AS (
+  SELECT strftime(make_timestamp(end_ms * 1000), '%Y-%m-%dT%H:%M:%S.%g') AS interval_end,
+         symbol || '|' || strftime(make_timestamp(end_ms * 1000), '%Y-%m-%dT%H:%M:%S.%g') AS rowkey FROM b
+)
+SELECT interval_end, count(*) AS n_symbols, count(v.rowkey) AS n_stored, count(*) - count(v.rowkey) AS n_missing
+FROM r LEFT JOIN visible v USING (rowkey) GROUP BY interval_end"""
+
 ORACLES = {
+    "stats_interval_completeness": STATS_INTERVAL_COMPLETENESS_SQL,
     "stats_reconcile": STATS_RECONCILE_SQL,
     "stats_latest": STATS_LATEST_SQL,
     "stats_scan": STATS_SCAN_SQL,
