@@ -42,6 +42,7 @@ HELPERS = {"prepare", "records", "trades", "table", "visible", "lines", "topic_r
 
 
 def jobs() -> dict:
+    """Every named job of the plans modules, by name."""
     found = {}
     for module in (feed, stats, text, streams, models):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
@@ -51,6 +52,7 @@ def jobs() -> dict:
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parse the command line and run the chosen command."""
     parser = argparse.ArgumentParser(prog="tickflow")
     sub = parser.add_subparsers(dest="command", required=True)
     sub.add_parser("list")

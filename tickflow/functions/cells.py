@@ -29,6 +29,7 @@ def measure(text: Column) -> Column:
 
 
 def is_finite(x: Column) -> Column:
+    """True for a non-null value that is neither NaN nor infinite."""
     return x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf"))
 
 
@@ -62,6 +63,7 @@ def epoch_ms_to_date(ms: Column) -> Column:
 
 
 def key_shape(rowkey: Column) -> Column:
+    """'pipe' for SYMBOL|stamp keys, 'legacy' for SYMBOL-digits keys, 'other' for anything else."""
     return (
         F.when(F.instr(rowkey, "|") > 0, F.lit("pipe"))
         .when(rowkey.rlike(LEGACY_KEY_PATTERN), F.lit("legacy"))
@@ -70,6 +72,7 @@ def key_shape(rowkey: Column) -> Column:
 
 
 def key_symbol(rowkey: Column) -> Column:
+    """The symbol part of a row key (the whole key when its shape is 'other')."""
     shape = key_shape(rowkey)
     return (
         F.when(shape == "pipe", F.substring_index(rowkey, "|", 1))
@@ -79,11 +82,13 @@ def key_symbol(rowkey: Column) -> Column:
 
 
 def key_stamp(rowkey: Column) -> Column:
+    """The text after the first '|' of a pipe-shaped key, else null."""
     pos = F.instr(rowkey, "|")
     return F.when(pos > 0, rowkey.substr(pos + 1, F.length(rowkey)))
 
 
 def key_epoch_ms(rowkey: Column) -> Column:
+    """The trailing digits of a legacy key as epoch milliseconds, else null."""
     return F.when(
         (F.instr(rowkey, "|") == 0) & rowkey.rlike(LEGACY_KEY_PATTERN),
         F.regexp_extract(rowkey, LEGACY_KEY_PATTERN, 2).try_cast("bigint"),

@@ -24,10 +24,12 @@ def bucket_start(ms: Column, interval_ms: int) -> Column:
 
 
 def ms_to_ts(ms: Column) -> Column:
+    """Epoch milliseconds as a timestamp."""
     return F.timestamp_millis(ms)
 
 
 def symbol_sums(trades: DataFrame) -> DataFrame:
+    """Price sum, volume sum and trade-row count per symbol."""
     return trades.groupBy("symbol").agg(
         F.sum("price").alias("sum_price"), F.sum("volume").alias("sum_volume"), F.count(F.lit(1)).alias("n")
     )
@@ -39,6 +41,7 @@ def symbol_averages(trades: DataFrame) -> DataFrame:
 
 
 def symbol_totals(trades: DataFrame) -> DataFrame:
+    """Price total and volume total per symbol."""
     return trades.groupBy("symbol").agg(F.sum("price").alias("total_price"), F.sum("volume").alias("total_volume"))
 
 
@@ -138,10 +141,12 @@ def vwap(trades: DataFrame, interval_ms: int = 60_000) -> DataFrame:
 
 
 def with_trade_date(trades: DataFrame) -> DataFrame:
+    """Trades with their UTC trade date."""
     return trades.withColumn("trade_date", epoch_ms_to_date(F.col("trade_ms")))
 
 
 def daily_symbol_summary(trades: DataFrame) -> DataFrame:
+    """Per symbol and UTC day: count, price range, mean price, volume total, first and last trade time."""
     return with_trade_date(trades).groupBy("symbol", "trade_date").agg(
         F.count(F.lit(1)).alias("n"),
         F.min("price").alias("min_price"),
@@ -159,6 +164,7 @@ def venue_of(symbol: Column) -> Column:
 
 
 def venue_summary(trades: DataFrame) -> DataFrame:
+    """Distinct symbols, trade rows and volume per venue (two-level aggregation, no distinct count)."""
     per_symbol = trades.groupBy(venue_of(F.col("symbol")).alias("venue"), "symbol").agg(
         F.count(F.lit(1)).alias("n"), F.sum("volume").alias("v")
     )
@@ -168,10 +174,12 @@ def venue_summary(trades: DataFrame) -> DataFrame:
 
 
 def arrival_lag_ms(trades: DataFrame) -> Column:
+    """Arrival time minus trade time, in milliseconds."""
     return F.unix_millis(F.col("arrival")) - F.col("trade_ms")
 
 
 def late_trade_report(trades: DataFrame, threshold_ms: int = 60_000) -> DataFrame:
+    """Per symbol: trade rows, rows lagging more than ``threshold_ms``, and the largest and smallest lag."""
     lag = arrival_lag_ms(trades)
     return trades.groupBy("symbol").agg(
         F.count(F.lit(1)).alias("n"),
@@ -199,6 +207,7 @@ def lag_percentiles(trades: DataFrame, accuracy: int = 10_000) -> DataFrame:
 
 
 def median_price_daily(trades: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Trade rows and approximate median price per symbol and UTC day (rank error 1/accuracy)."""
     return with_trade_date(trades).groupBy("symbol", "trade_date").agg(
         F.count(F.lit(1)).alias("n"), F.percentile_approx("price", 0.5, accuracy).alias("median_price")
     )
@@ -217,6 +226,7 @@ def top_symbols_daily(trades: DataFrame, k: int = 5) -> DataFrame:
 
 
 def top_movers_daily(trades: DataFrame, k: int = 10) -> DataFrame:
+    """Per UTC day, the k symbols with the largest absolute percent move from first to last trade."""
     order = F.struct(*TRADE_ORDER)
     daily = with_trade_date(trades).groupBy("symbol", "trade_date").agg(
         F.min_by("price", order).alias("open"), F.max_by("price", order).alias("close")

@@ -91,10 +91,12 @@ def route_messages(records: DataFrame) -> DataFrame:
 
 
 def quarantined(routed: DataFrame) -> DataFrame:
+    """The quarantine table of routed records: identity, reason and decoded value."""
     return routed.where(F.col("route") == "quarantine").select("partition", "offset", "reason", F.col("text").alias("value"))
 
 
 def clean_messages(routed: DataFrame, columns: list[str]) -> DataFrame:
+    """The clean trade messages of routed records, with the given original columns."""
     return routed.where(F.col("route") == "clean").select(*columns)
 
 

@@ -91,6 +91,7 @@ PREVIEW_SQL = "SELECT * FROM IDENTIFIER(:view) ORDER BY key LIMIT :n"
 
 
 def report(spark: SparkSession, sql: str, view: str, market: str = "IC") -> DataFrame:
+    """Run one report statement over a cleaned view with the market pattern bound as a parameter."""
     return spark.sql(sql, args={"view": view, "market": market})
 
 
@@ -101,6 +102,7 @@ def stats_preview(spark: SparkSession, visible: DataFrame, view: str = "stats_sc
 
 
 def key_parts(visible: DataFrame) -> DataFrame:
+    """Each row key split into shape, symbol, stamp and legacy epoch milliseconds."""
     rk = F.col("rowkey")
     return visible.select(
         "rowkey",
@@ -112,6 +114,7 @@ def key_parts(visible: DataFrame) -> DataFrame:
 
 
 def stamp_normalize(visible: DataFrame) -> DataFrame:
+    """Each row's write stamp read as a UTC timestamp (null when it does not read)."""
     return visible.select("rowkey", "timeStamp", C.stamp_to_timestamp(F.col("timeStamp")).alias("ts"))
 
 
@@ -185,6 +188,7 @@ def symbol_latest(visible: DataFrame) -> DataFrame:
 
 
 def with_stat_date(visible: DataFrame) -> DataFrame:
+    """Visible rows with the UTC date of their write stamp (null when it does not read)."""
     ts = C.stamp_to_timestamp(F.col("timeStamp"))
     return visible.select(
         "rowkey", "totalPrice", "totalVolume", "timeStamp", C.epoch_ms_to_date(F.unix_millis(ts)).alias("stat_date")

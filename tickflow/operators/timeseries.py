@@ -19,6 +19,7 @@ from tickflow.operators.aggregates import bucket_start, ms_to_ts
 
 
 def bar_ms(bars: DataFrame) -> Column:
+    """A bar's start as epoch milliseconds."""
     return F.unix_millis(F.col("bar_start"))
 
 
@@ -142,6 +143,7 @@ def minute_returns_by_day(bars: DataFrame) -> DataFrame:
 
 
 def minute_return_volatility(bars: DataFrame) -> DataFrame:
+    """Per symbol and UTC day: number of one-minute log returns and their sample standard deviation."""
     rets = minute_returns_by_day(bars)
     return rets.groupBy("symbol", "trade_date").agg(
         F.count("ret").alias("n_returns"),

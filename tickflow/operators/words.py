@@ -20,6 +20,7 @@ def line_tokens(lines: DataFrame) -> DataFrame:
 
 
 def tokens_with_path(lines: DataFrame) -> DataFrame:
+    """One row per token with the path of its file."""
     return lines.select("path", F.explode(tokens(F.col("value"))).alias("word"))
 
 
@@ -31,6 +32,7 @@ def word_counts(lines: DataFrame) -> DataFrame:
 
 
 def case_folded_word_counts(lines: DataFrame) -> DataFrame:
+    """Occurrences of every token after locale-independent lower-casing."""
     words = lines.select(F.explode(tokens(F.col("value"))).alias("w"))
     return words.groupBy(fold_case(F.col("w")).alias("word")).agg(F.count(F.lit(1)).alias("n"))
 

@@ -10,15 +10,18 @@ from tickflow.tables import read_table
 
 
 def prepare(spark: SparkSession) -> None:
+    """Session settings every job relies on: UTC times and adaptive execution."""
     use_utc(spark)
     tune_for_scale(spark)
 
 
 def records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The topic records of a data folder."""
     return table(spark, data_dir, "tick_messages")
 
 
 def trades(spark: SparkSession, data_dir: str, mode: str = "compat") -> DataFrame:
+    """The trades of a data folder's topic records, parsed in the given mode."""
     return parse_trades(records(spark, data_dir), mode)
 
 
@@ -27,6 +30,7 @@ WIDE_WORK_TABLES = {"tick_messages", "text_lines"}
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One named table of a data folder (spread over the cores when it arrives in too few splits)."""
     prepare(spark)
     df = read_table(spark, data_dir, name)
     return spread_small_input(df) if name in WIDE_WORK_TABLES else df

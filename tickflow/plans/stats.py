@@ -22,6 +22,7 @@ MERGE_VERSION_MARK = 1_762_387_200_000
 
 
 def visible(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The visible stats table of a data folder's put log."""
     return S.stats_latest(table(spark, data_dir, "stock_stats"))
 
 

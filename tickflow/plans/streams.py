@@ -23,6 +23,7 @@ RUN_TO_END = {"availableNow": True}
 
 
 def topic_replay(data_dir: str, min_partitions: int | None = None) -> TopicSource:
+    """The topic table of a data folder as a replayable stream source."""
     return TopicSource(
         kind="files", folder=data_dir, glob="tick_messages.parquet", start="earliest", min_partitions=min_partitions
     )

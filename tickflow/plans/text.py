@@ -11,6 +11,7 @@ from tickflow.sources.text import read_counts, read_text_files, write_lines
 
 
 def lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The text lines of a data folder."""
     return table(spark, data_dir, "text_lines")
 
 

@@ -21,10 +21,12 @@ from pyspark.sql import functions as F
 
 
 def batch_folder(root: str, batch_id: int) -> str:
+    """Folder of one micro-batch's rows."""
     return f"{root.rstrip('/')}/batch={batch_id:012d}"
 
 
 def snapshot_root(root: str) -> str:
+    """Folder holding the compacted snapshots of a keyed table."""
     return root.rstrip("/") + "_snapshots"
 
 

@@ -63,6 +63,7 @@ def ensure_table(spark: SparkSession, path: str) -> None:
 
 
 def read_puts(spark: SparkSession, path: str) -> DataFrame:
+    """The put log stored at ``path``."""
     return spark.read.schema(STATS_PUT_SCHEMA).parquet(path)
 
 
@@ -102,6 +103,7 @@ def publish_version(spark: SparkSession, table_name: str, location: str) -> None
 
 
 def read_compacted(spark: SparkSession, location: str) -> DataFrame:
+    """The rows of a compacted, date-partitioned stats table."""
     return spark.read.parquet(location).select("rowkey", "totalPrice", "totalVolume", "timeStamp", F.col("stat_date"))
 
 

@@ -128,6 +128,7 @@ def running_symbol_averages_stream(
 
 
 def running_averages_table(spark, table_root: str) -> DataFrame:
+    """Current running averages per symbol from the keyed table the running-average stream keeps."""
     latest = keyed_store.read_latest(spark, table_root, ["symbol"])
     return latest.select(
         "symbol",

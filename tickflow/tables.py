@@ -79,6 +79,7 @@ SCHEMAS = {
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Location of a named table inside a data folder."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 

@@ -35,6 +35,7 @@ def _norm_value(v):
 
 
 def normalize(rows) -> list[tuple]:
+    """Rows with comparable values: times as epoch microseconds, decimals as floats, NaN as a marker."""
     return [tuple(_norm_value(v) for v in row) for row in rows]
 
 
