@@ -17,3 +17,13 @@ def test_work_folder_follows_the_checkpoint_setting(spark):
     assert work_root(spark).startswith(root)
     a, b = fresh_folder(spark, "job"), fresh_folder(spark, "job")
     assert a != b and a.startswith(work_root(spark) + "/job/")
+
+
+def test_replay_settings_do_not_leak_into_the_session(spark, data_root):
+    from tickflow.plans import streams
+
+    key = "spark.sql.streaming.noDataMicroBatches.enabled"
+    provider = "spark.sql.streaming.stateStore.providerClass"
+    before = (spark.conf.get(key, None), spark.conf.get(provider, None))
+    assert streams.running_symbol_averages_stream(spark, f"{data_root}/sf0.001").count() > 0
+    assert (spark.conf.get(key, None), spark.conf.get(provider, None)) == before

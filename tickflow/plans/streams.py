@@ -3,23 +3,28 @@
 Each job streams the topic folder (``availableNow``: everything present, then
 stop), writes to a fresh run folder below the cluster's checkpoint folder, and
 returns the table its sink holds.  On a live feed the same job functions run
-with a processing-time trigger against Kafka until stopped.
+with a processing-time trigger against Kafka until stopped.  The replays keep
+state in RocksDB (unless the session chose a state store) and update-mode
+replays skip the trailing batch that would only evict state; both settings
+apply to the started query only, never to the caller's session afterwards.
 """
 
 from __future__ import annotations
 
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from tickflow.operators.stats import stats_latest
 from tickflow.plans.common import prepare
-from tickflow.session import fresh_folder, use_disk_backed_state
+from tickflow.session import disk_backed_state_settings, fresh_folder, session_settings
 from tickflow.sources import keyed_store, stats_store
 from tickflow.sources.topic import TopicSource, read_stream
 from tickflow.streaming import jobs
 
 RUN_TO_END = {"availableNow": True}
+NO_EMPTY_BATCHES = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
 
 
 def topic_replay(data_dir: str, min_partitions: int | None = None) -> TopicSource:
@@ -29,33 +34,18 @@ def topic_replay(data_dir: str, min_partitions: int | None = None) -> TopicSourc
     )
 
 
-def _stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def _replay(
+    spark: SparkSession, data_dir: str, start: Callable[[DataFrame], StreamingQuery], update_mode: bool = False
+) -> None:
+    """Start a job on the replayed topic with replay-only settings and wait for it to finish."""
     prepare(spark)
-    use_disk_backed_state(spark)
-    return read_stream(spark, topic_replay(data_dir, spark.sparkContext.defaultParallelism))
-
-
-@contextmanager
-def _without_empty_batches(spark: SparkSession):
-    """Start update-mode replays without the trailing empty batch that only evicts state.
-
-    An update-mode query has written every result row once its data batches are
-    done, so the extra batch adds time and nothing else.  A streaming query
-    copies the session settings when it starts, so the setting is restored at once.
-    """
-    key = "spark.sql.streaming.noDataMicroBatches.enabled"
-    previous = spark.conf.get(key, None)
-    spark.conf.set(key, "false")
-    try:
-        yield
-    finally:
-        if previous is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, previous)
-
-
-def _finish(query) -> None:
+    stream = read_stream(spark, topic_replay(data_dir, spark.sparkContext.defaultParallelism))
+    settings = disk_backed_state_settings(spark)
+    if update_mode:
+        # An update-mode query has written every row once its data batches are done.
+        settings.update(NO_EMPTY_BATCHES)
+    with session_settings(spark, settings):
+        query = start(stream)
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
@@ -64,7 +54,7 @@ def _finish(query) -> None:
 def message_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The topic read as a stream from the earliest record, values decoded as text."""
     root = fresh_folder(spark, "message_stream")
-    _finish(jobs.message_stream(_stream(spark, data_dir), root + "/out", root + "/checkpoint", RUN_TO_END))
+    _replay(spark, data_dir, lambda s: jobs.message_stream(s, root + "/out", root + "/checkpoint", RUN_TO_END))
     return spark.read.parquet(root + "/out")
 
 
@@ -72,16 +62,16 @@ def stream_batch_averages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-symbol averages of each 10-second arrival interval, streamed into the stats table as string cells."""
     root = fresh_folder(spark, "stream_batch_averages")
     table = root + "/stats"
-    with _without_empty_batches(spark):
-        query = jobs.stream_batch_averages(_stream(spark, data_dir), table, root + "/checkpoint", trigger=RUN_TO_END)
-    _finish(query)
+    _replay(
+        spark, data_dir, lambda s: jobs.stream_batch_averages(s, table, root + "/checkpoint", trigger=RUN_TO_END), True
+    )
     return stats_latest(stats_store.read_puts(spark, table)).select("rowkey", "totalPrice", "totalVolume", "timeStamp")
 
 
 def trade_landing_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trades streamed exactly once into a Parquet folder partitioned by trade date."""
     root = fresh_folder(spark, "trade_landing")
-    _finish(jobs.trade_landing_stream(_stream(spark, data_dir), root + "/trades", root + "/checkpoint", RUN_TO_END))
+    _replay(spark, data_dir, lambda s: jobs.trade_landing_stream(s, root + "/trades", root + "/checkpoint", RUN_TO_END))
     return spark.read.parquet(root + "/trades").select(
         "partition", "offset", "pos", "symbol", "price", "volume", "trade_ms", "trade_date"
     )
@@ -90,18 +80,24 @@ def trade_landing_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def running_symbol_averages_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running per-symbol trade count and mean price/volume since the stream began."""
     root = fresh_folder(spark, "running_averages")
-    with _without_empty_batches(spark):
-        query = jobs.running_symbol_averages_stream(_stream(spark, data_dir), root + "/table", root + "/checkpoint", RUN_TO_END)
-    _finish(query)
+    _replay(
+        spark,
+        data_dir,
+        lambda s: jobs.running_symbol_averages_stream(s, root + "/table", root + "/checkpoint", RUN_TO_END),
+        True,
+    )
     return jobs.running_averages_table(spark, root + "/table")
 
 
 def ohlc_bars_stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-minute bars kept current by streaming upserts, late trades included."""
     root = fresh_folder(spark, "ohlc_upsert")
-    with _without_empty_batches(spark):
-        query = jobs.ohlc_bars_stream_upsert(_stream(spark, data_dir), root + "/table", root + "/checkpoint", trigger=RUN_TO_END)
-    _finish(query)
+    _replay(
+        spark,
+        data_dir,
+        lambda s: jobs.ohlc_bars_stream_upsert(s, root + "/table", root + "/checkpoint", trigger=RUN_TO_END),
+        True,
+    )
     bars = keyed_store.read_latest(spark, root + "/table", ["symbol", "bar_start"])
     return bars.select(
         "symbol", "bar_start", "open", "high", "low", "close", "total_price", "total_volume", "n", "latest_ms"
@@ -111,12 +107,12 @@ def ohlc_bars_stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def tumbling_averages_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watermarked 10-second trade-time averages, each bucket emitted once when it closes."""
     root = fresh_folder(spark, "tumbling_stream")
-    _finish(jobs.tumbling_averages_stream(_stream(spark, data_dir), root + "/out", root + "/checkpoint", trigger=RUN_TO_END))
+    _replay(spark, data_dir, lambda s: jobs.tumbling_averages_stream(s, root + "/out", root + "/checkpoint", trigger=RUN_TO_END))
     return spark.read.parquet(root + "/out")
 
 
 def stream_distinct_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trade messages streamed with retried copies removed."""
     root = fresh_folder(spark, "distinct_messages")
-    _finish(jobs.stream_distinct_messages(_stream(spark, data_dir), root + "/out", root + "/checkpoint", RUN_TO_END))
+    _replay(spark, data_dir, lambda s: jobs.stream_distinct_messages(s, root + "/out", root + "/checkpoint", RUN_TO_END))
     return spark.read.parquet(root + "/out")

@@ -9,6 +9,7 @@ or a test) does :func:`work_root` fall back to the SQL warehouse folder.
 from __future__ import annotations
 
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -28,18 +29,40 @@ def tune_for_scale(spark: SparkSession) -> None:
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def use_disk_backed_state(spark: SparkSession) -> None:
-    """Keep streaming state in RocksDB unless the session already chose a state store.
+def disk_backed_state_settings(spark: SparkSession) -> dict[str, str]:
+    """Settings that keep streaming state in RocksDB, unless the session already chose a state store.
 
     Several jobs keep state that never expires (message digests, every bar);
     RocksDB holds it on local disk with incremental checkpoints instead of in
     the executor heap.
     """
-    key = "spark.sql.streaming.stateStore.providerClass"
-    current = spark.conf.get(key, None)
-    if not current or current.endswith("HDFSBackedStateStoreProvider"):
-        spark.conf.set(key, ROCKSDB_PROVIDER)
-        spark.conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
+    current = spark.conf.get("spark.sql.streaming.stateStore.providerClass", None)
+    if current and not current.endswith("HDFSBackedStateStoreProvider"):
+        return {}
+    return {
+        "spark.sql.streaming.stateStore.providerClass": ROCKSDB_PROVIDER,
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    }
+
+
+@contextmanager
+def session_settings(spark: SparkSession, values: dict[str, str]):
+    """Apply runtime SQL settings for the duration of a block, then restore the previous values.
+
+    A streaming query copies the session's settings when it starts, so
+    starting it inside the block is enough to give it these settings.
+    """
+    previous = {k: spark.conf.get(k, None) for k in values}
+    for k, v in values.items():
+        spark.conf.set(k, v)
+    try:
+        yield
+    finally:
+        for k, v in previous.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
 
 
 def checkpoint_root(spark: SparkSession) -> str:
