@@ -144,3 +144,18 @@ def test_sample_is_repeatable_and_sized(spark):
     n = 20_000
     assert a == b
     assert abs(len(a) - 0.01 * n) <= 4 * math.sqrt(0.0099 * n) + 1
+
+
+def test_ewma_history_horizon_changes_nothing(spark):
+    # A long made-up series with a fast decay, so old chunks fall outside the look-back horizon.
+    rnd = random.Random(11)
+    closes = [50 + rnd.random() * 10 for _ in range(1500)]
+    bars = spark.createDataFrame(
+        [("S", i * 60_000, c) for i, c in enumerate(closes)], "symbol string, t bigint, close double"
+    ).selectExpr("symbol", "timestamp_millis(t) AS bar_start", "close")
+    got = [r["ewma"] for r in T.ewma_close(bars, alpha=0.9, chunk_bars=4).orderBy("bar_start").collect()]
+    e, expected = None, []
+    for c in closes:
+        e = c if e is None else 0.9 * c + 0.1 * e
+        expected.append(e)
+    assert got == pytest.approx(expected, rel=1e-12)

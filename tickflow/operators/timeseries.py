@@ -17,6 +17,9 @@ from pyspark.sql import functions as F
 from tickflow.functions.cells import epoch_ms_to_date
 from tickflow.operators.aggregates import bucket_start, ms_to_ts
 
+# Natural log of the smallest positive double: weights below exp(LOG_MIN_DOUBLE) are exactly zero.
+LOG_MIN_DOUBLE = math.log(5e-324)
+
 
 def bar_ms(bars: DataFrame) -> Column:
     """A bar's start as epoch milliseconds."""
@@ -91,7 +94,8 @@ def ewma_close(bars: DataFrame, alpha: float = 0.1, chunk_bars: int = 1024, inte
     The recurrence is linear, so it is split by time chunks of at most
     ``chunk_bars`` bars: inside a chunk a running sum gives the chunk-local
     average started from zero, and the state entering each chunk is combined
-    from the per-chunk summaries of the symbol (a handful of rows per symbol).
+    from the per-chunk summaries of the symbol (a handful of rows per symbol),
+    looking back only as far as a weight can stay above the smallest double.
     """
     beta = 1.0 - alpha
     log_beta = math.log(beta)
@@ -113,9 +117,11 @@ def ewma_close(bars: DataFrame, alpha: float = 0.1, chunk_bars: int = 1024, inte
     w_sym = Window.partitionBy("symbol").orderBy("chunk")
     summary = summary.withColumn("cum_m", F.sum("m").over(w_sym.rowsBetween(Window.unboundedPreceding, 0)))
     summary = summary.withColumn("c0", F.first("first_close").over(w_sym.rowsBetween(Window.unboundedPreceding, 0)))
-    summary = summary.withColumn(
-        "hist", F.collect_list(F.struct("cum_m", "last_local")).over(w_sym.rowsBetween(Window.unboundedPreceding, 0))
-    )
+    # A chunk more than `horizon` bars back is weighted below the smallest double (its term is exactly 0),
+    # so each chunk gathers only the summaries within that many bars: bounded work however long the history.
+    horizon = math.ceil(-LOG_MIN_DOUBLE / -log_beta) + 1
+    w_hist = Window.partitionBy("symbol").orderBy("cum_m").rangeBetween(-horizon, 0)
+    summary = summary.withColumn("hist", F.collect_list(F.struct("cum_m", "last_local")).over(w_hist))
     end_state = F.aggregate(
         F.col("hist"),
         F.exp(F.col("cum_m") * log_beta) * F.col("c0"),
