@@ -97,3 +97,17 @@ def test_symbol_measures_keep_only_what_statistics_use(trades):
     from tickflow.operators.trades import symbol_measures
 
     assert symbol_measures(trades).columns == ["symbol", "price", "volume"]
+
+
+def test_watchlist_mismatches_suggest_the_feed_symbol(spark, trades):
+    from tickflow.operators.aggregates import watchlist_coverage, watchlist_mismatches
+
+    # A made-up watchlist: an exact entry listed twice, a trailing space, a lower-case variant, an unknown symbol.
+    wl = spark.createDataFrame(
+        [("AAPL", True), ("AAPL", None), ("AMZN ", True), ("ic markets:1", False), ("ZZZ", True)],
+        "symbol string, active boolean",
+    )
+    got = {r["symbol"]: r["suggestion"] for r in watchlist_mismatches(trades, wl).collect()}
+    assert got == {"AMZN ": "AMZN", "ic markets:1": "IC MARKETS:1", "ZZZ": None}
+    cov = {r["symbol"]: (r["active"], r["n"]) for r in watchlist_coverage(trades, wl).collect()}
+    assert cov["AAPL"] == (True, 5) and cov["ZZZ"] == (True, 0) and cov["ic markets:1"] == (False, 0)
