@@ -188,3 +188,27 @@ def test_watched_trade_stream_equals_batch_filter(spark, topic, scratch_dir, dat
     want = watched_trades(parse_trades(records), watchlist)
     assert got.count() > 0
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_records_without_trades_create_the_table_and_write_nothing(spark, scratch_dir):
+    import os
+
+    import pyarrow as pa
+
+    folder = scratch_dir + "/pings"
+    os.makedirs(folder)
+    # Made-up control messages only: records arrive but no trade does.
+    pq.write_table(
+        pa.table({
+            "offset": pa.array([1, 2], pa.int64()), "partition": pa.array([0, 0], pa.int32()),
+            "topic": ["t", "t"], "key": pa.array([None, None], pa.binary()),
+            "value": pa.array([b'{"type":"ping"}', b'{"type":"subscribe"}'], pa.binary()),
+            "timestamp": pa.array([0, 1000], pa.timestamp("us", tz="UTC")), "timestampType": pa.array([0, 0], pa.int32()),
+        }),
+        folder + "/part-0.parquet",
+    )
+    table = scratch_dir + "/stats_pings"
+    q = jobs.stream_batch_averages(read_stream(spark, source(folder)), table, scratch_dir + "/ck", trigger=RUN)
+    q.awaitTermination()
+    assert q.exception() is None
+    assert stats_store.read_puts(spark, table).count() == 0

@@ -51,27 +51,25 @@ def stream_batch_averages(
     the newest arrival) passes the interval, so out-of-order arrivals still
     land in their own interval.  Each micro-batch upserts the intervals it
     touched as puts into its own folder of the stats table; replaying a batch
-    rewrites that folder, and readers resolve the newest put per key.  With
-    ``table_name`` the table is also registered in the catalog when the first
-    non-empty batch creates it.
+    rewrites that folder, and readers resolve the newest put per key.  The
+    table is created (and, with ``table_name``, registered in the catalog) if
+    absent before the first batch; batches without rows write nothing.
     """
     trades = parse_trades(records, "compat").withWatermark("arrival", arrival_delay)
     agg = trades.groupBy(F.window("arrival", interval).alias("w"), "symbol").agg(
         F.avg("price").alias("avg_price"), F.avg("volume").alias("avg_volume")
     )
-    created = {"done": False}
+    # The table exists from the start, so a batch with records but no trades finds it and writes nothing.
+    spark = records.sparkSession
+    stats_store.ensure_table(spark, table_path)
+    if table_name:
+        stats_store.create_table_if_absent(spark, table_name, table_path)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
             if batch.isEmpty():
                 return
-            spark = batch.sparkSession
-            if not created["done"]:
-                stats_store.ensure_table(spark, table_path)
-                if table_name:
-                    stats_store.create_table_if_absent(spark, table_name, table_path)
-                created["done"] = True
             version = int(time.time() * 1000)
             puts = stats_rows(batch, F.unix_millis(F.col("w.end"))).withColumn("cell_ts", F.lit(version).cast("bigint"))
             stats_store.write_puts(puts, table_path, batch_id)
