@@ -100,3 +100,15 @@ def test_kafka_options_name_an_explicit_start():
     assert spread["minPartitions"] == "64"
     with pytest.raises(ValueError):
         kafka_options(TopicSource(kind="kafka"))
+
+
+def test_missing_kafka_connector_is_explained(spark):
+    from tickflow.sources.topic import read_stream
+
+    src = TopicSource(kind="kafka", brokers="localhost:1", topic="t", start="earliest")
+    try:
+        read_stream(spark, src)
+    except RuntimeError as err:
+        assert "spark-sql-kafka" in str(err)
+    else:
+        pytest.skip("a Kafka connector is installed")

@@ -56,19 +56,34 @@ def kafka_options(source: TopicSource) -> dict:
     return opts
 
 
+KAFKA_PACKAGE = "org.apache.spark:spark-sql-kafka-0-10_2.13"
+
+
+def _kafka(action):
+    """Run a Kafka read or write, explaining a missing connector instead of a bare lookup failure."""
+    try:
+        return action()
+    except Exception as err:
+        if "kafka" in str(err).lower() and ("data source" in str(err).lower() or "DATA_SOURCE_NOT_FOUND" in str(err)):
+            raise RuntimeError(
+                f"the Kafka connector is not on the classpath; start Spark with --packages {KAFKA_PACKAGE}:<spark version>"
+            ) from err
+        raise
+
+
 def read_records(spark: SparkSession, source: TopicSource) -> DataFrame:
     """All records of the topic as a batch DataFrame."""
     if source.kind == "kafka":
         opts = kafka_options(source)
         opts.setdefault("endingOffsets", "latest")
-        return spark.read.format("kafka").options(**opts).load()
+        return _kafka(lambda: spark.read.format("kafka").options(**opts).load())
     return spark.read.schema(TOPIC_RECORD_SCHEMA).option("pathGlobFilter", source.glob).parquet(source.folder)
 
 
 def read_stream(spark: SparkSession, source: TopicSource) -> DataFrame:
     """The topic as a streaming DataFrame with the Kafka source's columns."""
     if source.kind == "kafka":
-        return spark.readStream.format("kafka").options(**kafka_options(source)).load()
+        return _kafka(lambda: spark.readStream.format("kafka").options(**kafka_options(source)).load())
     if source.start not in ("earliest",):
         raise ValueError("a file replay always starts at the earliest record")
     reader = spark.readStream.schema(TOPIC_RECORD_SCHEMA).option("pathGlobFilter", source.glob)
@@ -108,9 +123,12 @@ def publish(records: DataFrame, target: PublishTarget) -> None:
             .sortWithinPartitions("partition", "offset")
             .select(F.lit(None).cast("binary").alias("key"), "value")
         )
-        out.write.format("kafka").option("kafka.bootstrap.servers", target.brokers).option(
-            "topic", target.topic
-        ).save()
+        _kafka(
+            lambda: out.write.format("kafka")
+            .option("kafka.bootstrap.servers", target.brokers)
+            .option("topic", target.topic)
+            .save()
+        )
         return
     out = (
         records.repartitionByRange("partition", "offset")
