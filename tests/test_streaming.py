@@ -138,10 +138,13 @@ def test_keyed_compaction_keeps_the_table(spark, scratch_dir):
     keyed_store.write_batch(spark.createDataFrame([("A", 2)], schema), root, 1)
     before = sorted(map(tuple, keyed_store.read_latest(spark, root, ["symbol"]).collect()))
     assert keyed_store.compact(spark, root, ["symbol"]) == 1
+    assert keyed_store.compact(spark, root, ["symbol"]) == 1
     assert sorted(map(tuple, keyed_store.read_latest(spark, root, ["symbol"]).collect())) == before
     keyed_store.write_batch(spark.createDataFrame([("B", 5), ("C", 1)], schema), root, 2)
     after = sorted(map(tuple, keyed_store.read_latest(spark, root, ["symbol"]).collect()))
     assert after == [("A", 2), ("B", 5), ("C", 1)]
+    assert keyed_store.compact(spark, root, ["symbol"]) == 2
+    assert sorted(map(tuple, keyed_store.read_latest(spark, root, ["symbol"]).collect())) == after
 
 
 def test_forwarded_messages_are_unchanged_and_keyless(spark, topic, scratch_dir):

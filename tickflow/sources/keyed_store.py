@@ -75,11 +75,16 @@ def read_latest(spark: SparkSession, root: str, keys: list[str]) -> DataFrame:
 
 
 def compact(spark: SparkSession, root: str, keys: list[str]) -> int:
-    """Write the current table as a snapshot covering every batch written so far; return its batch id."""
+    """Write the current table as a snapshot covering every batch written so far; return its batch id.
+
+    With no batch written since the newest snapshot, that snapshot is kept and nothing is written.
+    """
     log = _log(spark, root)
     upto = log.agg(F.max("batch")).first()[0]
     if upto is None:
         raise ValueError(f"nothing to compact under {root}")
+    if _newest_snapshot(spark, root) == int(upto):
+        return int(upto)
     latest = read_latest(spark, root, keys)
     latest.repartitionByRange(*keys).sortWithinPartitions(*keys).write.mode("errorifexists").parquet(
         f"{snapshot_root(root)}/upto={int(upto):012d}"
