@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tickflow.plans import models
 
 
-@pytest.mark.parametrize("sf", ["sf0.01", "sf0.1"])
+@pytest.mark.parametrize("sf", ["sf0.01", "sf0.1", "odd"])
 def test_forecast_beats_yesterday(spark, data_root, sf):
     from tickflow.plans.common import trades
 
