@@ -59,6 +59,7 @@ def kmeans_profiles(trades: DataFrame, k: int = 4, seed: int = 1) -> DataFrame:
     centre_rows = feats.sparkSession.createDataFrame(
         [(i, [float(x) for x in c]) for i, c in enumerate(centers)], "cluster int, centre array<double>"
     )
+    # Exactly k centre rows: a broadcast whose size is fixed by the parameter, not by the data.
     scored = out.join(F.broadcast(centre_rows), "cluster").withColumn("x", vector_to_array("features"))
     dist = F.sqrt(F.aggregate(F.zip_with("x", "centre", lambda a, b: (a - b) * (a - b)), F.lit(0.0), lambda s, v: s + v))
     return scored.select("symbol", F.col("cluster").cast("int"), "avg_price", "avg_volume", "n", dist.alias("distance"))
