@@ -189,3 +189,10 @@ def test_bucketed_merge_rewrites_only_touched_buckets(spark, scratch_dir):
     twice = sorted(tuple(r) for r in spark.read.parquet(path).drop("bucket").collect())
     expected = sorted(tuple(r) for r in S.stats_latest(old.unionByName(new)).collect())
     assert once == expected and twice == expected
+
+
+def test_clean_view_from_compacted_table_equals_clean_view_from_puts(spark, scratch_dir, visible, denylist):
+    loc = stats_store.write_compacted(S.with_stat_date(visible), scratch_dir + "/compacted2", "v1")
+    from_compacted = S.clean_stats(stats_store.read_compacted(spark, loc), denylist, CUTOFF)
+    from_puts = S.clean_stats(visible, denylist, CUTOFF)
+    assert sorted(map(tuple, from_compacted.collect()), key=str) == sorted(map(tuple, from_puts.collect()), key=str)
