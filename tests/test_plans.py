@@ -63,3 +63,12 @@ def test_small_tables_join_by_size_checked_broadcast(spark, data_root):
     df.collect()
     final = df._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in final and "CartesianProduct" not in final and "BroadcastNestedLoopJoin" not in final
+
+
+def test_parsing_and_aggregation_run_in_generated_code(spark, data_root):
+    df = feed.symbol_sums(spark, f"{data_root}/sf0.001")
+    df.collect()
+    final = df._jdf.queryExecution().executedPlan().toString()
+    # Operators inside whole-stage code generation carry a "*(stage)" prefix.
+    assert re.search(r"\*\(\d+\) HashAggregate\(keys=\[symbol#\d+\], functions=\[partial_sum", final)
+    assert re.search(r"\*\(\d+\) Project \[", final)
