@@ -52,3 +52,11 @@ def test_command_line_streams_a_folder(spark, data_root, scratch_dir):
     from tickflow.streaming.jobs import running_averages_table
 
     assert running_averages_table(spark, scratch_dir + "/running").count() > 0
+
+
+def test_command_line_lands_trades(spark, data_root, scratch_dir):
+    from tickflow.plans.common import trades
+    from tickflow.sources.trades_store import read_landed
+
+    main(["land", "--data", f"{data_root}/sf0.001", "--out", scratch_dir + "/landed"])
+    assert read_landed(spark, scratch_dir + "/landed").count() == trades(spark, f"{data_root}/sf0.001").count()

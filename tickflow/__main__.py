@@ -1,6 +1,8 @@
 """Command line for the tickflow jobs.
 
-``list`` prints every job.  ``run JOB --data DIR [--out PATH]`` executes one
+``list`` prints every job.  ``land --data DIR --out PATH`` parses the topic
+once into trades partitioned by trade date, for reports to read instead of
+the raw messages.  ``run JOB --data DIR [--out PATH]`` executes one
 named job over a data folder and shows the first rows or writes the result as
 Parquet (replacing it).  ``sql STATEMENT --data DIR`` runs one statement over
 the registered views.  ``stream JOB --sink PATH --checkpoint PATH`` starts a
@@ -65,6 +67,9 @@ def main(argv: list[str] | None = None) -> None:
     sql.add_argument("statement")
     sql.add_argument("--data", required=True)
     sql.add_argument("--show", type=int, default=20)
+    land = sub.add_parser("land")
+    land.add_argument("--data", required=True)
+    land.add_argument("--out", required=True)
     live = sub.add_parser("stream")
     live.add_argument("job", choices=sorted(STREAM_JOBS))
     live.add_argument("--sink", required=True)
@@ -83,6 +88,12 @@ def main(argv: list[str] | None = None) -> None:
             print(f"{name}: {(fn.__doc__ or '').strip().splitlines()[0] if fn.__doc__ else ''}")
         return
     spark = SparkSession.builder.appName("tickflow").getOrCreate()
+    if args.command == "land":
+        from tickflow.plans.common import trades
+        from tickflow.sources.trades_store import land_trades
+
+        land_trades(trades(spark, args.data), args.out)
+        return
     if args.command == "stream":
         if args.brokers:
             source = TopicSource(kind="kafka", brokers=args.brokers, topic=args.topic, start=args.start,
