@@ -72,3 +72,11 @@ def test_parsing_and_aggregation_run_in_generated_code(spark, data_root):
     # Operators inside whole-stage code generation carry a "*(stage)" prefix.
     assert re.search(r"\*\(\d+\) HashAggregate\(keys=\[symbol#\d+\], functions=\[partial_sum", final)
     assert re.search(r"\*\(\d+\) Project \[", final)
+
+
+@pytest.mark.parametrize("job,col", [(stats.stats_sql_preview, "key"), (stats.report_by_timestamp, "timestamp"), (stats.report_price_series, "timestamp")])
+def test_ordered_outputs_arrive_in_binary_order(spark, data_root, job, col):
+    rows = [r[col] for r in job(spark, f"{data_root}/sf0.01").collect()]
+    assert rows == sorted(rows, key=lambda v: v.encode("utf-8"))
+    if job is stats.stats_sql_preview:
+        assert len(rows) == 20
