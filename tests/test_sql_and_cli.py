@@ -60,3 +60,17 @@ def test_command_line_lands_trades(spark, data_root, scratch_dir):
 
     main(["land", "--data", f"{data_root}/sf0.001", "--out", scratch_dir + "/landed"])
     assert read_landed(spark, scratch_dir + "/landed").count() == trades(spark, f"{data_root}/sf0.001").count()
+
+
+def test_command_line_word_count(spark, scratch_dir):
+    import glob
+    import os
+
+    src = scratch_dir + "/texts"
+    os.makedirs(src)
+    with open(src + "/a.txt", "w", encoding="utf-8") as f:
+        f.write("b a\na\n")
+    main(["wordcount", "--input", src, "--out", scratch_dir + "/wc", "--single-file"])
+    main(["wordcount", "--input", src, "--out", scratch_dir + "/wc", "--single-file"])
+    (part,) = glob.glob(scratch_dir + "/wc/part-*")
+    assert open(part, encoding="utf-8").read() == "a\t2\nb\t1\n"

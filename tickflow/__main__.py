@@ -2,7 +2,8 @@
 
 ``list`` prints every job.  ``land --data DIR --out PATH`` parses the topic
 once into trades partitioned by trade date, for reports to read instead of
-the raw messages.  ``run JOB --data DIR [--out PATH]`` executes one
+the raw messages.  ``wordcount --input URI --out PATH`` counts the words of
+text files and writes sorted ``word<TAB>count`` lines, replacing earlier output.  ``run JOB --data DIR [--out PATH]`` executes one
 named job over a data folder and shows the first rows or writes the result as
 Parquet (replacing it).  ``sql STATEMENT --data DIR`` runs one statement over
 the registered views.  ``stream JOB --sink PATH --checkpoint PATH`` starts a
@@ -70,6 +71,10 @@ def main(argv: list[str] | None = None) -> None:
     land = sub.add_parser("land")
     land.add_argument("--data", required=True)
     land.add_argument("--out", required=True)
+    wc = sub.add_parser("wordcount")
+    wc.add_argument("--input", required=True)
+    wc.add_argument("--out", required=True)
+    wc.add_argument("--single-file", action="store_true")
     live = sub.add_parser("stream")
     live.add_argument("job", choices=sorted(STREAM_JOBS))
     live.add_argument("--sink", required=True)
@@ -94,6 +99,13 @@ def main(argv: list[str] | None = None) -> None:
 
         land_trades(trades(spark, args.data), args.out)
         return
+    if args.command == "wordcount":
+        from tickflow.operators.words import counts_as_lines, word_counts
+        from tickflow.sources.text import read_text_files, write_lines
+
+        counts = word_counts(read_text_files(spark, args.input))
+        write_lines(counts_as_lines(counts, single_file=args.single_file), args.out)
+        return
     if args.command == "stream":
         if args.brokers:
             source = TopicSource(kind="kafka", brokers=args.brokers, topic=args.topic, start=args.start,
