@@ -36,7 +36,13 @@ STREAM_JOBS = {
 
 
 def _forward(records, sink, checkpoint, trigger=None):
-    return stream_jobs.forward_messages(records, PublishTarget(kind="folder", path=sink), checkpoint, trigger)
+    """Forward records to ``sink``: a folder, or ``kafka://brokers/topic`` for a topic."""
+    if sink.startswith("kafka://"):
+        brokers, _, topic = sink[len("kafka://"):].partition("/")
+        target = PublishTarget(kind="kafka", brokers=brokers, topic=topic)
+    else:
+        target = PublishTarget(kind="folder", path=sink)
+    return stream_jobs.forward_messages(records, target, checkpoint, trigger)
 
 
 STREAM_JOBS["forward_messages"] = _forward
