@@ -27,3 +27,19 @@ def test_replay_settings_do_not_leak_into_the_session(spark, data_root):
     before = (spark.conf.get(key, None), spark.conf.get(provider, None))
     assert streams.running_symbol_averages_stream(spark, f"{data_root}/sf0.001").count() > 0
     assert (spark.conf.get(key, None), spark.conf.get(provider, None)) == before
+
+
+
+def test_jobs_read_catalog_tables(spark, data_root):
+    from tickflow.plans import feed, stats
+    from tickflow.tables import SCHEMAS, read_table
+
+    for name in SCHEMAS:
+        read_table(spark, f"{data_root}/sf0.001", name).createOrReplaceTempView(name)
+    a = sorted(map(tuple, feed.symbol_sums(spark, "catalog:").collect()))
+    b = sorted(map(tuple, feed.symbol_sums(spark, f"{data_root}/sf0.001").collect()))
+    assert [r[0] for r in a] == [r[0] for r in b] and [r[3] for r in a] == [r[3] for r in b]
+    assert stats.stats_scan(spark, "catalog:").count() == stats.stats_scan(spark, f"{data_root}/sf0.001").count()
+    assert sorted(map(tuple, stats.report_by_timestamp(spark, "catalog:").collect()), key=str) == sorted(
+        map(tuple, stats.report_by_timestamp(spark, f"{data_root}/sf0.001").collect()), key=str
+    )

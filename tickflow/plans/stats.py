@@ -11,7 +11,7 @@ from tickflow.operators import stats as S
 from tickflow.plans.common import prepare, table, trades
 from tickflow.sources import stats_store
 from tickflow.session import fresh_folder
-from tickflow.tables import table_path
+from tickflow.tables import CATALOG_PREFIX, table_path
 
 # Parameters of the cleaned view and reports.
 CUTOFF = "2025-11-03T12:00:00.000"
@@ -57,7 +57,11 @@ def stats_after_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
 def clean_stats_view(spark: SparkSession, data_dir: str, view: str = CLEAN_VIEW) -> DataFrame:
     """Register the puts as an external table, define the cleaned view over it and return the view."""
     prepare(spark)
-    puts = stats_store.register_external_table(spark, STATS_TABLE, table_path(data_dir, "stock_stats"))
+    if data_dir.startswith(CATALOG_PREFIX):
+        # The put log is already a catalog table; the view is defined over it.
+        puts = table(spark, data_dir, "stock_stats")
+    else:
+        puts = stats_store.register_external_table(spark, STATS_TABLE, table_path(data_dir, "stock_stats"))
     clean = S.clean_stats(S.stats_latest(puts), table(spark, data_dir, "stats_denylist"), CUTOFF)
     clean.createOrReplaceTempView(view)
     return spark.table(view)

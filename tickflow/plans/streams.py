@@ -22,6 +22,7 @@ from tickflow.session import disk_backed_state_settings, fresh_folder, session_s
 from tickflow.sources import keyed_store, stats_store
 from tickflow.sources.topic import TopicSource, read_stream
 from tickflow.streaming import jobs
+from tickflow.tables import CATALOG_PREFIX
 
 RUN_TO_END = {"availableNow": True}
 NO_EMPTY_BATCHES = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
@@ -39,6 +40,8 @@ def _replay(
 ) -> None:
     """Start a job on the replayed topic with replay-only settings and wait for it to finish."""
     prepare(spark)
+    if data_dir.startswith(CATALOG_PREFIX):
+        raise ValueError("streaming replays read the topic's record files; pass a data folder, not a catalog")
     stream = read_stream(spark, topic_replay(data_dir, spark.sparkContext.defaultParallelism))
     settings = disk_backed_state_settings(spark)
     if update_mode:

@@ -1,9 +1,10 @@
-"""Reading the named input tables of a data folder.
+"""Reading the named input tables of a data location.
 
-A data folder holds one Parquet file (or folder) per table, named
-``<table>.parquet``.  Schemas are declared here, never inferred, so a job
-fails fast when a table drifts and the scan reads only the columns a plan
-needs.
+A data location is either a folder holding one Parquet file (or folder) per
+table, named ``<table>.parquet``, or ``catalog:<database>`` for tables of
+that name in the session catalog (``catalog:`` alone for the current
+database).  Schemas are declared here, never inferred, so a job fails fast
+when a table drifts and the scan reads only the columns a plan needs.
 """
 
 from __future__ import annotations
@@ -83,8 +84,17 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+CATALOG_PREFIX = "catalog:"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one named table with its declared schema."""
+    """Read one named table with its declared schema, from a folder or from the catalog."""
+    if data_dir.startswith(CATALOG_PREFIX):
+        database = data_dir[len(CATALOG_PREFIX):]
+        df = spark.table(f"{database}.{name}" if database else name)
+        if name in SCHEMAS:
+            df = df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in SCHEMAS[name].fields])
+        return df
     reader = spark.read
     if name in SCHEMAS:
         reader = reader.schema(SCHEMAS[name])
