@@ -7,4 +7,6 @@ Every job is a DataFrame / Spark SQL / Structured Streaming plan so the same
 code runs on a laptop and on a large cluster.
 """
 
+__version__ = "0.1.0"
+
 __all__ = ["session", "tables"]
