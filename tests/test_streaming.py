@@ -215,3 +215,16 @@ def test_records_without_trades_create_the_table_and_write_nothing(spark, scratc
     q.awaitTermination()
     assert q.exception() is None
     assert stats_store.read_puts(spark, table).count() == 0
+
+
+def test_reads_after_compaction_prune_covered_batches(spark, scratch_dir):
+    root = scratch_dir + "/keyed_prune"
+    schema = "symbol string, n bigint"
+    for b in range(3):
+        keyed_store.write_batch(spark.createDataFrame([("A", b)], schema), root, b)
+    keyed_store.compact(spark, root, ["symbol"])
+    keyed_store.write_batch(spark.createDataFrame([("B", 9)], schema), root, 3)
+    df = keyed_store.read_latest(spark, root, ["symbol"])
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(batch" in plan and "(batch#" in plan
+    assert sorted(map(tuple, df.collect())) == [("A", 2), ("B", 9)]
