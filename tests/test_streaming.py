@@ -161,8 +161,14 @@ def test_forwarded_messages_are_unchanged_and_keyless(spark, topic, scratch_dir)
 
 def test_stream_creates_the_stats_table_once(spark, topic, scratch_dir):
     table, ck = scratch_dir + "/stats_tbl", scratch_dir + "/ck"
-    run_twice(spark, topic, lambda s: jobs.stream_batch_averages(s, table, ck, trigger=RUN, table_name="streamed_stats"))
-    assert spark.table("streamed_stats").count() == stats_store.read_puts(spark, table).count()
+    folder, deliver = topic
+    q = jobs.stream_batch_averages(read_stream(spark, source(folder)), table, ck, trigger=RUN, table_name="streamed_stats")
+    q.awaitTermination()
+    first = spark.table("streamed_stats").count()
+    deliver()
+    q = jobs.stream_batch_averages(read_stream(spark, source(folder)), table, ck, trigger=RUN, table_name="streamed_stats")
+    q.awaitTermination()
+    assert spark.table("streamed_stats").count() == stats_store.read_puts(spark, table).count() > first
     spark.sql("DROP TABLE streamed_stats")
 
 

@@ -41,6 +41,9 @@ def create_table_if_absent(spark: SparkSession, name: str, location: str) -> Non
 
     The log's per-batch folders are read as one table (files are listed
     recursively), so SQL sees every put; resolve with the newest-put rule.
+    Spark caches a table's file listing per session: the stream job refreshes
+    it in the session that started the stream; readers in other sessions call
+    ``spark.catalog.refreshTable`` to see batches written since their last read.
     """
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {_quote_ident(name)} ({STATS_DDL_COLUMNS}) USING parquet "

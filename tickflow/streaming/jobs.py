@@ -73,6 +73,10 @@ def stream_batch_averages(
             version = int(time.time() * 1000)
             puts = stats_rows(batch, F.unix_millis(F.col("w.end"))).withColumn("cell_ts", F.lit(version).cast("bigint"))
             stats_store.write_puts(puts, table_path, batch_id)
+            if table_name:
+                # The stream runs in a copy of the starting session; refresh the starting session's
+                # view of the table so its readers see the new batch folder.
+                spark.catalog.refreshTable(table_name)
         finally:
             batch.unpersist()
 
