@@ -74,3 +74,12 @@ def test_command_line_word_count(spark, scratch_dir):
     main(["wordcount", "--input", src, "--out", scratch_dir + "/wc", "--single-file"])
     (part,) = glob.glob(scratch_dir + "/wc/part-*")
     assert open(part, encoding="utf-8").read() == "a\t2\nb\t1\n"
+
+
+def test_command_line_streams_watched_trades(spark, data_root, scratch_dir):
+    main([
+        "stream", "watched_trade_stream", "--folder", f"{data_root}/sf0.001", "--glob", "tick_messages.parquet",
+        "--watchlist", f"{data_root}/sf0.001", "--sink", scratch_dir + "/watched", "--checkpoint", scratch_dir + "/ck",
+        "--once",
+    ])
+    assert spark.read.parquet(scratch_dir + "/watched").count() > 0

@@ -82,7 +82,7 @@ def main(argv: list[str] | None = None) -> None:
     wc.add_argument("--out", required=True)
     wc.add_argument("--single-file", action="store_true")
     live = sub.add_parser("stream")
-    live.add_argument("job", choices=sorted(STREAM_JOBS))
+    live.add_argument("job", choices=sorted([*STREAM_JOBS, "watched_trade_stream"]))
     live.add_argument("--sink", required=True)
     live.add_argument("--checkpoint", required=True)
     live.add_argument("--brokers")
@@ -93,6 +93,7 @@ def main(argv: list[str] | None = None) -> None:
     live.add_argument("--min-partitions", type=int)
     live.add_argument("--trigger", default="10 seconds")
     live.add_argument("--once", action="store_true", help="process what is available, then stop")
+    live.add_argument("--watchlist", help="data location holding the watchlist table (watched_trade_stream)")
     args = parser.parse_args(argv)
     if args.command == "list":
         for name, fn in sorted(jobs().items()):
@@ -119,7 +120,17 @@ def main(argv: list[str] | None = None) -> None:
         else:
             source = TopicSource(kind="files", folder=args.folder, glob=args.glob, min_partitions=args.min_partitions)
         trigger = {"availableNow": True} if args.once else {"processingTime": args.trigger}
-        query = STREAM_JOBS[args.job](read_stream(spark, source), args.sink, args.checkpoint, trigger=trigger)
+        if args.job == "watched_trade_stream":
+            if not args.watchlist:
+                parser.error("watched_trade_stream needs --watchlist")
+            from tickflow.tables import read_table
+
+            watchlist = read_table(spark, args.watchlist, "watchlist")
+            query = stream_jobs.watched_trade_stream(
+                read_stream(spark, source), watchlist, args.sink, args.checkpoint, trigger=trigger
+            )
+        else:
+            query = STREAM_JOBS[args.job](read_stream(spark, source), args.sink, args.checkpoint, trigger=trigger)
         query.awaitTermination()
         return
     if args.command == "sql":
