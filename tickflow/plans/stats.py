@@ -67,9 +67,20 @@ def clean_stats_view(spark: SparkSession, data_dir: str, view: str = CLEAN_VIEW)
     return spark.table(view)
 
 
+def _clean_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cleaned view's rows, built without catalog DDL."""
+    puts = table(spark, data_dir, "stock_stats")
+    return S.clean_stats(S.stats_latest(puts), table(spark, data_dir, "stats_denylist"), CUTOFF)
+
+
 def _report(spark: SparkSession, data_dir: str, sql: str, market: str = MARKET) -> DataFrame:
+    """Run a report over the cleaned rows, registered under a view name of this call only.
+
+    No catalog DDL runs here, so reports started together in one session
+    cannot race on the shared external table definition.
+    """
     view = f"{CLEAN_VIEW}_{uuid.uuid4().hex[:8]}"
-    clean_stats_view(spark, data_dir, view)
+    _clean_rows(spark, data_dir).createOrReplaceTempView(view)
     return S.report(spark, sql, view, market)
 
 
@@ -110,7 +121,7 @@ def stats_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stats_daily_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per symbol and day, statistics of the stored batch averages in the cleaned view."""
-    return S.daily_rollup(clean_stats_view(spark, data_dir))
+    return S.daily_rollup(_clean_rows(spark, data_dir))
 
 
 def stats_symbol_latest(spark: SparkSession, data_dir: str) -> DataFrame:
