@@ -1,14 +1,16 @@
 """Command line for the tickflow jobs.
 
-``list`` prints every job.  ``land --data DIR --out PATH`` parses the topic
-once into trades partitioned by trade date, for reports to read instead of
-the raw messages.  ``wordcount --input URI --out PATH`` counts the words of
-text files and writes sorted ``word<TAB>count`` lines, replacing earlier output.  ``run JOB --data DIR [--out PATH]`` executes one
-named job over a data folder and shows the first rows or writes the result as
-Parquet (replacing it).  ``sql STATEMENT --data DIR`` runs one statement over
-the registered views.  ``stream JOB --sink PATH --checkpoint PATH`` starts a
-streaming job against a Kafka topic (``--brokers``/``--topic``) or a folder of
-record files (``--folder``) and runs until stopped.
+- ``list`` prints every job.
+- ``run JOB --data DIR [--out PATH]`` executes one named job over a data
+  location and shows the first rows or writes the result as Parquet.
+- ``sql STATEMENT --data DIR`` runs one statement over the registered views.
+- ``land --data DIR --out PATH`` parses the topic once into trades partitioned
+  by trade date, for reports to read instead of the raw messages.
+- ``wordcount --input URI --out PATH`` counts the words of text files and
+  writes sorted ``word<TAB>count`` lines, replacing earlier output.
+- ``stream JOB --sink PATH --checkpoint PATH`` starts a streaming job against a
+  Kafka topic (``--brokers``/``--topic``) or a folder of record files
+  (``--folder``) and runs until stopped (or, with ``--once``, until caught up).
 """
 
 from __future__ import annotations
@@ -18,10 +20,15 @@ import inspect
 
 from pyspark.sql import SparkSession
 
+from tickflow.operators.words import counts_as_lines, word_counts
 from tickflow.plans import feed, models, stats, streams, text
+from tickflow.plans.common import trades
 from tickflow.plans.sql import run_sql
+from tickflow.sources.text import read_text_files, write_lines
 from tickflow.sources.topic import PublishTarget, TopicSource, read_stream
+from tickflow.sources.trades_store import land_trades
 from tickflow.streaming import jobs as stream_jobs
+from tickflow.tables import read_table
 
 STREAM_JOBS = {
     "stream_batch_averages": stream_jobs.stream_batch_averages,
@@ -95,36 +102,31 @@ def main(argv: list[str] | None = None) -> None:
     live.add_argument("--once", action="store_true", help="process what is available, then stop")
     live.add_argument("--watchlist", help="data location holding the watchlist table (watched_trade_stream)")
     args = parser.parse_args(argv)
+    if args.command == "run" and args.job not in jobs():
+        parser.error(f"unknown job {args.job!r}; see 'list'")
     if args.command == "list":
         for name, fn in sorted(jobs().items()):
             print(f"{name}: {(fn.__doc__ or '').strip().splitlines()[0] if fn.__doc__ else ''}")
         return
     spark = SparkSession.builder.appName("tickflow").getOrCreate()
     if args.command == "land":
-        from tickflow.plans.common import trades
-        from tickflow.sources.trades_store import land_trades
-
         land_trades(trades(spark, args.data), args.out)
         return
     if args.command == "wordcount":
-        from tickflow.operators.words import counts_as_lines, word_counts
-        from tickflow.sources.text import read_text_files, write_lines
-
         counts = word_counts(read_text_files(spark, args.input))
         write_lines(counts_as_lines(counts, single_file=args.single_file), args.out)
         return
     if args.command == "stream":
         if args.brokers:
-            source = TopicSource(kind="kafka", brokers=args.brokers, topic=args.topic, start=args.start,
-                                 min_partitions=args.min_partitions)
+            source = TopicSource(
+                kind="kafka", brokers=args.brokers, topic=args.topic, start=args.start, min_partitions=args.min_partitions
+            )
         else:
             source = TopicSource(kind="files", folder=args.folder, glob=args.glob, min_partitions=args.min_partitions)
         trigger = {"availableNow": True} if args.once else {"processingTime": args.trigger}
         if args.job == "watched_trade_stream":
             if not args.watchlist:
                 parser.error("watched_trade_stream needs --watchlist")
-            from tickflow.tables import read_table
-
             watchlist = read_table(spark, args.watchlist, "watchlist")
             query = stream_jobs.watched_trade_stream(
                 read_stream(spark, source), watchlist, args.sink, args.checkpoint, trigger=trigger
