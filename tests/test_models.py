@@ -45,3 +45,17 @@ def test_anomaly_scores_cover_every_bar(spark, data_root):
     scores = models.price_anomaly_scores(spark, sf)
     assert scores.count() == ohlc_bars(trades(spark, sf)).count()
     assert scores.where("score < 0 OR score IS NULL").count() == 0
+
+
+def test_models_cope_with_a_single_day(spark):
+    from tickflow.operators import aggregates as A
+    from tickflow.operators import models as M
+
+    # Made-up trades of one symbol on one day only.
+    rows = [(0, i, 0, "S", 10.0 + (i % 3), 1.0, 1_762_128_000_000 + i * 60_000, None) for i in range(30)]
+    schema = "partition int, offset bigint, pos int, symbol string, price double, volume double, trade_ms bigint, arrival timestamp"
+    trades = spark.createDataFrame(rows, schema)
+    out = M.next_minute_direction(A.ohlc_bars(trades))
+    assert out.count() == 29 and {r["prob_up"] for r in out.collect()} == {0.5}
+    empty = spark.createDataFrame([], schema)
+    assert M.kmeans_profiles(empty).count() == 0

@@ -45,6 +45,10 @@ def kmeans_profiles(trades: DataFrame, k: int = 4, seed: int = 1) -> DataFrame:
         F.coalesce(F.col("price_std") / F.greatest(F.abs("avg_price"), F.lit(1e-9)), F.lit(0.0)).alias("f_dispersion"),
     )
     n_symbols = feats.count()
+    if n_symbols == 0:
+        return feats.select(
+            "symbol", F.lit(0).alias("cluster"), "avg_price", "avg_volume", "n", F.lit(0.0).alias("distance")
+        )
     k = max(1, min(k, n_symbols))
     pipeline = Pipeline(
         stages=[
@@ -157,6 +161,16 @@ def next_minute_direction(bars: DataFrame) -> DataFrame:
     last_day = feats.agg(F.max("d")).first()[0]
     train = feats.where(F.col("d") < F.lit(last_day))
     test = feats.where(F.col("d") == F.lit(last_day))
+    if last_day is None or train.limit(1).count() == 0:
+        # Nothing earlier to learn from: no model, an even chance for every bar.
+        return test.select(
+            "symbol",
+            "bar_start",
+            "close",
+            F.lit(0.5).alias("prob_up"),
+            F.lit(False).alias("predicted_up"),
+            (F.col("label") == 1.0).alias("actual_up"),
+        )
     assembler = VectorAssembler(inputCols=["r1", "r5", "lv", "rng"], outputCol="features")
     model = Pipeline(stages=[assembler, LogisticRegression(maxIter=50, regParam=0.01)]).fit(train)
     scored = model.transform(test)
