@@ -11,6 +11,7 @@ from tickflow.operators import timeseries as T
 from tickflow.operators import trades as TR
 from tickflow.plans.common import records, table, trades
 from tickflow.session import fresh_folder
+from tickflow.sources.files import read_written
 from tickflow.sources.topic import PublishTarget, publish
 
 
@@ -208,11 +209,14 @@ def quarantine_bad_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     root = fresh_folder(spark, "routed")
     routed = Q.route_messages(recs).where(F.col("route") != "other")
     routed.write.mode("errorifexists").partitionBy("route").parquet(root)
-    return Q.quarantined(spark.read.parquet(root).where(F.col("route") == "quarantine"))
+    written = read_written(spark, root, routed.schema)
+    return Q.quarantined(written.where(F.col("route") == "quarantine"))
 
 
 def feed_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish every record unchanged and keyless to a folder; return what the folder holds."""
     target = PublishTarget(kind="folder", path=fresh_folder(spark, "published"))
-    publish(records(spark, data_dir), target)
-    return spark.read.parquet(target.path).select("key", "value")
+    recs = records(spark, data_dir)
+    publish(recs, target)
+    schema = recs.select("partition", "offset", F.lit(None).cast("binary").alias("key"), "value").schema
+    return read_written(spark, target.path, schema).select("key", "value")

@@ -11,6 +11,7 @@ from tickflow.operators import stats as S
 from tickflow.plans.common import prepare, table, trades
 from tickflow.sources import stats_store
 from tickflow.session import fresh_folder
+from tickflow.sources.files import read_written
 from tickflow.tables import CATALOG_PREFIX, table_path
 
 # Parameters of the cleaned view and reports.
@@ -149,7 +150,10 @@ def stats_upsert_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     stats_store.write_bucketed(S.stats_latest(puts.where(F.col("cell_ts") <= MERGE_VERSION_MARK)), root + "/table")
     new_puts = table(spark, data_dir, "stock_stats").where(F.col("cell_ts") > MERGE_VERSION_MARK)
     stats_store.merge_into_bucketed(spark, root + "/table", new_puts, root + "/staging-1")
-    return spark.read.parquet(root + "/table").select("rowkey", "totalPrice", "totalVolume", "timeStamp", "cell_ts")
+    schema = S.stats_latest(puts).withColumn("bucket", F.lit(0)).schema
+    return read_written(spark, root + "/table", schema).select(
+        "rowkey", "totalPrice", "totalVolume", "timeStamp", "cell_ts"
+    )
 
 
 def stats_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:

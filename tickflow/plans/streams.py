@@ -16,15 +16,24 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tickflow.operators import aggregates as A
 from tickflow.operators.stats import stats_latest
+from tickflow.operators.trades import parse_trades, trade_messages_only
+from tickflow.sources.files import read_written
+from tickflow.sources.topic import decoded
 from tickflow.plans.common import prepare
 from tickflow.session import disk_backed_state_settings, fresh_folder, session_settings
 from tickflow.sources import keyed_store, stats_store
 from tickflow.sources.topic import TopicSource, read_stream
 from tickflow.streaming import jobs
-from tickflow.tables import CATALOG_PREFIX
+from tickflow.tables import CATALOG_PREFIX, TOPIC_RECORD_SCHEMA
 
 RUN_TO_END = {"availableNow": True}
+
+
+def _no_records(spark: SparkSession) -> DataFrame:
+    """An empty topic table: applying a job's batch operators to it gives the job's output schema."""
+    return spark.createDataFrame([], TOPIC_RECORD_SCHEMA)
 NO_EMPTY_BATCHES = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
 
 
@@ -58,7 +67,7 @@ def message_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The topic read as a stream from the earliest record, values decoded as text."""
     root = fresh_folder(spark, "message_stream")
     _replay(spark, data_dir, lambda s: jobs.message_stream(s, root + "/out", root + "/checkpoint", RUN_TO_END))
-    return spark.read.parquet(root + "/out")
+    return read_written(spark, root + "/out", decoded(_no_records(spark)).schema)
 
 
 def stream_batch_averages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,9 +84,9 @@ def trade_landing_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trades streamed exactly once into a Parquet folder partitioned by trade date."""
     root = fresh_folder(spark, "trade_landing")
     _replay(spark, data_dir, lambda s: jobs.trade_landing_stream(s, root + "/trades", root + "/checkpoint", RUN_TO_END))
-    return spark.read.parquet(root + "/trades").select(
-        "partition", "offset", "pos", "symbol", "price", "volume", "trade_ms", "trade_date"
-    )
+    cols = ["partition", "offset", "pos", "symbol", "price", "volume", "trade_ms"]
+    schema = A.with_trade_date(parse_trades(_no_records(spark)).select(*cols)).schema
+    return read_written(spark, root + "/trades", schema).select(*cols, "trade_date")
 
 
 def running_symbol_averages_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,7 +98,8 @@ def running_symbol_averages_stream(spark: SparkSession, data_dir: str) -> DataFr
         lambda s: jobs.running_symbol_averages_stream(s, root + "/table", root + "/checkpoint", RUN_TO_END),
         True,
     )
-    return jobs.running_averages_table(spark, root + "/table")
+    schema = A.symbol_sums(parse_trades(_no_records(spark))).schema
+    return jobs.running_averages_table(spark, root + "/table", schema)
 
 
 def ohlc_bars_stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,7 +111,8 @@ def ohlc_bars_stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda s: jobs.ohlc_bars_stream_upsert(s, root + "/table", root + "/checkpoint", trigger=RUN_TO_END),
         True,
     )
-    bars = keyed_store.read_latest(spark, root + "/table", ["symbol", "bar_start"])
+    schema = A.ohlc_bars(parse_trades(_no_records(spark))).schema
+    bars = keyed_store.read_latest(spark, root + "/table", ["symbol", "bar_start"], schema)
     return bars.select(
         "symbol", "bar_start", "open", "high", "low", "close", "total_price", "total_volume", "n", "latest_ms"
     )
@@ -111,11 +122,12 @@ def tumbling_averages_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watermarked 10-second trade-time averages, each bucket emitted once when it closes."""
     root = fresh_folder(spark, "tumbling_stream")
     _replay(spark, data_dir, lambda s: jobs.tumbling_averages_stream(s, root + "/out", root + "/checkpoint", trigger=RUN_TO_END))
-    return spark.read.parquet(root + "/out")
+    return read_written(spark, root + "/out", A.tumbling_averages(parse_trades(_no_records(spark))).schema)
 
 
 def stream_distinct_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trade messages streamed with retried copies removed."""
     root = fresh_folder(spark, "distinct_messages")
     _replay(spark, data_dir, lambda s: jobs.stream_distinct_messages(s, root + "/out", root + "/checkpoint", RUN_TO_END))
-    return spark.read.parquet(root + "/out")
+    schema = decoded(trade_messages_only(_no_records(spark))).select("value").schema
+    return read_written(spark, root + "/out", schema)

@@ -66,8 +66,14 @@ def _log(spark: SparkSession, root: str) -> DataFrame:
     return snap.unionByName(log.where(F.col("batch") > upto), allowMissingColumns=True)
 
 
-def read_latest(spark: SparkSession, root: str, keys: list[str]) -> DataFrame:
-    """Per key, the columns of the row written by the highest batch id."""
+def read_latest(spark: SparkSession, root: str, keys: list[str], schema=None) -> DataFrame:
+    """Per key, the columns of the row written by the highest batch id.
+
+    With ``schema`` (the rows' columns), a table that never received a batch
+    reads as empty instead of failing.
+    """
+    if schema is not None and not _exists(spark, root):
+        return spark.createDataFrame([], schema)
     log = _log(spark, root)
     values = [c for c in log.columns if c not in keys and c != "batch"]
     best = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch")).alias("_row"))

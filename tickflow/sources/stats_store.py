@@ -106,9 +106,14 @@ def publish_version(spark: SparkSession, table_name: str, location: str) -> None
     spark.sql(f"MSCK REPAIR TABLE {ident}")
 
 
+COMPACTED_SCHEMA = "rowkey string, totalPrice string, totalVolume string, timeStamp string, stat_date date"
+
+
 def read_compacted(spark: SparkSession, location: str) -> DataFrame:
-    """The rows of a compacted, date-partitioned stats table."""
-    return spark.read.parquet(location).select("rowkey", "totalPrice", "totalVolume", "timeStamp", F.col("stat_date"))
+    """The rows of a compacted, date-partitioned stats table (empty when it holds none)."""
+    return spark.read.schema(COMPACTED_SCHEMA).parquet(location).select(
+        "rowkey", "totalPrice", "totalVolume", "timeStamp", F.col("stat_date")
+    )
 
 
 def key_bucket(rowkey, buckets: int):

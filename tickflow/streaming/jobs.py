@@ -129,9 +129,9 @@ def running_symbol_averages_stream(
     return _start(writer, trigger)
 
 
-def running_averages_table(spark, table_root: str) -> DataFrame:
+def running_averages_table(spark, table_root: str, schema=None) -> DataFrame:
     """Current running averages per symbol from the keyed table the running-average stream keeps."""
-    latest = keyed_store.read_latest(spark, table_root, ["symbol"])
+    latest = keyed_store.read_latest(spark, table_root, ["symbol"], schema)
     return latest.select(
         "symbol",
         "n",
