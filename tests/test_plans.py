@@ -80,3 +80,11 @@ def test_ordered_outputs_arrive_in_binary_order(spark, data_root, job, col):
     assert rows == sorted(rows, key=lambda v: v.encode("utf-8"))
     if job is stats.stats_sql_preview:
         assert len(rows) == 20
+
+
+@pytest.mark.parametrize("job", [feed.price_spike_trades, feed.price_moving_average])
+def test_trailing_windows_partition_by_symbol_and_bucket(spark, data_root, job):
+    plan = executed(job(spark, f"{data_root}/sf0.001"))
+    specs = re.findall(r"Window \[[^\n]*?\], \[(symbol#\d+[^\]]*)\], \[", plan)
+    assert specs, plan
+    assert all(re.fullmatch(r"symbol#\d+, _b#\d+L?", spec) for spec in specs), specs
