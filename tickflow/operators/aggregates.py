@@ -189,11 +189,14 @@ def late_trade_report(trades: DataFrame, threshold_ms: int = 60_000) -> DataFram
     )
 
 
-def lag_percentiles(trades: DataFrame, accuracy: int = 10_000) -> DataFrame:
-    """Approximate 50th/95th/99th arrival-lag percentiles per symbol (rank error 1/accuracy).
+def lag_percentiles(trades: DataFrame, accuracy: int = 1_000) -> DataFrame:
+    """Approximate 50th/95th/99th arrival-lag percentiles per symbol (rank error at most n/accuracy).
 
     ``percentile_approx`` keeps a mergeable quantile sketch per group, so the
-    work is partially aggregated and never collects a symbol's lags.
+    work is partially aggregated and never collects a symbol's lags.  Sketch
+    size grows with ``accuracy``; 1,000 gives a rank error of 0.1% of n, ten
+    times inside a 1% requirement, with sketches small enough for one per
+    (symbol, day) group at scale.
     """
     q = F.percentile_approx(arrival_lag_ms(trades), [0.5, 0.95, 0.99], accuracy)
     agg = trades.groupBy("symbol").agg(F.count(F.lit(1)).alias("n"), q.alias("q"))
@@ -206,7 +209,7 @@ def lag_percentiles(trades: DataFrame, accuracy: int = 10_000) -> DataFrame:
     )
 
 
-def median_price_daily(trades: DataFrame, accuracy: int = 10_000) -> DataFrame:
+def median_price_daily(trades: DataFrame, accuracy: int = 1_000) -> DataFrame:
     """Trade rows and approximate median price per symbol and UTC day (rank error 1/accuracy)."""
     return with_trade_date(trades).groupBy("symbol", "trade_date").agg(
         F.count(F.lit(1)).alias("n"), F.percentile_approx("price", 0.5, accuracy).alias("median_price")

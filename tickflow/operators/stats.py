@@ -274,7 +274,7 @@ def put_latency(puts: DataFrame, late_ms: int = 10_000) -> DataFrame:
     lags = lags.where(F.col("lag_ms").isNotNull())
     return lags.groupBy("symbol").agg(
         F.count(F.lit(1)).alias("n"),
-        F.percentile_approx("lag_ms", 0.5, 10_000).alias("p50_lag_ms"),
+        F.percentile_approx("lag_ms", 0.5, 1_000).alias("p50_lag_ms"),
         F.max("lag_ms").alias("max_lag_ms"),
         F.count(F.when(F.col("lag_ms") > late_ms, True)).alias("n_late"),
     )
