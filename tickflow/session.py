@@ -19,11 +19,23 @@ def use_utc(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
+ADAPTIVE_SETTINGS = (
+    "spark.sql.adaptive.enabled",
+    "spark.sql.adaptive.coalescePartitions.enabled",
+    "spark.sql.adaptive.skewJoin.enabled",
+)
+
+
 def tune_for_scale(spark: SparkSession) -> None:
-    """Turn on adaptive execution with skew handling (safe to call repeatedly)."""
-    spark.conf.set("spark.sql.adaptive.enabled", "true")
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
-    spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
+    """Turn on adaptive execution with skew handling, unless the cluster's configuration says otherwise.
+
+    Settings given explicitly when the application was launched are kept;
+    the others are switched on (safe to call repeatedly).
+    """
+    launched = spark.sparkContext.getConf()
+    for key in ADAPTIVE_SETTINGS:
+        if not launched.contains(key):
+            spark.conf.set(key, "true")
 
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
