@@ -16,7 +16,7 @@ Lenient ("compat") rules, as the feed consumer has always applied them:
   are numbers, numeric text is parsed, ``true`` is 1 and anything else 0;
   ``t`` is truncated toward zero with the same coercions.
 
-Strict rules judge each element alone and drop it when a field is missing,
+Strict rules check each element alone and drop it when a field is missing,
 null or of the wrong JSON type.
 """
 
