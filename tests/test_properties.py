@@ -13,7 +13,7 @@ from tickflow.operators.aggregates import symbol_sums
 from tickflow.operators.trades import parse_trades
 from tickflow.operators.words import word_counts
 
-SETTINGS = settings(max_examples=15, deadline=None, suppress_health_check=list(HealthCheck))
+SETTINGS = settings(max_examples=15, deadline=None, derandomize=True, suppress_health_check=list(HealthCheck))
 
 symbols = st.text(alphabet=st.sampled_from(list("AZaz09:_% |-ÄλИ字")), min_size=0, max_size=8)
 prices = st.floats(allow_nan=False, allow_infinity=False, width=64, min_value=-1e12, max_value=1e12)
