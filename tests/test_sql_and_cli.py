@@ -83,3 +83,15 @@ def test_command_line_streams_watched_trades(spark, data_root, scratch_dir):
         "--once",
     ])
     assert spark.read.parquet(scratch_dir + "/watched").count() > 0
+
+
+def test_views_can_read_landed_trades(spark, data_root, scratch_dir):
+    from tickflow.plans.common import trades
+    from tickflow.sources.trades_store import land_trades
+
+    land_trades(trades(spark, f"{data_root}/sf0.001"), scratch_dir + "/landed")
+    register_views(spark, f"{data_root}/sf0.001", prefix="l_", landed=scratch_dir + "/landed")
+    a = spark.sql("SELECT symbol, count(*) AS n FROM l_trades GROUP BY symbol").collect()
+    register_views(spark, f"{data_root}/sf0.001", prefix="p_")
+    b = spark.sql("SELECT symbol, count(*) AS n FROM p_trades GROUP BY symbol").collect()
+    assert sorted(map(tuple, a)) == sorted(map(tuple, b))

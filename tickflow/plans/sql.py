@@ -14,14 +14,19 @@ from tickflow.operators import stats as S
 from tickflow.operators.aggregates import ohlc_bars
 from tickflow.plans.common import table, trades
 from tickflow.plans.stats import CUTOFF
+from tickflow.sources.trades_store import read_landed
 
 INPUT_TABLES = ["tick_messages", "stock_stats", "text_lines", "watchlist", "stats_denylist"]
 
 
-def register_views(spark: SparkSession, data_dir: str, prefix: str = "") -> list[str]:
-    """Register the inputs plus ``trades``, ``bars_1m``, ``stats_visible``, ``stats_scan`` and ``stats_clean``."""
+def register_views(spark: SparkSession, data_dir: str, prefix: str = "", landed: str | None = None) -> list[str]:
+    """Register the inputs plus ``trades``, ``bars_1m``, ``stats_visible``, ``stats_scan`` and ``stats_clean``.
+
+    With ``landed`` (a folder written by ``land_trades``) the ``trades`` view
+    reads the landed table, so queries skip JSON parsing and prune by day.
+    """
     views: dict[str, DataFrame] = {name: table(spark, data_dir, name) for name in INPUT_TABLES}
-    views["trades"] = trades(spark, data_dir)
+    views["trades"] = read_landed(spark, landed) if landed else trades(spark, data_dir)
     views["bars_1m"] = ohlc_bars(views["trades"])
     views["stats_visible"] = S.stats_latest(views["stock_stats"])
     views["stats_scan"] = S.stats_scan(views["stats_visible"])
