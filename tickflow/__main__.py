@@ -81,6 +81,7 @@ def main(argv: list[str] | None = None) -> None:
     sql.add_argument("statement")
     sql.add_argument("--data", required=True)
     sql.add_argument("--show", type=int, default=20)
+    sql.add_argument("--landed", help="landed trades folder to read instead of parsing the topic")
     land = sub.add_parser("land")
     land.add_argument("--data", required=True)
     land.add_argument("--out", required=True)
@@ -136,7 +137,7 @@ def main(argv: list[str] | None = None) -> None:
         query.awaitTermination()
         return
     if args.command == "sql":
-        run_sql(spark, args.data, args.statement).show(args.show, truncate=False)
+        run_sql(spark, args.data, args.statement, landed=args.landed).show(args.show, truncate=False)
         return
     result = jobs()[args.job](spark, args.data)
     if args.out:

@@ -36,7 +36,9 @@ def register_views(spark: SparkSession, data_dir: str, prefix: str = "", landed:
     return [prefix + n for n in views]
 
 
-def run_sql(spark: SparkSession, data_dir: str, sql: str, args: dict | None = None) -> DataFrame:
+def run_sql(
+    spark: SparkSession, data_dir: str, sql: str, args: dict | None = None, landed: str | None = None
+) -> DataFrame:
     """Register the views and run one SQL statement with bound parameters."""
-    register_views(spark, data_dir)
+    register_views(spark, data_dir, landed=landed)
     return spark.sql(sql, args=args or {})
