@@ -18,6 +18,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def batch_folder(root: str, batch_id: int) -> str:
@@ -66,7 +67,7 @@ def _log(spark: SparkSession, root: str) -> DataFrame:
     return snap.unionByName(log.where(F.col("batch") > upto), allowMissingColumns=True)
 
 
-def read_latest(spark: SparkSession, root: str, keys: list[str], schema=None) -> DataFrame:
+def read_latest(spark: SparkSession, root: str, keys: list[str], schema: StructType | None = None) -> DataFrame:
     """Per key, the columns of the row written by the highest batch id.
 
     With ``schema`` (the rows' columns), a table that never received a batch

@@ -14,9 +14,10 @@ from __future__ import annotations
 
 import time
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from tickflow.functions.cells import epoch_ms_to_date
 from tickflow.functions.messages import decode_utf8
@@ -129,7 +130,7 @@ def running_symbol_averages_stream(
     return _start(writer, trigger)
 
 
-def running_averages_table(spark, table_root: str, schema=None) -> DataFrame:
+def running_averages_table(spark: SparkSession, table_root: str, schema: StructType | None = None) -> DataFrame:
     """Current running averages per symbol from the keyed table the running-average stream keeps."""
     latest = keyed_store.read_latest(spark, table_root, ["symbol"], schema)
     return latest.select(
