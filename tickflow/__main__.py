@@ -71,25 +71,25 @@ def main(argv: list[str] | None = None) -> None:
     """Parse the command line and run the chosen command."""
     parser = argparse.ArgumentParser(prog="tickflow")
     sub = parser.add_subparsers(dest="command", required=True)
-    sub.add_parser("list")
-    run = sub.add_parser("run")
+    sub.add_parser("list", help="print every job with what it returns")
+    run = sub.add_parser("run", help="run one job over a data location")
     run.add_argument("job")
     run.add_argument("--data", required=True)
     run.add_argument("--out")
     run.add_argument("--show", type=int, default=20)
-    sql = sub.add_parser("sql")
+    sql = sub.add_parser("sql", help="run one SQL statement over the registered views")
     sql.add_argument("statement")
     sql.add_argument("--data", required=True)
     sql.add_argument("--show", type=int, default=20)
     sql.add_argument("--landed", help="landed trades folder to read instead of parsing the topic")
-    land = sub.add_parser("land")
+    land = sub.add_parser("land", help="parse the topic once into trades by trade date")
     land.add_argument("--data", required=True)
     land.add_argument("--out", required=True)
-    wc = sub.add_parser("wordcount")
+    wc = sub.add_parser("wordcount", help="count the words of text files")
     wc.add_argument("--input", required=True)
     wc.add_argument("--out", required=True)
     wc.add_argument("--single-file", action="store_true")
-    live = sub.add_parser("stream")
+    live = sub.add_parser("stream", help="start a streaming job")
     live.add_argument("job", choices=sorted([*STREAM_JOBS, "watched_trade_stream"]))
     live.add_argument("--sink", required=True)
     live.add_argument("--checkpoint", required=True)
