@@ -43,3 +43,13 @@ def test_jobs_read_catalog_tables(spark, data_root):
     assert sorted(map(tuple, stats.report_by_timestamp(spark, "catalog:").collect()), key=str) == sorted(
         map(tuple, stats.report_by_timestamp(spark, f"{data_root}/sf0.001").collect()), key=str
     )
+
+
+def test_adaptive_execution_is_on_unless_launched_otherwise(spark):
+    from tickflow.session import ADAPTIVE_SETTINGS, tune_for_scale
+
+    tune_for_scale(spark)
+    launched = spark.sparkContext.getConf()
+    for key in ADAPTIVE_SETTINGS:
+        if not launched.contains(key):
+            assert spark.conf.get(key) == "true"
