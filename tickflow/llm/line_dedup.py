@@ -2,7 +2,9 @@
 
 A line is the set of its character shingles.  Lines whose MinHash signatures
 agree in one of several bands are compared exactly, and lines with a Jaccard
-index of 0.8 or more are joined into components.  The first line of each
+index of 0.8 or more are joined into components.  Each line also has a sketch
+that tells for each of 512 bits whether an odd number of its shingles fall on it.
+Where two sketches differ, so do the sets, which rules out most unlike pairs.  The first line of each
 component stays.  Short lines, which recur by chance, are left alone.
 """
 
@@ -20,6 +22,7 @@ from tickflow.llm.text_arrays import mix, powers, slices, span_hashes, words
 LEAST_WORDS = 5
 SHINGLE = 8  # characters
 BANDS, ROWS = 10, 5  # a pair with index 0.8 shares a band with probability 0.98
+SKETCH = 8  # 64-bit numbers
 _FACTORS = np.random.default_rng(11).integers(0, 1 << 31, BANDS * ROWS, np.uint32) * np.uint32(2) + np.uint32(1)
 
 
@@ -51,23 +54,39 @@ def character_shingles(data: np.ndarray, start: np.ndarray, end: np.ndarray) ->
     return runs[np.arange(first[-1]) + np.repeat(a - first[:-1], n)], first
 
 
-def band_keys(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-    """One key per line and band, from the smallest of its shingles under ``BANDS * ROWS`` hash functions."""
+def distinct_shingles(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """As ``character_shingles``, sorted and without repetitions."""
+    runs, first = character_shingles(data, start, end)
+    both = np.unique(np.repeat(np.arange(len(start), dtype=np.uint64), np.diff(first)) << np.uint64(32) | runs)
+    return both.astype(np.uint32), np.searchsorted(both, np.arange(len(start) + 1, dtype=np.uint64) << np.uint64(32))
+
+
+def signatures(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Band keys, number of shingles and sketch of each line.
+
+    A band's key comes from the smallest shingles under ``ROWS`` hash functions.
+    """
     keys = np.zeros((len(start), BANDS), np.uint64)
+    sizes = np.zeros(len(start), np.int32)
+    sketches = np.zeros((len(start), SKETCH), np.int64)
     for low in range(0, len(start), 256):  # few enough shingles to stay in the processor's cache
         some = slice(low, low + 256)
         a, b = start[some], end[some]
-        runs, first = character_shingles(data[a[0] : b[-1]], a - a[0], b - a[0])
+        runs, first = distinct_shingles(data[a[0] : b[-1]], a - a[0], b - a[0])
+        sizes[some] = np.diff(first)
+        bits = np.repeat(np.arange(len(a)) * 64 * SKETCH, np.diff(first)) + (runs & np.uint32(64 * SKETCH - 1))
+        odd = (np.bincount(bits, minlength=len(a) * 64 * SKETCH) & 1).astype(np.uint8)
+        sketches[some] = np.packbits(odd).view(np.int64).reshape(-1, SKETCH)
         for k, factor in enumerate(_FACTORS):
             smallest = np.minimum.reduceat(runs * factor, first[:-1]).astype(np.uint64)
             keys[some, k // ROWS] = mix(keys[some, k // ROWS] + smallest + np.uint64(k // ROWS + 1))
-    return keys
+    return keys, sizes, sketches
 
 
 def _indexed(text: pa.Array) -> pa.Array:
-    """Hash and number of each long line; band keys of those that didn't occur earlier in the batch."""
+    """Hash and number of each long line; band keys and sketches of those that didn't occur earlier in the batch."""
     seen = np.zeros(0, np.uint64)
-    hashes, numbers, counts, keys, key_counts = [], [], [], [], []
+    hashes, numbers, counts, fresh_lines, fresh_counts = [], [], [], [], []
     for _, data, at in slices(text):
         start, end, first = lines_of(data, at)
         begin, _, _ = words(data, at)
@@ -82,8 +101,8 @@ def _indexed(text: pa.Array) -> pa.Array:
         hashes.append(names)
         numbers.append(long - first[doc])
         counts.append(np.bincount(doc, minlength=len(at) - 1))
-        keys.append((band_keys(data, start[long[where]], end[long[where]]), names[where]))
-        key_counts.append(np.bincount(doc[where], minlength=len(at) - 1) * BANDS)
+        fresh_lines.append((names[where].view(np.int64), *signatures(data, start[long[where]], end[long[where]])))
+        fresh_counts.append(np.bincount(doc[where], minlength=len(at) - 1))
 
     def lists(counts: list[np.ndarray], values: pa.Array) -> pa.Array:
         return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], *counts]).cumsum().astype(np.int32)), values)
@@ -91,23 +110,37 @@ def _indexed(text: pa.Array) -> pa.Array:
     def joined(parts: list[np.ndarray], kind: type) -> pa.Array:
         return pa.array(np.concatenate([np.zeros(0, kind), *parts]).astype(kind, copy=False))
 
-    key = joined([k.ravel().view(np.int64) for k, _ in keys], np.int64)
-    name = joined([np.repeat(n, BANDS).view(np.int64) for _, n in keys], np.int64)
+    keys = joined([k.view(np.int64).ravel() for _, k, _, _ in fresh_lines], np.int64)
+    sketches = joined([k.ravel() for *_, k in fresh_lines], np.int64)
+    fresh = [
+        joined([n for n, *_ in fresh_lines], np.int64),
+        joined([n for _, _, n, _ in fresh_lines], np.int32),
+        pa.FixedSizeListArray.from_arrays(keys, BANDS).cast(pa.list_(pa.int64())),
+        pa.FixedSizeListArray.from_arrays(sketches, SKETCH).cast(pa.list_(pa.int64())),
+    ]
     return pa.StructArray.from_arrays(
         [
             lists(counts, joined([h.view(np.int64) for h in hashes], np.int64)),
             lists(counts, joined(numbers, np.int32)),
-            lists(key_counts, pa.StructArray.from_arrays([key, name], ["key", "id"])),
+            lists(fresh_counts, pa.StructArray.from_arrays(fresh, ["id", "n", "keys", "sketch"])),
         ],
-        ["hashes", "numbers", "keys"],
+        ["hashes", "numbers", "fresh"],
     )
 
 
+def _shingle_sets(lines: pa.Array) -> pa.Array:
+    out = []
+    for _, data, at in slices(lines):
+        runs, first = distinct_shingles(data, at[:-1], at[1:])
+        out.extend(runs[a:b].tobytes() for a, b in zip(first[:-1], first[1:]))
+    return pa.array(out, pa.binary())
+
+
 def _alike(one: pa.Array, other: pa.Array) -> pa.Array:
-    """Whether the character shingles of two lines have a Jaccard index of 0.8 or more."""
+    """Whether two sets of shingles have a Jaccard index of 0.8 or more."""
     out = []
-    for pair in zip(one, other):
-        a, b = (np.unique(character_shingles(x, np.array([0]), np.array([len(x)]))[0]) for x in (np.frombuffer(s.as_buffer(), np.uint8) for s in pair))
+    for x, y in zip(one, other):
+        a, b = np.frombuffer(x.as_buffer(), np.uint32), np.frombuffer(y.as_buffer(), np.uint32)
         both = len(np.intersect1d(a, b, assume_unique=True))
         out.append(10 * both >= 8 * (len(a) + len(b) - both))
     return pa.array(out, pa.bool_())
@@ -122,8 +155,8 @@ def without_repeated_lines(docs: DataFrame) -> DataFrame:
     Rows that repeat both doc_id and text are treated alike.
     """
     name = F.xxhash64("doc_id", "text")
-    indexed = F.arrow_udf(_indexed, "hashes array<long>, numbers array<int>, keys array<struct<key: long, id: long>>")
-    alike = F.arrow_udf(_alike, "boolean")
+    indexed = F.arrow_udf(_indexed, "hashes array<long>, numbers array<int>, fresh array<struct<id: long, n: int, keys: array<long>, sketch: array<long>>>")
+    alike, shingle_sets = F.arrow_udf(_alike, "boolean"), F.arrow_udf(_shingle_sets, "binary")
     read = store(docs.select("doc_id", name.alias("row"), indexed("text").alias("i")).select("doc_id", "row", "i.*"), "lines")
     lines = read.select("doc_id", "row", F.explode(F.arrays_zip("hashes", "numbers")).alias("l")).select(
         "doc_id", "row", F.col("l.hashes").alias("line"), F.col("l.numbers").alias("number")
@@ -139,13 +172,15 @@ def without_repeated_lines(docs: DataFrame) -> DataFrame:
         wanted = numbered.groupBy("row").agg(F.collect_list(F.struct("line", "number")).alias("wanted"))
         texts = docs.select(name.alias("row"), "text").join(wanted, "row")
         cut = texts.select(F.split("text", "\n", -1).alias("all"), F.explode("wanted").alias("w"))
-        found = store(cut.select("w.line", F.get("all", F.col("w.number")).alias("text")), "line_texts").dropDuplicates(["line"])
-        one, other = (found.select(F.col("line").alias(f"line_{s}"), F.col("text").alias(f"text_{s}")) for s in "ab")
+        found = store(cut.select("w.line", shingle_sets(F.get("all", F.col("w.number"))).alias("set")), "line_sets").dropDuplicates(["line"])
+        one, other = (found.select(F.col("line").alias(f"line_{s}"), F.col("set").alias(f"set_{s}")) for s in "ab")
         both = pairs.join(one, F.col("a") == F.col("line_a")).join(other, F.col("b") == F.col("line_b"))
-        return both.where(alike("text_a", "text_b")).select("a", "b")
+        return both.where(alike("set_a", "set_b")).select("a", "b")
 
-    index = read.select(F.explode("keys").alias("k")).select("k.*")
-    groups = linked_components(index, distinct.select(F.col("line").alias("id"), "oddness"), similar)
+    fresh = read.select(F.explode("fresh").alias("f")).select("f.*")
+    items = fresh.select("id", "n", "sketch").dropDuplicates(["id"]).join(distinct.select(F.col("line").alias("id"), "oddness"), "id")
+    apart = " + ".join(f"bit_count(sketch_x[{k}] ^ sketch_y[{k}])" for k in range(SKETCH))
+    groups = linked_components(fresh.select(F.explode("keys").alias("key"), "id"), items, similar, f"9 * ({apart}) <= n_x + n_y")
     named = lines.join(groups, F.col("line") == F.col("node"), "left").select("doc_id", "row", "number", F.coalesce("root", "line").alias("component"))
     place = F.struct("doc_id", "number")
     first = named.groupBy("component").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")

@@ -18,15 +18,20 @@ from tickflow.llm.components import connected_components
 from tickflow.llm.tables import store
 
 
-def linked_components(index: DataFrame, oddness: DataFrame, similar: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def linked_components(
+    index: DataFrame, items: DataFrame, similar: Callable[[DataFrame], DataFrame], possible: str = "true"
+) -> DataFrame:
     """node and root for every item that is linked with a smaller one.
 
-    ``index`` holds key and id, ``oddness`` (id, oddness) a number that is smaller for more typical
-    items.  ``similar`` keeps those of the pairs (a, b) it is given that are similar enough.
+    ``index`` holds key and id, ``items`` id and oddness, a number that is smaller for more typical
+    items.  ``similar`` keeps
+    those of the pairs (a, b) it is given that are similar enough.  ``possible`` is a condition on
+    further columns of two items and their entries for the same key, named ``..._x`` and ``..._y``, that
+    holds for at least one common key of every similar pair.
     """
     index = store(index, "index")
     keys = index.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high").select("key")
-    shared = store(index.join(keys, "key").distinct().join(oddness, "id"), "shared_keys")
+    shared = store(index.join(keys, "key").distinct().join(items, "id"), "shared_keys")
 
     typical = shared.groupBy("key").agg(F.min(F.struct("oddness", "id")).alias("first"))
     with_first = shared.join(typical, "key").select("id", F.col("first.id").alias("other"), F.col("first.oddness").alias("rank")).where("id != other")
@@ -35,13 +40,11 @@ def linked_components(index: DataFrame, oddness: DataFrame, similar: Callable[[D
     links = store(similar(one_each.select(F.least("id", "best.other").alias("a"), F.greatest("id", "best.other").alias("b")).distinct()), "links")
 
     groups = connected_components(links)
-    labelled = store(
-        shared.join(groups, F.col("id") == F.col("node"), "left").select("key", "id", F.coalesce("root", "id").alias("component")), "labelled"
-    )
+    joined = shared.drop("oddness").join(groups, F.col("id") == F.col("node"), "left")
+    labelled = store(joined.withColumn("component", F.coalesce("root", "id")).drop("node", "root"), "labelled")
     mixed = labelled.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("key")
     apart = store(labelled.join(mixed, "key"), "apart")
-    left = apart.select("key", F.col("id").alias("x"), F.col("component").alias("of_x"))
-    right = apart.select(F.col("key").alias("same"), F.col("id").alias("y"), F.col("component").alias("of_y"))
-    pairs = left.join(right, (F.col("key") == F.col("same")) & (F.col("of_x") < F.col("of_y")))
-    more = similar(pairs.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct())
+    left, right = (apart.withColumnsRenamed({c: f"{c}_{side}" for c in apart.columns}) for side in "xy")
+    pairs = left.join(right, (F.col("key_x") == F.col("key_y")) & (F.col("component_x") < F.col("component_y")) & F.expr(possible))
+    more = similar(pairs.select(F.least("id_x", "id_y").alias("a"), F.greatest("id_x", "id_y").alias("b")).distinct())
     return connected_components(links.unionByName(more).unionByName(groups.select(F.col("root").alias("a"), F.col("node").alias("b"))))

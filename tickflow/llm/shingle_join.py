@@ -8,6 +8,10 @@ keys instead: sets that overlap enough share two tokens in these longer
 prefixes, and a pair is rarer than either token.  Sets of more than
 ``PAIRED`` shingles, which would have many pairs, use single tokens.
 
+A key also tells how much of its set follows it in the common order.  The
+first token that two sets share bounds their overlap by what follows, which
+rules out most pairs of unlike sets before they are formed.
+
 Which shingles are frequent is counted over all documents, but only the
 size of the index depends on it, not the result.
 """
@@ -26,20 +30,20 @@ from tickflow.llm.tables import store
 from tickflow.llm.text_arrays import mix, shingles, slices
 
 PAIRED = 100
-#: A shingle counts as frequent if about this share of the documents has it.
-FREQUENT = 1 / 5000
+#: So many shingles at most, the most frequent ones, are told apart from the rare ones.
+FREQUENT = 1_000_000
 BINS = 256
 
 
 def frequent_shingles(docs: DataFrame, width: int) -> np.ndarray:
     """Frequent shingles, from the less to the more frequent one.
 
-    A map task reports shingles it met more than once.  At most
-    (shingles per document) / ``FREQUENT`` reach the driver, whatever the corpus size.
+    A map task reports shingles it met more than once.  At most ``FREQUENT`` reach
+    the driver, whatever the corpus size.
     """
 
     def repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, counts, waiting, texts = np.zeros(0, np.uint64), np.zeros(0, np.int64), [], 0
+        known, counts, waiting = np.zeros(0, np.uint64), np.zeros(0, np.int64), []
 
         def merged() -> tuple[np.ndarray, np.ndarray]:
             every, place = np.unique(np.concatenate([known, *waiting]), return_inverse=True)
@@ -47,7 +51,6 @@ def frequent_shingles(docs: DataFrame, width: int) -> np.ndarray:
             return every, np.bincount(place, weight, len(every)).astype(np.int64)
 
         for batch in batches:
-            texts += len(batch)
             for _, data, at in slices(batch.column(0)):
                 waiting.extend(shingles(data, at, width))
                 if sum(map(len, waiting)) > 4_000_000:
@@ -55,38 +58,40 @@ def frequent_shingles(docs: DataFrame, width: int) -> np.ndarray:
                     waiting = []
         known, counts = merged()
         often = counts > 1
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(np.append(known[often].view(np.int64), 0)), pa.array(np.append(counts[often], texts)), pa.array(np.append(np.zeros(often.sum(), bool), True))],
-            ["shingle", "n", "total"],
-        )
-
-    counts = store(docs.select("text").mapInArrow(repeated, "shingle long, n long, total boolean").groupBy("total", "shingle").agg(F.sum("n").alias("n")), "shingle_counts")
-    texts = counts.where("total").agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-    rows = counts.where(~F.col("total") & (F.col("n") >= texts * FREQUENT / 2)).select("shingle", "n").toArrow()
+        yield pa.RecordBatch.from_arrays([pa.array(known[often].view(np.int64)), pa.array(counts[often])], ["shingle", "n"])
+
+    found = docs.select("text").mapInArrow(repeated, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
+    counts = store(found, "shingle_counts")
+    sizes = counts.groupBy("n").agg(F.count(F.lit(1)).alias("shingles")).orderBy(F.desc("n")).toArrow()
+    fit = np.cumsum(sizes["shingles"].to_numpy()) <= FREQUENT
+    least = sizes["n"].to_numpy()[fit].min() if fit.any() else 1 << 62
+    rows = counts.where(F.col("n") >= int(least)).toArrow()
     tokens, n = rows["shingle"].to_numpy().view(np.uint64), rows["n"].to_numpy()
     return tokens[np.lexsort((tokens, n))]
 
 
-def index_keys(tokens: np.ndarray, rank: np.ndarray, percent: int) -> tuple[np.ndarray, int]:
-    """Keys of a set, and how many rare shingles it has.
+def index_keys(tokens: np.ndarray, rank: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray, int]:
+    """Keys of a set, the most tokens it can share with a set whose first common key this is, and its rare tokens.
 
     ``rank`` is -1 for rare tokens and else the place among the frequent ones.
     Sets with a Jaccard index of ``percent`` or more that aren't equal share a key.
     """
     n = len(tokens)
     rare = tokens[rank < 0]
-    prefix = n - -(-percent * n // 100) + 1
-    if n < 2 or len(rare) >= prefix:
-        return rare[: prefix if n > 1 else 0], len(rare)
-    often = tokens[rank >= 0][np.argsort(rank[rank >= 0])]
-    keys = [rare]
-    if n > PAIRED:
-        keys.append(often[: prefix - len(rare)])
-    if percent * n <= 100 * PAIRED:
-        pair = often[: prefix - len(rare) + 1]
-        a, b = np.triu_indices(len(pair), 1)
-        keys.append(mix(pair[a] * np.uint64(0x9E3779B97F4A7C15) + mix(pair[b])))
-    return np.concatenate(keys), len(rare)
+    prefix = n - -(-percent * n // 100) + 1 if n > 1 else 0
+    keys = [rare[:prefix]]
+    room = [n - np.arange(len(keys[0]))]
+    if len(rare) < prefix:
+        often = tokens[rank >= 0][np.argsort(rank[rank >= 0])]
+        if n > PAIRED:
+            keys.append(often[: prefix - len(rare)])
+            room.append(n - len(rare) - np.arange(len(keys[-1])))
+        if percent * n <= 100 * PAIRED:
+            pair = often[: prefix - len(rare) + 1]
+            a, b = np.triu_indices(len(pair), 1)
+            keys.append(mix(pair[a] * np.uint64(0x9E3779B97F4A7C15) + mix(pair[b])))
+            room.append(n - len(rare) - b + 1)
+    return np.concatenate(keys), np.concatenate(room), len(rare)
 
 
 def similar_groups(docs: DataFrame, width: int = 4, percent: int = 85) -> DataFrame:
@@ -103,28 +108,33 @@ def similar_groups(docs: DataFrame, width: int = 4, percent: int = 85) -> DataFr
     order = np.argsort(frequent)
     sent = spark.sparkContext.broadcast((frequent[order], order))
 
-    @F.arrow_udf("n long, set_key long, rare long, bins binary, keys array<long>")
+    @F.arrow_udf("n long, set_key long, rare long, bins binary, keys array<struct<key: long, room: int>>")
     def indexed(text: pa.Array) -> pa.Array:
         known, place = sent.value
-        out = []
+        out, sizes, entries = [], [0], [(np.zeros(0, np.int64), np.zeros(0, np.int32))]
         seen: set[int] = set()  # copies in one batch are indexed once
         for _, data, at in slices(text):
             for tokens in shingles(data, at, width):
                 name = int(mix(tokens ^ np.uint64(len(tokens))).sum(dtype=np.uint64).view(np.int64)) if len(tokens) else None
                 if name is None or name in seen:
-                    out.append((len(tokens), name, None, None, None))
+                    out.append((len(tokens), name, None, None))
+                    sizes.append(0)
                     continue
                 seen.add(name)
                 rank = np.full(len(tokens), -1)
                 if len(known):
                     at_known = np.minimum(np.searchsorted(known, tokens), len(known) - 1)
                     rank = np.where(known[at_known] == tokens, place[at_known], -1)
-                keys, rare = index_keys(tokens, rank, percent)
+                keys, room, rare = index_keys(tokens, rank, percent)
                 bins = np.minimum(np.bincount((tokens & np.uint64(BINS - 1)).astype(np.int64), minlength=BINS), 255).astype(np.uint8)
-                out.append((len(tokens), name, rare, bins.tobytes(), keys.view(np.int64)))
-        n, name, rare, bins, keys = zip(*out) if out else ((),) * 5
+                out.append((len(tokens), name, rare, bins.tobytes()))
+                sizes.append(len(keys))
+                entries.append((keys.view(np.int64), room.astype(np.int32)))
+        n, name, rare, bins = zip(*out) if out else ((),) * 4
+        entry = pa.StructArray.from_arrays([pa.array(np.concatenate(x)) for x in zip(*entries)], ["key", "room"])
+        keys = pa.ListArray.from_arrays(pa.array(np.cumsum(sizes).astype(np.int32)), entry)
         return pa.StructArray.from_arrays(
-            [pa.array(n, pa.int64()), pa.array(name, pa.int64()), pa.array(rare, pa.int64()), pa.array(bins, pa.binary()), pa.array(keys, pa.list_(pa.int64()))],
+            [pa.array(n, pa.int64()), pa.array(name, pa.int64()), pa.array(rare, pa.int64()), pa.array(bins, pa.binary()), keys],
             ["n", "set_key", "rare", "bins", "keys"],
         )
 
@@ -167,8 +177,9 @@ def similar_groups(docs: DataFrame, width: int = 4, percent: int = 85) -> DataFr
         whole = store(found, "candidate_sets").dropDuplicates(["set_key"])
         return with_both(close.select("a", "b"), whole).where(links("a_tokens", "b_tokens")).select("a", "b")
 
-    index = read.select(F.explode("keys").alias("key"), F.col("set_key").alias("id"))
-    groups = linked_components(index, sets.select(F.col("set_key").alias("id"), F.col("rare").alias("oddness")), similar)
+    index = read.select(F.explode("keys").alias("k"), F.col("set_key").alias("id"), F.col("n").cast("int").alias("n")).select("k.key", "id", "n", "k.room")
+    possible = f"{100 + percent}L * least(room_x, room_y) >= {percent}L * (n_x + n_y)"
+    groups = linked_components(index, sets.select(F.col("set_key").alias("id"), F.col("rare").alias("oddness")), similar, possible)
     named = read.select("doc_id", F.col("n").alias("n_shingles"), "set_key").join(groups, F.col("set_key") == F.col("node"), "left")
     named = named.withColumn("group", F.coalesce("root", "set_key"))
     smallest = named.where("group is not null").groupBy(F.col("group").alias("of")).agg(F.min("doc_id").alias("component_id"))
