@@ -11,9 +11,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Layout of a write stamp: date, 'T' or one space, HH:mm, optional :ss, optional .fraction (1-9 digits).
-STAMP_PATTERN = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})[T ]([0-9]{2}):([0-9]{2})(:([0-9]{2})(\.([0-9]{1,9}))?)?$"
+STAMP_PATTERN = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})[T ]([0-9]{2}):([0-9]{2})(:([0-9]{2})(\.([0-9]{1,9}))?)?\z"
 # Row key shapes: SYMBOL|stamp (current) and SYMBOL-epochMillis (older writers).
-LEGACY_KEY_PATTERN = r"(?s)^(.*)-([0-9]+)$"
+LEGACY_KEY_PATTERN = r"(?s)^(.*)-([0-9]+)\z"
 # Fixed-width write stamp the stream job emits.
 STAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSS"
 
@@ -23,9 +23,13 @@ def double_text(x: Column) -> Column:
     return x.cast("string")
 
 
+# Decimal and exponent forms, NaN and Infinity.  A cast alone would also take forms such as 12d and 0x1p3.
+NUMBER_PATTERN = r"\A\s*([+-]?(?:(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?|Infinity)|NaN)\s*\z"
+
+
 def measure(text: Column) -> Column:
     """A measure cell read as double: white space ignored, NaN/Infinity kept, anything else null."""
-    return F.trim(text).try_cast("double")
+    return F.regexp_extract(text, NUMBER_PATTERN, 1).try_cast("double")
 
 
 def is_finite(x: Column) -> Column:
@@ -57,9 +61,14 @@ def stamp_to_timestamp(text: Column) -> Column:
     return F.when(matches, ts)
 
 
+def dated_ms(ms: Column) -> Column:
+    """Epoch milliseconds within the years 1 to 9999; null for others, such as times sent in nanoseconds."""
+    return F.when(ms.between(-62_135_596_800_000, 253_402_300_799_999), ms)
+
+
 def epoch_ms_to_date(ms: Column) -> Column:
-    """UTC calendar date of an epoch-millisecond time."""
-    return F.date_from_unix_date(F.floor(ms / F.lit(86_400_000)).cast("int"))
+    """UTC calendar date of an epoch-millisecond time; null outside the years 1 to 9999."""
+    return F.date_from_unix_date(F.floor(dated_ms(ms) / F.lit(86_400_000)).cast("int"))
 
 
 def key_shape(rowkey: Column) -> Column:

@@ -19,9 +19,9 @@ WHITESPACE = r"[ \t\n\x0B\f\r]"
 
 def tokens(line: Column) -> Column:
     """array<string> of the tokens of a line."""
-    trimmed = F.regexp_replace(line, WHITESPACE + "+$", "")
+    trimmed = F.regexp_replace(line, WHITESPACE + r"+\z", "")
     return (
-        F.when(line.rlike("^" + WHITESPACE + "+$"), F.array().cast("array<string>"))
+        F.when(line.rlike("^" + WHITESPACE + r"+\z"), F.array().cast("array<string>"))
         .otherwise(F.split(trimmed, WHITESPACE + "+", -1))
     )
 

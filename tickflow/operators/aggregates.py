@@ -12,20 +12,24 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickflow.functions.cells import epoch_ms_to_date
+from tickflow.functions.cells import dated_ms, epoch_ms_to_date
 
 # Order of trades inside a symbol: trade time, then record position, then element position.
 TRADE_ORDER = ["trade_ms", "partition", "offset", "pos"]
 
 
 def bucket_start(ms: Column, interval_ms: int) -> Column:
-    """Start of the fixed bucket [k*interval, (k+1)*interval) holding an epoch-ms time."""
+    """Start of the fixed bucket [k*interval, (k+1)*interval) holding an epoch-ms time.
+
+    Times outside the years 1 to 9999 share one null bucket.
+    """
+    ms = dated_ms(ms)
     return ms - F.pmod(ms, F.lit(interval_ms).cast("bigint"))
 
 
 def ms_to_ts(ms: Column) -> Column:
-    """Epoch milliseconds as a timestamp."""
-    return F.timestamp_millis(ms)
+    """Epoch milliseconds as a timestamp; null outside the years 1 to 9999."""
+    return F.timestamp_millis(dated_ms(ms))
 
 
 def symbol_sums(trades: DataFrame) -> DataFrame:
@@ -174,8 +178,8 @@ def venue_summary(trades: DataFrame) -> DataFrame:
 
 
 def arrival_lag_ms(trades: DataFrame) -> Column:
-    """Arrival time minus trade time, in milliseconds."""
-    return F.unix_millis(F.col("arrival")) - F.col("trade_ms")
+    """Arrival time minus trade time, in milliseconds; null where the difference exceeds 64 bits."""
+    return F.try_subtract(F.unix_millis(F.col("arrival")), F.col("trade_ms"))
 
 
 def late_trade_report(trades: DataFrame, threshold_ms: int = 60_000) -> DataFrame:

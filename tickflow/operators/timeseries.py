@@ -14,7 +14,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickflow.functions.cells import epoch_ms_to_date
+from tickflow.functions.cells import dated_ms, epoch_ms_to_date
 from tickflow.operators.aggregates import bucket_start, ms_to_ts
 
 # Natural log of the smallest positive double: weights below exp(LOG_MIN_DOUBLE) are exactly zero.
@@ -40,10 +40,11 @@ def trailing_window(
     otherwise it is [t - length, t).  Rows are bucketed by ``length``; a window
     reaches back at most one bucket, so every row is also copied once into the
     next bucket as a look-back row.  Each window partition then spans two
-    buckets of one key, whatever the key's share of the data.
+    buckets of one key, whatever the key's share of the data.  Rows timed outside
+    the years 1 to 9999 have no neighbours in time and are left out.
     """
     b = F.floor(F.col(time_col) / F.lit(length_ms)).cast("bigint")
-    own = rows.withColumn("_b", b).withColumn("_real", F.lit(True))
+    own = rows.where(dated_ms(F.col(time_col)).isNotNull()).withColumn("_b", b).withColumn("_real", F.lit(True))
     ghosts = own.select(
         F.col(key), F.col(time_col), F.col(value_col), (F.col("_b") + 1).alias("_b"), F.lit(False).alias("_real")
     )
@@ -51,16 +52,17 @@ def trailing_window(
     extra = [c for c in rows.columns if c not in (key, time_col, value_col)]
     ghosts = ghosts.select(*cols, *[F.lit(None).cast(rows.schema[c].dataType).alias(c) for c in extra])
     both = own.select(*cols, *extra).unionByName(ghosts)
-    if include_current:
-        frame = Window.partitionBy(key, "_b").orderBy(F.col(time_col)).rangeBetween(-(length_ms - 1), 0)
-    else:
-        frame = Window.partitionBy(key, "_b").orderBy(F.col(time_col)).rangeBetween(-length_ms, -1)
-    out = both.select(
-        *cols,
-        *extra,
-        F.count(F.col(value_col)).over(frame).alias("w_n"),
-        F.sum(F.col(value_col)).over(frame).alias("w_sum"),
-    )
+    # The window is the end of the previous bucket and the start of this one.  Look-back rows are sorted by the
+    # time at which they leave the window, so both parts are running sums, whatever the number of rows in a bucket.
+    at = F.when(F.col("_real"), F.col(time_col)).otherwise(F.col(time_col) + length_ms)
+    group = Window.partitionBy(key, "_b")
+    now, past = (0, -1) if include_current else (-1, 0)
+    start = group.orderBy(at).rangeBetween(Window.unboundedPreceding, now)
+    end = group.orderBy(at.desc()).rangeBetween(Window.unboundedPreceding, past)
+    current, earlier = F.when(F.col("_real"), F.col(value_col)), F.when(~F.col("_real"), F.col(value_col))
+    n = F.count(current).over(start) + F.count(earlier).over(end)
+    total = F.coalesce(F.sum(current).over(start), F.lit(0)) + F.coalesce(F.sum(earlier).over(end), F.lit(0))
+    out = both.select(*cols, *extra, n.alias("w_n"), F.when(n > 0, total).alias("w_sum"))
     return out.where(F.col("_real")).drop("_b", "_real")
 
 
@@ -99,6 +101,7 @@ def ewma_close(bars: DataFrame, alpha: float = 0.1, chunk_bars: int = 1024, inte
     """
     beta = 1.0 - alpha
     log_beta = math.log(beta)
+    chunk_bars = max(1, min(chunk_bars, int(600 / -log_beta)))  # keeps exp(k * -log_beta) within a double
     t = bar_ms(bars)
     rows = bars.select("symbol", "bar_start", "close", t.alias("t"), F.floor(t / F.lit(chunk_bars * interval_ms)).alias("chunk"))
     w_chunk = Window.partitionBy("symbol", "chunk").orderBy("t")
@@ -182,15 +185,17 @@ def return_correlations(bars: DataFrame, symbols: list[str]) -> DataFrame:
     """
     symbols = sorted(symbols)
     rets = adjacent_minute_returns(bars.where(F.col("symbol").isin(symbols)))
-    wide = rets.groupBy("t").pivot("symbol", symbols).agg(F.first("ret"))
     pairs = [(a, b) for i, a in enumerate(symbols) for b in symbols[i + 1 :]]
     if not pairs:
-        return wide.sparkSession.createDataFrame([], "sym_a string, sym_b string, n bigint, corr double")
+        return bars.sparkSession.createDataFrame([], "sym_a string, sym_b string, n bigint, corr double")
+    # Columns are named by position, since symbols may differ only in case or equal another column's name.
+    wide = rets.groupBy("t").agg(*(F.first(F.when(F.col("symbol") == s, F.col("ret")), ignorenulls=True).alias(f"s{i}") for i, s in enumerate(symbols)))
     aggs = []
-    for i, (a, b) in enumerate(pairs):
-        both = F.col(f"`{a}`").isNotNull() & F.col(f"`{b}`").isNotNull()
+    for i, pair in enumerate(pairs):
+        a, b = (F.col(f"s{symbols.index(symbol)}") for symbol in pair)
+        both = a.isNotNull() & b.isNotNull()
         aggs.append(F.count(F.when(both, True)).alias(f"n{i}"))
-        aggs.append(F.corr(F.when(both, F.col(f"`{a}`")), F.when(both, F.col(f"`{b}`"))).alias(f"c{i}"))
+        aggs.append(F.corr(F.when(both, a), F.when(both, b)).alias(f"c{i}"))
     stats = wide.agg(*aggs)
     rows = F.explode(
         F.array(
@@ -231,7 +236,9 @@ def trade_gaps(trades: DataFrame, threshold_ms: int = 300_000) -> DataFrame:
     w = Window.partitionBy("symbol").orderBy("b")
     prev_hi = F.lag("hi").over(w)
     g = buckets.select("symbol", prev_hi.alias("gap_start"), F.col("lo").alias("gap_end"))
-    g = g.where(F.col("gap_start").isNotNull()).withColumn("gap_ms", F.col("gap_end") - F.col("gap_start"))
+    g = g.where(F.col("gap_start").isNotNull()).withColumn(
+        "gap_ms", F.coalesce(F.try_subtract("gap_end", "gap_start"), F.lit((1 << 63) - 1))
+    )
     return g.where(F.col("gap_ms") > threshold_ms)
 
 
@@ -239,7 +246,8 @@ def symbol_sessions(trades: DataFrame, gap_ms: int = 300_000) -> DataFrame:
     """Activity sessions per symbol: a gap of ``gap_ms`` or more between trades starts a new one."""
     buckets = _activity_buckets(trades, gap_ms)
     w = Window.partitionBy("symbol").orderBy("b")
-    starts = F.when(F.lag("hi").over(w).isNull() | ((F.col("lo") - F.lag("hi").over(w)) >= gap_ms), 1).otherwise(0)
+    pause = F.try_subtract(F.col("lo"), F.lag("hi").over(w))  # null before the first bucket, or beyond 64 bits
+    starts = F.when(pause < gap_ms, 0).otherwise(1)
     flagged = buckets.withColumn("new", starts)
     flagged = flagged.withColumn("session", F.sum("new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
     s = flagged.groupBy("symbol", "session").agg(
@@ -248,7 +256,7 @@ def symbol_sessions(trades: DataFrame, gap_ms: int = 300_000) -> DataFrame:
     return s.select(
         "symbol",
         ms_to_ts(F.col("lo")).alias("session_start"),
-        ms_to_ts(F.col("hi") + gap_ms).alias("session_end"),
+        ms_to_ts(F.try_add(F.col("hi"), F.lit(gap_ms))).alias("session_end"),
         "n",
         (F.col("sp") / F.col("n")).alias("avg_price"),
     )

@@ -84,7 +84,7 @@ def heavy_hitter_words(lines: DataFrame, support: float = 0.001) -> DataFrame:
 
 
 # White space for the line checks: space, tab, newline, vertical tab, form feed, carriage return.
-BLANK_LINE = r"^[ \t\n\x0B\f\r]+$"
+BLANK_LINE = r"^[ \t\n\x0B\f\r]+\z"
 
 
 def text_line_quality(lines: DataFrame, long_chars: int = 10_000) -> DataFrame:

@@ -10,8 +10,9 @@ from tickflow.tables import read_table
 
 
 def prepare(spark: SparkSession) -> None:
-    """Session settings every job relies on: UTC times and adaptive execution."""
+    """Session settings every job relies on: UTC times, adaptive execution, and the last of repeated JSON members."""
     use_utc(spark)
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     tune_for_scale(spark)
 
 

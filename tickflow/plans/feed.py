@@ -219,4 +219,4 @@ def feed_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     recs = records(spark, data_dir)
     publish(recs, target)
     schema = recs.select("partition", "offset", F.lit(None).cast("binary").alias("key"), "value").schema
-    return read_written(spark, target.path, schema).select("key", "value")
+    return read_written(spark, target.path, schema).orderBy("partition", "offset").select("key", "value")

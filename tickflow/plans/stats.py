@@ -50,9 +50,9 @@ def stats_denylist_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def stats_after_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
+def stats_after_cutoff(spark: SparkSession, data_dir: str, cutoff: str = CUTOFF) -> DataFrame:
     """Visible stats rows whose timestamp text sorts after the cutoff."""
-    return S.after_cutoff(visible(spark, data_dir), CUTOFF).select("rowkey", "totalPrice", "totalVolume", "timeStamp")
+    return S.after_cutoff(visible(spark, data_dir), cutoff).select("rowkey", "totalPrice", "totalVolume", "timeStamp")
 
 
 def clean_stats_view(spark: SparkSession, data_dir: str, view: str = CLEAN_VIEW) -> DataFrame:
@@ -85,24 +85,24 @@ def _report(spark: SparkSession, data_dir: str, sql: str, market: str = MARKET)
     return S.report(spark, sql, view, market)
 
 
-def market_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def market_rows(spark: SparkSession, data_dir: str, market: str = MARKET) -> DataFrame:
     """Cleaned-view rows whose key starts with the market pattern (the query behind every report sheet)."""
-    return _report(spark, data_dir, S.MARKET_ROWS_SQL)
+    return _report(spark, data_dir, S.MARKET_ROWS_SQL, market)
 
 
-def report_price_total(spark: SparkSession, data_dir: str) -> DataFrame:
+def report_price_total(spark: SparkSession, data_dir: str, market: str = MARKET) -> DataFrame:
     """Report sheet 1: total of totalprice over the market's cleaned-view rows."""
-    return _report(spark, data_dir, S.PRICE_TOTAL_SQL)
+    return _report(spark, data_dir, S.PRICE_TOTAL_SQL, market)
 
 
-def report_by_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
+def report_by_timestamp(spark: SparkSession, data_dir: str, market: str = MARKET) -> DataFrame:
     """Report sheet 2: price and volume sums per timestamp over the market's rows, in time order."""
-    return _report(spark, data_dir, S.BY_TIMESTAMP_SQL)
+    return _report(spark, data_dir, S.BY_TIMESTAMP_SQL, market)
 
 
-def report_price_series(spark: SparkSession, data_dir: str) -> DataFrame:
+def report_price_series(spark: SparkSession, data_dir: str, market: str = MARKET) -> DataFrame:
     """Report sheet 3: distinct (timestamp, price) points of the market's rows, in time order."""
-    return _report(spark, data_dir, S.PRICE_SERIES_SQL)
+    return _report(spark, data_dir, S.PRICE_SERIES_SQL, market)
 
 
 def stats_key_parts(spark: SparkSession, data_dir: str) -> DataFrame:

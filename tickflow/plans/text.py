@@ -19,7 +19,7 @@ def word_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count every token, write sorted ``word<TAB>count`` lines (replacing earlier output), read them back."""
     out = fresh_folder(spark, "word_count")
     write_lines(W.counts_as_lines(W.word_counts(lines(spark, data_dir))), out)
-    return read_counts(spark, out)
+    return read_counts(spark, out).orderBy("word")
 
 
 def line_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
