@@ -3,7 +3,7 @@
 A line is the set of its character shingles.  Lines whose MinHash signatures
 agree in one of several bands are compared exactly, and lines with a Jaccard
 index of 0.8 or more are joined into components.  Each line also has a sketch
-that tells for each of 512 bits whether an odd number of its shingles fall on it.
+that tells for each of 1024 bits whether an odd number of its shingles fall on it.
 Where two sketches differ, so do the sets, which rules out most unlike pairs.  The first line of each
 component stays.  Short lines, which recur by chance, are left alone.
 """
@@ -22,7 +22,7 @@ from tickflow.llm.text_arrays import mix, powers, slices, span_hashes, words
 LEAST_WORDS = 5
 SHINGLE = 8  # characters
 BANDS, ROWS = 10, 5  # a pair with index 0.8 shares a band with probability 0.98
-SKETCH = 8  # 64-bit numbers
+SKETCH = 16  # 64-bit numbers
 _FACTORS = np.random.default_rng(11).integers(0, 1 << 31, BANDS * ROWS, np.uint32) * np.uint32(2) + np.uint32(1)
 
 

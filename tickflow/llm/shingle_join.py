@@ -177,9 +177,10 @@ def similar_groups(docs: DataFrame, width: int = 4, percent: int = 85) -> DataFr
         whole = store(found, "candidate_sets").dropDuplicates(["set_key"])
         return with_both(close.select("a", "b"), whole).where(links("a_tokens", "b_tokens")).select("a", "b")
 
-    index = read.select(F.explode("keys").alias("k"), F.col("set_key").alias("id"), F.col("n").cast("int").alias("n")).select("k.key", "id", "n", "k.room")
+    index = read.select(F.explode("keys").alias("k"), F.col("set_key").alias("id")).select("k.key", "id", "k.room")
     possible = f"{100 + percent}L * least(room_x, room_y) >= {percent}L * (n_x + n_y)"
-    groups = linked_components(index, sets.select(F.col("set_key").alias("id"), F.col("rare").alias("oddness")), similar, possible)
+    items = sets.select(F.col("set_key").alias("id"), F.col("rare").alias("oddness"), "n")
+    groups = linked_components(index, items, similar, possible)
     named = read.select("doc_id", F.col("n").alias("n_shingles"), "set_key").join(groups, F.col("set_key") == F.col("node"), "left")
     named = named.withColumn("group", F.coalesce("root", "set_key"))
     smallest = named.where("group is not null").groupBy(F.col("group").alias("of")).agg(F.min("doc_id").alias("component_id"))
