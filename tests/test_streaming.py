@@ -96,6 +96,21 @@ def test_batch_averages_stream_equals_batch(spark, topic, scratch_dir):
         assert got[k][:2] == pytest.approx(expected[k][:2], rel=1e-9) and got[k][2] == expected[k][2]
 
 
+def test_batch_averages_take_records_hours_behind(spark, data_root, scratch_dir):
+    """Every interval's records are dealt over four micro-batches, between others that are up to nine hours newer."""
+    hours = (F.floor(F.col("offset") / 4) % 4 * 3).cast("int")
+    records = spark.read.schema(TOPIC_RECORD_SCHEMA).parquet(f"{data_root}/sf0.001/tick_messages.parquet")
+    records = records.withColumn("timestamp", F.timestamp_add("HOUR", hours, F.col("timestamp")))
+    folder, table = scratch_dir + "/shuffled", scratch_dir + "/stats"
+    for part in range(4):
+        records.where(F.col("offset") % 4 == part).coalesce(1).write.mode("append").parquet(folder)
+    query = jobs.stream_batch_averages(read_stream(spark, source(folder)), table, scratch_dir + "/ck", trigger=RUN)
+    query.awaitTermination()
+    got = {r["rowkey"]: float(r["totalPrice"]) for r in stats_latest(stats_store.read_puts(spark, table)).collect()}
+    expected = {r["rowkey"]: float(r["totalPrice"]) for r in batch_averages(parse_trades(spark.read.parquet(folder))).collect()}
+    assert got == pytest.approx(expected, rel=1e-9)
+
+
 def test_replayed_batch_changes_nothing(spark, scratch_dir):
     rows = spark.createDataFrame([("k", "1.0", "2.0", "t", 5)], "rowkey string, totalPrice string, totalVolume string, timeStamp string, cell_ts bigint")
     path = scratch_dir + "/replay"

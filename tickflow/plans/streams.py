@@ -74,9 +74,7 @@ def stream_batch_averages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-symbol averages of each 10-second arrival interval, streamed into the stats table as string cells."""
     root = fresh_folder(spark, "stream_batch_averages")
     table = root + "/stats"
-    _replay(
-        spark, data_dir, lambda s: jobs.stream_batch_averages(s, table, root + "/checkpoint", trigger=RUN_TO_END), True
-    )
+    _replay(spark, data_dir, lambda s: jobs.stream_batch_averages(s, table, root + "/checkpoint", trigger=RUN_TO_END))
     return stats_latest(stats_store.read_puts(spark, table)).select("rowkey", "totalPrice", "totalVolume", "timeStamp")
 
 

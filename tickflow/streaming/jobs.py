@@ -40,49 +40,53 @@ def stream_batch_averages(
     table_path: str,
     checkpoint: str,
     interval: str = "10 seconds",
-    arrival_delay: str = "1 hour",
     trigger: dict | None = None,
     table_name: str | None = None,
 ) -> StreamingQuery:
     """Average price and volume per symbol per arrival interval, written as string cells into the stats table.
 
     A batch is the set of records whose arrival time falls in one interval
-    [k*interval, (k+1)*interval).  Partial sums per (interval, symbol) are kept
-    in checkpointed state until the arrival watermark (``arrival_delay`` behind
-    the newest arrival) passes the interval, so out-of-order arrivals still
-    land in their own interval.  Each micro-batch upserts the intervals it
-    touched as puts into its own folder of the stats table; replaying a batch
-    rewrites that folder, and readers resolve the newest put per key.  The
-    table is created (and, with ``table_name``, registered in the catalog) if
-    absent before the first batch; batches without rows write nothing.
+    [k*interval, (k+1)*interval).  Each micro-batch stores its sums and counts
+    per interval and symbol next to the table (``<table_path>_sums``), then adds
+    up all stored sums of the intervals it touched and writes their averages as
+    puts into its own folder of the stats table.  So records may come in any
+    order and any time late, and no state is held.  Replaying a batch rewrites
+    its folders, and readers resolve the newest put per key.  The table is
+    created (and, with ``table_name``, registered in the catalog) if absent
+    before the first batch; batches without trades put nothing into it.
     """
-    trades = parse_trades(records, "compat").withWatermark("arrival", arrival_delay)
-    agg = trades.groupBy(F.window("arrival", interval).alias("w"), "symbol").agg(
-        F.avg("price").alias("avg_price"), F.avg("volume").alias("avg_volume")
-    )
+    trades = parse_trades(records, "compat").select("arrival", "symbol", "price", "volume")
     # The table exists from the start, so a batch with records but no trades finds it and writes nothing.
     spark = records.sparkSession
     stats_store.ensure_table(spark, table_path)
     if table_name:
         stats_store.create_table_if_absent(spark, table_name, table_path)
+    sums_root = table_path.rstrip("/") + "_sums"
+    key = ["interval_end", "symbol"]
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            if batch.isEmpty():
-                return
-            version = int(time.time() * 1000)
-            puts = stats_rows(batch, F.unix_millis(F.col("w.end"))).withColumn("cell_ts", F.lit(version).cast("bigint"))
-            stats_store.write_puts(puts, table_path, batch_id)
-            if table_name:
-                # The stream runs in a copy of the starting session; refresh the starting session's
-                # view of the table so its readers see the new batch folder.
-                spark.catalog.refreshTable(table_name)
-        finally:
-            batch.unpersist()
-
-    writer = agg.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(upsert)
-    return _start(writer, trigger)
+        sums = batch.groupBy(F.window("arrival", interval).getField("end").alias("interval_end"), "symbol").agg(
+            F.sum("price").alias("price"), F.count("price").alias("n_price"), F.sum("volume").alias("volume"), F.count("volume").alias("n_volume")
+        )
+        keyed_store.write_batch(sums, sums_root, batch_id)
+        own = batch.sparkSession.read.schema(sums.schema).parquet(keyed_store.batch_folder(sums_root, batch_id))
+        first, last = own.agg(F.min("interval_end"), F.max("interval_end")).first()
+        if first is None:
+            return
+        stored = batch.sparkSession.read.parquet(sums_root).where(F.col("interval_end").between(first, last))
+        averages = stored.join(own.select(*key), key, "left_semi").groupBy(*key).agg(
+            F.try_divide(F.sum("price"), F.sum("n_price")).alias("avg_price"),
+            F.try_divide(F.sum("volume"), F.sum("n_volume")).alias("avg_volume"),
+        )
+        version = int(time.time() * 1000)
+        puts = stats_rows(averages, F.unix_millis("interval_end")).withColumn("cell_ts", F.lit(version).cast("bigint"))
+        stats_store.write_puts(puts, table_path, batch_id)
+        if table_name:
+            # The stream runs in a copy of the starting session; refresh the starting session's
+            # view of the table so its readers see the new batch folder.
+            spark.catalog.refreshTable(table_name)
+
+    return _start(trades.writeStream.option("checkpointLocation", checkpoint).foreachBatch(upsert), trigger)
 
 
 def trade_landing_stream(records: DataFrame, folder: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
