@@ -32,33 +32,33 @@ from tickflow.llm.text_arrays import mix, shingles, slices
 PAIRED = 100
 #: So many shingles at most, the most frequent ones, are told apart from the rare ones.
 FREQUENT = 1_000_000
+WINDOW = 4_000_000  # shingles that a task counts at a time
 BINS = 256
 
 
 def frequent_shingles(docs: DataFrame, width: int) -> np.ndarray:
     """Frequent shingles, from the less to the more frequent one.
 
-    A map task reports shingles it met more than once.  At most ``FREQUENT`` reach
-    the driver, whatever the corpus size.
+    A map task reports shingles that it meets more than once among ``WINDOW`` or so, and so holds
+    no more than these at a time.  At most ``FREQUENT`` shingles reach the driver, whatever the corpus size.
     """
 
     def repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, counts, waiting = np.zeros(0, np.uint64), np.zeros(0, np.int64), []
+        waiting, size = [], 0
 
-        def merged() -> tuple[np.ndarray, np.ndarray]:
-            every, place = np.unique(np.concatenate([known, *waiting]), return_inverse=True)
-            weight = np.concatenate([counts, np.ones(len(place) - len(known), np.int64)])
-            return every, np.bincount(place, weight, len(every)).astype(np.int64)
+        def counted() -> pa.RecordBatch:
+            every, n = np.unique(np.concatenate([np.zeros(0, np.uint64), *waiting]), return_counts=True)
+            return pa.RecordBatch.from_arrays([pa.array(every[n > 1].view(np.int64)), pa.array(n[n > 1])], ["shingle", "n"])
 
         for batch in batches:
             for _, data, at in slices(batch.column(0)):
-                waiting.extend(shingles(data, at, width))
-                if sum(map(len, waiting)) > 4_000_000:
-                    known, counts = merged()
-                    waiting = []
-        known, counts = merged()
-        often = counts > 1
-        yield pa.RecordBatch.from_arrays([pa.array(known[often].view(np.int64)), pa.array(counts[often])], ["shingle", "n"])
+                for tokens in shingles(data, at, width):
+                    waiting.append(tokens)
+                    size += len(tokens)
+                if size > WINDOW:
+                    yield counted()
+                    waiting, size = [], 0
+        yield counted()
 
     found = docs.select("text").mapInArrow(repeated, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
     counts = store(found, "shingle_counts")
