@@ -1,5 +1,7 @@
 """Tokenizing, word counts and the derived text statistics."""
 
+import math
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -125,3 +127,19 @@ def test_single_file_counts(spark, scratch_dir):
     write_lines(W.counts_as_lines(W.word_counts(df), single_file=True), scratch_dir + "/one")
     files = __import__("glob").glob(scratch_dir + "/one/part-*")
     assert len(files) == 1 and open(files[0]).read() == "a\t1\nb\t1\nc\t1\n"
+
+
+def test_file_keywords_equal_brute_force(spark):
+    # Made-up lines: a word in every file, ties, mixed case, an empty leading token and a file without words.
+    rows = [("a", "x Common y y"), ("a", " x common"), ("b", "COMMON z z"), ("b", "y"), ("c", "common"), ("d", " ")]
+    got = W.file_keywords(spark.createDataFrame(rows, "path string, value string"), k=2)
+    words = {}
+    for path, value in rows:
+        for word in value.lower().split():
+            words.setdefault(path, []).append(word)
+    want = []
+    for path, own in words.items():
+        files = {w: sum(w in other for other in words.values()) for w in own}
+        scores = sorted((-own.count(w) * math.log(4 / files[w]), w) for w in set(own))
+        want += [(path, i + 1, w, own.count(w), files[w], pytest.approx(-s)) for i, (s, w) in enumerate(scores[:2])]
+    assert sorted(map(tuple, got.collect()), key=lambda r: r[:2]) == sorted(want, key=lambda r: r[:2])

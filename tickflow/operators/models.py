@@ -44,13 +44,11 @@ def kmeans_profiles(trades: DataFrame, k: int = 4, seed: int = 1) -> DataFrame:
         F.log1p("n").alias("f_activity"),
         F.coalesce(F.col("price_std") / F.greatest(F.abs("avg_price"), F.lit(1e-9)), F.lit(0.0)).alias("f_dispersion"),
     )
-    n_symbols = feats.count()
-    if n_symbols < 2:
-        # k-means needs at least two clusters; zero or one symbol forms a single group.
+    if len(feats.take(2)) < 2:
+        # Spark's k-means can't be fitted to a single row; one symbol forms a group of its own.
         return feats.select(
             "symbol", F.lit(0).alias("cluster"), "avg_price", "avg_volume", "n", F.lit(0.0).alias("distance")
         )
-    k = max(2, min(k, n_symbols))
     pipeline = Pipeline(
         stages=[
             VectorAssembler(inputCols=["f_price", "f_volume", "f_activity", "f_dispersion"], outputCol="raw"),

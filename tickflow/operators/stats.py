@@ -10,7 +10,7 @@ bound as a parameter, never spliced into SQL text.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickflow.functions import cells as C
@@ -27,6 +27,19 @@ def stats_latest(puts: DataFrame) -> DataFrame:
     return puts.groupBy("rowkey").agg(*[_newest(c) for c in CELLS], F.max("cell_ts").alias("cell_ts"))
 
 
+def correction_log(puts: DataFrame) -> DataFrame:
+    """Every written cell value that differs from the one written just before it, with the old value.
+
+    A null cell was not written.  Copies of a put follow one another and hold
+    equal values, so they give no row of their own.
+    """
+    cells = F.explode(F.array(*[F.struct(F.lit(c).alias("cell"), F.col(c).alias("new_value")) for c in CELLS])).alias("c")
+    written = puts.select("rowkey", "cell_ts", cells).select("rowkey", "c.cell", "cell_ts", "c.new_value").where("new_value IS NOT NULL")
+    before = F.lag("new_value").over(Window.partitionBy("rowkey", "cell").orderBy("cell_ts"))
+    changed = written.withColumn("old_value", before).where("old_value != new_value")
+    return changed.select("rowkey", "cell", "cell_ts", "old_value", "new_value")
+
+
 def stats_scan(visible: DataFrame) -> DataFrame:
     """The visible table as four strings: key, price, volume, timestamp."""
     return visible.select(

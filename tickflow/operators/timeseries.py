@@ -260,3 +260,24 @@ def symbol_sessions(trades: DataFrame, gap_ms: int = 300_000) -> DataFrame:
         "n",
         (F.col("sp") / F.col("n")).alias("avg_price"),
     )
+
+
+def filled_minutes(bars: DataFrame) -> DataFrame:
+    """One row per minute from a symbol's first one-minute bar of a UTC date to its last, carrying the last close.
+
+    Each bar is repeated up to the next one of its date, so no grid of minutes
+    is joined.  ``n`` is 0 in minutes without a bar, and ``age_min`` tells how
+    many minutes old the close is.  Bars before 1970 or without a time are left out.
+    """
+    start = F.unix_millis("bar_start")
+    timed = bars.select("symbol", "close", "n", start.alias("b")).where("b >= 0")
+    day = Window.partitionBy("symbol", F.expr("b div 86400000")).orderBy("b")
+    until = F.coalesce(F.lead("b").over(day) - 60_000, F.col("b"))
+    filled = timed.withColumn("until", until).select("*", F.explode(F.expr("sequence(b, until, 60000L)")).alias("m"))
+    return filled.select(
+        "symbol",
+        F.timestamp_millis("m").alias("minute"),
+        "close",
+        F.when(F.col("m") == F.col("b"), F.col("n")).otherwise(0).alias("n"),
+        F.expr("(m - b) div 60000").alias("age_min"),
+    )

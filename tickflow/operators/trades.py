@@ -103,7 +103,8 @@ def symbol_measures(trades: DataFrame) -> DataFrame:
 def trade_messages_only(records: DataFrame) -> DataFrame:
     """Records whose value is one JSON object with ``type`` equal to the string ``trade``."""
     msg = M.parse_json(M.decode_utf8(F.col("value")))
-    return records.where(F.coalesce(M.message_type(msg) == "trade", F.lit(False)))
+    # Only the JSON string reads as this text, so the member's type needs no test that would parse the message again.
+    return records.where(F.call_function("try_variant_get", msg, F.lit("$.type"), F.lit("string")) == "trade")
 
 
 def first_copies(records: DataFrame) -> DataFrame:

@@ -64,6 +64,22 @@ def word_doc_frequency(lines: DataFrame) -> DataFrame:
     return per_file.groupBy("word").agg(F.count(F.lit(1)).alias("n_files"), F.sum("c").alias("n"))
 
 
+def file_keywords(lines: DataFrame, k: int = 10) -> DataFrame:
+    """The k words of each file that set it apart: lower-cased, scored by occurrences times ln(files / files with the word).
+
+    Ties go to the smaller word.  A file with fewer distinct words gives fewer
+    rows.  Each task ranks its own rows first, so at most k per file are shuffled for the ranking.
+    """
+    n_paths = lines.select("path").distinct().count()
+    words = tokens_with_path(lines).select("path", fold_case(F.col("word")).alias("word")).where("word != ''")
+    counts = words.groupBy("word", "path").agg(F.count(F.lit(1)).alias("n"))
+    files = counts.groupBy("word").agg(F.count(F.lit(1)).alias("n_files"))
+    scored = counts.join(files, "word").withColumn("score", F.col("n") * F.ln(F.lit(n_paths) / F.col("n_files")))
+    best = Window.partitionBy("path").orderBy(F.desc("score"), "word")
+    ranked = scored.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+    return ranked.select("path", "rank", "word", "n", "n_files", "score")
+
+
 def approx_distinct_words_per_file(lines: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Exact token count and HyperLogLog++ estimate of distinct tokens per file."""
     return tokens_with_path(lines).groupBy("path").agg(

@@ -140,6 +140,11 @@ def ewma_price(spark: SparkSession, data_dir: str) -> DataFrame:
     return T.ewma_close(A.ohlc_bars(trades(spark, data_dir), 60_000), alpha=0.1)
 
 
+def filled_minute_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One-minute closes per symbol and day without gaps: minutes without trades carry the last price."""
+    return T.filled_minutes(A.ohlc_bars(trades(spark, data_dir, "strict"), 60_000))
+
+
 def price_moving_average(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean of one-minute closes over the trailing hour, for every bar."""
     return T.price_moving_average(A.ohlc_bars(trades(spark, data_dir), 60_000), 60)

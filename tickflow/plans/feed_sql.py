@@ -373,7 +373,17 @@ QUARANTINE_REASONS_PER_MINUTE_SQL = f"""WITH q AS ({QUARANTINE_BAD_MESSAGES_SQL}
 )
 SELECT t.minute, q.reason, count(*) AS n FROM q JOIN t USING ("partition", "offset") GROUP BY ALL"""
 
+FILLED_MINUTE_PRICES_SQL = f"""WITH t AS ({PARSE_TRADES_STRICT_SQL}), bars AS (
+  SELECT symbol, trade_ms - trade_ms % 60000 AS b, last(price ORDER BY trade_ms, "partition", "offset", pos) AS close, count(*) AS n
+  FROM t WHERE trade_ms BETWEEN 0 AND 253402300799999 GROUP BY ALL
+), grid AS (
+  SELECT symbol, unnest(range(min(b), max(b) + 1, 60000)) AS m FROM bars GROUP BY symbol, b // 86400000
+)
+SELECT g.symbol, epoch_ms(m) AS minute, close, CASE WHEN m = b THEN n ELSE 0 END AS n, (m - b) // 60000 AS age_min
+FROM grid g ASOF JOIN bars ON g.symbol = bars.symbol AND m >= b"""
+
 ORACLES = {
+    "filled_minute_prices": FILLED_MINUTE_PRICES_SQL,
     "quarantine_reasons_per_minute": QUARANTINE_REASONS_PER_MINUTE_SQL,
     "ewma_price": EWMA_PRICE_SQL,
     "feed_publish": FEED_PUBLISH_SQL,

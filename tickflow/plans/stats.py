@@ -50,6 +50,11 @@ def stats_denylist_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def stats_correction_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored statistics that a later put changed, with old and new value, to correct published reports."""
+    return S.correction_log(table(spark, data_dir, "stock_stats"))
+
+
 def stats_after_cutoff(spark: SparkSession, data_dir: str, cutoff: str = CUTOFF) -> DataFrame:
     """Visible stats rows whose timestamp text sorts after the cutoff."""
     return S.after_cutoff(visible(spark, data_dir), cutoff).select("rowkey", "totalPrice", "totalVolume", "timeStamp")

@@ -25,6 +25,16 @@ CLEAN_VIEW_CTE = STATS_LATEST_CTE + """, clean AS (
 
 STATS_LATEST_SQL = f"WITH {STATS_LATEST_CTE} SELECT * FROM visible"
 
+STATS_CORRECTION_LOG_SQL = """
+WITH written AS (
+  SELECT DISTINCT rowkey, 'totalPrice' AS cell, cell_ts, totalPrice AS v FROM stock_stats
+  UNION ALL SELECT DISTINCT rowkey, 'totalVolume', cell_ts, totalVolume FROM stock_stats
+  UNION ALL SELECT DISTINCT rowkey, 'timeStamp', cell_ts, timeStamp FROM stock_stats
+), o AS (
+  SELECT *, lag(v) OVER (PARTITION BY rowkey, cell ORDER BY cell_ts) AS old FROM written WHERE v IS NOT NULL
+)
+SELECT rowkey, cell, cell_ts, old AS old_value, v AS new_value FROM o WHERE old <> v"""
+
 STATS_SCAN_SQL = f"""WITH {STATS_LATEST_CTE}
 SELECT rowkey AS key, totalPrice AS price, totalVolume AS volume, timeStamp AS timestamp FROM visible"""
 
@@ -153,6 +163,7 @@ SELECT interval_end, count(*) AS n_symbols, count(v.rowkey) AS n_stored, count(*
 FROM r LEFT JOIN visible v USING (rowkey) GROUP BY interval_end"""
 
 ORACLES = {
+    "stats_correction_log": STATS_CORRECTION_LOG_SQL,
     "stats_interval_completeness": STATS_INTERVAL_COMPLETENESS_SQL,
     "stats_reconcile": STATS_RECONCILE_SQL,
     "stats_latest": STATS_LATEST_SQL,

@@ -37,6 +37,11 @@ def word_doc_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     return W.word_doc_frequency(lines(spark, data_dir))
 
 
+def file_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten most characteristic words of each text file: frequent in it, but found in few others."""
+    return W.file_keywords(lines(spark, data_dir), 10)
+
+
 def case_folded_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word counts with upper and lower case counted as one word."""
     return W.case_folded_word_counts(lines(spark, data_dir))
