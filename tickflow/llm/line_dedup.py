@@ -162,14 +162,15 @@ def without_repeated_lines(docs: DataFrame) -> DataFrame:
         "doc_id", "row", F.col("l.hashes").alias("line"), F.col("l.numbers").alias("number")
     )
     distinct = store(
-        lines.groupBy("line").agg((-F.count(F.lit(1))).alias("oddness"), F.min("row").alias("row")), "distinct_lines"
+        lines.groupBy("line").agg((-F.count(F.lit(1))).alias("oddness"), F.min("row").alias("row"), F.min_by("number", "row").alias("number")),
+        "distinct_lines",
     )  # the more often a line occurs, the more typical it is
 
     def similar(pairs: DataFrame) -> DataFrame:
         pairs = store(pairs, "line_pairs")
-        ends = pairs.select(F.explode(F.array("a", "b")).alias("line")).distinct().join(distinct.select("line", "row"), "line")
-        numbered = ends.join(lines.select("line", "row", "number").dropDuplicates(["line", "row"]), ["line", "row"])
-        wanted = numbered.groupBy("row").agg(F.collect_list(F.struct("line", "number")).alias("wanted"))
+        ends = pairs.select(F.explode(F.array("a", "b")).alias("line")).distinct().join(distinct.select("line", "row", "number"), "line")
+        wanted = ends.groupBy("row").agg(F.collect_list(F.struct("line", "number")).alias("wanted"))
+        wanted = store(wanted, "wanted_lines")  # once its size is known, Spark can send it to the texts
         texts = docs.select(name.alias("row"), "text").join(wanted, "row")
         cut = texts.select(F.split("text", "\n", -1).alias("all"), F.explode("wanted").alias("w"))
         found = store(cut.select("w.line", shingle_sets(F.get("all", F.col("w.number"))).alias("set")), "line_sets").dropDuplicates(["line"])
