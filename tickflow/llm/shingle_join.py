@@ -171,7 +171,7 @@ def similar_groups(docs: DataFrame, width: int = 4, percent: int = 85) -> DataFr
         sized = with_both(pairs, sets).where("100 * least(a_n, b_n) >= %d * greatest(a_n, b_n)" % percent)
         close = store(sized.where(may_link("a_n", "b_n", "a_bins", "b_bins")).select("a", "a_text_key", "b", "b_text_key"), "candidates")
         ends = [close.select(F.col(side).alias("set_key"), F.col(f"{side}_text_key").alias("k")) for side in "ab"]
-        needed = ends[0].union(ends[1]).distinct()
+        needed = store(ends[0].union(ends[1]).distinct(), "candidate_texts")  # once its size is known, Spark can send it to the texts
         texts = docs.select("text", F.xxhash64("text").alias("text_key"))
         found = texts.join(needed, F.col("text_key") == F.col("k")).select("set_key", shingle_set("text").alias("tokens"))
         whole = store(found, "candidate_sets").dropDuplicates(["set_key"])
