@@ -7,6 +7,7 @@ from collections import Counter
 from math import log10
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -112,8 +113,14 @@ def test_base_scores_equal_their_definition(docs):
 
 
 def test_next_symbols_have_probability_one(docs):
-    tree = suffix_tree_lm.grow_tree(suffix_tree_lm.count(docs))
-    share = (10.0 ** tree.logs.astype(float))[:, tree.classes].sum(axis=1)
+    seen = np.unique(suffix_tree_lm.grams_of(pa.array([r.text for r in docs.collect()]))[0] >> np.uint64(8))[::7]
+    every = (seen[:, None] << np.uint64(8) | np.arange(256, dtype=np.uint64)).ravel()
+    order, names, begin = suffix_tree_lm.by_branch(every)
+    asked = [(0, int(b), every[order[x:y]].view(np.int64).tolist()) for b, x, y in zip(names, begin, begin[1:])]
+    asked = docs.sparkSession.createDataFrame(asked, "part int, branch int, grams array<long>")
+    logs = np.empty(len(every))
+    logs[order] = np.concatenate([r.logs for r in suffix_tree_lm.gram_logs(asked, suffix_tree_lm.count_grams(docs)).orderBy("branch").collect()])
+    share = (10.0**logs).reshape(-1, 256).sum(axis=1)
     assert share == pytest.approx(np.ones(len(share)), abs=1e-3) and len(share) > 10
 
 
@@ -125,6 +132,17 @@ def test_mix_meets_its_targets(docs):
     by = rows.groupby("source", dropna=False).agg(size=("size", "sum"), taken=("taken", "sum"), target=("target", "first"))
     assert by["target"].sum() == pytest.approx(1.5 * by["size"].sum())
     assert (by["target"] <= 2 * by["size"]).all() and ((by["taken"] - by["target"]).abs() <= 0.1 * by["target"]).all()
+def test_contexts_stay_in_the_tree_however_large_the_corpus():
+    word, other = suffix_tree_lm.grams_of(pa.array(["abcdefgh"])), suffix_tree_lm.grams_of(pa.array(["zbcdefgi"]))
+    grams = np.concatenate([word[0], other[0], np.arange(1000, dtype=np.uint64) << np.uint64(40) | np.uint64(0x2020202020)])
+    counts = np.concatenate([np.full(len(word[0]) + len(other[0]), 50), np.full(1000, 10**9)])
+    (grams, place) = np.unique(grams, return_inverse=True)
+    counts = np.bincount(place, counts)
+    tree = suffix_tree_lm.Contexts(grams, counts, 0, suffix_tree_lm.DEPTH)
+    asked = word[0][7:8]  # only the seventh symbol before it tells "h" from "i"
+    assert asked[0] & np.uint64(0xFF) == ord("h") and tree.chances(asked)[1][0] > 0.9
+
+
 
 
 def test_shards_are_gapless_and_level(docs):

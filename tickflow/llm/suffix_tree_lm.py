@@ -1,35 +1,40 @@
 """Language model over a probabilistic suffix tree of byte contexts.
 
 A text is its words, A-Z lower-cased, each followed by a space, and an end
-mark.  The tree holds contexts of up to ``DEPTH`` bytes that make up at least
-the share ``LEAST_SHARE`` of the training text and whose next symbol is
+mark.  The tree holds the contexts of up to ``DEPTH`` bytes that occur at least
+``LEAST_COUNT`` times in the training text and whose next symbol is
 distributed clearly unlike that of the next shorter context.  Distributions
 are smoothed with those of shorter contexts and, at the root, with all 256
-byte values, so every text has a probability.  Scoring follows the longest
-context in the tree from symbol to symbol.
+byte values, so every text has a probability.  Each symbol is scored after the
+longest context in the tree.
 
-Counts cover the whole training text.  The tree has at most
-``DEPTH / LEAST_SHARE`` contexts, whatever the size of the corpus.
+Both limits are fixed, so the tree grows with the training text.  It is never
+in one place: contexts that end alike form a branch, and branches are spread
+over the cluster.  Texts are scored in parts of a few megabytes.  A part asks each branch
+for the probabilities of its distinct grams, a gram being a symbol and the
+``DEPTH`` symbols before it.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, LongType, StructType
 
 from tickflow.llm.tables import store
-from tickflow.llm.text_arrays import LOWER, WHITE, slices, span_hashes, words
+from tickflow.llm.text_arrays import LOWER, WHITE, mix, slices, span_hashes, words
 
-DEPTH = 5
-LEAST_SHARE = 1e-5
+DEPTH = 7  # with the next symbol, a context fills a 64-bit number
+LEAST_COUNT = 10
 LEAST_GAIN = 10.0  # nats that a context must save over the training text
 END = 0x0A
-SEGMENT = 256
+TOP = 2  # contexts up to this length are known to all branches
+BRANCHES = 1024
+PART_BYTES = 4 << 20
 #: Words with at least this share of all tokens are counted in memory, at most 1 / FREQUENT of them.
 FREQUENT = 2e-6
 
@@ -60,122 +65,153 @@ def _is_predicted(begin: np.ndarray) -> np.ndarray:
     return out
 
 
+def _merged(known: np.ndarray, n: np.ndarray, waiting: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct numbers and their counts, after those in ``waiting`` are added."""
+    every, place = np.unique(np.concatenate([known, *waiting]), return_inverse=True)
+    weight = np.bincount(place[len(known) :], minlength=len(every))
+    weight[place[: len(known)]] += n
+    return every, weight
+
+
 def count(training: DataFrame) -> DataFrame:
-    """kind, code and n: of runs of ``DEPTH + 1`` symbols (``gram``), word hashes (``word``) and texts (``text``)."""
+    """kind, code and n: of word hashes (``word``) and texts (``text``)."""
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: dict[str, list] = {kind: [np.zeros(0, np.uint64), np.zeros(0, np.int64), []] for kind in ("gram", "word")}
+        known, n, waiting = np.zeros(0, np.uint64), np.zeros(0, np.int64), []
         texts = 0
-
-        def merge(kind: str) -> None:
-            known, n, waiting = held[kind]
-            every, place = np.unique(np.concatenate([known, *waiting]), return_inverse=True)
-            weight = np.bincount(place[len(known) :], minlength=len(every))
-            weight[place[: len(known)]] += n
-            held[kind] = [every, weight, []]
-
         for batch in batches:
             texts += len(batch)
             for _, data, at in slices(batch.column(0)):
-                line, begin = symbols(data, at)
-                grams = np.zeros(len(line) - DEPTH, np.uint64)
-                for k in range(DEPTH + 1):
-                    grams = grams << np.uint64(8) | line[k : k + len(grams)]
-                held["gram"][2].append(grams[_is_predicted(begin)[DEPTH:]])
                 start, end, _ = words(data, at)
-                held["word"][2].append(span_hashes(LOWER[data], start, end))
-                for kind, (_, _, waiting) in held.items():
-                    if sum(map(len, waiting)) > 4_000_000:
-                        merge(kind)
-        for kind in held:
-            merge(kind)
-            code, n, _ = held[kind]
-            yield pa.RecordBatch.from_arrays([pa.array([kind]).take(pa.array(np.zeros(len(code), int))), pa.array(code.view(np.int64)), pa.array(n)], ["kind", "code", "n"])
+                waiting.append(span_hashes(LOWER[data], start, end))
+                if sum(map(len, waiting)) > 4_000_000:
+                    known, n = _merged(known, n, waiting)
+                    waiting = []
+        known, n = _merged(known, n, waiting)
+        yield pa.RecordBatch.from_pydict({"kind": pa.array(["word"] * len(known), pa.string()), "code": known.view(np.int64), "n": n})
         yield pa.RecordBatch.from_pydict({"kind": ["text"], "code": [0], "n": [texts]})
 
     return training.select("text").mapInArrow(counted, "kind string, code long, n long").groupBy("kind", "code").agg(F.sum("n").alias("n"))
 
 
-@dataclass
-class SuffixTree:
-    """An automaton whose states are contexts: next state and log10 probability by state and symbol class."""
+def grams_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Every symbol of the texts with the ``DEPTH`` symbols before it as one number, and how many each text has."""
+    grams, sizes = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+    for _, data, at in slices(texts):
+        line, begin = symbols(data, at)
+        runs = np.zeros(len(line) - DEPTH, np.uint64)
+        for k in range(DEPTH + 1):
+            runs = runs << np.uint64(8) | line[k : k + len(runs)]
+        grams.append(runs[_is_predicted(begin)[DEPTH:]])
+        sizes.append(np.diff(begin) - DEPTH)
+    return np.concatenate(grams), np.concatenate(sizes)
 
-    classes: np.ndarray  # of each byte value; unseen ones share the last class
-    follow: np.ndarray
-    logs: np.ndarray
 
-    def scores(self, data: np.ndarray, at: np.ndarray) -> np.ndarray:
-        """log10 probability of each text.
+def _last(grams: np.ndarray, n: int) -> np.ndarray:
+    return grams & np.uint64((1 << 8 * n) - 1)
 
-        The sequence is cut into segments that all advance together.  Each
-        starts ``DEPTH`` symbols early, after which its state is exact.
-        """
-        line, begin = symbols(data, at)
-        n = -(-len(line) // SEGMENT)
-        padded = np.full(DEPTH + n * SEGMENT, self.classes[END], np.int32)
-        padded[DEPTH : DEPTH + len(line)] = self.classes[line]
-        ahead = np.arange(n) * SEGMENT
-        state = np.zeros(n, np.int32)
-        width = self.follow.shape[1]
-        follow, logs = self.follow.ravel(), self.logs.ravel()
-        found = np.zeros((SEGMENT, n), np.float32)
-        for t in range(DEPTH + SEGMENT):
-            cell = state * width + padded[ahead + t]
-            if t >= DEPTH:
-                found[t - DEPTH] = logs[cell]
-            state = follow[cell]
-        each = found.T.ravel()[: len(line)].astype(np.float64)
-        return np.add.reduceat(each * _is_predicted(begin), begin[:-1])
-
-
-def grow_tree(counts: DataFrame) -> SuffixTree:
-    """Build the tree from ``count``'s rows of kind ``gram``."""
-    grams = counts.where("kind = 'gram'")
-    total = grams.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-    suffix = F.explode(F.array(*(F.struct(F.lit(k).alias("k"), F.col("code").bitwiseAND((1 << 8 * (k + 1)) - 1).alias("gram")) for k in range(DEPTH + 1))))
-    levels = store(grams.select("n", suffix.alias("s")).groupBy("s.k", "s.gram").agg(F.sum("n").alias("n")), "contexts")
-    context = F.shiftright("gram", 8)
-    large = levels.groupBy("k", context.alias("context")).agg(F.sum("n").alias("all")).where(F.col("all") >= total * LEAST_SHARE)
-    rows = levels.withColumn("context", context).join(large, ["k", "context"]).select("k", "gram", "n").toArrow()
-    level, gram, n = (rows[c].to_numpy() for c in ("k", "gram", "n"))
-
-    used = np.unique(gram & 0xFF)
-    classes = np.full(256, len(used), np.int32)
-    classes[used] = np.arange(len(used))
-    known, chance, kept = [np.zeros(1, np.int64)], [], [np.ones(1, bool)]
-    above = np.full((1, len(used) + 1), 1 / 256)
-    for k in range(DEPTH + 1):
-        own = level == k
-        names, place = np.unique(gram[own] >> 8, return_inverse=True) if own.any() else (known[0][: k == 0], np.zeros(0, int))
-        seen = np.zeros((len(names), len(used) + 1))
-        seen[place, classes[gram[own] & 0xFF]] = n[own]
-        parent = above if k == 0 else above[np.searchsorted(known[k - 1], names & ((1 << 8 * (k - 1)) - 1))]
-        kinds = np.maximum((seen > 0).sum(axis=1, keepdims=True), 1)
-        here = (seen + kinds * parent) / (seen.sum(axis=1, keepdims=True) + kinds)
-        gain = (seen * np.log(here / parent)).sum(axis=1)
-        if k:
-            known.append(names)
-            kept.append(gain >= LEAST_GAIN)
-        chance.append(here.astype(np.float32))
-        above = here
-    for k in range(DEPTH, 1, -1):  # a context is reached by way of its beginnings
-        kept[k - 1][np.searchsorted(known[k - 1], known[k][kept[k]] >> 8)] = True
-    names = [a[b] for a, b in zip(known, kept)]
-    base = np.cumsum([0, *map(len, names)])
-    follow = np.zeros((base[-1], len(used) + 1), np.int32)
-    for k in range(DEPTH + 1):
-        if k:
-            shorter = np.full(len(names[k]), -1)
-            for j in range(k - 1, -1, -1):
-                tail = names[k] & ((1 << 8 * j) - 1)
-                at = np.minimum(np.searchsorted(names[j], tail), max(0, len(names[j]) - 1))
-                if len(names[j]):
-                    shorter = np.where((shorter < 0) & (names[j][at] == tail), base[j] + at, shorter)
-            follow[base[k] : base[k + 1]] = follow[shorter]
-        if k < DEPTH:
-            longer = names[k + 1]
-            follow[base[k] + np.searchsorted(names[k], longer >> 8), classes[longer & 0xFF]] = base[k + 1] + np.arange(len(longer))
-    return SuffixTree(classes, follow, np.log10(np.concatenate([c[b] for c, b in zip(chance, kept)])))
+
+def branch_of(grams: np.ndarray) -> np.ndarray:
+    """Branch of the tree that holds the contexts of each gram that are longer than ``TOP``."""
+    return (mix(_last(grams >> np.uint64(8), TOP + 1)) % np.uint64(BRANCHES)).astype(np.int32)
+
+
+def by_branch(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Order of distinct grams by branch, the branches that occur, and where each begins and ends in that order."""
+    branch = branch_of(grams)
+    order = np.argsort(branch, kind="stable")
+    names, begin = np.unique(branch[order], return_index=True)
+    return order, names, np.append(begin, len(grams)).astype(np.int32)
+
+
+def count_grams(training: DataFrame) -> DataFrame:
+    """branch, grams and counts: parts of the counts of all grams.  Branch -1 counts those of ``TOP + 1`` symbols."""
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, n, waiting = np.zeros(0, np.uint64), np.zeros(0, np.int64), []
+
+        def rows() -> pa.RecordBatch:
+            order, names, begin = by_branch(known)
+            short, place = np.unique(_last(known, TOP + 1), return_inverse=True)
+            weight = np.bincount(place, n, len(short)).astype(np.int64)
+            begin = np.append(begin, begin[-1] + len(short)).astype(np.int32)
+            parts = (np.concatenate([known[order], short]).view(np.int64), np.concatenate([n[order], weight]))
+            return pa.RecordBatch.from_arrays([pa.array(np.append(names, -1).astype(np.int32)), *(pa.ListArray.from_arrays(pa.array(begin), pa.array(x)) for x in parts)], ["branch", "grams", "counts"])
+
+        for batch in batches:
+            for row in range(0, len(batch), 256):
+                waiting.append(grams_of(batch.column(0).slice(row, 256))[0])
+                if sum(map(len, waiting)) > 4_000_000:
+                    known, n = _merged(known, n, waiting)
+                    waiting = []
+                    if len(known) > 4_000_000:
+                        yield rows()
+                        known, n = known[:0], n[:0]
+        known, n = _merged(known, n, waiting)
+        yield rows()
+
+    return training.select("text").mapInArrow(counted, "branch int, grams array<long>, counts array<long>")
+
+
+class Contexts:
+    """Contexts of ``shortest`` to ``longest`` symbols, from counts of grams; ``above`` has the shorter ones."""
+
+    def __init__(self, grams: np.ndarray, counts: np.ndarray, shortest: int, longest: int, above: Contexts | None = None):
+        self.above, self.levels = above, []
+        for k in range(shortest, longest + 1):
+            names, place = np.unique(_last(grams, k + 1), return_inverse=True)
+            n = np.bincount(place, counts, len(names))
+            contexts, own, kinds = np.unique(names >> np.uint64(8), return_inverse=True, return_counts=True)
+            total = np.bincount(own, n, len(contexts))
+            often = total >= LEAST_COUNT if k else total > 0  # what is rarer has no frequent longer contexts either
+            if not often.any():
+                break
+            names, n, own = names[often[own]], n[often[own]], (np.cumsum(often) - 1)[own[often[own]]]
+            contexts, total, kinds = contexts[often], total[often], kinds[often]
+            shorter = self.chances(names)[0]
+            here = (n + kinds[own] * shorter) / (total + kinds)[own]
+            gain = np.bincount(own, n * np.log(here / shorter), len(contexts))
+            self.levels.append((k, names, n, contexts, total, kinds, (gain >= LEAST_GAIN) | (k == 0)))
+
+    def chances(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Probability of each gram's last symbol after the longest context that was counted, and after the longest in the tree."""
+        chance, in_tree = self.above.chances(grams) if self.above else (np.full(len(grams), 1 / 256),) * 2
+        for k, names, n, contexts, total, kinds, kept in self.levels:
+            gram = _last(grams, k + 1)
+            context = gram >> np.uint64(8)
+            at = np.minimum(np.searchsorted(contexts, context), len(contexts) - 1)
+            known = contexts[at] == context
+            place = np.minimum(np.searchsorted(names, gram), len(names) - 1)
+            seen = np.where(names[place] == gram, n[place], 0)
+            chance = np.where(known, (seen + kinds[at] * chance) / (total[at] + kinds[at]), chance)
+            in_tree = np.where(known & kept[at], chance, in_tree)
+        return chance, in_tree
+
+
+def top_of_tree(counts: DataFrame) -> Contexts:
+    """Contexts of up to ``TOP`` symbols, which all branches share."""
+    each = counts.where("branch = -1").select(F.explode(F.arrays_zip("grams", "counts")).alias("g"))
+    rows = each.groupBy("g.grams").agg(F.sum("g.counts").alias("n")).toArrow()
+    return Contexts(rows["grams"].to_numpy().view(np.uint64), rows["n"].to_numpy(), 0, TOP)
+
+
+def _flat(column: pa.ChunkedArray) -> np.ndarray:
+    return np.concatenate([np.zeros(0, np.int64), *(c.flatten().to_numpy(zero_copy_only=False) for c in column.chunks)])
+
+
+def gram_logs(asked: DataFrame, counts: DataFrame) -> DataFrame:
+    """part, branch and logs: log10 probabilities for the ``grams`` of each row of ``asked`` (part, branch, grams)."""
+    sent = asked.sparkSession.sparkContext.broadcast(top_of_tree(counts))
+
+    def answered(asked: pa.Table, counts: pa.Table) -> pa.Table:
+        branch = Contexts(_flat(counts["grams"]).view(np.uint64), _flat(counts["counts"]), TOP + 1, DEPTH, sent.value)
+        grams, place = np.unique(_flat(asked["grams"]).view(np.uint64), return_inverse=True)
+        logs = np.log10(branch.chances(grams)[1])[place]
+        sizes = [len(x) for x in asked["grams"]]
+        lists = pa.ListArray.from_arrays(pa.array(np.cumsum([0, *sizes]).astype(np.int32)), pa.array(logs.astype(np.float32)))
+        return pa.table({"part": asked["part"], "branch": asked["branch"], "logs": lists})
+
+    return asked.groupBy("branch").cogroup(counts.where("branch >= 0").groupBy("branch")).applyInArrow(answered, "part int, branch int, logs array<float>")
 
 
 def score_documents(docs: DataFrame, training: DataFrame) -> DataFrame:
@@ -188,8 +224,7 @@ def score_documents(docs: DataFrame, training: DataFrame) -> DataFrame:
     """
     spark = docs.sparkSession
     counts = store(count(training), "symbol_counts")
-    tree = spark.sparkContext.broadcast(grow_tree(counts))
-    tokens = counts.where("kind != 'gram' and n > 0")
+    tokens = counts.where("n > 0")
     n_all, n_kinds = tokens.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
     texts = tokens.where("kind = 'text'").agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
     often = tokens.where(F.col("kind") == "word").where(F.col("n") >= n_all * FREQUENT).select("code", "n").toArrow()
@@ -197,10 +232,25 @@ def score_documents(docs: DataFrame, training: DataFrame) -> DataFrame:
     order = np.argsort(code)
     frequent = spark.sparkContext.broadcast((code[order], np.log10(n[order] + 1.0)))
 
-    @F.arrow_udf("n_words long, n_frequent long, log_counts double, score double, rare array<long>")
-    def scored(text: pa.Array) -> pa.Array:
+    keep = [c for c in docs.columns if c != "text"]
+    n_parts = -(-(docs.agg(F.sum(F.octet_length("text"))).first()[0] or 1) // PART_BYTES)
+    placed = docs.select(F.pmod(F.xxhash64(*docs.columns), F.lit(n_parts)).cast("int").alias("part"), F.struct(*keep).alias("doc"), "text")
+
+    def asked(part: pa.Table) -> pa.Table:
+        grams = np.unique(grams_of(part["text"].combine_chunks())[0])
+        order, names, begin = by_branch(grams)
+        number = part["part"].combine_chunks().take(pa.array(np.zeros(len(names), int)))
+        return pa.table({"part": number, "branch": names, "grams": pa.ListArray.from_arrays(pa.array(begin), pa.array(grams[order].view(np.int64)))})
+
+    def scored(part: pa.Table, found: pa.Table) -> pa.Table:
+        text = part["text"].combine_chunks()
+        grams, sizes = grams_of(text)
+        distinct, place = np.unique(grams, return_inverse=True)
+        of_gram = np.empty(len(distinct))
+        of_gram[by_branch(distinct)[0]] = _flat(found.sort_by("branch")["logs"])
+        scores = np.add.reduceat(of_gram[place], np.cumsum(sizes) - sizes)
         known, logs = frequent.value
-        parts: list[list[np.ndarray]] = [[] for _ in range(6)]
+        parts: list[list[np.ndarray]] = [[] for _ in range(5)]
         for _, data, at in slices(text):
             start, end, first = words(data, at)
             names = span_hashes(LOWER[data], start, end)
@@ -209,26 +259,25 @@ def score_documents(docs: DataFrame, training: DataFrame) -> DataFrame:
             sums = np.concatenate([[0.0], np.cumsum(np.where(here, logs[place], 0) if len(known) else np.zeros(len(names)))])
             upto = np.concatenate([[0], np.cumsum(here)])
             n_words, n_frequent = np.diff(first), np.diff(upto[first])
-            for part, value in zip(parts, (n_words, n_frequent, np.diff(sums[first]), tree.value.scores(data, at), n_words - n_frequent, names[~here].view(np.int64))):
-                part.append(value)
-        n_words, n_frequent, log_counts, score, n_rare, rare = (np.concatenate(p) if p else np.zeros(0, np.int64) for p in parts)
+            for column, value in zip(parts, (n_words, n_frequent, np.diff(sums[first]), n_words - n_frequent, names[~here].view(np.int64))):
+                column.append(value)
+        n_words, n_frequent, log_counts, n_rare, rare = (np.concatenate(p) if p else np.zeros(0, np.int64) for p in parts)
         lists = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(n_rare)]).astype(np.int32)), pa.array(rare, pa.int64()))
-        return pa.StructArray.from_arrays(
-            [pa.array(n_words, pa.int64()), pa.array(n_frequent, pa.int64()), pa.array(log_counts, pa.float64()), pa.array(score, pa.float64()), lists],
-            ["n_words", "n_frequent", "log_counts", "score", "rare"],
-        )
+        return pa.table({"doc": part["doc"], "n_words": n_words, "n_frequent": n_frequent, "log_counts": log_counts, "score": scores, "rare": lists})
 
-    keep = [c for c in docs.columns if c != "text"]
-    read = store(docs.select(F.struct(*keep).alias("doc"), F.monotonically_increasing_id().alias("row"), scored("text").alias("s")), "scores")
-    rare = read.select("row", F.explode("s.rare").alias("word")).join(tokens.where("kind = 'word'").select(F.col("code").alias("word"), "n"), "word")
+    logs = gram_logs(placed.groupBy("part").applyInArrow(asked, "part int, branch int, grams array<long>"), store(count_grams(training), "gram_counts"))
+    kind = StructType([placed.schema["doc"]]).add("n_words", "long").add("n_frequent", "long").add("log_counts", "double").add("score", "double").add("rare", ArrayType(LongType()))
+    found = placed.groupBy("part").cogroup(logs.groupBy("part")).applyInArrow(scored, kind)
+    read = store(found.withColumn("row", F.monotonically_increasing_id()), "scores")
+    rare = read.select("row", F.explode("rare").alias("word")).join(tokens.where("kind = 'word'").select(F.col("code").alias("word"), "n"), "word")
     sums = rare.groupBy(F.col("row").alias("of")).agg(F.count(F.lit(1)).alias("n_rare"), F.sum(F.log10(F.col("n") + F.lit(1.0))).alias("rare_logs"))
-    n_tokens = F.col("s.n_words") + 1
-    logs = F.col("s.log_counts") + F.coalesce("rare_logs", F.lit(0.0)) + F.log10(F.lit(texts + 1.0))
+    n_tokens = F.col("n_words") + 1
+    logs = F.col("log_counts") + F.coalesce("rare_logs", F.lit(0.0)) + F.log10(F.lit(texts + 1.0))
     return read.join(sums, F.col("row") == F.col("of"), "left").select(
         "doc.*",
         n_tokens.alias("n_tokens"),
-        (F.col("s.n_frequent") + F.coalesce("n_rare", F.lit(0)) + F.lit(int(texts > 0))).alias("n_known"),
+        (F.col("n_frequent") + F.coalesce("n_rare", F.lit(0)) + F.lit(int(texts > 0))).alias("n_known"),
         F.lit(n_all).cast("long").alias("train_tokens"),
         (logs - n_tokens * F.log10(F.lit(float(n_all + n_kinds + 1)))).alias("base_score"),
-        F.col("s.score").alias("score"),
+        F.col("score").alias("score"),
     )
