@@ -82,16 +82,24 @@ def test_first_of_alike_lines_stays(docs):
     for r in sorted(set(docs.collect()), key=lambda r: r.doc_id):
         kept = []
         for i, line in enumerate((r.text or "").split("\n")):
-            runs = {line[k : k + 8] for k in range(len(line) - 7)}
-            alike = len(tokens(line)) >= 5 and any(len(runs & e) >= 0.8 * len(runs | e) for e in earlier)
+            runs = {line[k : k + 8] for k in range(len(line) - 7)} or {line}
+            alike = bool(tokens(line)) and any(len(runs & e) >= 0.8 * len(runs | e) for e in earlier)
             assert (i in out[r.doc_id].removed_lines) == alike
-            if len(tokens(line)) >= 5:
+            if tokens(line):
                 earlier.append(runs)
             if not alike:
                 kept.append(line)
         assert out[r.doc_id].text == (None if r.text is None else "\n".join(kept))
 
 
+def test_short_lines_and_lines_without_spaces_are_compared(spark):
+    wide = "我们的网站使用饼干来改善您的浏览体验请点击同意"
+    texts = [f"Read more\n\n{wide}\nOK", f"OK\n\nfirst\nRead more\n{wide}", "ok\nOK\n \n"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    out = {r.doc_id: (r.text, r.removed_lines) for r in line_dedup.without_repeated_lines(docs).collect()}
+    assert out == {0: (texts[0], []), 1: ("\nfirst", [0, 3, 4]), 2: ("ok\n \n", [1])}
+
+
 def test_language_of_unseen_texts(spark, docs):
     model = language_id.train(docs.where("doc_id % 4 != 2"))
     rows = docs.where("doc_id % 4 = 2 and lang is not null and n_chars > 20").select("lang", language_id.predicted(model, F.col("text")).alias("p")).collect()
@@ -124,14 +132,6 @@ def test_next_symbols_have_probability_one(docs):
     assert share == pytest.approx(np.ones(len(share)), abs=1e-3) and len(share) > 10
 
 
-def test_mix_meets_its_targets(docs):
-    sizes = docs.dropDuplicates(["doc_id"]).select("doc_id", "source", source_mixing.word_count(F.col("text")).alias("size"), F.lit(None).cast("double").alias("quality"))
-    rows = source_mixing.mix_sources(sizes).toPandas()
-    assert len(rows) == sizes.count() and rows["times"].max() <= 2
-    rows["taken"] = rows["times"] * rows["size"]
-    by = rows.groupby("source", dropna=False).agg(size=("size", "sum"), taken=("taken", "sum"), target=("target", "first"))
-    assert by["target"].sum() == pytest.approx(1.5 * by["size"].sum())
-    assert (by["target"] <= 2 * by["size"]).all() and ((by["taken"] - by["target"]).abs() <= 0.1 * by["target"]).all()
 def test_contexts_stay_in_the_tree_however_large_the_corpus():
     word, other = suffix_tree_lm.grams_of(pa.array(["abcdefgh"])), suffix_tree_lm.grams_of(pa.array(["zbcdefgi"]))
     grams = np.concatenate([word[0], other[0], np.arange(1000, dtype=np.uint64) << np.uint64(40) | np.uint64(0x2020202020)])
@@ -143,6 +143,14 @@ def test_contexts_stay_in_the_tree_however_large_the_corpus():
     assert asked[0] & np.uint64(0xFF) == ord("h") and tree.chances(asked)[1][0] > 0.9
 
 
+def test_mix_meets_its_targets(docs):
+    sizes = docs.dropDuplicates(["doc_id"]).select("doc_id", "source", source_mixing.word_count(F.col("text")).alias("size"), F.lit(None).cast("double").alias("quality"))
+    rows = source_mixing.mix_sources(sizes).toPandas()
+    assert len(rows) == sizes.count() and rows["times"].max() <= 2
+    rows["taken"] = rows["times"] * rows["size"]
+    by = rows.groupby("source", dropna=False).agg(size=("size", "sum"), taken=("taken", "sum"), target=("target", "first"))
+    assert by["target"].sum() == pytest.approx(1.5 * by["size"].sum())
+    assert (by["target"] <= 2 * by["size"]).all() and ((by["taken"] - by["target"]).abs() <= 0.1 * by["target"]).all()
 
 
 def test_shards_are_gapless_and_level(docs):

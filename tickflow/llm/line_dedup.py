@@ -5,7 +5,8 @@ agree in one of several bands are compared exactly, and lines with a Jaccard
 index of 0.8 or more are joined into components.  Each line also has a sketch
 that tells for each of 1024 bits whether an odd number of its shingles fall on it.
 Where two sketches differ, so do the sets, which rules out most unlike pairs.  The first line of each
-component stays.  Short lines, which recur by chance, are left alone.
+component stays.  Lines too short for a shingle are alike if they are equal.
+Blank lines, which only set paragraphs apart, are left alone.
 """
 
 from __future__ import annotations
@@ -19,7 +20,6 @@ from tickflow.llm.linking import linked_components
 from tickflow.llm.tables import store
 from tickflow.llm.text_arrays import mix, powers, slices, span_hashes, words
 
-LEAST_WORDS = 5
 SHINGLE = 8  # characters
 BANDS, ROWS = 10, 5  # a pair with index 0.8 shares a band with probability 0.98
 SKETCH = 16  # 64-bit numbers
@@ -84,24 +84,24 @@ def signatures(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np
 
 
 def _indexed(text: pa.Array) -> pa.Array:
-    """Hash and number of each long line; band keys and sketches of those that didn't occur earlier in the batch."""
+    """Hash and number of each line that isn't blank; band keys and sketches of those with shingles that didn't occur earlier in the batch."""
     seen = np.zeros(0, np.uint64)
     hashes, numbers, counts, fresh_lines, fresh_counts = [], [], [], [], []
     for _, data, at in slices(text):
         start, end, first = lines_of(data, at)
         begin, _, _ = words(data, at)
-        n_words = np.searchsorted(begin, end) - np.searchsorted(begin, start)
         points = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])
-        long = np.flatnonzero((n_words >= LEAST_WORDS) & (points[end] - points[start] >= SHINGLE))
-        names = span_hashes(data, start[long], end[long])
-        doc = np.searchsorted(first, long, "right") - 1
-        fresh, where = np.unique(names, return_index=True)
-        where = np.sort(where[~np.isin(fresh, seen)])
+        filled = np.flatnonzero(np.searchsorted(begin, end) > np.searchsorted(begin, start))
+        names = span_hashes(data, start[filled], end[filled])
+        doc = np.searchsorted(first, filled, "right") - 1
+        long = np.flatnonzero(points[end[filled]] - points[start[filled]] >= SHINGLE)
+        fresh, where = np.unique(names[long], return_index=True)
+        where = np.sort(long[where[~np.isin(fresh, seen)]])
         seen = np.union1d(seen, fresh)
         hashes.append(names)
-        numbers.append(long - first[doc])
+        numbers.append(filled - first[doc])
         counts.append(np.bincount(doc, minlength=len(at) - 1))
-        fresh_lines.append((names[where].view(np.int64), *signatures(data, start[long[where]], end[long[where]])))
+        fresh_lines.append((names[where].view(np.int64), *signatures(data, start[filled[where]], end[filled[where]])))
         fresh_counts.append(np.bincount(doc[where], minlength=len(at) - 1))
 
     def lists(counts: list[np.ndarray], values: pa.Array) -> pa.Array:
@@ -150,7 +150,7 @@ def without_repeated_lines(docs: DataFrame) -> DataFrame:
     """``docs`` with repeated lines taken out of ``text``; the last column, ``removed_lines``, lists their numbers.
 
     Lines are cut at line feeds and counted from 0.  Of lines that are alike, the one with
-    the smallest (doc_id, number) stays.  Lines of fewer than five words always stay,
+    the smallest (doc_id, number) stays.  Blank lines always stay,
     and a null text stays null.  A document whose lines all repeat others becomes empty.
     Rows that repeat both doc_id and text are treated alike.
     """
