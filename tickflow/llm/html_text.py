@@ -4,7 +4,8 @@ The text inside a page's ``article`` or ``main`` element is its main text, save
 what is marked as a menu, advert, comment or the like.  A page without such
 an element is judged by its host: the token streams of the host's pages,
 outside of articles, are searched for long substrings that recur on other
-pages.  Blocks that these cover are boilerplate, and the rest stays.
+pages.  Blocks that these cover are boilerplate, and the rest stays.  Pages
+of a host with the same text count as one, so a copied text is no boilerplate.
 
 Each task puts the streams of its pages end to end and builds their suffix
 array by prefix doubling.  To know which substrings of ``LENGTH`` tokens recur,
@@ -26,7 +27,7 @@ from tickflow.llm.tables import store
 from tickflow.llm.text_arrays import mix, powers, slices, span_hashes, words
 
 LENGTH = 8
-#: Pages of a host that must share a substring; a page served at two addresses is no boilerplate.
+#: Different pages of a host that must share a substring.
 LEAST_PAGES = 3
 
 
@@ -130,7 +131,8 @@ def main_text(pages: DataFrame) -> DataFrame:
     read = store(
         pages.select("page_id", "url", host.alias("host"), F.monotonically_increasing_id().alias("row"), parsed("html").alias("p")).select("page_id", "url", "host", "row", "p.*"), "pages"
     )
-    found = read.select("host", "rest").mapInArrow(_recurring, "host string, head long, pages long")
+    firsts = read.groupBy("host", F.xxhash64("main", "rest").alias("content")).agg(F.min("row").alias("row")).select("row")
+    found = read.join(firsts, "row", "left_semi").select("host", "rest").mapInArrow(_recurring, "host string, head long, pages long")
     repeated = found.groupBy("host", "head").agg(F.sum("pages").alias("pages")).where(F.col("pages") >= LEAST_PAGES)
     unclear = read.where("main is null")
     places = unclear.select("row", "host", F.posexplode(page_heads("rest")).alias("at", "head"))
