@@ -31,35 +31,59 @@ SHELL_NAMES = re.compile(
     r"|breadcrumbs?|nav|navbar|navigation|menus?|footer|copyright|pagination|pager|toolbar|masthead|skip)(?:$|[\s_-])",
     re.I,
 )
-ATTRIBUTE = re.compile(r"""\b(class|id|role|hidden)\b(?:\s*=\s*("[^"]*"|'[^']*'|[^\s>]+))?""", re.I)
+#: Name and value, read from left to right, so a value's words are never taken for names.
+ATTRIBUTE = re.compile(r"""([^\s=/"'>]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|[^\s>]++))?+""")
 
 
 def _part(tag: str, attributes: str, in_article: bool) -> str:
-    """What an element begins: ``shell``, ``article`` or neither."""
+    """What an element begins: ``shell``, ``named`` (a shell by its class or id only), ``main``, ``article`` or none of them."""
+    if tag == "form":
+        return "named"  # some sites put the whole page into a form
     if tag in SHELL or tag == "header" and not in_article:
         return "shell"
-    main = tag in ("article", "main")
+    part = tag if tag in ("article", "main") else ""
+    named = False
     if attributes:
         for name, value in ATTRIBUTE.findall(attributes):
             name, value = name.lower(), value.strip("\"'")
             if name == "hidden" or name == "role" and value.lower() in SHELL_ROLES:
                 return "shell"
-            if name in ("class", "id") and tag not in ("html", "body") and SHELL_NAMES.search(value):
-                return "shell"
-            main |= name == "role" and value.lower() in ("main", "article")
-    return "article" if main else ""
+            if name == "role" and value.lower() in ("main", "article"):
+                part = part or value.lower()
+            elif name in ("class", "id") and tag not in ("html", "body"):
+                named = named or bool(SHELL_NAMES.search(value))
+    return "named" if named and part != "main" else part
 
 
 def blocks(page: str) -> tuple[list[str], list[str], list[bool]]:
     """Blocks inside the page's articles, blocks outside, and whether each of the latter is marked as no main text.
 
+    An element around the page's ``main`` element is never left out, and one that only its class
+    or id marks isn't if it holds the page's only articles.
     Character references are decoded.  White space inside a block becomes one space.
     """
+    wrappers: set[int] = set()
+    while True:
+        article, outside, marked, around_main, around_article = _blocks(page, wrappers)
+        found = around_main or (set() if article else around_article)
+        if not found:
+            return article, outside, marked
+        wrappers |= found
+
+
+def _blocks(page: str, wrappers: set[int]) -> tuple[list[str], list[str], list[bool], set[int], set[int]]:
+    """As ``blocks``, and where left-out elements begin that hold a ``main`` element or, marked by name only, an article.
+
+    Elements that begin at ``wrappers`` aren't left out.
+    """
+    around_main: set[int] = set()
+    around_article: set[int] = set()
     article: list[str] = []
     outside: list[str] = []
     marked: list[bool] = []
     parts: list[str] = []
     shell, shell_depth = "", 0  # the element that text is being left out for
+    shell_at, by_name = 0, False
     main, main_depth = "", 0
 
     def end_block() -> None:
@@ -98,6 +122,13 @@ def blocks(page: str) -> tuple[list[str], list[str], list[bool]]:
             elif shell in OPEN_ENDED and closing and tag in BLOCKS or shell == "head" and tag == "body":
                 shell_depth = 0
             if shell_depth:
+                attributes = found[4] or found[7] or ""
+                if not closing and not main and (tag in ("article", "main") or "role" in attributes.lower()):
+                    part = _part(tag, attributes, False)
+                    if part == "main":
+                        around_main.add(shell_at)
+                    elif part == "article" and by_name:
+                        around_article.add(shell_at)
                 continue
             end_block()
             shell = ""
@@ -111,14 +142,19 @@ def blocks(page: str) -> tuple[list[str], list[str], list[bool]]:
                     main = ""
             continue
         part = _part(tag, found[4] or found[7] or "", bool(main))
-        if part == "shell":
+        if found.start() in wrappers:
+            part = "article" if tag == "article" else ""
+        if part in ("shell", "named"):
             end_block()
             shell, shell_depth = tag, 1
+            shell_at, by_name = found.start(), part == "named"
+            if by_name and tag == "article" and not main:
+                around_article.add(shell_at)
         elif tag == main:
             main_depth += 1
-        elif part == "article" and not main:
+        elif part and not main:
             end_block()
             main, main_depth = tag, 1
     parts.append(page[at:])
     end_block()
-    return article, outside, marked
+    return article, outside, marked, around_main, around_article
