@@ -170,6 +170,7 @@ def test_packed_pieces_give_back_the_tokenized_texts(spark):
 
     tokenizer = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
     texts = ["a \t\n\n foo  bar　x", None, "", "  lead", "trail  ", "don't  's", "\x85a \x85 b   q", "é è  ê\r\n\r\n z", "word " * 3000, "same", "same"]
+    texts += ["one<|endoftext|>two  <|endoftext|>\n\n<|endoftext|><|endoftext|> three", "<|endoftext|>", "<|endoftext |>"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     pieces = packing.pack(docs, os.path.join(folder, "byte_bpe_50k.tiktoken"), 256).toPandas()
     for i, text in enumerate(texts):

@@ -22,7 +22,7 @@ from pyspark.sql.types import LongType
 from tickflow.llm.running_totals import with_running_total
 from tickflow.llm.tables import store
 from tickflow.llm.text_arrays import LOWER, slices, span_hashes, words
-from tickflow.llm.token_pieces import PieceEncoder
+from tickflow.llm.token_pieces import PieceEncoder, added_tokens
 
 END = 1
 DIMENSIONS, BITS = 4, 15
@@ -76,13 +76,13 @@ def word_points(data: np.ndarray, at: np.ndarray) -> np.ndarray:
     return out
 
 
-def tokenized(docs: DataFrame, vocabulary: bytes) -> DataFrame:
+def tokenized(docs: DataFrame, vocabulary: bytes, added: dict[str, int]) -> DataFrame:
     """doc_id, place (of its row), curve, doc_tokens and ids (16-bit, little-endian, with the end id) per row of ``docs``."""
-    sent = docs.sparkSession.sparkContext.broadcast(vocabulary)
+    sent = docs.sparkSession.sparkContext.broadcast((vocabulary, added))
 
     @F.arrow_udf("curve long, doc_tokens long, ids binary")
     def tokens(text: pa.Array) -> pa.Array:
-        encoder = PieceEncoder.of(sent.value)
+        encoder = PieceEncoder.of(*sent.value)
         curve, ids = [], []
         for _, data, at in slices(text):
             curve.append(hilbert_keys(word_points(data, at)))
@@ -107,7 +107,7 @@ def pack(docs: DataFrame, vocabulary_file: str, length: int = 2048) -> DataFrame
     null or empty text has one token.  Rows that repeat a doc_id are packed
     as documents of their own.
     """
-    coded = store(tokenized(docs, Path(vocabulary_file).read_bytes()), "tokens")
+    coded = store(tokenized(docs, Path(vocabulary_file).read_bytes(), added_tokens(vocabulary_file)), "tokens")
     along = with_running_total(coded.select("curve", "doc_id", "place", "doc_tokens"), ["curve", "doc_id", "place"], "doc_tokens")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

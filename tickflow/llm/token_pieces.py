@@ -2,12 +2,16 @@
 
 Byte-level BPE never merges across the start of a run of white space.  A text
 therefore is cut there, and a piece such as `` word,`` that was met before is
-looked up instead of encoded again.
+looked up instead of encoded again.  Tokens added to a vocabulary, such as an
+end-of-text mark, stand for their literal text and are never split.
 """
 
 from __future__ import annotations
 
 import base64
+import json
+import re
+from pathlib import Path
 
 import numpy as np
 import tiktoken
@@ -25,17 +29,19 @@ _encoders: dict[int, PieceEncoder] = {}
 class PieceEncoder:
     """Encodes with the ranks of a ``.tiktoken`` vocabulary (base64 token, rank) of fewer than 65,536 tokens."""
 
-    def __init__(self, vocabulary: bytes):
+    def __init__(self, vocabulary: bytes, added: dict[str, int]):
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, vocabulary.splitlines())}
         self.bpe = tiktoken.Encoding("vocabulary", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self.added = added
+        self.marks = re.compile(f"({'|'.join(map(re.escape, sorted(added, key=len, reverse=True)))})") if added else None
         self.forget()
 
     @classmethod
-    def of(cls, vocabulary: bytes) -> PieceEncoder:
+    def of(cls, vocabulary: bytes, added: dict[str, int]) -> PieceEncoder:
         """One encoder per worker process and vocabulary, so tasks share what it has learned."""
-        key = hash(vocabulary)
+        key = hash((vocabulary, *added.items()))
         if key not in _encoders:
-            _encoders[key] = cls(vocabulary)
+            _encoders[key] = cls(vocabulary, added)
         return _encoders[key]
 
     def forget(self) -> None:
@@ -58,6 +64,12 @@ class PieceEncoder:
         tail = np.array([end], "<u2").tobytes()
         return [ids[a:b].tobytes() + tail for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist())]
 
+    def _ids(self, piece: str) -> list[int]:
+        if self.marks is None or not self.marks.search(piece):
+            return self.bpe.encode_ordinary(piece)
+        parts = self.marks.split(piece)  # every second one is an added token
+        return [x for k, part in enumerate(parts) for x in ([self.added[part]] if k % 2 else self.bpe.encode_ordinary(part))]
+
     def _learn(self, data: np.ndarray, pieces: np.ndarray, start: np.ndarray, stop: np.ndarray) -> None:
         new = ~np.isin(pieces, self.known, assume_unique=True)
         if len(self.known) + new.sum() > KEPT_PIECES:
@@ -66,7 +78,7 @@ class PieceEncoder:
         if not new.any():
             return
         whole = data.tobytes()
-        coded = [self.bpe.encode_ordinary(whole[a:b].decode()) for a, b in zip(start[new].tolist(), stop[new].tolist())]
+        coded = [self._ids(whole[a:b].decode()) for a, b in zip(start[new].tolist(), stop[new].tolist())]
         count = np.fromiter(map(len, coded), np.int64, len(coded))
         ids = np.fromiter((x for ids in coded for x in ids), np.uint16, int(count.sum()))
         known = np.concatenate([self.known, pieces[new]])
@@ -76,6 +88,16 @@ class PieceEncoder:
         self.known, self.ids = known[order], np.concatenate([self.ids, ids])
 
 
+def added_tokens(vocabulary_file: str) -> dict[str, int]:
+    """Ids of the tokens that the ``.json`` file beside a ``.tiktoken`` vocabulary adds to it; none without such a file."""
+    described = Path(vocabulary_file).with_suffix(".json")
+    tokens = json.loads(described.read_text("utf-8")).get("added_tokens") or [] if described.exists() else []
+    for token in tokens:
+        if re.search(r"\s", token["content"]) or token["single_word"] or token["lstrip"] or token["rstrip"]:
+            raise ValueError(f"Added token {token['content']!r} depends on the white space or words around it")
+    return {token["content"]: token["id"] for token in tokens}
+
+
 def piece_starts(data: np.ndarray, at: np.ndarray) -> np.ndarray:
     """Starts of the texts that aren't empty, and of runs of white space inside them.
 
