@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickflow.llm import (
+    hard_negatives,
     html_text,
     language_id,
     line_dedup,
@@ -21,7 +22,9 @@ from tickflow.llm import (
     shingle_join,
     source_mixing,
     suffix_tree_lm,
+    token_counts,
     topk_search,
+    whitening,
 )
 from tickflow.llm.tables import store, table
 
@@ -122,3 +125,22 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Main text of every page."""
     pages = html_text.main_text(table(spark, data_dir, "pages"))
     return pages.select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
+
+
+def mined_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hard negatives for the five nearest positives of every hundredth embedding; a seventh of the labels are moved on by one."""
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    vectors = table(spark, data_dir, "embeddings").select("vec_id", label.alias("label"), F.col("embedding").alias("vector"))
+    return hard_negatives.hard_negatives(vectors, F.col("vec_id") % 100 == 0)
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first eight whitened components of every embedding."""
+    found = whitening.whiten(table(spark, data_dir, "embeddings").select("vec_id", F.col("embedding").alias("vector")))
+    return found.withColumn("deviation", F.col("deviation").cast("long"))
+
+
+def counted_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bytes and tokens of every document, and whether it has more than 512 tokens."""
+    counts = token_counts.token_counts(table(spark, data_dir, "documents"), tokenizer_file())
+    return counts.withColumn("over_limit", F.col("n_tokens") > 512)
