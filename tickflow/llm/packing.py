@@ -22,7 +22,7 @@ from pyspark.sql.types import LongType
 from tickflow.llm.running_totals import with_running_total
 from tickflow.llm.tables import store
 from tickflow.llm.text_arrays import LOWER, slices, span_hashes, words
-from tickflow.llm.token_pieces import PieceEncoder, added_tokens
+from tickflow.llm.token_pieces import BytePairs, added_tokens
 
 END = 1
 DIMENSIONS, BITS = 4, 15
@@ -82,11 +82,10 @@ def tokenized(docs: DataFrame, vocabulary: bytes, added: dict[str, int]) -> Data
 
     @F.arrow_udf("curve long, doc_tokens long, ids binary")
     def tokens(text: pa.Array) -> pa.Array:
-        encoder = PieceEncoder.of(*sent.value)
-        curve, ids = [], []
-        for _, data, at in slices(text):
-            curve.append(hilbert_keys(word_points(data, at)))
-            ids.extend(encoder.encode(data, at, END))
+        encoder = BytePairs.of(*sent.value)
+        end = np.array([END], "<u2").tobytes()
+        curve = [hilbert_keys(word_points(data, at)) for _, data, at in slices(text)]
+        ids = [encoder.encode(x.as_py() or "").astype("<u2").tobytes() + end for x in text]
         return pa.StructArray.from_arrays(
             [
                 pa.array(np.concatenate(curve) if curve else np.zeros(0, np.int64)),

@@ -1,9 +1,7 @@
-"""Byte-level BPE of many texts, encoding each distinct piece of text once.
+"""Byte-level BPE of whole texts.
 
-Byte-level BPE never merges across the start of a run of white space.  A text
-therefore is cut there, and a piece such as `` word,`` that was met before is
-looked up instead of encoded again.  Tokens added to a vocabulary, such as an
-end-of-text mark, stand for their literal text and are never split.
+Tokens added to a vocabulary, such as an end-of-text mark, stand for their literal text and are
+never split.
 """
 
 from __future__ import annotations
@@ -16,17 +14,13 @@ from pathlib import Path
 import numpy as np
 import tiktoken
 
-from tickflow.llm.text_arrays import WHITE, span_hashes
-
 #: The split pattern of this family of vocabularies.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Pieces kept by a worker before it starts afresh; about 100 MB.
-KEPT_PIECES = 1_500_000
 
 #: The white space of ``\\s`` in the pattern, in runs too long for the pattern's matcher.
 LONG_SPACE = re.compile("([\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{9999,}(?=[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]|\\Z))")
 
-_encoders: dict[tuple, object] = {}
+_encoders: dict[int, BytePairs] = {}
 
 
 class BytePairs:
@@ -42,9 +36,9 @@ class BytePairs:
             self.sizes[rank] = len(token)
 
     @classmethod
-    def of(cls, vocabulary: bytes, added: dict[str, int]):
+    def of(cls, vocabulary: bytes, added: dict[str, int]) -> BytePairs:
         """One encoder per worker process and vocabulary."""
-        key = (cls, hash((vocabulary, *added.items())))
+        key = hash((vocabulary, *added.items()))
         if key not in _encoders:
             _encoders[key] = cls(vocabulary, added)
         return _encoders[key]
@@ -63,68 +57,6 @@ class BytePairs:
             return np.concatenate(found)
 
 
-class PieceEncoder:
-    """Encodes with the ranks of a ``.tiktoken`` vocabulary (base64 token, rank) of fewer than 65,536 tokens."""
-
-    def __init__(self, vocabulary: bytes, added: dict[str, int]):
-        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, vocabulary.splitlines())}
-        self.bpe = tiktoken.Encoding("vocabulary", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
-        self.added = added
-        self.marks = re.compile(f"({'|'.join(map(re.escape, sorted(added, key=len, reverse=True)))})") if added else None
-        self.forget()
-
-    @classmethod
-    def of(cls, vocabulary: bytes, added: dict[str, int]) -> PieceEncoder:
-        """One encoder per worker process and vocabulary, so tasks share what it has learned."""
-        key = hash((vocabulary, *added.items()))
-        if key not in _encoders:
-            _encoders[key] = cls(vocabulary, added)
-        return _encoders[key]
-
-    def forget(self) -> None:
-        self.known = np.zeros(0, np.uint64)  # sorted hashes of pieces
-        self.first = np.zeros(0, np.int64)  # where their ids begin in self.ids
-        self.count = np.zeros(0, np.int64)
-        self.ids = np.zeros(0, np.uint16)
-
-    def encode(self, data: np.ndarray, at: np.ndarray, end: int) -> list[bytes]:
-        """Ids of each text as 16-bit little-endian numbers, followed by ``end``."""
-        start = piece_starts(data, at)
-        stop = np.append(start[1:], len(data))
-        pieces, example, use = np.unique(span_hashes(data, start, stop), return_index=True, return_inverse=True)
-        self._learn(data, pieces, start[example], stop[example])
-        place = np.searchsorted(self.known, pieces)
-        first, count = self.first[place][use], self.count[place][use]
-        upto = np.concatenate([[0], np.cumsum(count)])
-        ids = self.ids[np.arange(upto[-1]) + np.repeat(first - upto[:-1], count)].astype("<u2", copy=False)
-        bounds = upto[np.searchsorted(start, at)]
-        tail = np.array([end], "<u2").tobytes()
-        return [ids[a:b].tobytes() + tail for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist())]
-
-    def _ids(self, piece: str) -> list[int]:
-        if self.marks is None or not self.marks.search(piece):
-            return self.bpe.encode_ordinary(piece)
-        parts = self.marks.split(piece)  # every second one is an added token
-        return [x for k, part in enumerate(parts) for x in ([self.added[part]] if k % 2 else self.bpe.encode_ordinary(part))]
-
-    def _learn(self, data: np.ndarray, pieces: np.ndarray, start: np.ndarray, stop: np.ndarray) -> None:
-        new = ~np.isin(pieces, self.known, assume_unique=True)
-        if len(self.known) + new.sum() > KEPT_PIECES:
-            self.forget()
-            new[:] = True
-        if not new.any():
-            return
-        whole = data.tobytes()
-        coded = [self._ids(whole[a:b].decode()) for a, b in zip(start[new].tolist(), stop[new].tolist())]
-        count = np.fromiter(map(len, coded), np.int64, len(coded))
-        ids = np.fromiter((x for ids in coded for x in ids), np.uint16, int(count.sum()))
-        known = np.concatenate([self.known, pieces[new]])
-        order = np.argsort(known, kind="stable")
-        self.first = np.concatenate([self.first, len(self.ids) + np.cumsum(count) - count])[order]
-        self.count = np.concatenate([self.count, count])[order]
-        self.known, self.ids = known[order], np.concatenate([self.ids, ids])
-
-
 def added_tokens(vocabulary_file: str) -> dict[str, int]:
     """Ids of the tokens that the ``.json`` file beside a ``.tiktoken`` vocabulary adds to it; none without such a file."""
     described = Path(vocabulary_file).with_suffix(".json")
@@ -134,19 +66,3 @@ def added_tokens(vocabulary_file: str) -> dict[str, int]:
             raise ValueError(f"Added token {token['content']!r} depends on the white space or words around it")
     return {token["content"]: token["id"] for token in tokens}
 
-
-def piece_starts(data: np.ndarray, at: np.ndarray) -> np.ndarray:
-    """Starts of the texts that aren't empty, and of runs of white space inside them.
-
-    Only ASCII white space after a character that surely isn't white space
-    counts; after U+0085, U+00A0 and three-byte characters led by E1 to E3,
-    among which the other white-space characters are, there is no cut.
-    """
-    white = WHITE[data]
-    begins = np.zeros(len(data), bool)
-    begins[1:] = white[1:] & ~white[:-1]
-    wide = np.flatnonzero(begins[1:] & (data[:-1] >= 0x80)) + 1
-    two, three = data[np.maximum(wide - 2, 0)], data[np.maximum(wide - 3, 0)]
-    begins[wide[(two == 0xC2) | (three >= 0xE1) & (three <= 0xE3)]] = False
-    begins[at[:-1][np.diff(at) > 0]] = True
-    return np.flatnonzero(begins)
