@@ -39,8 +39,8 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
     """Documents as often as the mix of the sources takes them."""
     mix = source_mixing.mix_sources(store(sized_documents(docs, data_dir), "sizes"))
     times = mix.groupBy(F.col("doc_id").alias("taken_id")).agg(F.max("times").cast("int").alias("times")).where("times > 0")
-    taken = docs.join(times, F.col("doc_id").eqNullSafe(F.col("taken_id")))
-    return taken.withColumn("times", F.explode(F.sequence(F.lit(1), F.col("times")))).select(*docs.columns)
+    taken = docs.select(F.struct("*").alias("doc")).join(times, F.col("doc.doc_id").eqNullSafe(F.col("taken_id")))
+    return taken.select("doc", F.explode(F.sequence(F.lit(1), F.col("times")))).select("doc.*")
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

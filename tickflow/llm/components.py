@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickflow.llm.tables import store
+from tickflow.llm.tables import store, stored_result
 
 
 TASK_EDGES = 100_000
@@ -53,6 +53,7 @@ def _is_settled(tree: DataFrame) -> bool:
     return tree.join(tree.select(F.col("root").alias("other")), F.col("node") == F.col("other"), "left_semi").isEmpty()
 
 
+@stored_result
 def connected_components(edges: DataFrame) -> DataFrame:
     """node and root, the smallest id it is connected with, for every node of ``edges`` (a, b) that isn't a root."""
     tree, whole = _joined(edges.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root")).where("node > root"))

@@ -17,13 +17,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickflow.llm.linking import linked_components
-from tickflow.llm.tables import store
+from tickflow.llm.tables import store, stored_result
 from tickflow.llm.text_arrays import mix, powers, slices, span_hashes, words
 
 SHINGLE = 8  # characters
 BANDS, ROWS = 10, 5  # a pair with index 0.8 shares a band with probability 0.98
+BINS = BANDS * ROWS
 SKETCH = 16  # 64-bit numbers
-_FACTORS = np.random.default_rng(11).integers(0, 1 << 31, BANDS * ROWS, np.uint32) * np.uint32(2) + np.uint32(1)
+#: For each bin, the order in which others are tried if it is empty.
+_OTHERS = np.random.default_rng(11).permuted(np.tile(np.arange(BINS), (BINS, 1)), axis=1)
 
 
 def lines_of(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -57,15 +59,36 @@ def character_shingles(data: np.ndarray, start: np.ndarray, end: np.ndarray) ->
 def distinct_shingles(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """As ``character_shingles``, sorted and without repetitions."""
     runs, first = character_shingles(data, start, end)
-    both = np.unique(np.repeat(np.arange(len(start), dtype=np.uint64), np.diff(first)) << np.uint64(32) | runs)
+    both = np.repeat(np.arange(len(start), dtype=np.uint64) << np.uint64(32), np.diff(first)) | runs
+    both.sort()
+    new = np.ones(len(both), bool)
+    np.not_equal(both[1:], both[:-1], out=new[1:])
+    both = both[new]
     return both.astype(np.uint32), np.searchsorted(both, np.arange(len(start) + 1, dtype=np.uint64) << np.uint64(32))
 
 
-def signatures(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Band keys, number of shingles and sketch of each line.
+def smallest_in_bins(runs: np.ndarray, line: np.ndarray, lines: int) -> np.ndarray:
+    """MinHash signatures by one permutation: the smallest shingle in each of ``BINS`` ranges of the hash.
 
-    A band's key comes from the smallest shingles under ``ROWS`` hash functions.
+    ``runs`` is sorted within each line.  An empty bin takes the value of the first filled one in an order of its own,
+    so two signatures agree in a bin as often as the lines' shingles do.
     """
+    cell = line * BINS + (runs.astype(np.uint64) * np.uint64(BINS) >> np.uint64(32)).astype(np.int64)
+    new = np.ones(len(cell), bool)
+    np.not_equal(cell[1:], cell[:-1], out=new[1:])
+    found = np.zeros(lines * BINS, np.uint64)
+    found[cell[new]] = runs[new].astype(np.uint64) + np.uint64(1)
+    found = found.reshape(lines, BINS)
+    filled, out = found > 0, found.copy()
+    for b in range(BINS):
+        row = np.flatnonzero(~filled[:, b])
+        if len(row):
+            out[row, b] = found[row, _OTHERS[b][filled[row][:, _OTHERS[b]].argmax(axis=1)]]
+    return out
+
+
+def signatures(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Band keys, number of shingles and sketch of each line.  A band's key comes from ``ROWS`` bins of the signature."""
     keys = np.zeros((len(start), BANDS), np.uint64)
     sizes = np.zeros(len(start), np.int32)
     sketches = np.zeros((len(start), SKETCH), np.int64)
@@ -74,12 +97,13 @@ def signatures(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np
         a, b = start[some], end[some]
         runs, first = distinct_shingles(data[a[0] : b[-1]], a - a[0], b - a[0])
         sizes[some] = np.diff(first)
-        bits = np.repeat(np.arange(len(a)) * 64 * SKETCH, np.diff(first)) + (runs & np.uint32(64 * SKETCH - 1))
+        line = np.repeat(np.arange(len(a)), np.diff(first))
+        bits = line * 64 * SKETCH + (runs & np.uint32(64 * SKETCH - 1))
         odd = (np.bincount(bits, minlength=len(a) * 64 * SKETCH) & 1).astype(np.uint8)
         sketches[some] = np.packbits(odd).view(np.int64).reshape(-1, SKETCH)
-        for k, factor in enumerate(_FACTORS):
-            smallest = np.minimum.reduceat(runs * factor, first[:-1]).astype(np.uint64)
-            keys[some, k // ROWS] = mix(keys[some, k // ROWS] + smallest + np.uint64(k // ROWS + 1))
+        smallest = smallest_in_bins(runs, line, len(a))
+        for k in range(BINS):
+            keys[some, k // ROWS] = mix(keys[some, k // ROWS] + smallest[:, k] + np.uint64(k // ROWS + 1))
     return keys, sizes, sketches
 
 
@@ -146,14 +170,9 @@ def _alike(one: pa.Array, other: pa.Array) -> pa.Array:
     return pa.array(out, pa.bool_())
 
 
-def without_repeated_lines(docs: DataFrame) -> DataFrame:
-    """``docs`` with repeated lines taken out of ``text``; the last column, ``removed_lines``, lists their numbers.
-
-    Lines are cut at line feeds and counted from 0.  Of lines that are alike, the one with
-    the smallest (doc_id, number) stays.  Blank lines always stay,
-    and a null text stays null.  A document whose lines all repeat others becomes empty.
-    Rows that repeat both doc_id and text are treated alike.
-    """
+@stored_result
+def repeated_lines(docs: DataFrame) -> DataFrame:
+    """row (hash of doc_id and text) and removed: the numbers of lines that are like an earlier one, for all texts with such lines."""
     name = F.xxhash64("doc_id", "text")
     indexed = F.arrow_udf(_indexed, "hashes array<long>, numbers array<int>, fresh array<struct<id: long, n: int, keys: array<long>, sketch: array<long>>>")
     alike, shingle_sets = F.arrow_udf(_alike, "boolean"), F.arrow_udf(_shingle_sets, "binary")
@@ -185,10 +204,22 @@ def without_repeated_lines(docs: DataFrame) -> DataFrame:
     named = lines.join(groups, F.col("line") == F.col("node"), "left").select("doc_id", "row", "number", F.coalesce("root", "line").alias("component"))
     place = F.struct("doc_id", "number")
     first = named.groupBy("component").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    repeated = named.join(first, "component").where(place != F.col("first")).groupBy(F.col("row").alias("of")).agg(F.collect_set("number").alias("removed"))
-    removed = F.sort_array(F.coalesce("removed", F.array().cast("array<int>")))
-    cut = F.split("text", "\n", -1)
+    return named.join(first, "component").where(place != F.col("first")).groupBy("row").agg(F.sort_array(F.collect_set("number")).alias("removed"))
+
+
+def without_repeated_lines(docs: DataFrame) -> DataFrame:
+    """``docs`` with repeated lines taken out of ``text``; the last column, ``removed_lines``, lists their numbers.
+
+    Lines are cut at line feeds and counted from 0.  Of lines that are alike, the one with
+    the smallest (doc_id, number) stays.  Blank lines always stay,
+    and a null text stays null.  A document whose lines all repeat others becomes empty.
+    Rows that repeat both doc_id and text are treated alike.  Further columns pass through, whatever their names.
+    """
+    repeated = repeated_lines(docs.select("doc_id", "text"))
+    cut = F.split("doc.text", "\n", -1)
     kept = F.array_except(F.sequence(F.lit(0), F.size(cut) - 1), F.col("removed"))
-    text = F.when(F.col("removed").isNull(), F.col("text")).otherwise(F.array_join(F.transform(kept, lambda i: F.get(cut, i)), "\n"))
-    own = [text.alias(c) if c == "text" else F.col(f"d.`{c}`") for c in docs.columns]
-    return docs.alias("d").join(repeated, name == F.col("of"), "left").select(*own, removed.alias("removed_lines"))
+    text = F.when(F.col("removed").isNull(), F.col("doc.text")).otherwise(F.array_join(F.transform(kept, lambda i: F.get(cut, i)), "\n"))
+    own = [text.alias(c) if c == "text" else F.col("doc")[c].alias(c) for c in docs.columns if c != "removed_lines"]
+    rows = docs.select(F.xxhash64("doc_id", "text").alias("of"), F.struct("*").alias("doc"))
+    removed = F.coalesce("removed", F.array().cast("array<int>")).alias("removed_lines")
+    return rows.join(repeated, F.col("of") == F.col("row"), "left").select(*own, removed)

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickflow.llm.components import connected_components
-from tickflow.llm.tables import store
+from tickflow.llm.tables import store, stored_result
 
 GROUP = 16  # items tested with one another in a round
 
@@ -44,6 +44,7 @@ def _pairs(apart: DataFrame, possible: str, group: Column) -> DataFrame:
     return both.select(F.least("id_x", "id_y").alias("a"), F.greatest("id_x", "id_y").alias("b")).distinct()
 
 
+@stored_result
 def linked_components(index: DataFrame, items: DataFrame, similar: Callable[[DataFrame], DataFrame], possible: str) -> DataFrame:
     """node and root for every item that is linked with a smaller one.
 

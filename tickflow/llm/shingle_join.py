@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickflow.llm.linking import linked_components
-from tickflow.llm.tables import store
+from tickflow.llm.tables import store, stored_result
 from tickflow.llm.text_arrays import mix, shingles, slices
 
 PAIRED = 100
@@ -94,6 +94,7 @@ def index_keys(tokens: np.ndarray, rank: np.ndarray, percent: int) -> tuple[np.n
     return np.concatenate(keys), np.concatenate(room), len(rare)
 
 
+@stored_result
 def similar_groups(docs: DataFrame, width: int = 4, percent: int = 85) -> DataFrame:
     """doc_id, n_shingles and component_id of every row of ``docs`` (doc_id, text).
 
