@@ -232,14 +232,15 @@ def batch_averages(trades: DataFrame, interval_ms: int = 10_000) -> DataFrame:
     return stats_rows(agg, F.col("b") + interval_ms)
 
 
-def stats_rows(averages: DataFrame, end_ms: Column) -> DataFrame:
-    """Averages (symbol, avg_price, avg_volume) to stats cells stamped with an epoch-ms interval end."""
+def stats_rows(averages: DataFrame, end_ms: Column, *more: str) -> DataFrame:
+    """Averages (symbol, avg_price, avg_volume) to stats cells stamped with an epoch-ms interval end; columns named in ``more`` pass through."""
     stamp = F.date_format(F.timestamp_millis(end_ms), C.STAMP_FORMAT)
     return averages.select(
         C.row_key(F.col("symbol"), stamp).alias("rowkey"),
         C.double_text(F.col("avg_price")).alias("totalPrice"),
         C.double_text(F.col("avg_volume")).alias("totalVolume"),
         stamp.alias("timeStamp"),
+        *more,
     )
 
 

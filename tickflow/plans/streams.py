@@ -14,8 +14,10 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tickflow.functions.cells import measure
 from tickflow.operators import aggregates as A
 from tickflow.operators.stats import stats_latest
 from tickflow.operators.trades import parse_trades, trade_messages_only
@@ -26,7 +28,7 @@ from tickflow.session import disk_backed_state_settings, fresh_folder, session_s
 from tickflow.sources import keyed_store, stats_store
 from tickflow.sources.topic import TopicSource, read_stream
 from tickflow.streaming import jobs
-from tickflow.tables import CATALOG_PREFIX, TOPIC_RECORD_SCHEMA
+from tickflow.tables import CATALOG_PREFIX, TOPIC_RECORD_SCHEMA, read_table, table_path
 
 RUN_TO_END = {"availableNow": True}
 
@@ -38,20 +40,24 @@ NO_EMPTY_BATCHES = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
 
 
 def topic_replay(data_dir: str, min_partitions: int | None = None) -> TopicSource:
-    """The topic table of a data folder as a replayable stream source."""
-    return TopicSource(
-        kind="files", folder=data_dir, glob="tick_messages.parquet", start="earliest", min_partitions=min_partitions
-    )
+    """The topic table of a data folder, one file or a folder of files, as a replayable stream source."""
+    # As a pattern, the path may name either; a plain path would have to be a folder.
+    table = table_path(data_dir, "{tick_messages}")
+    return TopicSource(kind="files", folder=table, glob="*", start="earliest", min_partitions=min_partitions)
 
 
 def _replay(
     spark: SparkSession, data_dir: str, start: Callable[[DataFrame], StreamingQuery], update_mode: bool = False
 ) -> None:
     """Start a job on the replayed topic with replay-only settings and wait for it to finish."""
-    prepare(spark)
     if data_dir.startswith(CATALOG_PREFIX):
         raise ValueError("streaming replays read the topic's record files; pass a data folder, not a catalog")
-    stream = read_stream(spark, topic_replay(data_dir, spark.sparkContext.defaultParallelism))
+    _run(spark, topic_replay(data_dir, spark.sparkContext.defaultParallelism), start, update_mode)
+
+
+def _run(spark: SparkSession, source: TopicSource, start: Callable[[DataFrame], StreamingQuery], update_mode: bool = False) -> None:
+    prepare(spark)
+    stream = read_stream(spark, source)
     settings = disk_backed_state_settings(spark)
     if update_mode:
         # An update-mode query has written every row once its data batches are done.
@@ -78,6 +84,32 @@ def stream_batch_averages(spark: SparkSession, data_dir: str) -> DataFrame:
     return stats_latest(stats_store.read_puts(spark, table)).select("rowkey", "totalPrice", "totalVolume", "timeStamp")
 
 
+def streamed_stats_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the small files of the streamed stats table between two runs of the stream, and return its visible rows.
+
+    The first run ends with the first half of the records; the second one resumes from its checkpoint.
+    """
+    root = fresh_folder(spark, "streamed_stats_compaction")
+    table = root + "/stats"
+    halves = F.pmod(F.xxhash64("partition", "offset"), F.lit(2))
+    for half in range(2):
+        table_records = read_table(spark, data_dir, "tick_messages").where(halves == half)
+        table_records.write.mode("append").parquet(root + "/topic")
+        source = TopicSource(kind="files", folder=root + "/topic", max_files_per_trigger=2)
+        _run(spark, source, lambda s: jobs.stream_batch_averages(s, table, root + "/checkpoint", trigger=RUN_TO_END))
+        jobs.compact_streamed_stats(spark, table)
+    rows = stats_latest(stats_store.read_puts(spark, table))
+    return rows.select("rowkey", measure(F.col("totalPrice")).alias("totalprice"), measure(F.col("totalVolume")).alias("totalvolume"), "timeStamp")
+
+
+def price_alert_stream(spark: SparkSession, data_dir: str, threshold: float = 0.02) -> DataFrame:
+    """Alerts on active watchlist symbols whose average price jumps from one 10-second batch to their next."""
+    table = fresh_folder(spark, "price_alerts")
+    watchlist = read_table(spark, data_dir, "watchlist")
+    _replay(spark, data_dir, lambda s: jobs.price_alert_stream(s, watchlist, table + "/alerts", table + "/checkpoint", threshold, trigger=RUN_TO_END))
+    return jobs.price_alerts(spark, table + "/alerts", threshold)
+
+
 def trade_landing_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trades streamed exactly once into a Parquet folder partitioned by trade date."""
     root = fresh_folder(spark, "trade_landing")

@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickflow.operators.stats import merge_puts
+from tickflow.sources.files import path_exists
+from tickflow.sources.partials import PartialTable
 from tickflow.tables import STATS_PUT_SCHEMA
 
 # Hash buckets of the keyed table: a merge rewrites only the buckets its new puts touch.
@@ -59,11 +61,21 @@ def drop_table(spark: SparkSession, name: str) -> None:
 
 def ensure_table(spark: SparkSession, path: str) -> None:
     """Create an empty stats table at ``path`` when none exists there yet."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hpath):
-        spark.createDataFrame([], STATS_PUT_SCHEMA).write.mode("ignore").parquet(path + "/batch=init")
+    if not path_exists(spark, path):
+        spark.createDataFrame([], STATS_PUT_SCHEMA).write.mode("ignore").parquet(path + "/day=1970-01-01/part=000000000000")
+
+
+def streamed_puts(path: str) -> PartialTable:
+    """The stats table as a stream writes it: puts by day, of which the newest one for a key counts."""
+    newest = {c: f"max_by({c}, cell_ts)" for c in ("totalPrice", "totalVolume", "timeStamp")}
+    return PartialTable(path, ("rowkey",), STATS_DDL_COLUMNS, newest | {"cell_ts": "max(cell_ts)"})
+
+
+def interval_sums(path: str) -> PartialTable:
+    """Sums and counts per arrival interval and symbol, kept next to the stats table at ``path``."""
+    columns = {"price": "double", "n_price": "long", "volume": "double", "n_volume": "long"}
+    schema = ", ".join(["interval_end timestamp, symbol string", *(f"{c} {kind}" for c, kind in columns.items())])
+    return PartialTable(path.rstrip("/") + "_sums", ("interval_end", "symbol"), schema, {c: f"sum({c})" for c in columns})
 
 
 def read_puts(spark: SparkSession, path: str) -> DataFrame:

@@ -12,9 +12,7 @@ computed once.
 
 from __future__ import annotations
 
-import time
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -26,6 +24,7 @@ from tickflow.operators.feed_quality import route_messages
 from tickflow.operators.stats import stats_rows
 from tickflow.operators.trades import parse_trades, trade_messages_only, watched_trades
 from tickflow.sources import keyed_store, stats_store
+from tickflow.sources.partials import PartialTable
 from tickflow.sources.topic import PublishTarget, decoded
 
 
@@ -35,6 +34,15 @@ def _start(writer, trigger: dict | None):
     return writer.trigger(**trigger).start()
 
 
+def interval_sums_of(trades: DataFrame, interval: str) -> DataFrame:
+    """Price and volume sums and counts per arrival interval and symbol, with the UTC day of the interval's end."""
+    end = F.window("arrival", interval).getField("end").alias("interval_end")
+    sums = trades.groupBy(end, "symbol").agg(
+        F.sum("price").alias("price"), F.count("price").alias("n_price"), F.sum("volume").alias("volume"), F.count("volume").alias("n_volume")
+    )
+    return sums.withColumn("day", F.to_date("interval_end"))
+
+
 def stream_batch_averages(
     records: DataFrame,
     table_path: str,
@@ -42,53 +50,131 @@ def stream_batch_averages(
     interval: str = "10 seconds",
     trigger: dict | None = None,
     table_name: str | None = None,
+    statistic: str = "average",
+    compact_every: int = 360,
 ) -> StreamingQuery:
     """Average price and volume per symbol per arrival interval, written as string cells into the stats table.
 
     A batch is the set of records whose arrival time falls in one interval
     [k*interval, (k+1)*interval).  Each micro-batch stores its sums and counts
-    per interval and symbol next to the table (``<table_path>_sums``), then adds
-    up all stored sums of the intervals it touched and writes their averages as
-    puts into its own folder of the stats table.  So records may come in any
-    order and any time late, and no state is held.  Replaying a batch rewrites
-    its folders, and readers resolve the newest put per key.  The table is
-    created (and, with ``table_name``, registered in the catalog) if absent
+    per interval and symbol next to the table, then adds up all stored sums of the
+    intervals it touched and writes their averages as puts into the stats table.
+    So records may come in any order and any time late, and no state is held.
+    Replaying a batch rewrites what it wrote, and readers take the newest put per key.
+    A put's version is the number of its micro-batch, so a table belongs to one checkpoint.
+    With ``statistic='total'`` the cells hold the sums instead of the averages.
+
+    The small files of the days at hand are merged every ``compact_every`` micro-batches (0: never).
+    The table is created (and, with ``table_name``, registered in the catalog) if absent
     before the first batch; batches without trades put nothing into it.
     """
+    if statistic not in ("average", "total"):
+        raise ValueError(f"unknown statistic {statistic!r}")
     trades = parse_trades(records, "compat").select("arrival", "symbol", "price", "volume")
     # The table exists from the start, so a batch with records but no trades finds it and writes nothing.
     spark = records.sparkSession
     stats_store.ensure_table(spark, table_path)
     if table_name:
         stats_store.create_table_if_absent(spark, table_name, table_path)
-    sums_root = table_path.rstrip("/") + "_sums"
-    key = ["interval_end", "symbol"]
+    sums, puts = stats_store.interval_sums(table_path), stats_store.streamed_puts(table_path)
+
+    def value(measure: str):
+        return F.col(measure) if statistic == "total" else F.try_divide(measure, f"n_{measure}")
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        sums = batch.groupBy(F.window("arrival", interval).getField("end").alias("interval_end"), "symbol").agg(
-            F.sum("price").alias("price"), F.count("price").alias("n_price"), F.sum("volume").alias("volume"), F.count("volume").alias("n_volume")
-        )
-        keyed_store.write_batch(sums, sums_root, batch_id)
-        own = batch.sparkSession.read.schema(sums.schema).parquet(keyed_store.batch_folder(sums_root, batch_id))
-        first, last = own.agg(F.min("interval_end"), F.max("interval_end")).first()
-        if first is None:
+        session = batch.sparkSession
+        days = sums.add(interval_sums_of(batch, interval), batch_id)
+        if not days:
             return
-        stored = batch.sparkSession.read.parquet(sums_root).where(F.col("interval_end").between(first, last))
-        averages = stored.join(own.select(*key), key, "left_semi").groupBy(*key).agg(
-            F.try_divide(F.sum("price"), F.sum("n_price")).alias("avg_price"),
-            F.try_divide(F.sum("volume"), F.sum("n_volume")).alias("avg_volume"),
-        )
-        version = int(time.time() * 1000)
-        puts = stats_rows(averages, F.unix_millis("interval_end")).withColumn("cell_ts", F.lit(version).cast("bigint"))
-        stats_store.write_puts(puts, table_path, batch_id)
+        touched = sums.batch(session, days, batch_id).select("interval_end", "symbol")
+        totals = sums.read(session, days).join(touched, ["interval_end", "symbol"], "left_semi")
+        cells = totals.select("day", "interval_end", "symbol", value("price").alias("avg_price"), value("volume").alias("avg_volume"))
+        rows = stats_rows(cells, F.unix_millis("interval_end"), "day").withColumn("cell_ts", F.lit(batch_id).cast("bigint"))
+        puts.add(rows, batch_id)
+        if compact_every and batch_id % compact_every == compact_every - 1:
+            sums.compact(session, days)
+            puts.compact(session, days)
         if table_name:
             # The stream runs in a copy of the starting session; refresh the starting session's
-            # view of the table so its readers see the new batch folder.
+            # view of the table so its readers see the new files.
             spark.catalog.refreshTable(table_name)
 
     return _start(trades.writeStream.option("checkpointLocation", checkpoint).foreachBatch(upsert), trigger)
 
 
+def compact_streamed_stats(spark: SparkSession, table_path: str) -> None:
+    """Merge the small files that ``stream_batch_averages`` left, between two runs of the stream.
+
+    Readers see the same rows before, during and after it.
+    """
+    stats_store.interval_sums(table_path).compact(spark)
+    stats_store.streamed_puts(table_path).compact(spark)
+
+
+def price_alert_stream(
+    records: DataFrame,
+    watchlist: DataFrame,
+    table_path: str,
+    checkpoint: str,
+    threshold: float = 0.02,
+    interval: str = "10 seconds",
+    trigger: dict | None = None,
+    compact_every: int = 360,
+) -> StreamingQuery:
+    """Alerts on watched symbols whose average price jumps from one arrival interval to their next.
+
+    A late record changes an average, and with it the alerts of its own interval and of the next one.  So
+    a micro-batch finds all alerts of the symbols and days it touched anew, from stored sums,
+    and writes them as one row per symbol and day, which replaces the earlier row.  The row also keeps the day's first and last average;
+    :func:`price_alerts` compares them across days.
+    """
+    trades = watched_trades(parse_trades(records, "compat"), watchlist).select("arrival", "symbol", "price", "volume")
+    sums, alerts = stats_store.interval_sums(table_path), daily_alerts(table_path)
+
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        days = sums.add(interval_sums_of(batch, interval), batch_id)
+        if not days:
+            return
+        touched = sums.batch(session, days, batch_id).select("day", "symbol").distinct()
+        totals = sums.read(session, days).join(touched, ["day", "symbol"], "left_semi")
+        averages = totals.select("day", "symbol", F.col("interval_end").alias("batch_end"), F.try_divide("price", "n_price").alias("avg_price"))
+        before = F.lag("avg_price").over(Window.partitionBy("day", "symbol").orderBy("batch_end"))
+        jumps = with_jump(averages.withColumn("prev_price", before), threshold)
+        point = F.struct("batch_end", "avg_price")
+        alert = F.when(F.col("jump"), F.struct("batch_end", "avg_price", "prev_price", "change"))
+        rows = jumps.groupBy("day", "symbol").agg(F.min(point).alias("first"), F.max(point).alias("last"), F.collect_list(alert).alias("alerts"))
+        alerts.add(rows.withColumn("version", F.lit(batch_id).cast("bigint")), batch_id)
+        if compact_every and batch_id % compact_every == compact_every - 1:
+            sums.compact(session, days)
+            alerts.compact(session, days)
+
+    return _start(trades.writeStream.option("checkpointLocation", checkpoint).foreachBatch(upsert), trigger)
+
+
+def with_jump(averages: DataFrame, threshold: float) -> DataFrame:
+    """Relative ``change`` from prev_price to avg_price, and whether it is a ``jump`` above the threshold."""
+    change = F.try_divide(F.col("avg_price") - F.col("prev_price"), F.col("prev_price"))
+    return averages.withColumn("change", change).withColumn("jump", F.coalesce((F.abs("change") > threshold) & ~F.isnan("change"), F.lit(False)))
+
+
+def daily_alerts(path: str) -> PartialTable:
+    """The table that ``price_alert_stream`` keeps: alerts per symbol and day, of which the newest row counts."""
+    columns = {"first": "struct<batch_end: timestamp, avg_price: double>", "last": "struct<batch_end: timestamp, avg_price: double>"}
+    columns["alerts"] = "array<struct<batch_end: timestamp, avg_price: double, prev_price: double, change: double>>"
+    schema = ", ".join(["symbol string", *(f"{c} {kind}" for c, kind in columns.items()), "version bigint"])
+    return PartialTable(path, ("symbol",), schema, {c: f"max_by({c}, version)" for c in columns} | {"version": "max(version)"})
+
+
+def price_alerts(spark: SparkSession, table_path: str, threshold: float = 0.02) -> DataFrame:
+    """All alerts raised so far and not taken back: symbol, batch_end, avg_price, prev_price and change."""
+    daily = daily_alerts(table_path).read(spark)
+    inside = daily.select("symbol", F.inline("alerts"))
+    before = F.lag("last.avg_price").over(Window.partitionBy("symbol").orderBy("day"))
+    across = with_jump(daily.select("symbol", "first.batch_end", "first.avg_price", before.alias("prev_price")), threshold)
+    return inside.unionByName(across.where("jump").drop("jump"))
+
+
 def trade_landing_stream(records: DataFrame, folder: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Flatten trade messages and append them to a Parquet folder partitioned by trade_date, exactly once."""
     trades = parse_trades(records, "compat").select(
