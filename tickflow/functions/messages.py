@@ -38,6 +38,15 @@ def decode_utf8(binary: Column) -> Column:
     return F.call_function("make_valid_utf8", binary.cast("string"))
 
 
+def once(value: Column) -> Column:
+    """A generator that gives ``value`` in one row.
+
+    Spark copies a column's expression into every filter and projection that uses it, so a message would
+    be parsed for each; it never copies across a generator.
+    """
+    return F.explode(F.array(value))
+
+
 def parse_json(text: Column) -> Column:
     """Text to VARIANT, null for anything that is not valid JSON."""
     return F.call_function("try_parse_json", text)
@@ -119,8 +128,8 @@ def compat_long(x: Column) -> Column:
 
 
 # Text accepted as a decimal number / an integer by the strict rules.
-DECIMAL_TEXT = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
-INTEGER_TEXT = r"^\s*[+-]?[0-9]+\s*$"
+DECIMAL_TEXT = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*\z"
+INTEGER_TEXT = r"^\s*[+-]?[0-9]+\s*\z"
 
 
 def _kind(x: Column) -> Column:
@@ -195,3 +204,9 @@ def encode_trade_message(trades: Column) -> Column:
         ),
     )
     return F.to_json(F.struct(F.lit("trade").alias("type"), data.alias("data")))
+
+
+def readable_elements(data: Column) -> Column:
+    """The elements that the strict rules keep, with their fields as they were sent."""
+    kept = F.filter(F.transform(element_structs(data), with_kinds), strict_struct_ok)
+    return F.transform(kept, lambda y: y["e"])

@@ -22,23 +22,14 @@ def message_schema_census(records: DataFrame) -> DataFrame:
     inside a ``data`` array.  Members are exploded from VARIANT maps and
     counted with a partially aggregated group-by.
     """
-    msgs = records.select(M.as_object(M.parse_json(M.decode_utf8(F.col("value")))).alias("obj")).where(
-        F.col("obj").isNotNull()
-    )
-    top = msgs.select(F.explode("obj").alias("member", "mv"))
-    message_level = top.select(F.lit("message").alias("level"), "member", M.json_kind(F.col("mv")).alias("json_type"))
-    arrays = msgs.select(
-        F.call_function("try_variant_get", F.col("obj")["data"], F.lit("$"), F.lit("array<variant>")).alias("arr")
-    ).where(F.col("arr").isNotNull())
-    elements = arrays.select(
-        F.explode(F.transform("arr", lambda e: M.as_object(e))).alias("eobj")
-    ).where(F.col("eobj").isNotNull())
-    element_level = elements.select(
-        F.lit("element").alias("level"),
-        F.explode("eobj").alias("member", "ev"),
-    ).select("level", "member", M.json_kind(F.col("ev")).alias("json_type"))
-    both = message_level.unionByName(element_level)
-    return both.groupBy("level", "member", "json_type").agg(F.count(F.lit(1)).alias("n"))
+    obj = M.as_object(M.parse_json(M.decode_utf8(F.col("value"))))
+    msgs = records.select(M.once(obj).alias("obj")).where("obj IS NOT NULL")
+    inner = F.call_function("try_variant_get", F.col("obj")["data"], F.lit("$"), F.lit("array<variant>"))
+    elements = F.transform(F.coalesce(inner, F.array().cast("array<variant>")), lambda e: F.struct(F.lit("element").alias("level"), M.as_object(e).alias("of")))
+    objects = F.concat(F.array(F.struct(F.lit("message").alias("level"), F.col("obj").alias("of"))), elements)
+    members = msgs.select(F.explode(objects).alias("o")).select("o.level", F.explode("o.of").alias("member", "value"))
+    typed = members.select("level", "member", M.json_kind(F.col("value")).alias("json_type"))
+    return typed.groupBy("level", "member", "json_type").agg(F.count(F.lit(1)).alias("n"))
 
 
 def quarantine_reason(records: DataFrame) -> DataFrame:
@@ -56,7 +47,7 @@ def quarantine_reason(records: DataFrame) -> DataFrame:
 def _tagged(records: DataFrame) -> DataFrame:
     """Parse once and attach the quarantine reason (the parsed message is kept for routing)."""
     text = M.decode_utf8(F.col("value"))
-    parsed = records.select("*", text.alias("text")).withColumn("msg", M.parse_json(F.col("text")))
+    parsed = records.select("*", M.once(F.struct(text.alias("text"), M.parse_json(text).alias("msg"))).alias("read")).select(*records.columns, "read.text", "read.msg")
     obj = M.as_object(F.col("msg"))
     mtype = M.message_type(F.col("msg"))
     data = M.data_array(F.col("msg"))
@@ -69,7 +60,7 @@ def _tagged(records: DataFrame) -> DataFrame:
         .when((mtype == "trade") & (data.isNull() | (F.size(data) == 0)), F.lit("bad_data"))
         .when((mtype == "trade") & bad_element, F.lit("bad_element"))
     )
-    return parsed.withColumn("reason", reason)
+    return parsed.select("*", M.once(reason).alias("reason"))
 
 
 def route_messages(records: DataFrame) -> DataFrame:
@@ -95,6 +86,20 @@ def quarantined(routed: DataFrame) -> DataFrame:
     return routed.where(F.col("route") == "quarantine").select("partition", "offset", "reason", F.col("text").alias("value"))
 
 
+def repaired_messages(quarantine: DataFrame) -> DataFrame:
+    """partition, offset, n_trades and value: a clean message with the readable trades of each quarantined record.
+
+    Readable are the elements that the strict rules keep, whatever the case of the message's ``type``.  Their
+    fields are passed on as they were sent, so they read the same.  Records without such an element give no row.
+    """
+    msg = M.parse_json(M.decode_utf8(F.col("value")))
+    read = quarantine.select("partition", "offset", M.once(msg).alias("msg"))
+    data = F.when(F.lower(M.message_type(F.col("msg"))) == "trade", M.readable_elements(M.data_array(F.col("msg"))))
+    kept = read.select("partition", "offset", M.once(data).alias("data")).where(F.size("data") > 0)
+    value = F.to_json(F.struct(F.lit("trade").alias("type"), "data"))
+    return kept.select("partition", "offset", F.size("data").cast("bigint").alias("n_trades"), value.alias("value"))
+
+
 def clean_messages(routed: DataFrame, columns: list[str]) -> DataFrame:
     """The clean trade messages of routed records, with the given original columns."""
     return routed.where(F.col("route") == "clean").select(*columns)

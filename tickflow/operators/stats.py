@@ -218,18 +218,18 @@ def merge_puts(stored: DataFrame, new_puts: DataFrame) -> DataFrame:
     return stats_latest(stored.select(*cols).unionByName(new_puts.select(*cols)))
 
 
-def batch_averages(trades: DataFrame, interval_ms: int = 10_000) -> DataFrame:
+def batch_averages(trades: DataFrame, interval_ms: int = 10_000, *more: str) -> DataFrame:
     """Stats rows of the micro-batch job: per arrival interval and symbol, mean price and volume as text.
 
     The interval end, written ``yyyy-MM-ddTHH:mm:ss.SSS`` in UTC, is both the
-    ``timeStamp`` cell and the time part of ``rowkey``.
+    ``timeStamp`` cell and the time part of ``rowkey``.  ``more`` may name ``symbol`` and ``end_ms``, to keep them as columns.
     """
     arrival_ms = F.unix_millis(F.col("arrival"))
     start = arrival_ms - F.pmod(arrival_ms, F.lit(interval_ms).cast("bigint"))
-    agg = trades.groupBy(start.alias("b"), "symbol").agg(
+    agg = trades.groupBy((start + interval_ms).alias("end_ms"), "symbol").agg(
         F.avg("price").alias("avg_price"), F.avg("volume").alias("avg_volume")
     )
-    return stats_rows(agg, F.col("b") + interval_ms)
+    return stats_rows(agg, F.col("end_ms"), *more)
 
 
 def stats_rows(averages: DataFrame, end_ms: Column, *more: str) -> DataFrame:
@@ -303,3 +303,19 @@ def interval_completeness(recomputed: DataFrame, visible: DataFrame) -> DataFram
         F.count("stored").alias("n_stored"),
         (F.count(F.lit(1)) - F.count("stored")).alias("n_missing"),
     )
+
+
+def missing_stats(trades: DataFrame, visible: DataFrame, interval_ms: int = 10_000) -> DataFrame:
+    """Puts for the batch averages of ``trades`` that the table of ``visible`` rows lacks.
+
+    A batch is there if its key is stored, or if a row of its symbol is stamped
+    less than an interval after the batch's end, as rows stamped when written are.  Batches end at multiples of
+    the interval, so such a stamp rounded down is the batch's end, and both tests are joins on equal values.
+    """
+    batches = batch_averages(trades, interval_ms, "symbol", "end_ms")
+    stamp = F.unix_millis(C.stamp_to_timestamp(C.key_stamp(F.col("rowkey"))))
+    stamped = visible.where(C.key_shape(F.col("rowkey")) == "pipe").select(
+        C.key_symbol(F.col("rowkey")).alias("symbol"), (stamp - F.pmod(stamp, F.lit(interval_ms).cast("bigint"))).alias("end_ms")
+    )
+    missing = batches.join(visible.select("rowkey"), "rowkey", "left_anti").join(stamped, ["symbol", "end_ms"], "left_anti")
+    return missing.select("rowkey", *CELLS, F.col("end_ms").alias("cell_ts"))

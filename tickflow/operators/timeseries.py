@@ -14,13 +14,19 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickflow.functions.cells import dated_ms, epoch_ms_to_date
-from tickflow.operators.aggregates import bucket_start, ms_to_ts
+from tickflow.functions.cells import epoch_ms_to_date
+from tickflow.operators.aggregates import ms_to_ts
 
 # Natural log of the smallest positive double: weights below exp(LOG_MIN_DOUBLE) are exactly zero.
 LOG_MIN_DOUBLE = math.log(5e-324)
 
 
+def bucket_number(ms: Column, length_ms: int) -> Column:
+    """``ms`` divided by the bucket length and rounded down, exact for all 64-bit numbers."""
+    length = F.lit(length_ms).cast("bigint")
+    return F.call_function("div", ms, length) - (ms % length < 0).cast("bigint")
+
+
 def bar_ms(bars: DataFrame) -> Column:
     """A bar's start as epoch milliseconds."""
     return F.unix_millis(F.col("bar_start"))
@@ -40,11 +46,11 @@ def trailing_window(
     otherwise it is [t - length, t).  Rows are bucketed by ``length``; a window
     reaches back at most one bucket, so every row is also copied once into the
     next bucket as a look-back row.  Each window partition then spans two
-    buckets of one key, whatever the key's share of the data.  Rows timed outside
-    the years 1 to 9999 have no neighbours in time and are left out.
+    buckets of one key, whatever the key's share of the data.  Times are plain numbers
+    here, so those sent in nanoseconds have windows too.  Rows without a time, or within a window's length of the largest 64-bit number, are left out.
     """
-    b = F.floor(F.col(time_col) / F.lit(length_ms)).cast("bigint")
-    own = rows.where(dated_ms(F.col(time_col)).isNotNull()).withColumn("_b", b).withColumn("_real", F.lit(True))
+    b = bucket_number(F.col(time_col), length_ms)
+    own = rows.where(F.col(time_col) < (1 << 63) - 1 - length_ms).withColumn("_b", b).withColumn("_real", F.lit(True))
     ghosts = own.select(
         F.col(key), F.col(time_col), F.col(value_col), (F.col("_b") + 1).alias("_b"), F.lit(False).alias("_real")
     )
@@ -216,7 +222,7 @@ def return_correlations(bars: DataFrame, symbols: list[str]) -> DataFrame:
 
 def _activity_buckets(trades: DataFrame, bucket_ms: int) -> DataFrame:
     """Per symbol and time bucket: first and last trade time, trade rows and price sum."""
-    return trades.groupBy("symbol", bucket_start(F.col("trade_ms"), bucket_ms).alias("b")).agg(
+    return trades.groupBy("symbol", bucket_number(F.col("trade_ms"), bucket_ms).alias("b")).agg(
         F.min("trade_ms").alias("lo"),
         F.max("trade_ms").alias("hi"),
         F.count(F.lit(1)).alias("n"),
@@ -281,3 +287,56 @@ def filled_minutes(bars: DataFrame) -> DataFrame:
         F.when(F.col("m") == F.col("b"), F.col("n")).otherwise(0).alias("n"),
         F.expr("(m - b) div 60000").alias("age_min"),
     )
+
+
+def priced_bars(bars: DataFrame) -> DataFrame:
+    """symbol, b (start in epoch milliseconds), day and close of the one-minute bars from 1970 on whose close is above 0."""
+    start = F.unix_millis("bar_start")
+    rows = bars.select("symbol", start.alias("b"), F.expr("unix_millis(bar_start) div 86400000").alias("day"), "close")
+    return rows.where((F.col("b") >= 0) & (F.col("close") > 0) & ~F.isnan("close"))
+
+
+def equal_weight_index(bars: DataFrame) -> DataFrame:
+    """Mean price of the symbols of ``bars``, as a percentage of each one's first price of the day, minute by minute.
+
+    A symbol stays at its last price until its next bar, and at 100 before its first one.  So the index only
+    moves by the bars of a minute: their changes are added up along the day, and no grid of minutes and symbols is built.
+    """
+    day = Window.partitionBy("symbol", "day").orderBy("b")
+    first = F.first("close").over(day)
+    moves = priced_bars(bars).withColumn("move", F.col("close") / first - F.coalesce(F.lag("close").over(day), first) / first)
+    members = moves.groupBy("day").agg(F.count_distinct("symbol").alias("n_members"))
+    minutes = moves.groupBy("day", "b").agg(F.sum("move").alias("move"), F.count(F.lit(1)).alias("n_traded"))
+    upto = F.sum("move").over(Window.partitionBy("day").orderBy("b"))
+    level = 100 * (1 + F.col("moved") / F.col("n_members"))
+    return minutes.withColumn("moved", upto).join(members, "day").select(F.timestamp_millis("b").alias("minute"), "n_members", "n_traded", level.alias("level"))
+
+
+def drawdowns(bars: DataFrame) -> DataFrame:
+    """Each symbol's largest fall from an earlier high, as a share of that high, with the times of both.
+
+    A day of bars is summed up by its highest close, its lowest close and its own worst fall.  The worst fall over
+    all days is one of these, or leads from the highest close of the days before to a day's lowest.
+    So only summaries are put in order for a symbol, however long its history.  Of equal falls the earliest counts.  A symbol that never fell has 0 and no times.
+    """
+    rows = priced_bars(bars)
+    high = F.struct("close", (-F.col("b")).alias("minus_at"))  # of equal highs the earliest is the greatest
+    along = Window.partitionBy("symbol", "day").orderBy("b")
+
+    def fall(peak: str, close: str, at: str) -> Column:
+        share = (F.col(f"{peak}.close") - F.col(close)) / F.col(f"{peak}.close")
+        return F.struct(share.alias("share"), (-F.col(at)).alias("minus_trough"), F.col(f"{peak}.minus_at").alias("minus_peak"))
+
+    inside = rows.withColumn("peak", F.max(high).over(along)).withColumn("fall", fall("peak", "close", "b"))
+    days = inside.groupBy("symbol", "day").agg(F.max("peak").alias("high"), F.min(F.struct("close", "b")).alias("low"), F.max("fall").alias("fall"))
+    earlier = Window.partitionBy("symbol").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    across = days.withColumn("before", F.max("high").over(earlier))
+    worst = F.greatest("fall", F.when(F.col("before").isNotNull(), fall("before", "low.close", "low.b")))
+    found = across.select("symbol", worst.alias("fall")).groupBy("symbol").agg(F.max("fall").alias("fall"))
+    fell = F.col("fall.share") > 0
+    return found.select(
+        "symbol",
+        F.greatest(F.col("fall.share"), F.lit(0.0)).alias("max_drawdown"),
+        F.when(fell, F.timestamp_millis(-F.col("fall.minus_peak"))).alias("peak_at"),
+        F.when(fell, F.timestamp_millis(-F.col("fall.minus_trough"))).alias("trough_at"),
+    )

@@ -82,7 +82,7 @@ def reencoded_messages(records: DataFrame) -> DataFrame:
     flattening, no regrouping, no shuffle.
     """
     els = M.compat_prefix(_trade_elements(F.col("msg")))
-    parsed = with_message(records).select("partition", "offset", els.alias("els"))
+    parsed = with_message(records).select("partition", "offset", M.once(els).alias("els"))
     coerced = F.transform(
         "els",
         lambda e: F.struct(

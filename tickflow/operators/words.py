@@ -64,6 +64,12 @@ def word_doc_frequency(lines: DataFrame) -> DataFrame:
     return per_file.groupBy("word").agg(F.count(F.lit(1)).alias("n_files"), F.sum("c").alias("n"))
 
 
+def word_line_index(lines: DataFrame) -> DataFrame:
+    """Per word and file: occurrences, and the numbers of the lines that hold it, ascending.  The empty token is left out."""
+    words = lines.select("path", "line_no", F.explode(tokens(F.col("value"))).alias("word")).where("word != ''")
+    return words.groupBy("word", "path").agg(F.count(F.lit(1)).alias("n"), F.sort_array(F.collect_set("line_no")).alias("line_nos"))
+
+
 def file_keywords(lines: DataFrame, k: int = 10) -> DataFrame:
     """The k words of each file that set it apart: lower-cased, scored by occurrences times ln(files / files with the word).
 

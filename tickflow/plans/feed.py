@@ -142,7 +142,7 @@ def ewma_price(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filled_minute_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-minute closes per symbol and day without gaps: minutes without trades carry the last price."""
-    return T.filled_minutes(A.ohlc_bars(trades(spark, data_dir, "strict"), 60_000))
+    return T.filled_minutes(strict_bars(spark, data_dir))
 
 
 def price_moving_average(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -225,3 +225,36 @@ def feed_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     publish(recs, target)
     schema = recs.select("partition", "offset", F.lit(None).cast("binary").alias("key"), "value").schema
     return read_written(spark, target.path, schema).orderBy("partition", "offset").select("key", "value")
+
+
+def strict_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One-minute bars over well-typed trades only."""
+    return A.ohlc_bars(trades(spark, data_dir, "strict"), 60_000)
+
+
+def watchlist_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Equal-weighted price index of the active watchlist, minute by minute within each day, starting at 100."""
+    return T.equal_weight_index(TR.watched_trades(strict_bars(spark, data_dir), table(spark, data_dir, "watchlist")))
+
+
+def symbol_drawdowns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each symbol's worst fall from an earlier high, with when it began and ended."""
+    return T.drawdowns(strict_bars(spark, data_dir))
+
+
+def quarantine_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the readable trades of quarantined records as clean messages; what can't be repaired stays in quarantine."""
+    root = fresh_folder(spark, "quarantine_repair")
+    quarantine = Q.route_messages(records(spark, data_dir)).where(F.col("route") == "quarantine")
+    quarantine.write.parquet(root + "/quarantine")
+    publish_repaired(spark, spark.read.schema(quarantine.schema).parquet(root + "/quarantine"), root + "/published")
+    return read_written(spark, root + "/published", REPAIRED)
+
+
+REPAIRED = "partition int, offset long, n_trades long, value string"
+
+
+def publish_repaired(spark: SparkSession, quarantine: DataFrame, folder: str) -> None:
+    """Append the repaired messages of ``quarantine`` to the published ones, except those published before."""
+    published = read_written(spark, folder, REPAIRED).select("partition", "offset")
+    Q.repaired_messages(quarantine).join(published, ["partition", "offset"], "left_anti").write.mode("append").parquet(folder)

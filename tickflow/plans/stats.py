@@ -7,6 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickflow.functions.cells import measure
 from tickflow.operators import stats as S
 from tickflow.plans.common import prepare, table, trades
 from tickflow.sources import stats_store
@@ -176,3 +177,18 @@ def stats_interval_completeness(spark: SparkSession, data_dir: str) -> DataFrame
     """Per 10-second arrival interval with trades: symbols traded and how many got a stored stats row."""
     recomputed = S.batch_averages(trades(spark, data_dir), 10_000)
     return S.interval_completeness(recomputed, visible(spark, data_dir))
+
+
+def stats_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill the gaps that a stream outage left in the stats table from the retained topic; stored rows stay as they are."""
+    table_path = fresh_folder(spark, "stats_backfill")
+    visible(spark, data_dir).write.parquet(table_path + "/origin=stored")
+    backfill_table(spark, table_path, trades(spark, data_dir))
+    rows = spark.read.schema(f"{stats_store.STATS_DDL_COLUMNS}, origin string").parquet(table_path)
+    return rows.select("rowkey", "origin", measure(F.col("totalPrice")).alias("totalprice"), measure(F.col("totalVolume")).alias("totalvolume"), "timeStamp")
+
+
+def backfill_table(spark: SparkSession, table_path: str, feed: DataFrame) -> None:
+    """Append the batch averages of the trades in ``feed`` that the stats table lacks.  A second run appends nothing."""
+    stored = S.stats_latest(stats_store.read_puts(spark, table_path))
+    S.missing_stats(feed, stored).write.mode("append").parquet(table_path + "/origin=backfilled")

@@ -11,6 +11,7 @@ apply to the started query only, never to the caller's session afterwards.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tickflow.functions.cells import measure
 from tickflow.operators import aggregates as A
+from tickflow.operators import stats as S
 from tickflow.operators.stats import stats_latest
 from tickflow.operators.trades import parse_trades, trade_messages_only
 from tickflow.sources.files import read_written
@@ -102,6 +104,30 @@ def streamed_stats_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.select("rowkey", measure(F.col("totalPrice")).alias("totalprice"), measure(F.col("totalVolume")).alias("totalvolume"), "timeStamp")
 
 
+def market_report_refresh(spark: SparkSession, data_dir: str, market: str = "KOINVALE", cutoff: str = "2025-11-03T12:00:00.000", statistic: str = "total") -> DataFrame:
+    """A market's dashboard from the feed: stream it into a stats table, clean that, and write the three reports; returns the one by timestamp."""
+    root = fresh_folder(spark, "market_report")
+    source = topic_replay(data_dir, spark.sparkContext.defaultParallelism)
+    return refresh_market_report(spark, source, read_table(spark, data_dir, "stats_denylist"), root, market, cutoff, statistic)
+
+
+def refresh_market_report(
+    spark: SparkSession, source: TopicSource, denylist: DataFrame, root: str, market: str = "IC", cutoff: str = "", statistic: str = "average"
+) -> DataFrame:
+    """Bring the reports under ``root`` up to date with the topic and return the one by timestamp.
+
+    The stream resumes from its checkpoint there, so only new records are read.  Without any, nothing changes.
+    """
+    table = root + "/stats"
+    _run(spark, source, lambda s: jobs.stream_batch_averages(s, table, root + "/checkpoint", trigger=RUN_TO_END, statistic=statistic))
+    view = "market_report_" + re.sub(r"\W", "_", root.rstrip("/").rpartition("/")[2])
+    S.clean_stats(S.stats_latest(stats_store.read_puts(spark, table)), denylist, cutoff).createOrReplaceTempView(view)
+    sheets = {"price_total": S.PRICE_TOTAL_SQL, "by_timestamp": S.BY_TIMESTAMP_SQL, "price_series": S.PRICE_SERIES_SQL}
+    for name, sql in sheets.items():
+        S.report(spark, sql, view, market).write.mode("overwrite").parquet(f"{root}/reports/{name}")
+    return spark.read.parquet(f"{root}/reports/by_timestamp").orderBy("timestamp")
+
+
 def price_alert_stream(spark: SparkSession, data_dir: str, threshold: float = 0.02) -> DataFrame:
     """Alerts on active watchlist symbols whose average price jumps from one 10-second batch to their next."""
     table = fresh_folder(spark, "price_alerts")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tickflow.operators import words as W
 from tickflow.plans.common import table
 from tickflow.session import fresh_folder
-from tickflow.sources.text import read_counts, read_text_files, write_lines
+from tickflow.sources.text import WORD_INDEX, read_counts, read_text_files, write_lines, write_word_index
 
 
 def lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,6 +37,13 @@ def word_doc_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     return W.word_doc_frequency(lines(spark, data_dir))
 
 
+def word_line_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Search index of the text collection, written for fast look-ups: the files and lines that hold each word."""
+    out = fresh_folder(spark, "word_line_index")
+    write_word_index(W.word_line_index(lines(spark, data_dir)), out)
+    return spark.read.schema(WORD_INDEX).parquet(out).select("word", "path", "n", "line_nos")
+
+
 def file_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most characteristic words of each text file: frequent in it, but found in few others."""
     return W.file_keywords(lines(spark, data_dir), 10)

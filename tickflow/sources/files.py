@@ -29,7 +29,7 @@ def remove_folder(spark: SparkSession, path: str) -> None:
     store.delete(hpath, True)
 
 
-def read_written(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def read_written(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """A written Parquet folder read with its known schema; empty when nothing was written there.
 
     A write of zero rows leaves no data files to infer a schema from, and a

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -25,3 +25,26 @@ def read_counts(spark: SparkSession, path: str) -> DataFrame:
         F.substring_index("value", "\t", 1).alias("word"),
         F.substring_index("value", "\t", -1).cast("bigint").alias("n"),
     )
+
+
+def _shelf(word: Column, shelves: int) -> Column:
+    return F.pmod(F.xxhash64(word), F.lit(shelves)).cast("int")
+
+
+def write_word_index(index: DataFrame, path: str, shelves: int = 64) -> None:
+    """Write an index by word so that a look-up reads little of it, in place of an earlier one at ``path``.
+
+    Words are dealt over ``shelves`` folders by a hash.  Files within a folder hold ranges of words in order, in small
+    row groups, so Spark skips all but those that can hold the word.
+    """
+    shelved = index.withColumn("shelf", _shelf(F.col("word"), shelves)).repartitionByRange("shelf", "word").sortWithinPartitions("shelf", "word", "path")
+    shelved.write.mode("overwrite").option("parquet.block.size", 4 << 20).partitionBy("shelf").parquet(path)
+
+
+def look_up(spark: SparkSession, path: str, word: str, shelves: int = 64) -> DataFrame:
+    """The index rows of one word."""
+    shelf = spark.range(1).select(_shelf(F.lit(word), shelves)).first()[0]
+    return spark.read.schema(f"{WORD_INDEX}, shelf int").parquet(path).where((F.col("shelf") == shelf) & (F.col("word") == word)).drop("shelf")
+
+
+WORD_INDEX = "word string, path string, n long, line_nos array<long>"

@@ -112,8 +112,8 @@ def publish(records: DataFrame, target: PublishTarget) -> None:
     """Publish every record's value unchanged with a null key, in offset order within each source partition.
 
     Nothing is filtered, parsed or rewritten.  For Kafka, each source
-    partition is sent by one task in offset order (a topic partition is a
-    serial log).  For a folder, records are range-partitioned by (partition,
+    partition is sent by one task in offset order to the partition of the same number (a topic partition is a
+    serial log), so the target topic needs at least as many partitions.  For a folder, records are range-partitioned by (partition,
     offset) and sorted, so file order followed by row order is offset order
     and no task holds more than its share of a hot partition.
     """
@@ -121,7 +121,7 @@ def publish(records: DataFrame, target: PublishTarget) -> None:
         out = (
             records.repartition("partition")
             .sortWithinPartitions("partition", "offset")
-            .select(F.lit(None).cast("binary").alias("key"), "value")
+            .select(F.lit(None).cast("binary").alias("key"), "value", "partition")
         )
         _kafka(
             lambda: out.write.format("kafka")

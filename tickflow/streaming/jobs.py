@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from tickflow.functions.cells import epoch_ms_to_date
 from tickflow.functions.messages import decode_utf8
-from tickflow.operators.aggregates import ohlc_bars, symbol_sums
+from tickflow.operators.aggregates import ms_to_ts, ohlc_bars, symbol_sums
 from tickflow.operators.feed_quality import route_messages
 from tickflow.operators.stats import stats_rows
 from tickflow.operators.trades import parse_trades, trade_messages_only, watched_trades
@@ -258,9 +258,9 @@ def tumbling_averages_stream(
     """Per-symbol averages in tumbling trade-time buckets, each emitted once when the watermark closes it.
 
     Trades later than ``delay`` behind the newest trade time are dropped, as
-    any watermarked append-mode aggregation does.
+    any watermarked append-mode aggregation does, and so are those timed outside the years 1 to 9999.
     """
-    trades = parse_trades(records, "compat").withColumn("trade_ts", F.timestamp_millis("trade_ms"))
+    trades = parse_trades(records, "compat").withColumn("trade_ts", ms_to_ts(F.col("trade_ms")))
     agg = (
         trades.withWatermark("trade_ts", delay)
         .groupBy("symbol", F.window("trade_ts", interval).alias("w"))
