@@ -27,7 +27,8 @@ def scattered(spark, data_root, scratch_dir):
 
     deliver(0)
     deliver(1)
-    return records, folder, lambda: deliver(2)
+    yield records, folder, lambda: deliver(2)
+    records.unpersist()
 
 
 def run(spark, folder, start):
@@ -128,3 +129,31 @@ def test_a_topic_stored_as_a_folder_reads_like_one_file(spark, data_root, scratc
         read_table(spark, source, name).repartition(3).write.parquet(f"{scratch_dir}/data/{name}.parquet")
     for job in (streams.message_stream, streams.ohlc_bars_stream_upsert, streams.stream_distinct_messages, streams.trade_landing_stream):
         assert job(spark, f"{scratch_dir}/data").count() == job(spark, source).count() > 0, job.__name__
+
+
+def test_late_trades_restate_published_averages(spark, scattered, scratch_dir):
+    records, folder, deliver = scattered
+    root = scratch_dir + "/restated"
+    for step in range(2):
+        run(spark, folder, lambda s: jobs.restated_averages_stream(s, root, root + "/ck", trigger=RUN, compact_every=2))
+        if step == 0:
+            deliver()
+    expected: dict = {}
+    n_late = 0
+    for r in parse_trades(records).select("symbol", "trade_ms", "price", F.unix_millis("arrival").alias("at")).collect():
+        bucket = r.trade_ms - r.trade_ms % 10_000
+        late = r.at >= bucket + 70_000
+        n_late += late
+        expected.setdefault((r.symbol, bucket), ([], []))[late].append(r.price)
+    got = {(r.symbol, r.bucket_ms): r for r in jobs.restated_averages(spark, root).collect()}
+    assert got.keys() == expected.keys() and n_late > 0
+    for key, (on_time, late) in expected.items():
+        r = got[key]
+        assert (r.n_on_time, r.n_late) == (len(on_time), len(late))
+        assert r.published_price == (pytest.approx(sum(on_time) / len(on_time)) if on_time else None)
+        assert r.restated_price == pytest.approx(sum(on_time + late) / len(on_time + late))
+    assert spark.read.parquet(root + "/late").count() == n_late
+    published = spark.read.parquet(root + "/published")
+    newest = records.agg(F.max(F.unix_millis("timestamp"))).first()[0]
+    assert published.count() == published.select("symbol", "bucket_ms").distinct().count() > 0, "a bucket closes once"
+    assert {(r.symbol, r.bucket_ms) for r in published.collect()} <= {k for k, (on_time, _) in expected.items() if on_time and k[1] + 70_000 <= newest}

@@ -75,9 +75,7 @@ def test_running_averages_survive_restart(spark, topic, scratch_dir):
 def test_bar_upserts_equal_batch_bars(spark, topic, scratch_dir):
     root, ck = scratch_dir + "/bars", scratch_dir + "/ck"
     records = run_twice(spark, topic, lambda s: jobs.ohlc_bars_stream_upsert(s, root, ck, trigger=RUN))
-    got = keyed_store.read_latest(spark, root, ["symbol", "bar_start"]).select(
-        "symbol", "bar_start", "open", "high", "low", "close", "total_price", "total_volume", "n", "latest_ms"
-    )
+    got = jobs.streamed_bars(spark, root)
     batch = A.ohlc_bars(parse_trades(records))
     key = ["symbol", "bar_start"]
     joined = got.alias("g").join(batch.alias("b"), key, "full_outer")

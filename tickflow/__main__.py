@@ -3,6 +3,8 @@
 - ``list`` prints every job.
 - ``run JOB --data DIR [--out PATH]`` executes one named job over a data
   location and shows the first rows or writes the result as Parquet.
+  ``--set NAME=VALUE`` gives one of its parameters, such as ``market`` or ``cutoff``.
+- ``compact --table PATH`` merges the small files of a stats table that a stream wrote.
 - ``sql STATEMENT --data DIR`` runs one statement over the registered views.
 - ``land --data DIR --out PATH`` parses the topic once into trades partitioned
   by trade date, for reports to read instead of the raw messages.
@@ -39,8 +41,12 @@ STREAM_JOBS = {
     "stream_distinct_messages": stream_jobs.stream_distinct_messages,
     "message_stream": stream_jobs.message_stream,
     "quarantine_stream": stream_jobs.quarantine_stream,
+    "restated_averages_stream": stream_jobs.restated_averages_stream,
 }
 
+#: Jobs that also take the watchlist.
+WATCHING = {"price_alert_stream": stream_jobs.price_alert_stream, "watched_trade_stream": stream_jobs.watched_trade_stream}
+
 
 def _forward(records, sink, checkpoint, trigger=None):
     """Forward records to ``sink``: a folder, or ``kafka://brokers/topic`` for a topic."""
@@ -77,6 +83,9 @@ def main(argv: list[str] | None = None) -> None:
     run.add_argument("--data", required=True)
     run.add_argument("--out")
     run.add_argument("--show", type=int, default=20)
+    run.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="a parameter of the job, as text or a number")
+    compact = sub.add_parser("compact", help="merge the small files of a streamed stats table")
+    compact.add_argument("--table", required=True)
     sql = sub.add_parser("sql", help="run one SQL statement over the registered views")
     sql.add_argument("statement")
     sql.add_argument("--data", required=True)
@@ -90,7 +99,7 @@ def main(argv: list[str] | None = None) -> None:
     wc.add_argument("--out", required=True)
     wc.add_argument("--single-file", action="store_true")
     live = sub.add_parser("stream", help="start a streaming job")
-    live.add_argument("job", choices=sorted([*STREAM_JOBS, "watched_trade_stream"]))
+    live.add_argument("job", choices=sorted([*STREAM_JOBS, *WATCHING]))
     live.add_argument("--sink", required=True)
     live.add_argument("--checkpoint", required=True)
     live.add_argument("--brokers")
@@ -101,10 +110,17 @@ def main(argv: list[str] | None = None) -> None:
     live.add_argument("--min-partitions", type=int)
     live.add_argument("--trigger", default="10 seconds")
     live.add_argument("--once", action="store_true", help="process what is available, then stop")
-    live.add_argument("--watchlist", help="data location holding the watchlist table (watched_trade_stream)")
+    live.add_argument("--watchlist", help="data location holding the watchlist table (jobs on watched symbols)")
     args = parser.parse_args(argv)
     if args.command == "run" and args.job not in jobs():
         parser.error(f"unknown job {args.job!r}; see 'list'")
+    given = {}
+    if args.command == "run":
+        known = inspect.signature(jobs()[args.job]).parameters
+        for name, found, value in (text.partition("=") for text in args.set):
+            if not found or name not in list(known)[2:]:
+                parser.error(f"{args.job} has no parameter {name!r}")
+            given[name] = type(known[name].default)(value)
     if args.command == "list":
         for name, fn in sorted(jobs().items()):
             print(f"{name}: {(fn.__doc__ or '').strip().splitlines()[0] if fn.__doc__ else ''}")
@@ -125,13 +141,11 @@ def main(argv: list[str] | None = None) -> None:
         else:
             source = TopicSource(kind="files", folder=args.folder, glob=args.glob, min_partitions=args.min_partitions)
         trigger = {"availableNow": True} if args.once else {"processingTime": args.trigger}
-        if args.job == "watched_trade_stream":
+        if args.job in WATCHING:
             if not args.watchlist:
-                parser.error("watched_trade_stream needs --watchlist")
+                parser.error(f"{args.job} needs --watchlist")
             watchlist = read_table(spark, args.watchlist, "watchlist")
-            query = stream_jobs.watched_trade_stream(
-                read_stream(spark, source), watchlist, args.sink, args.checkpoint, trigger=trigger
-            )
+            query = WATCHING[args.job](read_stream(spark, source), watchlist, args.sink, args.checkpoint, trigger=trigger)
         else:
             query = STREAM_JOBS[args.job](read_stream(spark, source), args.sink, args.checkpoint, trigger=trigger)
         query.awaitTermination()
@@ -139,7 +153,10 @@ def main(argv: list[str] | None = None) -> None:
     if args.command == "sql":
         run_sql(spark, args.data, args.statement, landed=args.landed).show(args.show, truncate=False)
         return
-    result = jobs()[args.job](spark, args.data)
+    if args.command == "compact":
+        stream_jobs.compact_streamed_stats(spark, args.table)
+        return
+    result = jobs()[args.job](spark, args.data, **given)
     if args.out:
         result.write.mode("overwrite").parquet(args.out)
     else:

@@ -97,37 +97,50 @@ def sliding_window_averages(trades: DataFrame, length_ms: int = 60_000, slide_ms
     )
 
 
-def ohlc_bars(trades: DataFrame, interval_ms: int = 60_000) -> DataFrame:
-    """Open, high, low, close, totals, count and latest trade time per symbol and bar.
-
-    Open and close are the prices of the first and last trade in
-    (trade_ms, partition, offset, pos) order; high and low are true extremes.
-    """
-    order = F.struct(*TRADE_ORDER)
-    agg = trades.groupBy("symbol", bucket_start(F.col("trade_ms"), interval_ms).alias("b")).agg(
-        F.min_by("price", order).alias("open"),
+PLACED_PRICE = "struct<trade_ms: bigint, partition: int, offset: bigint, pos: int, price: double>"
+PARTIAL_BAR = (
+    f"symbol string, b bigint, open {PLACED_PRICE}, high double, low double, close {PLACED_PRICE},"
+    " total_price double, total_volume double, n bigint, latest_ms bigint"
+)
+#: How partial bars of one symbol and minute become one.
+BAR_MERGE = {
+    "open": "min(open)", "high": "max(high)", "low": "min(low)", "close": "max(close)",
+    "total_price": "sum(total_price)", "total_volume": "sum(total_volume)", "n": "sum(n)", "latest_ms": "max(latest_ms)",
+}
+
+
+def bar_parts(trades: DataFrame, interval_ms: int = 60_000) -> DataFrame:
+    """Partial bars, which :data:`BAR_MERGE` can merge with those of other trades: open and close keep their place in the order of trades."""
+    placed = F.struct(*TRADE_ORDER, "price")
+    return trades.groupBy("symbol", bucket_start(F.col("trade_ms"), interval_ms).alias("b")).agg(
+        F.min(placed).alias("open"),
         F.max("price").alias("high"),
         F.min("price").alias("low"),
-        F.max_by("price", order).alias("close"),
+        F.max(placed).alias("close"),
         F.sum("price").alias("total_price"),
         F.sum("volume").alias("total_volume"),
         F.count(F.lit(1)).alias("n"),
         F.max("trade_ms").alias("latest_ms"),
     )
-    return agg.select(
-        "symbol",
-        ms_to_ts(F.col("b")).alias("bar_start"),
-        "open",
-        "high",
-        "low",
-        "close",
-        "total_price",
-        "total_volume",
-        "n",
-        "latest_ms",
+
+
+def finished_bars(parts: DataFrame) -> DataFrame:
+    """Bars as :func:`ohlc_bars` gives them, from merged partial bars."""
+    return parts.select(
+        "symbol", ms_to_ts(F.col("b")).alias("bar_start"), F.col("open.price").alias("open"), "high", "low", F.col("close.price").alias("close"),
+        "total_price", "total_volume", "n", "latest_ms",
     )
 
 
+def ohlc_bars(trades: DataFrame, interval_ms: int = 60_000) -> DataFrame:
+    """Open, high, low, close, totals, count and latest trade time per symbol and bar.
+
+    Open and close are the prices of the first and last trade in
+    (trade_ms, partition, offset, pos) order; high and low are true extremes.
+    """
+    return finished_bars(bar_parts(trades, interval_ms))
+
+
 def vwap(trades: DataFrame, interval_ms: int = 60_000) -> DataFrame:
     """Volume-weighted average price per symbol and bucket; null when no volume traded."""
     agg = trades.groupBy("symbol", bucket_start(F.col("trade_ms"), interval_ms).alias("b")).agg(

@@ -47,10 +47,10 @@ def trailing_window(
     reaches back at most one bucket, so every row is also copied once into the
     next bucket as a look-back row.  Each window partition then spans two
     buckets of one key, whatever the key's share of the data.  Times are plain numbers
-    here, so those sent in nanoseconds have windows too.  Rows without a time, or within a window's length of the largest 64-bit number, are left out.
+    here, so those sent in nanoseconds have windows too.  Rows without a time, or beyond 2**62, are left out.
     """
     b = bucket_number(F.col(time_col), length_ms)
-    own = rows.where(F.col(time_col) < (1 << 63) - 1 - length_ms).withColumn("_b", b).withColumn("_real", F.lit(True))
+    own = rows.where(F.col(time_col).between(-(1 << 62), 1 << 62)).withColumn("_b", b).withColumn("_real", F.lit(True))
     ghosts = own.select(
         F.col(key), F.col(time_col), F.col(value_col), (F.col("_b") + 1).alias("_b"), F.lit(False).alias("_real")
     )

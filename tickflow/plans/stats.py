@@ -61,7 +61,7 @@ def stats_after_cutoff(spark: SparkSession, data_dir: str, cutoff: str = CUTOFF)
     return S.after_cutoff(visible(spark, data_dir), cutoff).select("rowkey", "totalPrice", "totalVolume", "timeStamp")
 
 
-def clean_stats_view(spark: SparkSession, data_dir: str, view: str = CLEAN_VIEW) -> DataFrame:
+def clean_stats_view(spark: SparkSession, data_dir: str, view: str = CLEAN_VIEW, cutoff: str = CUTOFF) -> DataFrame:
     """Register the puts as an external table, define the cleaned view over it and return the view."""
     prepare(spark)
     if data_dir.startswith(CATALOG_PREFIX):
@@ -69,46 +69,46 @@ def clean_stats_view(spark: SparkSession, data_dir: str, view: str = CLEAN_VIEW)
         puts = table(spark, data_dir, "stock_stats")
     else:
         puts = stats_store.register_external_table(spark, STATS_TABLE, table_path(data_dir, "stock_stats"))
-    clean = S.clean_stats(S.stats_latest(puts), table(spark, data_dir, "stats_denylist"), CUTOFF)
+    clean = S.clean_stats(S.stats_latest(puts), table(spark, data_dir, "stats_denylist"), cutoff)
     clean.createOrReplaceTempView(view)
     return spark.table(view)
 
 
-def _clean_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def _clean_rows(spark: SparkSession, data_dir: str, cutoff: str = CUTOFF) -> DataFrame:
     """The cleaned view's rows, built without catalog DDL."""
     puts = table(spark, data_dir, "stock_stats")
-    return S.clean_stats(S.stats_latest(puts), table(spark, data_dir, "stats_denylist"), CUTOFF)
+    return S.clean_stats(S.stats_latest(puts), table(spark, data_dir, "stats_denylist"), cutoff)
 
 
-def _report(spark: SparkSession, data_dir: str, sql: str, market: str = MARKET) -> DataFrame:
+def _report(spark: SparkSession, data_dir: str, sql: str, market: str, cutoff: str) -> DataFrame:
     """Run a report over the cleaned rows, registered under a view name of this call only.
 
     No catalog DDL runs here, so reports started together in one session
     cannot race on the shared external table definition.
     """
     view = f"{CLEAN_VIEW}_{uuid.uuid4().hex[:8]}"
-    _clean_rows(spark, data_dir).createOrReplaceTempView(view)
+    _clean_rows(spark, data_dir, cutoff).createOrReplaceTempView(view)
     return S.report(spark, sql, view, market)
 
 
-def market_rows(spark: SparkSession, data_dir: str, market: str = MARKET) -> DataFrame:
+def market_rows(spark: SparkSession, data_dir: str, market: str = MARKET, cutoff: str = CUTOFF) -> DataFrame:
     """Cleaned-view rows whose key starts with the market pattern (the query behind every report sheet)."""
-    return _report(spark, data_dir, S.MARKET_ROWS_SQL, market)
+    return _report(spark, data_dir, S.MARKET_ROWS_SQL, market, cutoff)
 
 
-def report_price_total(spark: SparkSession, data_dir: str, market: str = MARKET) -> DataFrame:
+def report_price_total(spark: SparkSession, data_dir: str, market: str = MARKET, cutoff: str = CUTOFF) -> DataFrame:
     """Report sheet 1: total of totalprice over the market's cleaned-view rows."""
-    return _report(spark, data_dir, S.PRICE_TOTAL_SQL, market)
+    return _report(spark, data_dir, S.PRICE_TOTAL_SQL, market, cutoff)
 
 
-def report_by_timestamp(spark: SparkSession, data_dir: str, market: str = MARKET) -> DataFrame:
+def report_by_timestamp(spark: SparkSession, data_dir: str, market: str = MARKET, cutoff: str = CUTOFF) -> DataFrame:
     """Report sheet 2: price and volume sums per timestamp over the market's rows, in time order."""
-    return _report(spark, data_dir, S.BY_TIMESTAMP_SQL, market)
+    return _report(spark, data_dir, S.BY_TIMESTAMP_SQL, market, cutoff)
 
 
-def report_price_series(spark: SparkSession, data_dir: str, market: str = MARKET) -> DataFrame:
+def report_price_series(spark: SparkSession, data_dir: str, market: str = MARKET, cutoff: str = CUTOFF) -> DataFrame:
     """Report sheet 3: distinct (timestamp, price) points of the market's rows, in time order."""
-    return _report(spark, data_dir, S.PRICE_SERIES_SQL, market)
+    return _report(spark, data_dir, S.PRICE_SERIES_SQL, market, cutoff)
 
 
 def stats_key_parts(spark: SparkSession, data_dir: str) -> DataFrame:

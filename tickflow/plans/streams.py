@@ -27,7 +27,7 @@ from tickflow.sources.files import read_written
 from tickflow.sources.topic import decoded
 from tickflow.plans.common import prepare
 from tickflow.session import disk_backed_state_settings, fresh_folder, session_settings
-from tickflow.sources import keyed_store, stats_store
+from tickflow.sources import stats_store
 from tickflow.sources.topic import TopicSource, read_stream
 from tickflow.streaming import jobs
 from tickflow.tables import CATALOG_PREFIX, TOPIC_RECORD_SCHEMA, read_table, table_path
@@ -161,17 +161,15 @@ def running_symbol_averages_stream(spark: SparkSession, data_dir: str) -> DataFr
 def ohlc_bars_stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-minute bars kept current by streaming upserts, late trades included."""
     root = fresh_folder(spark, "ohlc_upsert")
-    _replay(
-        spark,
-        data_dir,
-        lambda s: jobs.ohlc_bars_stream_upsert(s, root + "/table", root + "/checkpoint", trigger=RUN_TO_END),
-        True,
-    )
-    schema = A.ohlc_bars(parse_trades(_no_records(spark))).schema
-    bars = keyed_store.read_latest(spark, root + "/table", ["symbol", "bar_start"], schema)
-    return bars.select(
-        "symbol", "bar_start", "open", "high", "low", "close", "total_price", "total_volume", "n", "latest_ms"
-    )
+    _replay(spark, data_dir, lambda s: jobs.ohlc_bars_stream_upsert(s, root + "/table", root + "/checkpoint", trigger=RUN_TO_END))
+    return jobs.streamed_bars(spark, root + "/table")
+
+
+def restated_averages_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """10-second averages published as each interval closes, and restated with the trades that came a minute late or more."""
+    root = fresh_folder(spark, "restated_averages")
+    _replay(spark, data_dir, lambda s: jobs.restated_averages_stream(s, root, root + "/checkpoint", trigger=RUN_TO_END))
+    return jobs.restated_averages(spark, root)
 
 
 def tumbling_averages_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,8 @@ computed once.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -19,7 +21,7 @@ from pyspark.sql.types import StructType
 
 from tickflow.functions.cells import epoch_ms_to_date
 from tickflow.functions.messages import decode_utf8
-from tickflow.operators.aggregates import ms_to_ts, ohlc_bars, symbol_sums
+from tickflow.operators.aggregates import BAR_MERGE, PARTIAL_BAR, bar_parts, finished_bars, ms_to_ts, symbol_sums
 from tickflow.operators.feed_quality import route_messages
 from tickflow.operators.stats import stats_rows
 from tickflow.operators.trades import parse_trades, trade_messages_only, watched_trades
@@ -232,19 +234,99 @@ def running_averages_table(spark: SparkSession, table_root: str, schema: StructT
 
 
 def ohlc_bars_stream_upsert(
-    records: DataFrame, table_root: str, checkpoint: str, interval_ms: int = 60_000, trigger: dict | None = None
+    records: DataFrame, table_root: str, checkpoint: str, interval_ms: int = 60_000, trigger: dict | None = None, compact_every: int = 360
 ) -> StreamingQuery:
-    """One-minute bars kept in checkpointed state and upserted by (symbol, bar_start) every micro-batch.
+    """One-minute bars that every micro-batch's trades are merged into, however late they come.
 
-    No watermark: a late trade updates its bar's state and the corrected bar
-    is written again, so the table always equals the batch bars over all
-    trades read so far.
+    A partial bar carries the place of its open and close in the order of trades, so partial bars can be merged
+    in any order, and no state is held.  :func:`streamed_bars` reads the bars over all trades so far.
     """
-    bars = ohlc_bars(parse_trades(records, "compat"), interval_ms)
-    writer = bars.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(
-        _keyed_upsert(table_root)
-    )
-    return _start(writer, trigger)
+    trades = parse_trades(records, "compat").drop("arrival")
+    table = partial_bars(table_root)
+
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        days = table.add(bar_parts(batch, interval_ms).withColumn("day", epoch_ms_to_date(F.col("b"))), batch_id)
+        if compact_every and batch_id % compact_every == compact_every - 1:
+            table.compact(batch.sparkSession, days)
+
+    return _start(trades.writeStream.option("checkpointLocation", checkpoint).foreachBatch(upsert), trigger)
+
+
+def partial_bars(path: str) -> PartialTable:
+    """The table that ``ohlc_bars_stream_upsert`` keeps."""
+    return PartialTable(path, ("symbol", "b"), PARTIAL_BAR, BAR_MERGE)
+
+
+def streamed_bars(spark: SparkSession, table_root: str) -> DataFrame:
+    """The bars over all trades streamed so far, with the columns of :func:`ohlc_bars`."""
+    return finished_bars(partial_bars(table_root).read(spark))
+
+
+def restated_averages_stream(
+    records: DataFrame, root: str, checkpoint: str, interval_ms: int = 10_000, delay_ms: int = 60_000, trigger: dict | None = None, compact_every: int = 360
+) -> StreamingQuery:
+    """Averages per symbol and trade-time bucket: published when the bucket closes, restated when trades come late.
+
+    A bucket closes when its end is ``delay_ms`` ago by the newest arrival read.  A trade that arrives
+    at that time or later is late, whatever was read before it, so results don't depend on how records are grouped.
+    Below ``root``, ``published`` has the averages as published, one folder for each micro-batch,
+    ``late`` the late trades, and ``sums`` what :func:`restated_averages` reads.
+    """
+    trades = parse_trades(records, "compat")
+    sums, clock = bucket_sums(root), PartialTable(root + "/clock", ("one",), "one int, newest long", {"newest": "max(newest)"})
+
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        start = F.try_subtract("trade_ms", F.pmod("trade_ms", F.lit(interval_ms).cast("bigint")))
+        closing = F.try_add("bucket_ms", F.lit(interval_ms + delay_ms).cast("bigint"))
+        arrived = F.unix_millis("arrival")
+        timed = batch.withColumn("bucket_ms", start).withColumn("late", F.coalesce(arrived >= closing, F.lit(False)))
+        before = clock.read(session).agg(F.max("newest")).first()[0]
+        newest = batch.agg(F.max(arrived)).first()[0]
+        if newest is None:
+            return
+        timed.where("late").drop("late").write.mode("overwrite").parquet(f"{root}/late/batch={batch_id:012d}")
+        aggregates = [
+            agg(F.when(F.col("late") == late, value)).alias(f"{name}_{part}")
+            for late, part in ((False, "on_time"), (True, "late"))
+            for name, value, agg in (("n", F.lit(1), F.count), ("price", F.col("price"), F.sum), ("volume", F.col("volume"), F.sum))
+        ]
+        days = sums.add(timed.groupBy("symbol", "bucket_ms").agg(*aggregates).withColumn("day", epoch_ms_to_date(F.col("bucket_ms"))), batch_id)
+        clock.add(session.createDataFrame([(1, newest)], "one int, newest long").withColumn("day", F.lit("1970-01-01").cast("date")), batch_id)
+        closed = closing <= newest if before is None else (closing <= newest) & (closing > before)
+        until = [day for day in sums.days(session) if day is not None and (before is None or _ms(day) > before - delay_ms - interval_ms - 86_400_000)]
+        published = sums.read(session, until).where(closed & (F.col("n_on_time") > 0))
+        averages = published.select("symbol", "bucket_ms", F.col("n_on_time").alias("n"), *(F.try_divide(f"{m}_on_time", "n_on_time").alias(f"avg_{m}") for m in ("price", "volume")))
+        averages.write.mode("overwrite").parquet(f"{root}/published/batch={batch_id:012d}")
+        if compact_every and batch_id % compact_every == compact_every - 1:
+            sums.compact(session, days)
+            clock.compact(session)
+
+    return _start(trades.writeStream.option("checkpointLocation", checkpoint).foreachBatch(upsert), trigger)
+
+
+def _ms(day: date) -> int:
+    return (day - date(1970, 1, 1)).days * 86_400_000
+
+
+def bucket_sums(root: str) -> PartialTable:
+    """The sums that ``restated_averages_stream`` keeps, of trades on time and of late ones."""
+    columns = {f"{name}_{part}": kind for part in ("on_time", "late") for name, kind in (("n", "long"), ("price", "double"), ("volume", "double"))}
+    schema = ", ".join(["symbol string, bucket_ms long", *(f"{c} {kind}" for c, kind in columns.items())])
+    return PartialTable(root + "/sums", ("symbol", "bucket_ms"), schema, {c: f"sum({c})" for c in columns})
+
+
+def restated_averages(spark: SparkSession, root: str) -> DataFrame:
+    """Per symbol and bucket: trades on time and late, and the means over those on time (published) and over all (restated)."""
+    rows = bucket_sums(root).read(spark)
+    n = F.col("n_on_time") + F.col("n_late")
+    means = [
+        mean.alias(f"{name}_{m}")
+        for name, of in (("published", lambda m: F.try_divide(f"{m}_on_time", "n_on_time")), ("restated", lambda m: F.try_divide(F.coalesce(f"{m}_on_time", F.lit(0.0)) + F.coalesce(f"{m}_late", F.lit(0.0)), n)))
+        for m in ("price", "volume")
+        for mean in (of(m),)
+    ]
+    return rows.select("symbol", "bucket_ms", "n_on_time", "n_late", *means)
 
 
 def tumbling_averages_stream(
@@ -259,6 +341,7 @@ def tumbling_averages_stream(
 
     Trades later than ``delay`` behind the newest trade time are dropped, as
     any watermarked append-mode aggregation does, and so are those timed outside the years 1 to 9999.
+    :func:`restated_averages_stream` keeps them.
     """
     trades = parse_trades(records, "compat").withColumn("trade_ts", ms_to_ts(F.col("trade_ms")))
     agg = (
