@@ -50,3 +50,14 @@ def test_no_usable_vectors(vectors):
     none = vectors[1].where("vec_id >= 1000")
     assert topk_search.top_products(none, F.lit(True)).count() == 0
     assert nearest_vectors.nearest(none, F.lit(True)).count() == 0
+
+
+def test_vectors_of_every_length_are_searched(spark):
+    x = np.random.default_rng(6).standard_normal((160, 8)).round(3)
+    rows = [(i, v[: 8 if i < 100 else 4].tolist()) for i, v in enumerate(x)]
+    got = by_query(nearest_vectors.nearest(spark.createDataFrame(rows, "vec_id long, vector array<double>"), F.col("vec_id") % 50 == 0).collect())
+    for q, found in got.items():
+        same = [i for i, v in rows if len(v) == len(rows[q][1]) and i != q]
+        cosine = {i: np.dot(rows[i][1], rows[q][1]) / np.linalg.norm(rows[i][1]) / np.linalg.norm(rows[q][1]) for i in same}
+        assert [i for i, _ in found] == sorted(same, key=lambda i: -cosine[i])[:5]
+    assert got.keys() == {0, 50, 100, 150}

@@ -11,6 +11,7 @@ its distance to be above that of the k-th best so far.
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -83,13 +84,23 @@ def nearest(vectors: DataFrame, is_query, k: int = 5, probed: float = 0.7) -> Da
     into the share ``probed`` of the lists, and into all if there are few.  Returns
     query_id, rank, vec_id and score; ties go to the smaller id.  Vectors that are
     null, empty, all zero or hold a null or non-finite component take no
-    part, nor do those whose length isn't the most frequent one.
+    part.  Those of one length are searched on their own.
     """
     zero = ~F.exists("vector", lambda x: x != 0)
     wide = F.transform("vector", lambda x: x.cast("double"))
     points = store(vectors.where(usable(F.col("vector")) & ~zero).select("vec_id", wide.alias("vector"), is_query.alias("asks")), "vectors")
-    width = points.groupBy(F.size("vector").alias("width")).count().orderBy(F.desc("count"), "width").limit(1)
-    classes = store(vector_classes(points.join(width, F.size("vector") == F.col("width")), k), "vector_classes")
+    classes = store(vector_classes(points, k), "vector_classes")
+    queries = store(
+        points.where("asks").select(F.col("vec_id").alias("query_id"), "vector").distinct().join(classes, "vector").select("query_id", "class_id", "vector"),
+        "queries",
+    )
+    widths = [r["width"] for r in classes.select(F.size("vector").alias("width")).distinct().collect()] or [0]
+    found = [_nearest_of_width(*(df.where(F.size("vector") == width) for df in (queries, classes)), k, probed) for width in widths]
+    return answers(reduce(DataFrame.unionByName, found), queries.select("query_id", "class_id"), k)
+
+
+def _nearest_of_width(queries: DataFrame, classes: DataFrame, k: int, probed: float) -> DataFrame:
+    """class_id (of the query), score and ids of the nearest among distinct vectors of one length."""
     n = classes.count()
     lists = max(1, min(1000, math.isqrt(n) // 2))
     sample = classes.orderBy(F.xxhash64("class_id")).limit(SAMPLE).select("vector").toArrow()
@@ -108,10 +119,5 @@ def nearest(vectors: DataFrame, is_query, k: int = 5, probed: float = 0.7) -> Da
         return lists_of
 
     rows = classes.withColumn("list", closest(1)("vector")[0])
-    queries = store(
-        points.where("asks").select(F.col("vec_id").alias("query_id"), "vector").distinct().join(classes, "vector").select("query_id", "class_id", "vector"),
-        "queries",
-    )
     asked = queries.select("class_id", "vector").distinct().withColumn("list", F.explode(closest(probes)("vector")))
-    found = search_in_blocks(asked, rows, lambda q, x: adaptive_scan(q, x, k + 1), 2048, 8192)
-    return answers(found, queries.select("query_id", "class_id"), k)
+    return search_in_blocks(asked, rows, lambda q, x: adaptive_scan(q, x, k + 1), 2048, 8192)
