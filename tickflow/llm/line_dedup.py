@@ -21,7 +21,7 @@ from tickflow.llm.tables import store, stored_result
 from tickflow.llm.text_arrays import mix, powers, slices, span_hashes, words
 
 SHINGLE = 8  # characters
-BANDS, ROWS = 10, 5  # a pair with index 0.8 shares a band with probability 0.98
+BANDS, ROWS = 8, 4  # a pair with index 0.8 shares a band with probability 0.985
 BINS = BANDS * ROWS
 SKETCH = 16  # 64-bit numbers
 #: For each bin, the order in which others are tried if it is empty.
@@ -216,10 +216,11 @@ def without_repeated_lines(docs: DataFrame) -> DataFrame:
     Rows that repeat both doc_id and text are treated alike.  Further columns pass through, whatever their names.
     """
     repeated = repeated_lines(docs.select("doc_id", "text"))
-    cut = F.split("doc.text", "\n", -1)
-    kept = F.array_except(F.sequence(F.lit(0), F.size(cut) - 1), F.col("removed"))
-    text = F.when(F.col("removed").isNull(), F.col("doc.text")).otherwise(F.array_join(F.transform(kept, lambda i: F.get(cut, i)), "\n"))
+    rows = docs.select(F.xxhash64("doc_id", "text").alias("of"), F.struct("*").alias("doc")).join(repeated, F.col("of") == F.col("row"), "left")
+    # Behind a generator the lines are cut once, not again for every line that is picked.
+    lines = F.explode(F.array(F.when(F.col("removed").isNotNull(), F.split("doc.text", "\n", -1))))
+    kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), F.col("removed"))
+    text = F.when(F.col("removed").isNull(), F.col("doc.text")).otherwise(F.array_join(F.transform(kept, lambda i: F.get("lines", i)), "\n"))
     own = [text.alias(c) if c == "text" else F.col("doc")[c].alias(c) for c in docs.columns if c != "removed_lines"]
-    rows = docs.select(F.xxhash64("doc_id", "text").alias("of"), F.struct("*").alias("doc"))
     removed = F.coalesce("removed", F.array().cast("array<int>")).alias("removed_lines")
-    return rows.join(repeated, F.col("of") == F.col("row"), "left").select(*own, removed)
+    return rows.select("doc", "removed", lines.alias("lines")).select(*own, removed)
