@@ -127,7 +127,7 @@ def test_next_symbols_have_probability_one(docs):
     asked = [(0, int(b), every[order[x:y]].view(np.int64).tolist()) for b, x, y in zip(names, begin, begin[1:])]
     asked = docs.sparkSession.createDataFrame(asked, "part int, branch int, grams array<long>")
     logs = np.empty(len(every))
-    logs[order] = np.concatenate([r.logs for r in suffix_tree_lm.gram_logs(asked, suffix_tree_lm.count_grams(docs)).orderBy("branch").collect()])
+    logs[order] = np.concatenate([r.logs for r in suffix_tree_lm.gram_logs(asked, suffix_tree_lm.grown_tree(docs)).orderBy("branch").collect()])
     share = (10.0**logs).reshape(-1, 256).sum(axis=1)
     assert share == pytest.approx(np.ones(len(share)), abs=1e-3) and len(share) > 10
 

@@ -17,6 +17,7 @@ for the probabilities of its distinct grams, a gram being a symbol and the
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructType
 
-from tickflow.llm.tables import store
+from tickflow.llm.tables import store, stored_result
 from tickflow.llm.text_arrays import LOWER, WHITE, mix, slices, span_hashes, words
 
 DEPTH = 7  # with the next symbol, a context fills a 64-bit number
@@ -66,11 +67,17 @@ def _is_predicted(begin: np.ndarray) -> np.ndarray:
 
 
 def _merged(known: np.ndarray, n: np.ndarray, waiting: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct numbers and their counts, after those in ``waiting`` are added."""
-    every, place = np.unique(np.concatenate([known, *waiting]), return_inverse=True)
-    weight = np.bincount(place[len(known) :], minlength=len(every))
-    weight[place[: len(known)]] += n
-    return every, weight
+    """Distinct numbers in order and their counts, after those in ``waiting`` are added."""
+    new = np.concatenate([np.zeros(0, np.uint64), *waiting])
+    new.sort()
+    first = np.flatnonzero(np.append(True, new[1:] != new[:-1])) if len(new) else np.zeros(0, np.int64)
+    every, weight = np.concatenate([known, new[first]]), np.concatenate([n, np.diff(np.append(first, len(new)))])
+    order = np.argsort(every, kind="stable")  # two sorted runs, so this merges them
+    every, weight = every[order], weight[order]
+    if not len(every):
+        return every, weight
+    first = np.flatnonzero(np.append(True, every[1:] != every[:-1]))
+    return every[first], np.add.reduceat(weight, first)
 
 
 def count(training: DataFrame) -> DataFrame:
@@ -199,19 +206,38 @@ def _flat(column: pa.ChunkedArray) -> np.ndarray:
     return np.concatenate([np.zeros(0, np.int64), *(c.flatten().to_numpy(zero_copy_only=False) for c in column.chunks)])
 
 
-def gram_logs(asked: DataFrame, counts: DataFrame) -> DataFrame:
-    """part, branch and logs: log10 probabilities for the ``grams`` of each row of ``asked`` (part, branch, grams)."""
-    sent = asked.sparkSession.sparkContext.broadcast(top_of_tree(counts))
+@stored_result
+def grown_tree(training: DataFrame) -> DataFrame:
+    """branch and tree: the frequent contexts of each branch.  Branch -1 has those that all branches share.
+
+    Rare contexts go before the tree is stored, and with them most grams.
+    """
+    counts = store(count_grams(training), "gram_counts")
+    top = top_of_tree(counts)
+    sent = training.sparkSession.sparkContext.broadcast(top)
 
-    def answered(asked: pa.Table, counts: pa.Table) -> pa.Table:
+    def grown(counts: pa.Table) -> pa.Table:
         branch = Contexts(_flat(counts["grams"]).view(np.uint64), _flat(counts["counts"]), TOP + 1, DEPTH, sent.value)
+        return pa.table({"branch": counts["branch"].slice(0, 1), "tree": pa.array([pickle.dumps(branch.levels)], pa.binary())})
+
+    shared = training.sparkSession.createDataFrame([(-1, pickle.dumps(top))], "branch int, tree binary")
+    return counts.where("branch >= 0").groupBy("branch").applyInArrow(grown, "branch int, tree binary").unionByName(shared)
+
+
+def gram_logs(asked: DataFrame, tree: DataFrame) -> DataFrame:
+    """part, branch and logs: log10 probabilities for the ``grams`` of each row of ``asked`` (part, branch, grams)."""
+    sent = asked.sparkSession.sparkContext.broadcast(pickle.loads(tree.where("branch = -1").first()["tree"]))
+
+    def answered(asked: pa.Table, tree: pa.Table) -> pa.Table:
+        branch = Contexts(np.zeros(0, np.uint64), np.zeros(0, np.int64), TOP + 1, DEPTH, sent.value)
+        branch.levels = pickle.loads(tree["tree"][0].as_py()) if len(tree) else []
         grams, place = np.unique(_flat(asked["grams"]).view(np.uint64), return_inverse=True)
         logs = np.log10(branch.chances(grams)[1])[place]
         sizes = [len(x) for x in asked["grams"]]
         lists = pa.ListArray.from_arrays(pa.array(np.cumsum([0, *sizes]).astype(np.int32)), pa.array(logs.astype(np.float32)))
         return pa.table({"part": asked["part"], "branch": asked["branch"], "logs": lists})
 
-    return asked.groupBy("branch").cogroup(counts.where("branch >= 0").groupBy("branch")).applyInArrow(answered, "part int, branch int, logs array<float>")
+    return asked.groupBy("branch").cogroup(tree.where("branch >= 0").groupBy("branch")).applyInArrow(answered, "part int, branch int, logs array<float>")
 
 
 def score_documents(docs: DataFrame, training: DataFrame) -> DataFrame:
@@ -265,7 +291,7 @@ def score_documents(docs: DataFrame, training: DataFrame) -> DataFrame:
         lists = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(n_rare)]).astype(np.int32)), pa.array(rare, pa.int64()))
         return pa.table({"doc": part["doc"], "n_words": n_words, "n_frequent": n_frequent, "log_counts": log_counts, "score": scores, "rare": lists})
 
-    logs = gram_logs(placed.groupBy("part").applyInArrow(asked, "part int, branch int, grams array<long>"), store(count_grams(training), "gram_counts"))
+    logs = gram_logs(placed.groupBy("part").applyInArrow(asked, "part int, branch int, grams array<long>"), grown_tree(training))
     kind = StructType([placed.schema["doc"]]).add("n_words", "long").add("n_frequent", "long").add("log_counts", "double").add("score", "double").add("rare", ArrayType(LongType()))
     found = placed.groupBy("part").cogroup(logs.groupBy("part")).applyInArrow(scored, kind)
     read = store(found.withColumn("row", F.monotonically_increasing_id()), "scores")
