@@ -104,3 +104,26 @@ def test_refreshing_a_report_takes_new_records_only(spark, data_root, scratch_di
     assert {r.timestamp: r.sum_price for r in report} == pytest.approx({r.timestamp: r.p for r in expected}) and puts > len(report)
     assert [r.timestamp for r in report] == sorted(r.timestamp for r in report)
     assert spark.read.parquet(scratch_dir + "/report/reports/price_total").first()[0] == pytest.approx(sum(r.sum_price for r in report))
+
+
+def test_keys_move_once_and_survive_a_broken_run(spark, scratch_dir):
+    ms = 1_762_387_200_000
+    puts = [
+        ("A-B-1762387200000", "1", None, None, 5),
+        ("C-1762387201000", "1", "", "old", 5), ("C|2025-11-06T00:00:01", None, None, "new", 9),
+        ("D-1762387201020", "1", "2", "s", 5), ("E-0123", "1", "2", "s", 5), ("F-253402300800000", "1", "2", "s", 5),
+        ("G-99999999999999999999999", "1", "2", "s", 5), (f"H-{ms}", "1", "2", "s", 5), ("I", "1", "2", "s", 5),
+    ]
+    expected = {
+        "A-B|2025-11-06T00:00": ("1", None, "2025-11-06T00:00"), "C|2025-11-06T00:00:01": ("1", "", "new"), "D|2025-11-06T00:00:01.020": ("1", "2", "s"),
+    } | {k: ("1", "2", "s") for k in ("E-0123", "F-253402300800000", "G-99999999999999999999999", f"H-{ms}", "I")}
+    table, denylist = scratch_dir + "/table", spark.createDataFrame([(f"H-{ms}",)], "rowkey string")
+    spark.createDataFrame(puts, STATS_PUT_SCHEMA).write.parquet(table + "/origin=stored")
+    # A run that broke off after its new rows were stored, but before the older keys were marked
+    S.key_moves(S.stats_latest(stats_store.read_puts(spark, table)), denylist).write.parquet(table + "/origin=moved-before")
+    for _ in range(2):
+        stats.migrate_keys(spark, table, denylist)
+        moves = stats.moved_keys(spark, table)
+        rows = S.stats_latest(S.without_moved(stats_store.read_puts(spark, table), moves)).collect()
+        assert {r.rowkey: (r.totalPrice, r.totalVolume, r.timeStamp) for r in rows} == expected
+        assert sorted(r.moved_from for r in moves.collect()) == ["A-B-1762387200000", "C-1762387201000", "D-1762387201020"]

@@ -61,6 +61,13 @@ def stamp_to_timestamp(text: Column) -> Column:
     return F.when(matches, ts)
 
 
+def shortest_stamp(ms: Column) -> Column:
+    """Epoch milliseconds as a UTC stamp: seconds are left out if they and the milliseconds are 0, milliseconds if they are 0."""
+    ts = F.timestamp_millis(ms)
+    seconds = F.when(ms % 60_000 != 0, F.date_format(ts, ":ss")).otherwise("")
+    return F.concat(F.date_format(ts, "yyyy-MM-dd'T'HH:mm"), seconds, F.when(ms % 1000 != 0, F.date_format(ts, ".SSS")).otherwise(""))
+
+
 def dated_ms(ms: Column) -> Column:
     """Epoch milliseconds within the years 1 to 9999; null for others, such as times sent in nanoseconds."""
     return F.when(ms.between(-62_135_596_800_000, 253_402_300_799_999), ms)

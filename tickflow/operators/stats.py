@@ -319,3 +319,27 @@ def missing_stats(trades: DataFrame, visible: DataFrame, interval_ms: int = 10_0
     )
     missing = batches.join(visible.select("rowkey"), "rowkey", "left_anti").join(stamped, ["symbol", "end_ms"], "left_anti")
     return missing.select("rowkey", *CELLS, F.col("end_ms").alias("cell_ts"))
+
+
+def key_moves(visible: DataFrame, denylist: DataFrame) -> DataFrame:
+    """Puts that store the rows with older keys under keys of the current shape, each with its older key as ``moved_from``.
+
+    Cells that the current key already has aren't written again, and a row without a stamp gets that of its key.
+    Denylisted rows stay where they are, as do those whose number starts with 0 or is no time before the year 10000.
+    """
+    key = F.col("rowkey")
+    ms = C.dated_ms(C.key_epoch_ms(key))
+    older = without_denylisted(visible, denylist).where((C.key_shape(key) == "legacy") & key.rlike(r"-[1-9][0-9]*\z") & ms.isNotNull())
+    stamp = C.shortest_stamp(ms)
+    moving = older.withColumn("timeStamp", F.coalesce("timeStamp", stamp)).select(
+        C.row_key(C.key_symbol(key), stamp).alias("rowkey"), F.struct(*CELLS).alias("moved"), "cell_ts", key.alias("moved_from")
+    )
+    both = moving.join(visible.select("rowkey", F.struct(*CELLS).alias("stored")), "rowkey", "left")
+    unwritten = [F.when(F.col(f"stored.{c}").isNull(), F.col(f"moved.{c}")).alias(c) for c in CELLS]
+    return both.select("rowkey", *unwritten, "cell_ts", "moved_from")
+
+
+def without_moved(puts: DataFrame, moves: DataFrame) -> DataFrame:
+    """Puts but for those that ``moves`` (moved_from, cell_ts) has taken to another key."""
+    gone = moves.select("moved_from", F.col("cell_ts").alias("moved_ts"))
+    return puts.join(gone, (F.col("rowkey") == F.col("moved_from")) & (F.col("cell_ts") <= F.col("moved_ts")), "left_anti")

@@ -86,6 +86,23 @@ def file_keywords(lines: DataFrame, k: int = 10) -> DataFrame:
     return ranked.select("path", "rank", "word", "n", "n_files", "score")
 
 
+def word_phrases(lines: DataFrame, min_count: int = 5) -> DataFrame:
+    """Pairs of neighbouring words, lower-cased, that occur at least ``min_count`` times and more often than by chance.
+
+    The score is n * ln(n * N / (a * b)), with N pairs in all, a that begin with the first word and b that end with the second.
+    """
+    words = lines.select(F.filter(F.transform(tokens(F.col("value")), fold_case), lambda w: w != "").alias("w"))
+    neighbours = F.arrays_zip(F.slice("w", F.lit(1), F.size("w") - 1).alias("first_word"), F.slice("w", F.lit(2), F.size("w") - 1).alias("second_word"))
+    pairs = words.where(F.size("w") > 1).select(F.explode(neighbours).alias("pair")).select("pair.*")
+    counts = pairs.groupBy("first_word", "second_word").agg(F.count(F.lit(1)).alias("n"))
+    begun = counts.groupBy("first_word").agg(F.sum("n").alias("a"))
+    ended = counts.groupBy("second_word").agg(F.sum("n").alias("b"))
+    found = counts.where(F.col("n") >= min_count).join(begun, "first_word").join(ended, "second_word").withColumn("total", counts.agg(F.sum("n")).scalar())
+    seen, expected = F.expr("cast(n AS decimal(19)) * cast(total AS decimal(19))"), F.expr("cast(a AS decimal(19)) * cast(b AS decimal(19))")
+    score = F.col("n") * F.ln(seen.cast("double") / expected.cast("double"))
+    return found.where(seen > expected).select("first_word", "second_word", "n", score.alias("score"))
+
+
 def approx_distinct_words_per_file(lines: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Exact token count and HyperLogLog++ estimate of distinct tokens per file."""
     return tokens_with_path(lines).groupBy("path").agg(

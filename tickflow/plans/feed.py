@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tickflow.operators import aggregates as A
 from tickflow.operators import feed_quality as Q
+from tickflow.operators import portfolio as P
 from tickflow.operators import timeseries as T
 from tickflow.operators import trades as TR
 from tickflow.plans.common import records, table, trades
@@ -232,6 +233,14 @@ def strict_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.ohlc_bars(trades(spark, data_dir, "strict"), 60_000)
 
 
+def stored_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``strict_bars`` written once, for jobs that read them several times.  The bars are far smaller than the feed."""
+    bars = strict_bars(spark, data_dir).select("symbol", "bar_start", "close")
+    folder = fresh_folder(spark, "minute_bars")
+    bars.write.parquet(folder)
+    return read_written(spark, folder, bars.schema)
+
+
 def watchlist_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Equal-weighted price index of the active watchlist, minute by minute within each day, starting at 100."""
     return T.equal_weight_index(TR.watched_trades(strict_bars(spark, data_dir), table(spark, data_dir, "watchlist")))
@@ -242,6 +251,16 @@ def symbol_drawdowns(spark: SparkSession, data_dir: str) -> DataFrame:
     return T.drawdowns(strict_bars(spark, data_dir))
 
 
+def breakout_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each symbol would have done under a breakout rule over 20 bars, compared with just holding it."""
+    return P.breakout_results(stored_bars(spark, data_dir), k=20)
+
+
+def lowest_risk_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How to spread money over the active watchlist so that the portfolio's value swings least from hour to hour."""
+    return P.lowest_risk_weights(TR.watched_trades(stored_bars(spark, data_dir), table(spark, data_dir, "watchlist")))
+
+
 def quarantine_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the readable trades of quarantined records as clean messages; what can't be repaired stays in quarantine."""
     root = fresh_folder(spark, "quarantine_repair")

@@ -382,7 +382,22 @@ FILLED_MINUTE_PRICES_SQL = f"""WITH t AS ({PARSE_TRADES_STRICT_SQL}), bars AS (
 SELECT g.symbol, epoch_ms(m) AS minute, close, CASE WHEN m = b THEN n ELSE 0 END AS n, (m - b) // 60000 AS age_min
 FROM grid g ASOF JOIN bars ON g.symbol = bars.symbol AND m >= b"""
 
+BREAKOUT_BACKTEST_SQL = f"""WITH t AS ({PARSE_TRADES_STRICT_SQL}), bars AS (
+  SELECT symbol, trade_ms - trade_ms % 60000 AS b, last(price ORDER BY trade_ms, "partition", "offset", pos) AS close
+  FROM t WHERE trade_ms BETWEEN 0 AND 253402300799999 GROUP BY ALL HAVING close > 0
+), o AS (
+  SELECT symbol, b, close, lead(close) OVER w / close AS growth, row_number() OVER w AS i,
+         max(close) OVER (w ROWS BETWEEN 20 PRECEDING AND 1 PRECEDING) AS hi, min(close) OVER (w ROWS BETWEEN 20 PRECEDING AND 1 PRECEDING) AS lo
+  FROM bars WINDOW w AS (PARTITION BY symbol ORDER BY b)
+), s AS (SELECT *, CASE WHEN i > 20 AND close > hi THEN 1 WHEN i > 20 AND close < lo THEN 0 END AS signal FROM o
+), h AS (SELECT *, coalesce(last_value(signal IGNORE NULLS) OVER (PARTITION BY symbol ORDER BY b), 0) AS held FROM s
+), r AS (SELECT *, lag(held, 1, 0) OVER (PARTITION BY symbol ORDER BY b) AS was FROM h)
+SELECT symbol, count(*) AS n_bars, count(*) FILTER (WHERE held > was) AS n_buys,
+       coalesce(product(growth) FILTER (WHERE held = 1), 1) AS rule_growth, arg_max(close, b) / arg_min(close, b) AS hold_growth
+FROM r GROUP BY symbol"""
+
 ORACLES = {
+    "breakout_backtest": BREAKOUT_BACKTEST_SQL,
     "filled_minute_prices": FILLED_MINUTE_PRICES_SQL,
     "quarantine_reasons_per_minute": QUARANTINE_REASONS_PER_MINUTE_SQL,
     "ewma_price": EWMA_PRICE_SQL,

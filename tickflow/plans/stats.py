@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from tickflow.functions.cells import measure
 from tickflow.operators import stats as S
+from tickflow.operators.known_stats import known_at_bars
 from tickflow.plans.common import prepare, table, trades
+from tickflow.plans.feed import stored_bars
 from tickflow.sources import stats_store
 from tickflow.session import fresh_folder
 from tickflow.sources.files import read_written
@@ -192,3 +194,37 @@ def backfill_table(spark: SparkSession, table_path: str, feed: DataFrame) -> Non
     """Append the batch averages of the trades in ``feed`` that the stats table lacks.  A second run appends nothing."""
     stored = S.stats_latest(stats_store.read_puts(spark, table_path))
     S.missing_stats(feed, stored).write.mode("append").parquet(table_path + "/origin=backfilled")
+
+
+def stats_key_migration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Move statistics stored under the older key shape to the current one, so a symbol's history has one kind of key."""
+    table_path = fresh_folder(spark, "stats_key_migration")
+    visible(spark, data_dir).write.parquet(table_path + "/origin=stored")
+    migrate_keys(spark, table_path, table(spark, data_dir, "stats_denylist"))
+    puts, moves = stats_store.read_puts(spark, table_path), moved_keys(spark, table_path)
+    sources = moves.groupBy("rowkey").agg(F.max("moved_from").alias("moved_from"))
+    rows = S.stats_latest(S.without_moved(puts, moves)).join(sources, "rowkey", "left")
+    return rows.select("rowkey", "totalPrice", "totalVolume", "timeStamp", "moved_from")
+
+
+def moved_keys(spark: SparkSession, table_path: str) -> DataFrame:
+    """moved_from, rowkey and cell_ts of the rows of a stats table that have got another key.  Puts under the older key no longer count."""
+    return read_written(spark, table_path + "_moved_keys", "moved_from string, rowkey string, cell_ts bigint")
+
+
+def migrate_keys(spark: SparkSession, table_path: str, denylist: DataFrame) -> None:
+    """Give rows with older keys current ones.  A second run moves nothing, and one that broke off can be repeated.
+
+    The new rows are stored first.  Only then are the older keys marked as moved, so a reader always finds a row.
+    """
+    current = S.stats_latest(S.without_moved(stats_store.read_puts(spark, table_path), moved_keys(spark, table_path)))
+    moves = S.key_moves(current, denylist)
+    folder = f"{table_path}/origin=moved-{uuid.uuid4().hex[:12]}"
+    moves.write.parquet(folder)
+    stored = read_written(spark, folder, moves.schema).select("moved_from", "rowkey", "cell_ts")
+    stored.write.mode("append").parquet(table_path + "_moved_keys")
+
+
+def stats_known_at_bar(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each one-minute bar with the stored statistics known when it began: training data that never sees the future."""
+    return known_at_bars(stored_bars(spark, data_dir), table(spark, data_dir, "stock_stats"))

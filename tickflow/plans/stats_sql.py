@@ -162,7 +162,38 @@ STATS_INTERVAL_COMPLETENESS_SQL = f"""WITH {STATS_LATEST_CTE}, {feed_sql.COMPAT_
 SELECT interval_end, count(*) AS n_symbols, count(v.rowkey) AS n_stored, count(*) - count(v.rowkey) AS n_missing
 FROM r LEFT JOIN visible v USING (rowkey) GROUP BY interval_end"""
 
+STATS_KEY_MIGRATION_SQL = f"""WITH {STATS_LATEST_CTE}, k AS (
+  SELECT *, TRY_CAST(regexp_extract(rowkey, '-([1-9][0-9]*)$', 1) AS BIGINT) AS ms FROM visible
+  WHERE strpos(rowkey, '|') = 0 AND rowkey NOT IN (SELECT rowkey FROM stats_denylist WHERE rowkey IS NOT NULL)
+), m AS (
+  SELECT rowkey AS moved_from, totalPrice AS p, totalVolume AS v, timeStamp AS t, regexp_replace(rowkey, '-[0-9]+$', '') AS symbol,
+         left(strftime(make_timestamp(ms * 1000), '%Y-%m-%dT%H:%M:%S.%g'), CASE WHEN ms % 60000 = 0 THEN 16 WHEN ms % 1000 = 0 THEN 19 ELSE 23 END) AS stamp
+  FROM k WHERE ms <= 253402300799999
+), stay AS (SELECT * FROM visible WHERE rowkey NOT IN (SELECT moved_from FROM m))
+SELECT coalesce(s.rowkey, symbol || '|' || stamp) AS rowkey, coalesce(s.totalPrice, p) AS totalPrice, coalesce(s.totalVolume, v) AS totalVolume,
+       coalesce(s.timeStamp, t, stamp) AS timeStamp, moved_from
+FROM stay s FULL JOIN m ON s.rowkey = symbol || '|' || stamp"""
+
+STATS_KNOWN_AT_BAR_SQL = f"""WITH t AS ({feed_sql.PARSE_TRADES_STRICT_SQL}), bars AS (
+  SELECT symbol, trade_ms - trade_ms % 60000 AS b, last(price ORDER BY trade_ms, "partition", "offset", pos) AS close
+  FROM t WHERE trade_ms BETWEEN 0 AND 253402300799999 GROUP BY ALL
+), puts AS (SELECT DISTINCT split_part(rowkey, '|', 1) AS symbol, * FROM stock_stats WHERE strpos(rowkey, '|') > 0
+), states AS (
+  SELECT symbol, rowkey, cell_ts, lead(cell_ts, 1, 9223372036854775807) OVER w AS until, last_value(totalPrice IGNORE NULLS) OVER w AS p,
+         last_value(totalVolume IGNORE NULLS) OVER w AS v, last_value(timeStamp IGNORE NULLS) OVER w AS s
+  FROM puts WINDOW w AS (PARTITION BY rowkey ORDER BY cell_ts)
+), stamped AS (SELECT *, {_stamp('s')} AS ts FROM states
+), found AS (
+  SELECT bars.symbol, b, arg_max(st, (ts, rowkey)) AS k FROM bars JOIN stamped st ON st.symbol = bars.symbol AND cell_ts <= b AND b < until
+  WHERE ts IS NOT NULL GROUP BY ALL
+)
+SELECT bars.symbol, epoch_ms(bars.b) AS bar_start, close, k.rowkey AS known_key, k.ts AS known_at, TRY_CAST(trim(k.p) AS DOUBLE) AS known_price,
+       TRY_CAST(trim(k.v) AS DOUBLE) AS known_volume
+FROM bars LEFT JOIN found ON found.symbol = bars.symbol AND found.b = bars.b"""
+
 ORACLES = {
+    "stats_key_migration": STATS_KEY_MIGRATION_SQL,
+    "stats_known_at_bar": STATS_KNOWN_AT_BAR_SQL,
     "stats_correction_log": STATS_CORRECTION_LOG_SQL,
     "stats_interval_completeness": STATS_INTERVAL_COMPLETENESS_SQL,
     "stats_reconcile": STATS_RECONCILE_SQL,

@@ -49,6 +49,11 @@ def file_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     return W.file_keywords(lines(spark, data_dir), 10)
 
 
+def word_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Two-word expressions: neighbouring words that occur together more often than chance would have it."""
+    return W.word_phrases(lines(spark, data_dir), 5)
+
+
 def case_folded_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word counts with upper and lower case counted as one word."""
     return W.case_folded_word_counts(lines(spark, data_dir))

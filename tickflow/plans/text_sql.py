@@ -34,7 +34,16 @@ FROM text_lines GROUP BY path"""
 HEAVY_HITTER_WORDS_SQL = f"""WITH {TOKENS_CTE}, c AS (SELECT word, count(*) AS n FROM words GROUP BY word)
 SELECT word, n AS n_est FROM c WHERE n > 0.001 * (SELECT sum(n) FROM c)"""
 
+WORD_PHRASES_SQL = f"""WITH {TOKENS_CTE}, w AS (SELECT [lower(replace(x, 'İ', 'i̇')) FOR x IN t IF x <> ''] AS w FROM toks
+), p AS (SELECT unnest(list_zip(w[:-2], w[2:])) AS p FROM w WHERE len(w) > 1
+), c AS (SELECT p[1] AS first_word, p[2] AS second_word, count(*) AS n FROM p GROUP BY ALL
+), s AS (
+  SELECT *, sum(n) OVER () AS total, sum(n) OVER (PARTITION BY first_word) AS a, sum(n) OVER (PARTITION BY second_word) AS b FROM c
+)
+SELECT first_word, second_word, n, n * ln(n * total / (a * b)) AS score FROM s WHERE n >= 5 AND n * total > a * b"""
+
 ORACLES = {
+    "word_phrases": WORD_PHRASES_SQL,
     "heavy_hitter_words": HEAVY_HITTER_WORDS_SQL,
     "word_count_job": WORD_COUNT_JOB_SQL,
     "line_tokens": LINE_TOKENS_SQL,
