@@ -60,7 +60,7 @@ def _forward(records, sink, checkpoint, trigger=None):
 
 STREAM_JOBS["forward_messages"] = _forward
 
-HELPERS = {"prepare", "records", "trades", "table", "visible", "lines", "topic_replay", "word_count_files", "strict_bars", "backfill_table", "publish_repaired", "refresh_market_report"}
+HELPERS = {"prepare", "records", "trades", "table", "visible", "lines", "topic_replay", "word_count_files", "strict_bars", "stored_bars", "backfill_table", "migrate_keys", "moved_keys", "publish_repaired", "refresh_market_report"}
 
 
 def jobs() -> dict:
