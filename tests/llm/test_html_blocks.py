@@ -1,5 +1,7 @@
 """Which text of a page is inside its article; all pages are made up for the tests."""
 
+import time
+
 import pytest
 
 from tickflow.llm.html_blocks import blocks
@@ -21,3 +23,18 @@ from tickflow.llm.html_blocks import blocks
 )
 def test_text_inside_the_article(page, text):
     assert blocks(page)[0] == text
+
+
+@pytest.mark.parametrize("part", ["<a ", "<", "</", "<!", "<a b='", '<a b="', "<a \"'>", "<p>", "<!--", "<script>", "<a b=\">'"])
+def test_long_broken_pages_take_linear_time(part):
+    def seconds(page):
+        begun = time.process_time()
+        blocks(page)
+        return time.process_time() - begun
+
+    page = part * (200_000 // len(part))
+    assert seconds(page * 8) < 24 * max(seconds(page), 0.01)
+
+
+def test_a_tag_without_an_end():
+    assert blocks("<article>story <b>1 < 2</b></article><div class=menu")[0] == ["story 1 < 2"]

@@ -5,13 +5,14 @@ from __future__ import annotations
 import html
 import re
 
-#: Comments, elements whose content is no text, tags, and other markup, whether closed or not.
+#: Comments, elements whose content is no text, tags, and other markup, whether closed or not.  A tag
+#: that never ends takes the rest of the page, as in browsers, so no part of a page is searched twice for its end.
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
     r"|<(script|style|noscript|template|svg|iframe|object|textarea|select|math|canvas)\b.*?(?:</\1\s*>|\Z)"
     r"""|<(/?)([a-z][^\s/>]*+)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>"""
-    r"|<(/?)([a-z][^\s/>]*+)([^>]*+)>"
-    r"|<[!?/][^>]*+>",
+    r"|<(/?)([a-z][^\s/>]*+)([^>]*+)(?:>|\Z)"
+    r"|<[!?/][^>]*+(?:>|\Z)",
     re.S | re.I,
 )
 BLOCKS = frozenset(
