@@ -1,6 +1,6 @@
 """Session helpers: shared work folders and spreading of inputs with too few splits."""
 
-from tickflow.session import checkpoint_root, fresh_folder, spread_small_input, work_root
+from tickflow.session import checkpoint_root, fresh_folder, spread_small_input, tune_for_scale, work_root
 
 
 def test_small_inputs_are_spread_and_large_ones_kept(spark):
@@ -53,3 +53,8 @@ def test_adaptive_execution_is_on_unless_launched_otherwise(spark):
     for key in ADAPTIVE_SETTINGS:
         if not launched.contains(key):
             assert spark.conf.get(key) == "true"
+
+
+def test_generated_methods_stay_small_enough_to_be_compiled(spark):
+    tune_for_scale(spark)
+    assert spark.conf.get("spark.sql.codegen.hugeMethodLimit") == "8000"

@@ -23,7 +23,7 @@ def with_message(records: DataFrame) -> DataFrame:
         "partition",
         "offset",
         F.col("timestamp").alias("arrival"),
-        M.parse_json(M.decode_utf8(F.col("value"))).alias("msg"),
+        M.once(M.parse_json(M.decode_utf8(F.col("value")))).alias("msg"),
     )
 
 
@@ -42,7 +42,7 @@ def parse_trades(records: DataFrame, mode: str = "compat") -> DataFrame:
     if mode not in ("compat", "strict"):
         raise ValueError(f"unknown parse mode {mode!r}")
     parsed = with_message(records).select(
-        "partition", "offset", "arrival", _trade_elements(F.col("msg")).alias("els")
+        "partition", "offset", "arrival", M.once(_trade_elements(F.col("msg"))).alias("els")
     )
     if mode == "compat":
         flat = parsed.select(
