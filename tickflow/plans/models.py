@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickflow.operators import aggregates as A
 from tickflow.operators import models as M
-from tickflow.plans.common import trades
+from tickflow.plans.common import stored, trades
 
 # The feed's week of data starts on this UTC date.
 WEEK_START = datetime.date(2025, 11, 3)
@@ -25,8 +25,11 @@ def volume_forecast_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def next_minute_direction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Up/down probability of each symbol's next one-minute close on the last day."""
-    return M.next_minute_direction(A.ohlc_bars(trades(spark, data_dir), 60_000))
+    """Up/down probability of each symbol's next one-minute close on the last day.
+
+    Training reads the bars several times, so they are stored once; they are far smaller than the feed.
+    """
+    return M.next_minute_direction(stored(A.ohlc_bars(trades(spark, data_dir), 60_000), "minute_bars"))
 
 
 def price_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
