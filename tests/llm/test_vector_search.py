@@ -1,5 +1,7 @@
 """Vector searches against brute force; the vectors are random."""
 
+import tracemalloc
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -61,3 +63,14 @@ def test_vectors_of_every_length_are_searched(spark):
         cosine = {i: np.dot(rows[i][1], rows[q][1]) / np.linalg.norm(rows[i][1]) / np.linalg.norm(rows[q][1]) for i in same}
         assert [i for i, _ in found] == sorted(same, key=lambda i: -cosine[i])[:5]
     assert got.keys() == {0, 50, 100, 150}
+
+
+def test_fitting_centroids_needs_no_memory_for_all_pairs():
+    sample = nearest_vectors.unit(np.random.default_rng(3).standard_normal((8_000, 8)))
+    tracemalloc.start()
+    try:
+        centres = nearest_vectors.centroids(sample, 800, rounds=1)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert centres.shape == (800, 8) and peak < 8_000 * 800 * 8 / 2
