@@ -157,3 +157,14 @@ def test_late_trades_restate_published_averages(spark, scattered, scratch_dir):
     newest = records.agg(F.max(F.unix_millis("timestamp"))).first()[0]
     assert published.count() == published.select("symbol", "bucket_ms").distinct().count() > 0, "a bucket closes once"
     assert {(r.symbol, r.bucket_ms) for r in published.collect()} <= {k for k, (on_time, _) in expected.items() if on_time and k[1] + 70_000 <= newest}
+
+
+def test_a_batch_of_many_days_writes_few_files(spark, scratch_dir):
+    day = F.date_add(F.lit("2025-11-03").cast("date"), (F.col("id") % 7).cast("int"))
+    sums = spark.range(0, 700, 1, 8).select(
+        F.timestamp_seconds("id").alias("interval_end"), F.lit("A").alias("symbol"), F.lit(1.0).alias("price"), F.lit(1).cast("long").alias("n_price"),
+        F.lit(2.0).alias("volume"), F.lit(1).cast("long").alias("n_volume"), day.alias("day"),
+    )
+    table = stats_store.interval_sums(scratch_dir + "/stats")
+    assert len(table.add(sums, 0)) == 7
+    assert len(files(scratch_dir + "/stats_sums")) == 7 and table.read(spark).count() == 700

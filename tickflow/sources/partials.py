@@ -21,6 +21,8 @@ from tickflow.sources.files import child_names, path_exists, remove_folder
 
 NO_DAY = "__HIVE_DEFAULT_PARTITION__"  # how Spark names the folder of a null
 
+FILE_ROWS = 500_000  # that one task writes of a batch
+
 _written: set[str] = set()  # folders that this process wrote
 
 
@@ -40,9 +42,12 @@ class PartialTable:
         """Write a batch's aggregates, in place of those it wrote before, and return the days they fall on."""
         rows.persist()
         try:
-            days = [r["day"] for r in rows.select("day").distinct().collect()]
+            sizes = rows.groupBy("day").count().collect()
+            days = [r["day"] for r in sizes]
             if days:
-                part = rows.withColumn("part", F.lit(f"{batch_id:012d}"))
+                # Tasks with rows of every day would each write a file per day, so each task gets a range of keys.
+                files = -(-sum(r["count"] for r in sizes) // FILE_ROWS)
+                part = rows.repartitionByRange(files, "day", *self.keys).withColumn("part", F.lit(f"{batch_id:012d}"))
                 part.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day", "part").parquet(self.root)
                 _written.update(self._part(day, f"{batch_id:012d}") for day in days)
         finally:
