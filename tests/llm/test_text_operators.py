@@ -120,6 +120,21 @@ def test_base_scores_equal_their_definition(docs):
         assert r.score < 0
 
 
+def test_scores_of_parts_equal_those_of_the_whole_tree(docs, monkeypatch):
+    monkeypatch.setattr(suffix_tree_lm, "PART_BYTES", 100_000)
+    rule = F.col("doc_id") % 7 != 2
+    # odd texts, made up for the test
+    odd = docs.sparkSession.createDataFrame([(-1, None), (-2, ""), (-3, "\0" * 20), (-4, " a  B\n")], "doc_id long, text string")
+    docs = docs.select("doc_id", "text").unionByName(odd)
+    rows = docs.collect()
+    grams, n = np.unique(suffix_tree_lm.grams_of(pa.array([r.text for r in rows if r.doc_id < 0 or r.doc_id % 7 != 2]))[0], return_counts=True)
+    tree = suffix_tree_lm.Contexts(grams, n, 0, suffix_tree_lm.DEPTH)
+    right = {i: np.log10(tree.chances(suffix_tree_lm.grams_of(pa.array([t], pa.string()))[0])[1]).sum() for i, t in {r.doc_id: r.text for r in rows}.items()}
+    rule = rule | (F.col("doc_id") < 0)
+    for training in (rule, docs.where(rule)):
+        assert {r.doc_id: r.score for r in suffix_tree_lm.score_documents(docs, training).collect()} == pytest.approx(right, rel=1e-5)
+
+
 def test_next_symbols_have_probability_one(docs):
     seen = np.unique(suffix_tree_lm.grams_of(pa.array([r.text for r in docs.collect()]))[0] >> np.uint64(8))[::7]
     every = (seen[:, None] << np.uint64(8) | np.arange(256, dtype=np.uint64)).ravel()

@@ -118,7 +118,7 @@ def scored_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Language-model score of every document, learned from six sevenths of them."""
     held_out = F.coalesce(fold(F.col("doc_id"), 7) == 2, F.lit(False))
     docs = table(spark, data_dir, "documents").select("doc_id", held_out.alias("held_out"), "text")
-    return suffix_tree_lm.score_documents(docs, docs.where(~F.col("held_out")))
+    return suffix_tree_lm.score_documents(docs, ~F.col("held_out"))
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
